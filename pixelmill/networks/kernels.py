@@ -6,7 +6,7 @@ convolutions become batched matrix products and pooling works on long runs of me
 """
 
 from collections.abc import Callable
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -35,23 +35,30 @@ def correlate(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, Callable]:
 
 
 def correlate_spectral(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """As :func:`correlate`, in the frequency domain: far fewer products when channels are many."""
-    bases = [_fourier_basis(x.shape[axis], kernel.shape[axis], x.dtype) for axis in (0, 1)]
-    for_input, for_kernel, for_output = zip(*bases)
-    spectrum, response = _mix(x, for_input), _mix(kernel, for_kernel)
+    """As :func:`correlate`, in the frequency domain: far fewer products when channels are many.
+
+    Columns are transformed one row frequency at a time, which keeps the spectra in the CPU cache.
+    """
+    x_down, k_down, y_down = _fourier_basis(x.shape[0], kernel.shape[0], x.dtype)
+    x_along, k_along, y_along = _fourier_basis(x.shape[1], kernel.shape[1], x.dtype)
+    x_rows, k_rows = _mix(x_down, x), _mix(k_down, kernel)
+    y_rows = np.empty((*x_rows.shape[:3], kernel.shape[3]), x.dtype)
+    for x_row, y_row, k_row in zip(x_rows, y_rows, cycle(k_rows)):
+        y_row[:] = _unmix(y_along, _mix(x_along, x_row) @ _mix(k_along, k_row))
 
     def backward(g):
-        g = _mix(g, for_output)
-        by_response = np.zeros_like(response)
-        for row, pair in enumerate(zip(spectrum, g)):
-            inputs, outputs = (v.reshape(response.shape[1], -1, v.shape[-1]) for v in pair)
-            by_response[row % len(response)] += inputs.swapaxes(1, 2) @ outputs
-        return (
-            _mix(by_response, for_kernel, transpose=True),
-            lambda: _mix(g @ _mix(kernel.swapaxes(2, 3), for_kernel), for_input, transpose=True),
-        )
+        g_rows, by_x, by_k = _mix(y_down, g), np.empty_like(x_rows), np.zeros_like(k_rows)
+        kernel_side = cycle(zip(k_rows.swapaxes(2, 3).copy(), by_k))
+        for x_row, g_row, by_x_row, (k_row, by_k_row) in zip(x_rows, g_rows, by_x, kernel_side):
+            spectrum, response = _mix(y_along, g_row), _mix(k_along, k_row)
+            by_x_row[:] = _unmix(x_along, spectrum @ response)
+            inputs, outputs = (
+                v.reshape(len(response), -1, v.shape[2]) for v in (_mix(x_along, x_row), spectrum)
+            )
+            by_k_row += _unmix(k_along, inputs.swapaxes(1, 2) @ outputs)
+        return _unmix(k_down, by_k), lambda: _unmix(x_down, by_x)
 
-    return _mix(spectrum @ response, for_output, transpose=True), backward
+    return _unmix(y_down, y_rows), backward
 
 
 def _fourier_basis(cells: int, taps: int, dtype: np.dtype) -> list[np.ndarray | None]:
@@ -74,13 +81,13 @@ def _fourier_basis(cells: int, taps: int, dtype: np.dtype) -> list[np.ndarray |
     return [np.vstack([p, q[paired], r[paired]]).astype(dtype) for p, q, r in factors]
 
 
-def _mix(x: np.ndarray, matrices: tuple, transpose: bool = False) -> np.ndarray:
-    """Multiply the row and column axes by one matrix each."""
-    for axis, matrix in enumerate(matrices):
-        if matrix is not None:
-            mixed = (matrix.T if transpose else matrix) @ x.reshape(*x.shape[: axis + 1], -1)
-            x = mixed.reshape(*x.shape[:axis], -1, *x.shape[axis + 1 :])
-    return x
+def _mix(matrix: np.ndarray | None, x: np.ndarray) -> np.ndarray:
+    """Multiply along the first axis."""
+    return x if matrix is None else (matrix @ x.reshape(len(x), -1)).reshape(-1, *x.shape[1:])
+
+
+def _unmix(matrix: np.ndarray | None, x: np.ndarray) -> np.ndarray:
+    return x if matrix is None else _mix(matrix.T, x)
 
 
 def max_pool(x: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, Callable]:
