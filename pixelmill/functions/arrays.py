@@ -38,9 +38,12 @@ def all_finite(values: Column) -> Column:
 
 
 def has_null(integers: Column) -> Column:
-    """Whether an integer array has a null element. One generated loop clears nearly every row."""
+    """Whether an integer array has a null element, without leaving generated code.
+
+    One search clears nearly every row. Only the others are sorted, which puts any null first.
+    """
     cleared = ~F.array_contains(integers, _UNLIKELY)
-    return F.when(cleared, False).otherwise(F.exists(integers, F.isnull))
+    return F.when(cleared, False).otherwise(F.get(F.sort_array(integers), 0).isNull())
 
 
 def integer_sum(integers: Column) -> Column:

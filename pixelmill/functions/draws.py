@@ -20,7 +20,7 @@ def random_key(seed: int, purpose: str, *identity: Column | str) -> Column:
     return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), *identity)
 
 
-def uniform(key: Column, draw: Column | int) -> Column:
+def uniform(key: Column, draw: int) -> Column:
     """The key's ``draw``-th uniform number, strictly between 0 and 1."""
     return (F.shiftrightunsigned(F.xxhash64(key, F.lit(draw)), 12) + 0.5) * 2.0**-52
 
@@ -41,17 +41,21 @@ def truncated_normal(key: Column) -> Column:
     return F.when(F.abs(first) <= 2, first).otherwise(F.aggregate(attempts, first, redraw))
 
 
-def permute(position: Column, count: int, key: Column) -> Column:
-    """Map ``0 .. count-1`` onto itself by the random permutation that ``key`` selects.
+def chance(key: Column, draw: Column, probability: float) -> Column:
+    """The key's ``draw``-th coin, which is true with the given probability."""
+    return F.xxhash64(key.bitwiseXOR(draw)) <= math.ceil(probability * 2**64) - 2**63 - 1
 
-    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each row finds its new place
-    by itself, so rows that are numbered once can be reshuffled any number of times without a sort.
-    """
 
-    def swap_or_not(place: Column, turn: Column) -> Column:
-        partner = F.pmod(F.shiftright(F.xxhash64(key, turn), 1) - place, F.lit(count))
-        coin = F.xxhash64(key, turn, F.greatest(place, partner))
-        return F.when(coin < 0, partner).otherwise(place)
+def shuffle_turn(place: Column, count: int, key: Column) -> Column:
+    """Map ``0 .. count-1`` onto itself; a few turns with different keys make a random permutation.
 
-    turns = F.sequence(F.lit(1), F.lit(count.bit_length() + 8))
-    return F.aggregate(turns, position.cast("bigint"), swap_or_not)
+    A turn is one Feistel step. Places are written into a near-square grid, every column is rotated
+    by a hash of its number, and the grid is read out by columns. The whole range is then rotated, so
+    that other places are left over beside the grid in the next turn.
+    """
+    columns = max(1, math.isqrt(count))
+    rows = max(1, count // columns)
+    row, column = F.floor(place / columns), place % columns
+    moved = column * rows + F.pmod(row + F.shiftright(F.xxhash64(key, column), 1), F.lit(rows))
+    turned = F.when(row < rows, moved).otherwise(place)
+    return F.pmod(turned + F.shiftright(key, 1), F.lit(max(1, count)))

@@ -1,6 +1,6 @@
 """Expressions over an array of class scores and a zero-based label.
 
-Sums over the classes are written out term by term, which keeps them in whole-stage code generation.
+Softmax is written out class by class, which keeps it in whole-stage code generation.
 """
 
 import operator
@@ -28,14 +28,15 @@ def margin(logits: Column, label: Column) -> Column:
     return F.array_max(logits).cast("double") - F.get(logits, label)
 
 
-def softmax(logits: Column, n_classes: int) -> Column:
-    """Class probabilities. The largest logit is subtracted first, so nothing overflows."""
-    return F.array(*_probabilities(logits, n_classes))
+def softmax_weights(logits: Column, n_classes: int) -> list[Column]:
+    """Softmax before it is normalised. The largest logit is subtracted, so nothing overflows."""
+    top = F.array_max(logits).cast("double")
+    return [F.exp(F.get(logits, k) - top) for k in range(n_classes)]
 
 
 def softmax_cross_entropy(logits: Column, label: Column, n_classes: int) -> Column:
     """Minus the log of the true class's probability, finite for logits of any size."""
-    return F.ln(_total(_shifted_exponentials(logits, n_classes))) + margin(logits, label)
+    return F.ln(total(softmax_weights(logits, n_classes))) + margin(logits, label)
 
 
 def negative_log_likelihood(activation: Column, clip: float = CLIP) -> Column:
@@ -43,28 +44,15 @@ def negative_log_likelihood(activation: Column, clip: float = CLIP) -> Column:
     return -F.ln(F.when(activation < clip, clip).otherwise(activation))
 
 
-def binary_cross_entropy(
-    probability: Column, label: Column, n_classes: int, clip: float = CLIP
-) -> Column:
+def binary_cross_entropy(probability: Column, label: Column, clip: float = CLIP) -> Column:
     """The sum, over all classes, of the cross-entropy of being that class or not."""
-    terms = []
-    for k in range(n_classes):
-        p = F.get(probability, k)
-        clipped = F.when(p < clip, clip).when(p > 1 - clip, 1 - clip).otherwise(p)
-        terms.append(F.ln(F.when(label == k, clipped).when(label != k, 1 - clipped)))
-    return -_total(terms)
-
-
-def _probabilities(logits: Column, n_classes: int) -> list[Column]:
-    weights = _shifted_exponentials(logits, n_classes)
-    total = _total(weights)
-    return [weight / total for weight in weights]
 
+    def log_likelihood(p: Column, k: Column) -> Column:
+        clipped = F.when(p < clip, clip).when(p > 1 - clip, 1 - clip).otherwise(p)
+        return F.ln(F.when(k == label, clipped).when(k != label, 1 - clipped))
 
-def _shifted_exponentials(logits: Column, n_classes: int) -> list[Column]:
-    top = F.array_max(logits).cast("double")
-    return [F.exp(F.get(logits, k) - top) for k in range(n_classes)]
+    return -F.aggregate(F.transform(probability, log_likelihood), F.lit(0.0), lambda a, b: a + b)
 
 
-def _total(terms: list[Column]) -> Column:
+def total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)

@@ -155,6 +155,8 @@ class Model:
 
         def backward(g):
             g = Input(self.network.shapes[-1]).arrange(g, self.weights.dtype)
+            # Values this small change nothing, but their subnormal products slow the CPU down.
+            g[abs(g) < np.sqrt(np.finfo(g.dtype).tiny)] = 0
             while steps and g is not None:
                 g = steps.pop()(g)
             return shared.gradients

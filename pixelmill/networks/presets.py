@@ -76,20 +76,19 @@ MLP = Network(
 CONSTANT, TRUNCATED_NORMAL, XAVIER = "constant", "truncated_normal", "xavier"
 
 
-def _starting_values(kind: str, **layers: tuple[float, float]) -> dict[str, tuple[str, float]]:
-    weights = {f"{name}_w": (kind, spread) for name, (spread, _) in layers.items()}
+def _starting_values(layers: dict[str, tuple[float, float]]) -> dict[str, tuple[str, float]]:
+    weights = {f"{name}_w": (TRUNCATED_NORMAL, spread) for name, (spread, _) in layers.items()}
     return weights | {f"{name}_b": (CONSTANT, bias) for name, (_, bias) in layers.items()}
 
 
-# Per layer: the spread of its fresh weights and the value of its fresh biases.
+# Per layer: the deviation of its fresh weights and the value of its fresh biases.
 _FRESH_HEAD = {"fc1": (0.04, 0.1), "fc2": (0.04, 0.1), "out": (1 / 192, 0.0)}
 _FRESH_BASIC = {"conv1": (0.05, 0.0), "conv2": (0.05, 0.1)}
 _FRESH_FACTORIZED = {**_FRESH_BASIC, "conv3": (0.05, 0.0), "conv4": (0.05, 0.1)}
 
 STARTING_VALUES = {
-    CONV_BASIC.name: _starting_values(TRUNCATED_NORMAL, **_FRESH_BASIC, **_FRESH_HEAD),
-    CONV_FACTORIZED.name: _starting_values(TRUNCATED_NORMAL, **_FRESH_FACTORIZED, **_FRESH_HEAD),
-    MLP.name: _starting_values(XAVIER, fc1=(2.0, 0.0), fc2=(2.0, 0.0), out=(2.0, 0.0)),
+    CONV_BASIC.name: _starting_values(_FRESH_BASIC | _FRESH_HEAD),
+    CONV_FACTORIZED.name: _starting_values(_FRESH_FACTORIZED | _FRESH_HEAD),
 }
 
 IMAGE_NETWORKS = {network.name: network for network in (CONV_BASIC, CONV_FACTORIZED)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelmill.functions import draws
-from pixelmill.functions.arrays import all_finite, constant
+from pixelmill.functions.arrays import all_finite, constant, let
 from pixelmill.networks import kernels
 from pixelmill.networks.arrow import reuse_freed_memory, to_lists, to_matrix
 from pixelmill.networks.layers import MaxPool, Pass, ResponseNorm, to_rows
@@ -75,13 +75,17 @@ def dropout(
         raise ValueError(f"keep must lie above 0 and at most at 1, not {keep}")
     if not training:
         return maps
-    key = draws.random_key(seed, "dropout", *identity)
     element_type = maps.schema["vals"].dataType.elementType
+    zero = F.lit(0).cast(element_type)
 
-    def mask(value: Column, unit: Column) -> Column:
-        return F.when(draws.uniform(key, unit) < keep, value / keep).otherwise(0).cast(element_type)
+    def masked(key: Column) -> Column:
+        def mask(value: Column, unit: Column) -> Column:
+            rescaled = (value / keep).cast(element_type)
+            return F.when(draws.chance(key, unit, keep), rescaled).otherwise(zero)
 
-    return maps.withColumn("vals", F.transform("vals", mask))
+        return F.transform("vals", mask)
+
+    return maps.withColumn("vals", let(draws.random_key(seed, "dropout", *identity), masked))
 
 
 def flatten_features(maps: DataFrame) -> DataFrame:

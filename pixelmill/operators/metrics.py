@@ -17,30 +17,47 @@ from pixelmill.operators.ordering import Keys, latest, with_earlier
 
 MACRO = "macro"
 
+# An id and a label each: about 64 MB as a hash table.
+MAX_BROADCAST_LABELS = 2_000_000
+
 # Quantiles are off by at most 1/2000 in rank; distinct counts by about 0.8% (2**14 registers).
 _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 14
 
 
-def attach_labels(df: DataFrame, labelled: DataFrame, on: str = "image_id") -> DataFrame:
-    """Give each row the ``label`` of its example; rows of unknown examples are left out."""
-    return df.join(labelled.select(on, "label"), on)
+def attach_labels(
+    df: DataFrame,
+    labelled: DataFrame,
+    on: str = "image_id",
+    max_broadcast_rows: int = MAX_BROADCAST_LABELS,
+) -> DataFrame:
+    """Give each row the ``label`` of its example; rows of unknown examples are left out.
 
+    The optimizer judges the labels' size by that of the pixels stored next to them, so they are
+    counted here and broadcast if they are few. Otherwise both sides are shuffled, and adaptive
+    execution splits the partitions of much-scored examples.
+    """
+    labels = labelled.select(on, "label")
+    return df.join(labels.hint("broadcast" if labels.count() <= max_broadcast_rows else "merge"), on)
 
-def judge_scores(
-    logged: DataFrame, images: DataFrame, columns: Sequence[str | Column], n_classes: int = N_CLASSES
-) -> DataFrame:
-    """The logged outputs that can be judged, each once: ``score_id`` and the given ``columns``.
 
-    A score can be judged if it has a finite logit per class and its image has a valid label.
-    ``columns`` may use ``label`` and ``prediction``. Repeats are whole copies, so they are removed
-    last, on the few columns that are left.
+def judge_scores(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Add ``prediction`` and ``label`` to the logged outputs that can be judged.
+
+    Those have a finite logit per class and an image with a valid label. Repeats stay.
     """
     logits = F.col("logits")
     usable = logged.where(scores.is_usable(logits, n_classes))
     predicted = usable.withColumn("prediction", scores.argmax(logits))
-    labelled = attach_labels(predicted, images.where(is_labelled(n_classes)))
-    return labelled.select("score_id", *columns).distinct()
+    return attach_labels(predicted, images.where(is_labelled(n_classes)))
+
+
+def once_each(judged: DataFrame, *columns: str | Column) -> DataFrame:
+    """``score_id`` and the given columns, without repeats.
+
+    Repeats are whole copies, so they can be removed last, when only a few columns are left.
+    """
+    return judged.select("score_id", *columns).distinct()
 
 
 def is_hit() -> Column:

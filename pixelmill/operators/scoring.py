@@ -26,12 +26,25 @@ def apply_layers(df: DataFrame, model: Model, column: str, out: str = "features"
 
 def predict(df: DataFrame, model: Model, column: str) -> DataFrame:
     """Add ``logits``, ``probability``, the ``prediction`` and its probability, ``confidence``."""
-    logits = F.col("logits")
-    probability = F.when(logits.isNotNull(), scores.softmax(logits, model.network.n_outputs))
+    scored = apply_layers(df, model, column, "logits")
+    return softmax(scored, "logits", model.network.n_outputs).withColumns(
+        {"prediction": scores.argmax(F.col("logits")), "confidence": F.array_max("probability")}
+    )
+
+
+def softmax(df: DataFrame, column: str, n_classes: int, out: str = "probability") -> DataFrame:
+    """Add class probabilities, null unless there is exactly one finite logit per class.
+
+    The weights and their sum get projections of their own: as one expression, generated code would
+    work the sum out again for every class.
+    """
+    logits, weights = F.col(column), [F.get("_weights", k) for k in range(n_classes)]
+    shares = F.array(*(weight / F.col("_total") for weight in weights))
     return (
-        apply_layers(df, model, column, "logits")
-        .withColumns({"prediction": scores.argmax(logits), "probability": probability})
-        .withColumn("confidence", F.array_max("probability"))
+        df.withColumn("_weights", F.array(*scores.softmax_weights(logits, n_classes)))
+        .withColumn("_total", scores.total(weights))
+        .withColumn(out, F.when(scores.is_usable(logits, n_classes), shares))
+        .drop("_weights", "_total")
     )
 
 

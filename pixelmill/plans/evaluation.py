@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions import scores
 from pixelmill.networks.presets import N_CLASSES
-from pixelmill.operators import metrics
+from pixelmill.operators import metrics, scoring
 from pixelmill.operators.batches import BATCH_SIZE
 from pixelmill.operators.ordering import latest, range_blocks
 from pixelmill.plans.optimisation import l2_penalty
@@ -26,8 +26,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged logits into class probabilities, null where the logits are unusable."""
-    probability = _if_usable(scores.softmax(F.col("logits"), N_CLASSES))
-    return _distinct_scores(spark, data_dir, "logits").select("score_id", probability.alias("probability"))
+    logged = _distinct_scores(spark, data_dir, "logits")
+    return scoring.softmax(logged, "logits", N_CLASSES).drop("logits")
 
 
 def argmax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,10 @@ def negative_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the binary cross-entropy, summed over the classes, of every scored image."""
-    loss = scores.binary_cross_entropy(F.col("probability"), F.col("label"), N_CLASSES)
-    return (
-        _judged(spark, data_dir, "label", "logits")
-        .withColumn("probability", scores.softmax(F.col("logits"), N_CLASSES))
-        .select("score_id", "label", loss.alias("loss"))
-    )
+    logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
+    judged = scoring.softmax(metrics.judge_scores(logged, images), "logits", N_CLASSES)
+    loss = scores.binary_cross_entropy(F.col("probability"), F.col("label"))
+    return metrics.once_each(judged, "label", loss.alias("loss"))
 
 
 def mean_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +126,7 @@ def approx_missed_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
-    return metrics.judge_scores(logged, images, columns)
+    return metrics.once_each(metrics.judge_scores(logged, images), *columns)
 
 
 def _distinct_scores(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pixelmill.functions import names
 from pixelmill.networks.network import Model, Network
 from pixelmill.operators import initializers
 from pixelmill.operators.images import is_labelled, is_well_shaped
-from pixelmill.sources import catalog, labeled_csv
+from pixelmill.sources import catalog, labeled_csv, tables
 from pixelmill.sources.models import load_model
 
 
@@ -21,9 +21,13 @@ def stored_model(
     spark: SparkSession, data_dir: str, network: Network, parameters: str | None = None
 ) -> Model:
     """The network with its values from ``model_tensors``, or from the table at ``parameters``."""
-    if parameters:
-        return load_model(catalog.load_path(spark, parameters, "model_tensors"), network)
-    return load_model(catalog.load(spark, data_dir, "model_tensors"), network)
+    if parameters is None:
+        stored = catalog.load(spark, data_dir, "model_tensors")
+    elif parameters.endswith(".parquet"):
+        stored = spark.read.parquet(parameters)
+    else:
+        stored = tables.read_table(spark, parameters)
+    return load_model(stored, network)
 
 
 def fresh_model(spark: SparkSession, data_dir: str, network: Network, seed: int) -> Model:

@@ -10,6 +10,7 @@ import io
 import pickle
 import pickletools
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -179,12 +180,20 @@ class _InertUnpickler(pickle.Unpickler):
 
 def _unpickle(payload: bytes) -> object:
     # The unpickler allocates whatever a length or memo index claims, so those are checked first.
-    for opcode, argument, _ in pickletools.genops(payload):
-        if opcode.name.endswith("PUT") and argument > len(payload):
-            raise pickle.UnpicklingError("memo index beyond the size of the file")
+    if any(name.endswith("PUT") and index > len(payload) for name, index in _opcodes(payload)):
+        raise pickle.UnpicklingError("memo index beyond the size of the file")
     return _InertUnpickler(io.BytesIO(payload), encoding="latin1").load()
 
 
+def _opcodes(payload: bytes) -> Iterator[tuple[str, object]]:
+    """Every opcode and its argument, except text-protocol strings that are not ASCII."""
+    stream = io.BytesIO(payload)
+    while True:
+        with suppress(UnicodeDecodeError):
+            yield from ((op.name, argument) for op, argument, _ in pickletools.genops(stream))
+            return
+
+
 def _byte_matrix(data: _PickledArray) -> np.ndarray:
     match data.state:
         case (*_, (int(rows), int(columns)), _PickledType(arguments=("u1", *_)), by_column, raw):

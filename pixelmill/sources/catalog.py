@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelmill.sources import tables
 from pixelmill.sources.batch_files import read_batch_folder
 from pixelmill.sources.labeled_csv import read_csv_folder
 from pixelmill.workspace import hadoop_path
@@ -15,7 +14,7 @@ SCHEMAS = {
     "batch_files": "file_id bigint, file_name string, modified_at timestamp, payload binary",
     "csv_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
     "model_tensors": (
-        "tensor_id bigint, model string, tensor string, shape array<int>, vals array<double>, "
+        "tensor_id bigint, model string, tensor string, shape array<int>, vals array<float>, "
         "init_kind string, init_value double, weight_decay double"
     ),
     "feature_maps": (
@@ -70,12 +69,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, scan.columns[0])
 
 
-def load_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read plain Parquet, or a table that a job wrote, with the schema of the named input table."""
-    versions = tables.complete_versions(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(versions[max(versions)] if versions else path)
-
-
 def load_stream(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 64 << 30
 ) -> DataFrame:

@@ -34,10 +34,12 @@ class CsvLayout:
 
     @property
     def pattern(self) -> str:
-        separator = re.escape(self.separator)
-        before = f"(?:{_NUMBER}{separator}){{{self.label_index}}}+"
-        after = f"(?:{separator}{_NUMBER}){{{self.n_features - self.label_index}}}+"
-        return rf"\A{before}{_LABEL}{after}\z"
+        """Matches a valid line. Bare digits are tried first, as nearly all fields are just that."""
+        end = re.escape(self.separator)
+        feature = f"(?>[0-9]{end}|[0-9]+{end}|{_NUMBER}{end})"
+        before, after = self.label_index, self.n_features - self.label_index
+        rest = f"{end}{feature}{{{after - 1}}}+{_NUMBER}" if after else ""
+        return rf"\A{feature}{{{before}}}+{_LABEL}{rest}\z"
 
 
 GLYPH_CSV = CsvLayout()
@@ -127,9 +129,9 @@ def _is_valid(layout: CsvLayout) -> Column:
 def _fault(layout: CsvLayout) -> Column:
     blank, wrong_width, bad_value = FAULTS
     text = F.col("line_text")
-    separators = F.regexp_count(text, F.lit(re.escape(layout.separator)))
+    separators = F.length(text) - F.length(F.replace(text, F.lit(layout.separator)))
     return (
         F.when(text.isNull() | text.rlike(rf"\A{_PADDING}\z"), blank)
-        .when(separators != layout.n_features, wrong_width)
+        .when(separators != layout.n_features * len(layout.separator), wrong_width)
         .otherwise(bad_value)
     )

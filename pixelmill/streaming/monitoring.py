@@ -44,7 +44,8 @@ def track_accuracy(
     logged: DataFrame, images: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep :data:`ACCURACY` current from a stream of network outputs and a table of images."""
-    judged = metrics.judge_scores(logged, images, [*ACCURACY.key, "label", "prediction", "scored_at"])
+    columns = [*ACCURACY.key, "label", "prediction", "scored_at"]
+    judged = metrics.once_each(metrics.judge_scores(logged, images), *columns)
     last_scored = F.max("scored_at").alias("last_scored_at")
     figures = metrics.accuracy(judged, ACCURACY.key, extra=[last_scored])
     return keep_current(figures, ACCURACY, folder, interval)

@@ -25,8 +25,11 @@ class MetricLog:
         self._pending: list[tuple] = []
         self._folder: str | None = None
 
-    def record(self, epoch: int | None, step: int, split: str, **figures: float | None) -> None:
-        logger.info("epoch %s, step %d, %s: %s", epoch, step, split, figures)
+    def record(self, epoch: int | None, step: int, split: str, **figures: float) -> None:
+        if not figures:
+            return
+        text = ", ".join(f"{name} {value:.6g}" for name, value in figures.items())
+        logger.info("epoch %s, step %d, %s: %s", "-" if epoch is None else epoch, step, split, text)
         self._pending += [(epoch, step, split, name, value) for name, value in figures.items()]
         if len(self._pending) > self._max_pending:
             self._folder = self._folder or workspace.new_folder(self._spark, "history")

@@ -108,7 +108,7 @@ def deliveries() -> list[tuple]:
     sound("test_batch", 5, [3])
     sound("test_batch.old", 5, [4, 5])
     sound("test_batch.old", 6, [])
-    sound("data_batch_2.bak", 5, [6], extra=text(b"note") + text(b"caf\xe9"))
+    sound("data_batch_2.bak", 5, [6], extra=text(b"caf\xe9") + b"S'caf\\xe9'\n")
     one, whole = pictures([1]), batch_file(pictures([1]), [1])
     unsound("data_batch_10", None, "empty")
     unsound("data_batch_9", b"", "empty")

@@ -61,7 +61,9 @@ def test_hostile_payloads_neither_run_code_nor_exhaust_memory(tmp_path):
     assert not marker.exists()
 
 
+@pytest.mark.filterwarnings("ignore:invalid escape sequence")
 def test_any_damage_ends_in_a_verdict():
+    # The damage is made up for the test: one random byte at a time.
     rng, whole = random.Random(0), made_up.batch_file(np.zeros((1, 4), np.uint8), [1])
     verdicts = set()
     for _ in range(5000):
