@@ -38,11 +38,11 @@ def attach_labels(
     execution splits the partitions of much-scored examples.
     """
     labels = labelled.select(on, "label")
-    return df.join(labels.hint("broadcast" if labels.count() <= max_broadcast_rows else "merge"), on)
+    return df.join(F.broadcast(labels) if labels.count() <= max_broadcast_rows else labels, on)
 
 
-def judge_scores(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """Add ``prediction`` and ``label`` to the logged outputs that can be judged.
+def labelled_predictions(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Add ``prediction`` and ``label`` to the logged outputs that can be evaluated.
 
     Those have a finite logit per class and an image with a valid label. Repeats stay.
     """
@@ -52,12 +52,12 @@ def judge_scores(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSE
     return attach_labels(predicted, images.where(is_labelled(n_classes)))
 
 
-def once_each(judged: DataFrame, *columns: str | Column) -> DataFrame:
+def once_each(scored: DataFrame, *columns: str | Column) -> DataFrame:
     """``score_id`` and the given columns, without repeats.
 
     Repeats are whole copies, so they can be removed last, when only a few columns are left.
     """
-    return judged.select("score_id", *columns).distinct()
+    return scored.select("score_id", *columns).distinct()
 
 
 def is_hit() -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that judge the network outputs logged by past runs against the images' true labels."""
+"""Jobs that compare the network outputs logged by past runs with the images' true labels."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,27 +43,27 @@ def argmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def softmax_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the softmax cross-entropy of every scored image."""
-    return _judged(spark, data_dir, "label", _loss())
+    return _scored(spark, data_dir, "label", _loss())
 
 
 def negative_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute minus the log of the true class's rectified output for every scored image."""
     rectified = F.greatest(F.get("logits", "label").cast("double"), F.lit(0.0))
-    judged = _judged(spark, data_dir, "label", rectified.alias("activation"))
-    return judged.withColumn("loss", scores.negative_log_likelihood(F.col("activation")))
+    scored = _scored(spark, data_dir, "label", rectified.alias("activation"))
+    return scored.withColumn("loss", scores.negative_log_likelihood(F.col("activation")))
 
 
 def binary_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the binary cross-entropy, summed over the classes, of every scored image."""
     logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
-    judged = scoring.softmax(metrics.judge_scores(logged, images), "logits", N_CLASSES)
+    scored = scoring.softmax(metrics.labelled_predictions(logged, images), "logits", N_CLASSES)
     loss = scores.binary_cross_entropy(F.col("probability"), F.col("label"))
-    return metrics.once_each(judged, "label", loss.alias("loss"))
+    return metrics.once_each(scored, "label", loss.alias("loss"))
 
 
 def mean_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the cross-entropy of every run, epoch and split."""
-    return metrics.mean_loss(_judged(spark, data_dir, *EVALUATION, _loss()), EVALUATION)
+    return metrics.mean_loss(_scored(spark, data_dir, *EVALUATION, _loss()), EVALUATION)
 
 
 def regularized_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,58 +75,58 @@ def regularized_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the accuracy of every run, epoch and split, exactly and in whole percents."""
-    figures = metrics.accuracy(_judged(spark, data_dir, *EVALUATION, *OUTCOME), EVALUATION)
+    figures = metrics.accuracy(_scored(spark, data_dir, *EVALUATION, *OUTCOME), EVALUATION)
     return figures.withColumn("whole_pct", metrics.percentage("correct", "n", floor=True))
 
 
 def batched_accuracy(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Measure accuracy as a fixed-size batch loop does: hits in full batches over the whole set."""
-    judged, block = _in_scoring_order(spark, data_dir)
-    return metrics.batched_accuracy(judged, SCORING_ORDER, EVALUATION, batch_size, block=block)
+    scored, block = _in_scoring_order(spark, data_dir)
+    return metrics.batched_accuracy(scored, SCORING_ORDER, EVALUATION, batch_size, block=block)
 
 
 def running_accuracy(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Trace the hits after each evaluation batch as a percentage of the whole set."""
-    judged, block = _in_scoring_order(spark, data_dir)
-    return metrics.running_accuracy(judged, SCORING_ORDER, EVALUATION, batch_size, block=block)
+    scored, block = _in_scoring_order(spark, data_dir)
+    return metrics.running_accuracy(scored, SCORING_ORDER, EVALUATION, batch_size, block=block)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every pair of true and predicted class in each run's last evaluation of each split."""
-    judged = _judged(spark, data_dir, *EVALUATION, *OUTCOME)
-    counts = metrics.confusion_matrix(judged, RUN_SPLIT, latest_of="epoch")
+    scored = _scored(spark, data_dir, *EVALUATION, *OUTCOME)
+    counts = metrics.confusion_matrix(scored, RUN_SPLIT, latest_of="epoch")
     return counts.select(*RUN_SPLIT, *OUTCOME, "epoch", "n")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and accuracy of each run's last evaluation of each split."""
-    judged = _judged(spark, data_dir, *EVALUATION, *OUTCOME)
-    return metrics.classification_report(judged, RUN_SPLIT, latest_of="epoch")
+    scored = _scored(spark, data_dir, *EVALUATION, *OUTCOME)
+    return metrics.classification_report(scored, RUN_SPLIT, latest_of="epoch")
 
 
 def worst_errors(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List each run's most confident mistakes, by how far the true class's logit fell short."""
     margin = scores.margin(F.col("logits"), F.col("label")).alias("margin")
-    judged = _judged(spark, data_dir, "run_id", "epoch", "image_id", *OUTCOME, margin)
-    worst = metrics.worst_errors(judged, [F.desc("margin"), "score_id"], ["run_id"], top)
+    scored = _scored(spark, data_dir, "run_id", "epoch", "image_id", *OUTCOME, margin)
+    worst = metrics.worst_errors(scored, [F.desc("margin"), "score_id"], ["run_id"], top)
     return worst.select("run_id", "place", "score_id", "epoch", "image_id", *OUTCOME, "margin")
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the per-image loss of every run and split."""
-    judged = _judged(spark, data_dir, *RUN_SPLIT, _loss())
-    return metrics.loss_quantiles(judged, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, RUN_SPLIT)
+    scored = _scored(spark, data_dir, *RUN_SPLIT, _loss())
+    return metrics.loss_quantiles(scored, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, RUN_SPLIT)
 
 
 def approx_missed_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per split and class how many images were evaluated and how many any run got wrong."""
-    judged = _judged(spark, data_dir, "split", "image_id", *OUTCOME)
-    return metrics.missed_images(judged, ["split", "label"])
+    scored = _scored(spark, data_dir, "split", "image_id", *OUTCOME)
+    return metrics.missed_images(scored, ["split", "label"])
 
 
-def _judged(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
-    return metrics.once_each(metrics.judge_scores(logged, images), *columns)
+    return metrics.once_each(metrics.labelled_predictions(logged, images), *columns)
 
 
 def _distinct_scores(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
@@ -135,9 +135,9 @@ def _distinct_scores(spark: SparkSession, data_dir: str, *columns: str | Column)
 
 
 def _in_scoring_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    """Judged scores and their blocks, sampled from the raw log so that the join runs only once."""
+    """Scored rows and their blocks, sampled from the raw log so that the join runs only once."""
     block = range_blocks(load(spark, data_dir, "eval_scores"), [*EVALUATION, *SCORING_ORDER])
-    return _judged(spark, data_dir, *EVALUATION, "image_id", *OUTCOME), block
+    return _scored(spark, data_dir, *EVALUATION, "image_id", *OUTCOME), block
 
 
 def _loss() -> Column:

@@ -15,7 +15,7 @@ FROM (
 )
 """
 
-JUDGED_SCORES = f"""
+LABELLED_PREDICTIONS = f"""
 SELECT s.*, label, prediction = label AS hit, top - z[label + 1] AS margin,
     ln(list_sum(shifted)) + (top - z[label + 1]) AS loss
 FROM ({_SCORES}) s JOIN images USING (image_id)
@@ -31,23 +31,23 @@ PROBABILITIES = f"SELECT score_id, p AS probability FROM ({_SCORES})"
 
 PREDICTIONS = f"SELECT score_id, image_id, prediction, top::FLOAT AS top_logit FROM ({_SCORES})"
 
-CROSS_ENTROPIES = f"SELECT score_id, label, loss FROM ({JUDGED_SCORES})"
+CROSS_ENTROPIES = f"SELECT score_id, label, loss FROM ({LABELLED_PREDICTIONS})"
 
 RECTIFIED_LOG_LOSSES = f"""
 SELECT score_id, label, greatest(z[label + 1], 0) AS activation,
     -ln(greatest(z[label + 1], 1e-10)) AS loss
-FROM ({JUDGED_SCORES})
+FROM ({LABELLED_PREDICTIONS})
 """
 
 BINARY_CROSS_ENTROPIES = f"""
 SELECT score_id, label,
     -list_sum(list_transform([least(greatest(v, 1e-10), 1 - 1e-10) FOR v IN p],
                              lambda a, k: ln(if(k = label + 1, a, 1 - a)))) AS loss
-FROM ({JUDGED_SCORES})
+FROM ({LABELLED_PREDICTIONS})
 """
 
 MEAN_LOSSES = f"""
-SELECT run_id, epoch, split, count(*) AS n, avg(loss) AS mean_loss FROM ({JUDGED_SCORES}) GROUP BY ALL
+SELECT run_id, epoch, split, count(*) AS n, avg(loss) AS mean_loss FROM ({LABELLED_PREDICTIONS}) GROUP BY ALL
 """
 
 REGULARIZED_COSTS = f"""
@@ -59,13 +59,13 @@ QUALIFY epoch = max(epoch) OVER (PARTITION BY run_id, split)
 ACCURACIES = f"""
 SELECT run_id, epoch, split, count(*) AS n, count(*) FILTER (hit) AS correct,
     100 * correct / n AS accuracy_pct, (100 * correct // n)::INT AS whole_pct
-FROM ({JUDGED_SCORES}) GROUP BY run_id, epoch, split
+FROM ({LABELLED_PREDICTIONS}) GROUP BY run_id, epoch, split
 """
 
 _IN_SCORING_ORDER = f"""
 SELECT run_id, epoch, split, hit, count(*) OVER (PARTITION BY run_id, epoch, split) AS n,
     row_number() OVER (PARTITION BY run_id, epoch, split ORDER BY image_id, score_id) - 1 AS pos
-FROM ({JUDGED_SCORES})
+FROM ({LABELLED_PREDICTIONS})
 """
 
 FULL_BATCH_ACCURACIES = f"""
@@ -87,7 +87,7 @@ FROM (
 
 CONFUSION_COUNTS = f"""
 WITH last_epoch AS (
-    SELECT * FROM ({JUDGED_SCORES}) QUALIFY epoch = max(epoch) OVER (PARTITION BY run_id, split)
+    SELECT * FROM ({LABELLED_PREDICTIONS}) QUALIFY epoch = max(epoch) OVER (PARTITION BY run_id, split)
 ), grid AS (
     SELECT run_id, split, (cell // 10)::INT AS label, (cell % 10)::INT AS prediction, epoch
     FROM (SELECT *, unnest(range(100)) AS cell
@@ -120,5 +120,5 @@ FROM classes GROUP BY run_id, split
 WORST_ERRORS = f"""
 SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY margin DESC, score_id))::INT AS place,
     score_id, epoch, image_id, label, prediction, margin
-FROM ({JUDGED_SCORES}) WHERE NOT hit QUALIFY place <= 10
+FROM ({LABELLED_PREDICTIONS}) WHERE NOT hit QUALIFY place <= 10
 """

@@ -99,14 +99,14 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     logits, loss = F.col("logits"), F.avg("loss")
-    judged = (
+    scored = (
         splits.assign_image_sets(workspace.checkpoint(images.drop("pixels")))
         .select("split", "label", F.inline(F.array(*outcomes)))
         .withColumn("prediction", scores.argmax(logits))
         .withColumn("loss", scores.softmax_cross_entropy(logits, F.col("label"), N_CLASSES))
     )
     extra = [loss.alias("mean_loss"), (loss + F.max("penalty")).alias("cost")]
-    return metrics.accuracy(judged, ["model", "split"], extra=extra)
+    return metrics.accuracy(scored, ["model", "split"], extra=extra)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

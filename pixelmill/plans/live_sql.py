@@ -1,11 +1,11 @@
 """The tables the monitoring streams arrive at, as DuckDB SQL. The tests hold the jobs to it."""
 
-from pixelmill.plans.evaluation_sql import JUDGED_SCORES
+from pixelmill.plans.evaluation_sql import LABELLED_PREDICTIONS
 
 CURRENT_ACCURACIES = f"""
 SELECT run_id, epoch, split, count(*) AS n, count(*) FILTER (hit) AS correct,
     100 * correct / n AS accuracy_pct, max(scored_at) AS last_scored_at
-FROM ({JUDGED_SCORES}) GROUP BY run_id, epoch, split
+FROM ({LABELLED_PREDICTIONS}) GROUP BY run_id, epoch, split
 """
 
 CURRENT_PROGRESS = """

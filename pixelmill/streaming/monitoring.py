@@ -45,9 +45,9 @@ def track_accuracy(
 ) -> StreamingQuery:
     """Keep :data:`ACCURACY` current from a stream of network outputs and a table of images."""
     columns = [*ACCURACY.key, "label", "prediction", "scored_at"]
-    judged = metrics.once_each(metrics.judge_scores(logged, images), *columns)
+    scored = metrics.once_each(metrics.labelled_predictions(logged, images), *columns)
     last_scored = F.max("scored_at").alias("last_scored_at")
-    figures = metrics.accuracy(judged, ACCURACY.key, extra=[last_scored])
+    figures = metrics.accuracy(scored, ACCURACY.key, extra=[last_scored])
     return keep_current(figures, ACCURACY, folder, interval)
 
 

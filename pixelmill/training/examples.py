@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ class Examples:
     rows: DataFrame
     count: int | None = None
 
-    def split(self, first: int | Fraction, ordering: Ordering | None = None):
+    def split(self, first: int | Fraction, ordering: Ordering | None = None) -> tuple["Examples", "Examples"]:
         """The first examples and the rest, in the given ordering of them or else by ``pos``."""
         n_first = head_size(self.count, first)
         in_head = ordering.before(n_first) if ordering else F.col("pos") < n_first
@@ -30,6 +31,23 @@ class Examples:
         return Examples(head, n_first), Examples(tail, self.count - n_first)
 
 
+@dataclass(frozen=True, eq=False)
+class Batch:
+    """A few examples inside a task."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    mask_keys: np.ndarray | None
+
+    @classmethod
+    def from_arrow(cls, rows: pa.RecordBatch, width: int) -> "Batch":
+        mask_keys = rows["mask_key"].to_numpy() if "mask_key" in rows.column_names else None
+        return cls(to_matrix(rows["features"], width), rows["label"].to_numpy(), mask_keys)
+
+    def hits(self, logits: np.ndarray) -> int:
+        return int((logits.argmax(1) == self.labels).sum())
+
+
 @contextmanager
 def cached_examples(df: DataFrame, column: str, width: int) -> Iterator[Examples]:
     """Cache the rows with ``column`` packed into ``features``.

@@ -1,24 +1,26 @@
 """Loss, accuracy and gradient of models over a whole set of examples, in one Spark job."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.networks.arrow import reuse_freed_memory, slices, to_matrix
+from pixelmill.networks.arrow import reuse_freed_memory, slices
 from pixelmill.networks.network import Model
-from pixelmill.networks.objective import Objective
+from pixelmill.networks.objective import Loss, Objective
 from pixelmill.operators.ordering import shuffle_partitions
 from pixelmill.sources.models import parameter_rows
-from pixelmill.training.examples import Examples
+from pixelmill.training.examples import Batch, Examples
 from pixelmill.training.vector_sum import sum_over_partitions
 
-# A task returns a model-sized vector, which is only worth it for a few slices of examples.
-_MIN_SLICES_PER_TASK = 2
+# A task that returns a model-sized gradient should have at least this many slices to work on.
+_SLICES_PER_GRADIENT = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,45 +44,34 @@ def measure(
 
     Dropout acts only if ``mask_key`` gives each example a random key.
     """
-    setups = [(model.network, objective.loss) for model, objective in trials]
-    width, slice_rows = setups[0][0].input.size, min(network.slice_rows for network, _ in setups)
-    layout = [(3 * len(trials), np.float64)]
-    if with_gradient:
-        layout += [(len(model.weights), model.weights.dtype) for model, _ in trials]
-    has_masks = mask_key is not None
-
-    def accumulate(batches, vectors):
-        reuse_freed_memory()
-        models = [Model(network, w.value) for (network, _), w in zip(setups, weights)]
-        figures, *sums = vectors
-        for part in slices(batches, slice_rows):
-            rows, labels = to_matrix(part["features"], width), part["label"].to_numpy()
-            keys = part["mask_key"].to_numpy() if has_masks else None
-            for i, (model, (network, loss)) in enumerate(zip(models, setups)):
-                if with_gradient:
-                    logits, backward = model.trace(rows, keys)
-                    losses, slopes = loss(logits, labels)
-                    totals = network.tensors(sums[i])
-                    for name, gradient in backward(slopes).items():
-                        totals[name] += gradient
-                else:
-                    logits = model.outputs(rows, keys)
-                    losses = loss(logits, labels)[0]
-                figures[3 * i : 3 * i + 3] += len(rows), (logits.argmax(1) == labels).sum(), losses.sum()
+    spark, first_network = examples.rows.sparkSession, trials[0][0].network
+    width, slice_rows = first_network.input.size, first_network.slice_rows
+    tasks = _task_count(examples, slice_rows * (_SLICES_PER_GRADIENT if with_gradient else 1))
+    masks = [] if mask_key is None else [mask_key.alias("mask_key")]
+    rows = examples.rows.select("label", "features", *masks).coalesce(tasks)
+
+    # Two vectors per model: its examples, hits and summed loss, then its summed gradient.
+    layout = []
+    for model, _ in trials:
+        layout += [(3, np.float64), (len(model.weights) if with_gradient else 0, model.weights.dtype)]
 
-    spark = examples.rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    if examples.count is not None:
-        rows_per_task = slice_rows * (_MIN_SLICES_PER_TASK if with_gradient else 1)
-        tasks = max(1, min(tasks, -(-examples.count // rows_per_task)))
-    columns = ["label", "features", *([mask_key.alias("mask_key")] if has_masks else [])]
     with ExitStack() as broadcasts:
-        weights = [broadcasts.enter_context(shared_weights(spark, model)) for model, _ in trials]
-        rows = examples.rows.select(*columns).coalesce(tasks)
-        figures, *sums = sum_over_partitions(rows, tasks, layout, accumulate)
+        shipped = [
+            (model.network, broadcasts.enter_context(shared_weights(spark, model)), objective.loss)
+            for model, objective in trials
+        ]
+
+        def accumulate(batches: Iterator[pa.RecordBatch], sums: list[np.ndarray]) -> None:
+            reuse_freed_memory()
+            for part in slices(batches, slice_rows):
+                batch = Batch.from_arrow(part, width)
+                for (network, weights, loss), figures, gradient in zip(shipped, sums[::2], sums[1::2]):
+                    _add_batch(Model(network, weights.value), loss, batch, figures, gradient)
+
+        totals = sum_over_partitions(rows, tasks, layout, accumulate)
     return [
-        _summarise(model, objective, *figures[3 * i : 3 * i + 3].tolist(), sums[i] if sums else None)
-        for i, (model, objective) in enumerate(trials)
+        _summarise(model, objective, figures, gradient if with_gradient else None)
+        for (model, objective), figures, gradient in zip(trials, totals[::2], totals[1::2])
     ]
 
 
@@ -102,7 +93,32 @@ def shared_weights(spark: SparkSession, model: Model) -> Iterator[Broadcast]:
         weights.destroy()
 
 
-def _summarise(model, objective, n, correct, total_loss, gradient) -> Measurement:
+def _task_count(examples: Examples, min_rows: int) -> int:
+    """The number of partial sums follows the size of the cluster, not that of the data."""
+    spark = examples.rows.sparkSession
+    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    if examples.count is None:
+        return most
+    return max(1, min(most, math.ceil(examples.count / min_rows)))
+
+
+def _add_batch(model: Model, loss: Loss, batch: Batch, figures: np.ndarray, gradient: np.ndarray) -> None:
+    if gradient.size:
+        logits, backward = model.trace(batch.features, batch.mask_keys)
+        losses, slopes = loss(logits, batch.labels)
+        totals = model.network.tensors(gradient)
+        for name, part in backward(slopes).items():
+            totals[name] += part
+    else:
+        logits = model.outputs(batch.features, batch.mask_keys)
+        losses, _ = loss(logits, batch.labels)
+    figures += len(logits), batch.hits(logits), losses.sum()
+
+
+def _summarise(
+    model: Model, objective: Objective, figures: np.ndarray, gradient: np.ndarray | None
+) -> Measurement:
+    n, correct, total_loss = figures.tolist()
     if n == 0:
         return Measurement(0)
     if gradient is not None:
@@ -111,5 +127,4 @@ def _summarise(model, objective, n, correct, total_loss, gradient) -> Measuremen
         for name in objective.penalised:
             slopes[name] += objective.decay * tensors[name]
     mean_loss = total_loss / n
-    cost = mean_loss + objective.penalty(model)
-    return Measurement(int(n), 100 * correct / n, mean_loss, cost, gradient)
+    return Measurement(int(n), 100 * correct / n, mean_loss, mean_loss + objective.penalty(model), gradient)

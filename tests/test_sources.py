@@ -23,7 +23,8 @@ TINY = Network("tiny", Input((1, 1, 2)), (Dense("out", 3),))
 def test_invalid_lines_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     ingestion.read_labeled_csv(spark, awkward_dir, str(tmp_path))
     reasons = column_of(read_table(spark, f"{tmp_path}/quarantine"), "reason", "file_name", "line_no")
-    assert reasons == ["blank"] * 3 + ["wrong_width"] * 2 + ["bad_value"] + ["wrong_width"] * 3 + ["bad_value"] * 20
+    blank, wrong_width, bad_value = ["blank"], ["wrong_width"], ["bad_value"]
+    assert reasons == 3 * blank + 2 * wrong_width + bad_value + 3 * wrong_width + 20 * bad_value
 
 
 def test_strict_mode_names_the_invalid_line(spark, awkward_dir):

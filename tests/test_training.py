@@ -60,6 +60,11 @@ def figures(fit, split, metric):
     return {row["step"]: row["metric_value"] for row in rows_of(matching, "step")}
 
 
+def saved_costs(spark, folder):
+    costs = read_table(spark, f"{folder}/history").where("metric = 'cost'")
+    return {row["step"]: row["metric_value"] for row in rows_of(costs, "step")}
+
+
 def serial_descent(examples, sweeps, settings):
     """The tensors after, and the cost before each step of, a plain loop over the same batches."""
     laid_out = batches.lay_out(examples.rows, examples.count, sweeps, settings.batch_size, settings.seed)
@@ -171,7 +176,8 @@ def test_dense_gradients_match_brute_force(spark, awkward_dir):
 
 def test_training_resumes_past_a_half_written_checkpoint(spark, medium_dir, tmp_path):
     stored, path = brute_force.stored_tensors(medium_dir, "mlp"), f"{tmp_path}/checkpoints"
-    expected = brute_force.train_dense(stored, *brute_force.csv_examples(medium_dir), 15, 0.00015, 0.98, 0.0005)[1]
+    x, labels = brute_force.csv_examples(medium_dir)
+    _, expected = brute_force.train_dense(stored, x, labels, 15, 0.00015, 0.98, 0.0005)
     csv_training.resume_training(spark, medium_dir, str(tmp_path), updates=4)
     finished = complete_versions(spark, path)
     # A made-up crash: the fifth save left a corrupt file and no completion marker.
@@ -190,9 +196,11 @@ def test_checkpoints_of_other_settings_are_refused(examples, tmp_path):
 
 
 def test_a_sweep_matches_separate_serial_runs_and_saves_the_best(spark, awkward_dir, tmp_path):
-    stored, (x, labels) = brute_force.stored_tensors(awkward_dir, "mlp"), brute_force.csv_examples(awkward_dir)
+    stored = brute_force.stored_tensors(awkward_dir, "mlp")
+    x, labels = brute_force.csv_examples(awkward_dir)
     rows = rows_of(csv_training.sweep_mlp_settings(spark, awkward_dir, str(tmp_path), epochs=3), "setting")
-    assert [(r["rate"], r["l2"]) for r in rows] == [(r, l2) for l2 in (5e-4, 4e-3) for r in (5e-5, 1.5e-4, 5e-4)]
+    settings = [(rate, l2) for l2 in (0.0005, 0.004) for rate in (0.00005, 0.00015, 0.0005)]
+    assert [(row["rate"], row["l2"]) for row in rows] == settings
     saved = read_table(spark, f"{tmp_path}/model").where("tensor = 'out_b'").first().vals
     for row in rows:
         trained, costs = brute_force.train_dense(stored, x[:20], labels[:20], 3, row["rate"], 0.98, row["l2"])
@@ -210,15 +218,16 @@ def test_the_dense_classifier_learns_and_reports_on_held_out_rows(spark, medium_
     assert report["n_rows"].tolist() == np.bincount(labels).tolist()
     assert report["n_test"].sum() == report["n_predicted"].sum() == n_test
     assert correct >= 0.55 * n_test
-    assert column_of(read_table(spark, f"{tmp_path}/history").where("metric = 'cost'"), "step", "step") == [0, 5, 10, 15]
+    assert list(saved_costs(spark, tmp_path)) == [0, 5, 10, 15]
     assert sum(column_of(read_table(spark, f"{tmp_path}/confusion_matrix"), "n")) == n_test
-    assert read_table(spark, f"{tmp_path}/report").where("scope = 'macro'").first().accuracy == correct / n_test
+    macro = read_table(spark, f"{tmp_path}/report").where("scope = 'macro'").first()
+    assert macro.accuracy == correct / n_test
 
 
 def test_the_rectified_output_variant_lowers_its_own_cost(spark, awkward_dir, tmp_path):
     report = csv_training.fit_mlp_relu_output(spark, awkward_dir, str(tmp_path), epochs=5)
     assert sum(column_of(report, "n_predicted")) == 6
-    first, last = column_of(read_table(spark, f"{tmp_path}/history").where("metric = 'cost'"), "metric_value", "step")
+    first, last = saved_costs(spark, tmp_path).values()
     assert last < first
 
 
@@ -269,7 +278,8 @@ def test_the_binary_loss_variant_learns_and_keeps_its_best_epoch(spark, learnabl
 def test_the_early_stopping_job_marks_improved_and_kept_epochs(spark, learnable_dir):
     rows = rows_of(image_training.fit_early_stopping(spark, learnable_dir), "epoch")
     accuracies = [row["validation_accuracy_pct"] for row in rows]
-    assert [row["improved"] for row in rows] == [a > max([-1, *accuracies[:e]]) for e, a in enumerate(accuracies)]
+    records = [all(accuracy > earlier for earlier in accuracies[:e]) for e, accuracy in enumerate(accuracies)]
+    assert [row["improved"] for row in rows] == records
     assert [row["epoch"] for row in rows if row["kept"]] == [len(rows) - 4] == [np.argmax(accuracies)]
 
 
