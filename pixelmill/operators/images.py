@@ -11,6 +11,7 @@ from pixelmill import workspace
 from pixelmill.functions import arrays, names
 from pixelmill.networks.layers import Shape
 from pixelmill.networks.presets import IMAGE, N_CLASSES
+from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import Keys, Ordering
 
 WELL_SHAPED = "ok"
@@ -87,12 +88,12 @@ def merge_images(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     stored one. Among delivered ones the latest ``modified_at`` wins, and after that, on either side,
     the highest ``source_id``. The result can be the ``stored`` side of the next merge.
 
-    Winners are chosen on the key columns alone. The stored pixels then only pass an anti-join with
-    the rows that lost, which needs no shuffle of them when a delivery is small.
+    Winners are chosen on the key columns alone. Each side's pixels then only pass a lookup in the
+    contested places, which needs no shuffle of them unless the delivery is large.
     """
-    place, identity = ["shard", "shard_pos"], ["shard", "shard_pos", "source_id"]
-    old = stored.select(*identity, F.lit(False).alias("is_new"))
-    new = delivered.select(*identity, F.lit(True).alias("is_new"), "modified_at")
+    place = ["shard", "shard_pos"]
+    old = stored.select(*place, "source_id", F.lit(False).alias("is_new"))
+    new = delivered.select(*place, "source_id", F.lit(True).alias("is_new"), "modified_at")
     contested = workspace.stage(
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*place)
@@ -101,18 +102,14 @@ def merge_images(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_new")).alias("n_stored"),
         )
         .where(F.col("winner.is_new") | (F.col("n_stored") > 1))
-        .select(*place, "n_stored", "winner.is_new", "winner.source_id")
-    )
-    is_displaced = [
-        *(F.col(f"old.{name}") == F.col(f"won.{name}") for name in place),
-        F.col("won.is_new") | (F.col("won.source_id") != F.col("old.source_id")),
-    ]
-    kept = stored.alias("old").join(contested.alias("won"), is_displaced, "left_anti")
-    arrived = delivered.join(contested.where("is_new"), identity)
-    action = F.when(F.col("n_stored") > 0, "updated").otherwise("inserted")
-    columns = [*place, "action", "source_id", "label", "pixels"]
-    return (
-        kept.withColumn("action", F.lit("kept"))
-        .select(*columns)
-        .unionByName(arrived.withColumn("action", action).select(*columns))
+        .select(*place, "n_stored", "winner.is_new", F.col("winner.source_id").alias("winner_id"))
     )
+    new_wins, is_winner = F.col("is_new"), F.col("source_id") == F.col("winner_id")
+    kept = lookup(stored, contested, place, "left").where(new_wins.isNull() | (~new_wins & is_winner))
+    arrived = lookup(delivered, contested, place).where(new_wins & is_winner)
+
+    def with_action(rows: DataFrame, action: Column) -> DataFrame:
+        return rows.select(*place, action.alias("action"), "source_id", "label", "pixels")
+
+    replaced = F.when(F.col("n_stored") > 0, "updated").otherwise("inserted")
+    return with_action(kept, F.lit("kept")).unionByName(with_action(arrived, replaced))

@@ -13,43 +13,36 @@ from pixelmill.functions import scores
 from pixelmill.networks.presets import N_CLASSES
 from pixelmill.operators.batches import BATCH_SIZE
 from pixelmill.operators.images import is_labelled
+from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import Keys, latest, with_earlier
 
 MACRO = "macro"
 
-# An id and a label each: about 64 MB as a hash table.
-MAX_BROADCAST_LABELS = 2_000_000
-
 # Quantiles are off by at most 1/2000 in rank; distinct counts by about 0.8% (2**14 registers).
 _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 14
 
 
 def attach_labels(
-    df: DataFrame,
-    labelled: DataFrame,
-    on: str = "image_id",
-    max_broadcast_rows: int = MAX_BROADCAST_LABELS,
+    df: DataFrame, labelled: DataFrame, on: str = "image_id", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Give each row the ``label`` of its example; rows of unknown examples are left out.
 
-    The optimizer judges the labels' size by that of the pixels stored next to them, so they are
-    counted here and broadcast if they are few. Otherwise both sides are shuffled, and adaptive
-    execution splits the partitions of much-scored examples.
+    For ``keys_like``, which a stream needs, see :func:`~pixelmill.operators.joins.lookup`.
     """
-    labels = labelled.select(on, "label")
-    return df.join(F.broadcast(labels) if labels.count() <= max_broadcast_rows else labels, on)
-
+    return lookup(df, labelled.select(on, "label"), [on], keys_like=keys_like)
 
-def labelled_predictions(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """Add ``prediction`` and ``label`` to the logged outputs that can be evaluated.
 
-    Those have a finite logit per class and an image with a valid label. Repeats stay.
-    """
+def usable_predictions(logged: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The logged outputs that have a finite logit per class, with their ``prediction``."""
     logits = F.col("logits")
-    usable = logged.where(scores.is_usable(logits, n_classes))
-    predicted = usable.withColumn("prediction", scores.argmax(logits))
-    return attach_labels(predicted, images.where(is_labelled(n_classes)))
+    return logged.where(scores.is_usable(logits, n_classes)).withColumn("prediction", scores.argmax(logits))
+
+
+def labelled_predictions(logged: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The usable predictions whose image has a valid ``label``. Repeats stay."""
+    labelled = images.where(is_labelled(n_classes))
+    return attach_labels(usable_predictions(logged, n_classes), labelled, keys_like=logged)
 
 
 def once_each(scored: DataFrame, *columns: str | Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import is_finite
+from pixelmill.operators.joins import lookup
 
 PARAMETER = ("run_id", "tensor", "idx")
 
@@ -46,17 +47,11 @@ def l2_penalty(
 
 def weight_decay_terms(params: DataFrame, runs: DataFrame, coefficients: DataFrame) -> DataFrame:
     """A ``term`` for every tensor that has a ``coefficient`` under its run's ``model``."""
-    return (
-        squared_norms(params)
-        .join(runs.select("run_id", "model"), "run_id")
-        .join(coefficients.where(F.col("coefficient").isNotNull()), ["model", "tensor"])
-        .select(
-            "run_id",
-            "tensor",
-            "coefficient",
-            "n_weights",
-            (F.col("coefficient") * F.col("sum_squares") / 2).alias("term"),
-        )
+    tensors = squared_norms(params).join(runs.select("run_id", "model"), "run_id")
+    known = coefficients.select("model", "tensor", "coefficient").where(F.col("coefficient").isNotNull())
+    term = F.col("coefficient") * F.col("sum_squares") / 2
+    return lookup(tensors, known, ["model", "tensor"]).select(
+        "run_id", "tensor", "coefficient", "n_weights", term.alias("term")
     )
 
 

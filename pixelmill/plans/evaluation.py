@@ -20,8 +20,8 @@ SCORING_ORDER = ("image_id", "score_id")
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every logged output of a known image with that image's label."""
     columns = ["score_id", *EVALUATION, "image_id", "logits"]
-    logged = _distinct_scores(spark, data_dir, *columns[1:])
-    return metrics.attach_labels(logged, load(spark, data_dir, "images")).select(*columns, "label")
+    labelled = metrics.attach_labels(load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images"))
+    return labelled.select(*columns, "label").dropDuplicates(["score_id"])
 
 
 def softmax(spark: SparkSession, data_dir: str) -> DataFrame:

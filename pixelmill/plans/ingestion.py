@@ -7,7 +7,7 @@ from pixelmill.functions import arrays
 from pixelmill.operators import images, splits
 from pixelmill.plans.inputs import output_folder
 from pixelmill.sources import batch_files, labeled_csv
-from pixelmill.sources.catalog import load, spread
+from pixelmill.sources.catalog import decoded_images, load, spread
 from pixelmill.sources.tables import write_table
 
 
@@ -23,8 +23,7 @@ def read_image_batches(spark: SparkSession, data_dir: str, output: str | None =
     """Decode the sound batch files into the table `images`, and list the others in `quarantine`."""
     files, folder = load(spark, data_dir, "batch_files"), output_folder(spark, output)
     _quarantine_unsound(files, folder)
-    named = spread(files.select("file_id", F.col("file_name").alias("shard"), "payload"))
-    decoded = batch_files.read_image_batches(named)
+    decoded = decoded_images(files.select("file_id", F.col("file_name").alias("shard"), "payload"))
     columns = ["file_id", "shard_pos", "shard", "pixels", "label"]
     return write_table(decoded.select(*columns), f"{folder}/images")
 
@@ -34,7 +33,8 @@ def prepare_image_sets(spark: SparkSession, data_dir: str, output: str | None =
 
     They are written as the table `sets`, partitioned by split so that each can be read alone.
     """
-    sets = splits.read_image_sets(spread(load(spark, data_dir, "batch_files")))
+    files = load(spark, data_dir, "batch_files")
+    sets = spread(splits.read_image_sets(files), "file_id", "shard_pos", scan=files)
     sets = images.to_channels_last(sets, "pixels", "features")
     sets = images.scale_pixels(sets, "features", "features")
     sets = images.one_hot(sets, "label", "target").withColumnRenamed("split_pos", "pos")
@@ -50,9 +50,8 @@ def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None =
     files, folder = load(spark, data_dir, "batch_files"), output_folder(spark, output)
     _quarantine_unsound(files, folder)
     stored = load(spark, data_dir, "images").withColumnRenamed("image_id", "source_id")
-    deliveries = spread(files).withColumnsRenamed({"file_id": "source_id", "file_name": "shard"})
-    merged = images.merge_images(stored, batch_files.read_image_batches(deliveries))
-    written = write_table(merged, f"{folder}/images")
+    delivered = decoded_images(files).withColumnsRenamed({"file_id": "source_id", "file_name": "shard"})
+    written = write_table(images.merge_images(stored, delivered), f"{folder}/images")
     return written.withColumn("pixel_sum", arrays.integer_sum(F.col("pixels"))).drop("pixels")
 
 

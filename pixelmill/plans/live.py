@@ -44,8 +44,8 @@ def stream_accuracy(
 ) -> DataFrame:
     """Keep the accuracy of every run, epoch and split current while network outputs stream in."""
     logged, folder = load_stream(spark, data_dir, "eval_scores"), output_folder(spark, output)
-    labelled = load(spark, data_dir, "images")
-    monitoring.track_accuracy(logged, labelled, folder, interval).awaitTermination()
+    labelled, so_far = load(spark, data_dir, "images"), load(spark, data_dir, "eval_scores")
+    monitoring.track_accuracy(logged, labelled, so_far, folder, interval).awaitTermination()
     return monitoring.ACCURACY.read(spark, folder)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelmill.sources.batch_files import read_batch_folder
+from pixelmill.sources.batch_files import read_batch_folder, read_image_batches
 from pixelmill.sources.labeled_csv import read_csv_folder
 from pixelmill.workspace import hadoop_path
 
@@ -57,16 +57,22 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a scan for work that costs far more per row than reading it.
+def spread(df: DataFrame, *ids: str, scan: DataFrame | None = None) -> DataFrame:
+    """Prepare rows for work that costs far more than reading them.
 
-    A small table has too few row groups to keep the cores busy, so it is dealt out by the id in its
-    first column. A large one is left as it is.
+    A small input has too few row groups or files to keep the cores busy, so it is dealt out by its
+    ``ids``, by default the first column. A large one is left as it is. ``scan`` is the table whose size
+    decides, if ``df`` is derived from it by more than filters and projections.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= 2 * cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if (df if scan is None else scan).rdd.getNumPartitions() >= 2 * cores:
+        return df
+    return df.repartition(cores, *(ids or df.columns[:1]))
+
+
+def decoded_images(files: DataFrame) -> DataFrame:
+    """The images of the sound batch files, spread by image so that one large file holds nothing up."""
+    return spread(read_image_batches(files), "file_id", "shard_pos", scan=files)
 
 
 def load_stream(

@@ -12,7 +12,7 @@ from pixelmill.networks.network import Model
 from pixelmill.operators import scoring
 from pixelmill.operators.images import WELL_SHAPED, check_shape
 from pixelmill.sources import batch_files
-from pixelmill.sources.catalog import SCHEMAS, spread
+from pixelmill.sources.catalog import SCHEMAS, decoded_images, spread
 from pixelmill.streaming.sinks import AppendTable, UpsertTable, start
 
 DECODED = AppendTable(
@@ -47,7 +47,7 @@ def ingest_batches(files: DataFrame, folder: str, interval: str | None = None) -
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         named = arrived.select("file_id", F.col("file_name").alias("shard"), "payload")
-        DECODED.write(batch_files.read_image_batches(spread(named)), folder, batch_id)
+        DECODED.write(decoded_images(named), folder, batch_id)
         with workspace.cached(batch_files.audit_batch_files(arrived)) as audit:
             REFUSED_FILES.write(batch_files.refused_files(audit), folder, batch_id)
             sound = audit.where(F.col("verdict") == batch_files.SOUND)

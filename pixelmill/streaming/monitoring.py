@@ -3,6 +3,10 @@
 Each function starts a query that writes beneath ``folder``, and resumes it if it ran there before.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixelmill.functions.arrays import is_finite
 from pixelmill.operators import metrics
 from pixelmill.operators.history import RECENCY
+from pixelmill.operators.images import is_labelled
 from pixelmill.operators.splits import TRAIN
 from pixelmill.sources.catalog import SCHEMAS
 from pixelmill.streaming.sinks import UpsertTable, keep_current
@@ -41,24 +46,26 @@ def track_progress(log: DataFrame, folder: str, interval: str | None = None) ->
 
 
 def track_accuracy(
-    logged: DataFrame, images: DataFrame, folder: str, interval: str | None = None
+    logged: DataFrame, images: DataFrame, typical: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`ACCURACY` current from a stream of network outputs and a table of images."""
-    columns = [*ACCURACY.key, "label", "prediction", "scored_at"]
-    scored = metrics.once_each(metrics.labelled_predictions(logged, images), *columns)
-    last_scored = F.max("scored_at").alias("last_scored_at")
-    figures = metrics.accuracy(scored, ACCURACY.key, extra=[last_scored])
+    """Keep :data:`ACCURACY` current from a stream of network outputs and a table of images.
+
+    ``typical`` is a table of outputs like the stream's. It only tells which images are scored most.
+    """
+    columns = ["score_id", *ACCURACY.key, "image_id", "prediction", "scored_at"]
+    predictions = _first_arrivals(metrics.usable_predictions(logged).select(*columns), "score_id")
+    labelled = metrics.attach_labels(predictions, images.where(is_labelled()), keys_like=typical)
+    figures = metrics.accuracy(labelled, ACCURACY.key, extra=[F.max("scored_at").alias("last_scored_at")])
     return keep_current(figures, ACCURACY, folder, interval)
 
 
 def track_hourly_loss(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep :data:`HOURLY_LOSS` current: training loss per UTC hour, and how often it diverged."""
-    value = F.col("metric_value")
+    value, hour = F.col("metric_value"), F.window("logged_at", "1 hour").start.alias("window_start")
     finite = F.when(is_finite(value), value)
+    losses = log.where((F.col("split") == TRAIN) & (F.col("metric") == "loss"))
     figures = (
-        log.where((F.col("split") == TRAIN) & (F.col("metric") == "loss"))
-        .select("entry_id", "run_id", value, F.window("logged_at", "1 hour").start.alias("window_start"))
-        .dropDuplicates(["entry_id"])
+        _first_arrivals(losses.select("entry_id", "run_id", hour, value), "entry_id")
         .groupBy(*HOURLY_LOSS.key)
         .agg(
             F.count("*").alias("n_entries"),
@@ -68,3 +75,17 @@ def track_hourly_loss(log: DataFrame, folder: str, interval: str | None = None)
         )
     )
     return keep_current(figures, HOURLY_LOSS, folder, interval)
+
+
+def _first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's first row.
+
+    Streaming de-duplication shuffles every row, so a flood of copies would all reach one task. They
+    are thinned out to one per Arrow batch beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
