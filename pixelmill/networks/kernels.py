@@ -5,6 +5,7 @@ convolutions become batched matrix products and pooling works on long runs of me
 "same" padding: an axis of ``n`` cells gives ``ceil(n / stride)``, any odd padding cell at the end.
 """
 
+import math
 from collections.abc import Callable
 from itertools import cycle, product
 
@@ -82,8 +83,13 @@ def _fourier_basis(cells: int, taps: int, dtype: np.dtype) -> list[np.ndarray |
 
 
 def _mix(matrix: np.ndarray | None, x: np.ndarray) -> np.ndarray:
-    """Multiply along the first axis."""
-    return x if matrix is None else (matrix @ x.reshape(len(x), -1)).reshape(-1, *x.shape[1:])
+    """Multiply along the first axis, in runs short enough to stay in the CPU cache."""
+    if matrix is None:
+        return x
+    runs = x.reshape(len(x), -1, math.gcd(x[0].size, 2048))
+    mixed = np.empty((len(matrix), *runs.shape[1:]), x.dtype)
+    np.matmul(np.ascontiguousarray(matrix), runs.swapaxes(0, 1), out=mixed.swapaxes(0, 1))
+    return mixed.reshape(-1, *x.shape[1:])
 
 
 def _unmix(matrix: np.ndarray | None, x: np.ndarray) -> np.ndarray:

@@ -57,7 +57,7 @@ def weight_decay_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differentiate the stored dense network's cost over all CSV examples by every parameter."""
     model = inputs.stored_model(spark, data_dir, presets.MLP)
-    examples = Examples(inputs.csv_examples(spark, data_dir))
+    examples = Examples(inputs.csv_examples(spark, data_dir), load(spark, data_dir, "csv_lines").count())
     return measure.gradients(examples, model, presets.MLP_OBJECTIVE)
 
 
@@ -68,7 +68,8 @@ def conv_gradients(spark: SparkSession, data_dir: str, output: str | None = None
     """
     model = inputs.stored_model(spark, data_dir, presets.CONV_FACTORIZED)
     images = inputs.usable_training_images(spark, data_dir).withColumnRenamed("pixels", "features")
-    slopes = measure.gradients(Examples(images), model, presets.IMAGE_OBJECTIVE)
+    examples = Examples(images, load(spark, data_dir, "images").count())
+    slopes = measure.gradients(examples, model, presets.IMAGE_OBJECTIVE)
     written = write_table(slopes, f"{inputs.output_folder(spark, output)}/gradients")
     grad = F.col("grad")
     return written.groupBy("tensor").agg(

@@ -18,10 +18,13 @@ from pixelmill.operators.splits import head_size
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a valid ``label`` and complete ``features``, and their number where it is known."""
+    """Rows with a valid ``label`` and complete ``features``, and their number.
+
+    For measuring alone, an upper bound on that number will do.
+    """
 
     rows: DataFrame
-    count: int | None = None
+    count: int
 
     def split(self, first: int | Fraction, ordering: Ordering | None = None) -> tuple["Examples", "Examples"]:
         """The first examples and the rest, in the given ordering of them or else by ``pos``."""

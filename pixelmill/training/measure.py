@@ -22,6 +22,9 @@ from pixelmill.training.vector_sum import sum_over_partitions
 # A task that returns a model-sized gradient should have at least this many slices to work on.
 _SLICES_PER_GRADIENT = 2
 
+# A few minutes of work for a convolutional network.
+_MAX_SLICES_PER_TASK = 1024
+
 
 @dataclass(frozen=True, eq=False)
 class Measurement:
@@ -46,7 +49,7 @@ def measure(
     """
     spark, first_network = examples.rows.sparkSession, trials[0][0].network
     width, slice_rows = first_network.input.size, first_network.slice_rows
-    tasks = _task_count(examples, slice_rows * (_SLICES_PER_GRADIENT if with_gradient else 1))
+    tasks = _task_count(examples, slice_rows, _SLICES_PER_GRADIENT if with_gradient else 1)
     masks = [] if mask_key is None else [mask_key.alias("mask_key")]
     rows = examples.rows.select("label", "features", *masks).coalesce(tasks)
 
@@ -93,13 +96,11 @@ def shared_weights(spark: SparkSession, model: Model) -> Iterator[Broadcast]:
         weights.destroy()
 
 
-def _task_count(examples: Examples, min_rows: int) -> int:
-    """The number of partial sums follows the size of the cluster, not that of the data."""
-    spark = examples.rows.sparkSession
-    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    if examples.count is None:
-        return most
-    return max(1, min(most, math.ceil(examples.count / min_rows)))
+def _task_count(examples: Examples, slice_rows: int, min_slices: int) -> int:
+    """About one task per core, as each returns a partial sum, but none so long that its loss hurts."""
+    spark, n_slices = examples.rows.sparkSession, math.ceil(examples.count / slice_rows)
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(1, min(cores, math.ceil(n_slices / min_slices)), math.ceil(n_slices / _MAX_SLICES_PER_TASK))
 
 
 def _add_batch(model: Model, loss: Loss, batch: Batch, figures: np.ndarray, gradient: np.ndarray) -> None:
