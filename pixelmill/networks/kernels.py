@@ -12,6 +12,9 @@ from itertools import cycle, product
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+# Up to this many channels, summing neighbours is fastest as a product with a band matrix.
+_MAX_BAND_CHANNELS = 128
+
 
 def correlate(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, Callable]:
     """Cross-correlate with a ``[kh, kw, in, out]`` kernel, taking cells outside the map as zero.
@@ -96,6 +99,15 @@ def _unmix(matrix: np.ndarray | None, x: np.ndarray) -> np.ndarray:
     return x if matrix is None else _mix(matrix.T, x)
 
 
+def channel_sums(x: np.ndarray, radius: int, factor: float) -> np.ndarray:
+    """For each channel, ``factor`` times the sum over the existing channels within ``radius``."""
+    if x.shape[3] > _MAX_BAND_CHANNELS:
+        padded = np.pad(x, [(0, 0)] * 3 + [(radius, radius)])
+        return factor * sliding_window_view(padded, x.shape[3], axis=3).sum(3)
+    channel = np.arange(x.shape[3])
+    return x @ (factor * (abs(channel[:, None] - channel) <= radius)).astype(x.dtype)
+
+
 def max_pool(x: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, Callable]:
     """Window maxima, ignoring cells outside the map, and the backward step.
 

@@ -157,15 +157,14 @@ class ResponseNorm(Layer):
     beta: float = 0.75
 
     def forward(self, x, shared):
-        channel = np.arange(x.shape[3])
-        band = (self.alpha * (abs(channel[:, None] - channel) <= self.radius)).astype(x.dtype)
-        energy = np.square(x) @ band
+        energy = kernels.channel_sums(np.square(x), self.radius, self.alpha)
         energy += self.bias
         scale = energy**-self.beta
         y = x * scale
 
         def backward(g):
-            return (g * y / energy) @ (-2 * self.beta * band) * x + g * scale
+            by_energy = kernels.channel_sums(g * y / energy, self.radius, -2 * self.alpha * self.beta)
+            return by_energy * x + g * scale
 
         return y, backward
 

@@ -4,7 +4,7 @@ The parameters are broadcast once, and each row crosses to Python once for the w
 layers. Scoring keeps no state and shuffles nothing, so it works on streams as well.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +73,17 @@ def channel_responses(df: DataFrame, model: Model, column: str, by: Sequence[str
 
 
 def _per_row(df: DataFrame, model: Model, finish: Callable) -> Callable[[str], Column]:
+    """A column function giving ``finish(outputs)``. It holds one slice of outputs at a time."""
     network = model.network
     weights = df.sparkSession.sparkContext.broadcast(model.weights)
 
-    def run_network(rows: pa.Array) -> pa.Array:
+    def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reuse_freed_memory()
         local, size = Model(network, weights.value), network.input.size
-        usable = complete_rows(rows, size)
-        parts = slices([rows.filter(usable)], network.slice_rows)
-        results = [finish(local.outputs(to_matrix(part, size))) for part in parts]
-        return to_lists(np.vstack(results or [np.empty((0, 0))], dtype=np.float64), usable)
+        for rows in slices(batches, network.slice_rows):
+            usable, results = complete_rows(rows, size), np.empty((0, 0))
+            if usable.any():
+                results = finish(local.outputs(to_matrix(rows.filter(usable), size)))
+            yield to_lists(results.astype(np.float64, copy=False), usable)
 
     return F.arrow_udf(run_network, "array<double>")

@@ -32,7 +32,10 @@ class UnsoundFile(ValueError):
 
 
 def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as deliveries. A file keeps its id until it is moved or modified."""
+    """The files of a folder as deliveries. A file keeps its id until it is moved or modified.
+
+    Spark passes over files without bytes, and those whose name starts with a dot or an underscore.
+    """
     return (
         spark.read.format("binaryFile")
         .load(folder)

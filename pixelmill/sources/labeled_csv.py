@@ -110,11 +110,13 @@ def read_labeled_csv(
     else:
         fields = F.filter(F.split(text, separator), lambda _, index: index != at)
     label = F.split(text, separator, at + 2)[at]
+    # As a generator's output, the costly check runs after any cheaper filters and repartitioning.
     return (
         lines.where(~_is_header(layout))
-        .where(keep)
-        .withColumns({"label": label.cast("int"), "features": fields.cast(f"array<{element_type}>")})
-        .drop("line_text")
+        .withColumn("_keep", F.explode(F.array(keep)))
+        .where("_keep")
+        .withColumns({"label": label.try_cast("int"), "features": fields.try_cast(f"array<{element_type}>")})
+        .drop("line_text", "_keep")
     )
 
 
