@@ -1,6 +1,6 @@
 """Exact splits and samples.
 
-A split is a filter on the key found at the cut, so the rows themselves are never shuffled.
+Unless positions are asked for, a split is a filter on the key found at the cut and shuffles no rows.
 """
 
 import math

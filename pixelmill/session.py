@@ -16,7 +16,7 @@ RECOMMENDED = {
 }
 
 
-def build_session(name: str = "pixelmill", settings: Mapping[str, str] | None = None):
+def build_session(name: str = "pixelmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and resources come from ``settings`` or ``spark-submit``."""
     options = {**RECOMMENDED, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
