@@ -22,6 +22,7 @@ from pixelmill.functions.draws import random_key
 Keys = Sequence[Column | str]
 
 BLOCKS_PER_TASK = 16
+_MIN_ROWS_PER_TASK = 10_000
 
 # Bounds the boundary keys and block sizes that are collected and placed in the plan.
 MAX_BLOCKS = 1 << 15
@@ -51,9 +52,14 @@ class Ordering:
         return self._starts[-1]
 
     def numbered(self) -> DataFrame:
-        """All rows, with their zero-based position as ``pos``."""
+        """All rows, with their zero-based position as ``pos``.
+
+        Even a few rows stay spread over the cores, since callers go on to multiply or train on them.
+        """
+        spark = self._df.sparkSession
+        wanted = max(spark.sparkContext.defaultParallelism, self.count // _MIN_ROWS_PER_TASK)
         blocks = self._df.withColumn("_block", self._block)
-        return self._number(blocks.repartition(shuffle_partitions(blocks.sparkSession), "_block"))
+        return self._number(blocks.repartition(min(wanted, shuffle_partitions(spark)), "_block"))
 
     def take(self, *ranges: range) -> DataFrame:
         """The rows whose ``pos`` is in any of the ranges. Only their blocks are sorted."""

@@ -11,6 +11,7 @@ from pixelmill import workspace
 from pixelmill.networks.network import Model
 from pixelmill.operators import scoring
 from pixelmill.operators.images import WELL_SHAPED, check_shape
+from pixelmill.operators.joins import lookup
 from pixelmill.sources import batch_files
 from pixelmill.sources.catalog import SCHEMAS, decoded_images, spread
 from pixelmill.streaming.sinks import AppendTable, UpsertTable, start
@@ -59,7 +60,8 @@ def ingest_batches(files: DataFrame, folder: str, interval: str | None = None) -
 
 def current_images(spark: SparkSession, folder: str) -> DataFrame:
     """The image table that :func:`ingest_batches` maintains, pixels included."""
-    return DECODED.read(spark, folder).join(DELIVERIES.read(spark, folder), "file_id", "left_semi")
+    current = DELIVERIES.read(spark, folder).select("file_id")
+    return lookup(DECODED.read(spark, folder), current, ["file_id"])
 
 
 def label_images(

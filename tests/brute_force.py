@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from pixelmill.plans.ingestion_sql import VALID_CSV_LINES
-from tests.support import read_rows, run_sql
+from pixelmill.sources.tables import read_table
+from tests.support import read_rows, rows_of, run_sql
 
 CHAINS = {
     "conv_basic": "conv1 pool norm conv2 norm pool fc1 fc2 out",
@@ -26,9 +27,14 @@ def well_shaped_images(data_dir: str) -> list[dict]:
     return [r for r in rows if r["pixels"] and len(r["pixels"]) == 3072 and None not in r["pixels"]]
 
 
-def csv_examples(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of the valid lines, by line id."""
-    sql = f"SELECT numbers::DOUBLE[] AS x, label FROM ({VALID_CSV_LINES}) ORDER BY line_id"
+def saved_tensors(spark, folder) -> dict[str, np.ndarray]:
+    rows = rows_of(read_table(spark, f"{folder}/model"))
+    return {row["tensor"]: np.reshape(row["vals"], row["shape"]) for row in rows}
+
+
+def csv_examples(data_dir: str, condition: str = "true") -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the valid lines that meet the condition, by line id."""
+    sql = f"SELECT numbers::DOUBLE[] AS x, label FROM ({VALID_CSV_LINES}) WHERE {condition} ORDER BY line_id"
     table = run_sql(sql, data_dir)
     return np.array(table["x"].to_pylist()), table["label"].to_numpy()
 
@@ -84,6 +90,12 @@ def image_cost(images: list[dict], tensors: dict[str, np.ndarray], model: str) -
     return mean_cross_entropy(logits, [i["label"] for i in images]) + image_penalty(tensors)
 
 
+def dense_logits(tensors, x) -> np.ndarray:
+    for layer in DENSE_LAYERS[:-1]:
+        x = np.maximum(x @ tensors[f"{layer}_w"] + tensors[f"{layer}_b"], 0)
+    return x @ tensors["out_w"] + tensors["out_b"]
+
+
 def dense_figures(tensors, x, labels, l2: float, layers=DENSE_LAYERS) -> tuple[float, float, dict]:
     """Mean loss, cost and the cost's gradient of a chain of dense layers."""
     inputs = []

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pixelmill.networks.layers import Dense, Relu
 from pixelmill.networks.network import Input, Model, Network
 from pixelmill.networks.objective import Objective
-from pixelmill.networks.presets import with_dropout
+from pixelmill.networks.presets import MLP, with_dropout
 from pixelmill.operators import batches
-from pixelmill.plans import csv_training, image_training, inference, optimisation
+from pixelmill.plans import csv_training, image_training, inference, inputs, optimisation
 from pixelmill.sources.tables import TableWriteError, complete_versions, read_table, small_frame
 from pixelmill.training.examples import Examples, numbered_examples
 from pixelmill.training.feed import BatchFeed
@@ -66,6 +66,14 @@ def saved_costs(spark, folder):
     return {row["step"]: row["metric_value"] for row in rows_of(costs, "step")}
 
 
+def saved_split(spark, data_dir, folder):
+    """The training and test examples of a finished CSV job, and its predictions for the latter."""
+    rows = rows_of(read_table(spark, f"{folder}/predictions"), "line_id")
+    tested = f"line_id IN {tuple(row['line_id'] for row in rows)}"
+    train, test = (brute_force.csv_examples(data_dir, condition) for condition in (f"NOT {tested}", tested))
+    return train, test, [row["prediction"] for row in rows]
+
+
 def serial_descent(examples, sweeps, settings):
     """The tensors after, and the cost before each step of, a plain loop over the same batches."""
     laid_out = batches.lay_out(examples.rows, examples.count, sweeps, settings.batch_size, settings.seed)
@@ -245,11 +253,26 @@ def test_the_dense_classifier_learns_and_reports_on_held_out_rows(spark, medium_
     assert macro.accuracy == correct / n_test
 
 
+def test_the_dense_job_equals_a_serial_run_without_the_test_rows(spark, awkward_dir, tmp_path):
+    csv_training.fit_mlp(spark, awkward_dir, str(tmp_path), seed=7, epochs=3)
+    train, (test_x, _), predictions = saved_split(spark, awkward_dir, tmp_path)
+    fresh = inputs.fresh_model(spark, awkward_dir, MLP, seed=7).tensors
+    expected, _ = brute_force.train_dense(fresh, *train, 3, 0.00015, 0.98, 0.0005)
+    for name, values in brute_force.saved_tensors(spark, tmp_path).items():
+        np.testing.assert_allclose(values, expected[name], atol=1e-6)
+    assert predictions == brute_force.dense_logits(expected, test_x).argmax(1).tolist()
+
+
 def test_the_rectified_output_variant_lowers_its_own_cost(spark, awkward_dir, tmp_path):
     report = csv_training.fit_mlp_relu_output(spark, awkward_dir, str(tmp_path), epochs=5)
     assert sum(column_of(report, "n_predicted")) == 6
+    (x, labels), (test_x, _), predictions = saved_split(spark, awkward_dir, tmp_path)
+    trained = brute_force.saved_tensors(spark, tmp_path)
+    true_scores = brute_force.dense_logits(trained, x)[np.arange(len(x)), labels]
+    penalty = 0.00025 * sum((trained[f"{layer}_w"] ** 2).sum() for layer in brute_force.DENSE_LAYERS)
     first, last = saved_costs(spark, tmp_path).values()
-    assert last < first
+    assert first > last == pytest.approx(penalty - np.log(np.maximum(true_scores, 1e-10)).mean(), rel=1e-4)
+    assert predictions == np.maximum(brute_force.dense_logits(trained, test_x), 0).argmax(1).tolist()
 
 
 def test_every_regulariser_beats_chance_on_held_out_rows(spark, medium_dir):
@@ -284,6 +307,21 @@ def test_the_factorized_job_decays_its_rate_and_tests_on_schedule(spark, learnab
     assert [row["epoch"] for row in rows if row["test_accuracy_pct"] is not None] == [0, 6, 7]
     assert rows[-1]["cost"] < rows[0]["cost"] < 6.6
     assert_same_rows(read_table(spark, f"{tmp_path}/report"), report)
+
+    images = brute_force.well_shaped_images(learnable_dir)
+    trained = brute_force.saved_tensors(spark, tmp_path)
+    held_out = {
+        "validation": [image for image in images if image["shard"] == "data_batch_10"][-8:],
+        "test": [image for image in images if image["shard"] == "test_batch"],
+    }
+    losses = read_table(spark, f"{tmp_path}/history").where("epoch = 7 AND metric = 'loss'")
+    penalty = brute_force.image_penalty(trained)
+    assert {row["split"]: row["metric_value"] + penalty for row in rows_of(losses)} == pytest.approx(
+        {split: brute_force.image_cost(held_out[split], trained, "conv_factorized") for split in held_out}
+    )
+
+
+def test_training_fails_if_its_history_cannot_be_written(spark, learnable_dir, tmp_path):
     (tmp_path / "a file").write_text("")
     with pytest.raises(TableWriteError, match="history"):
         image_training.fit_conv_factorized(spark, learnable_dir, f"{tmp_path}/a file", epochs=1)
