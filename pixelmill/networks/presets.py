@@ -59,6 +59,16 @@ CONV_FACTORIZED = Network(
     ),
 )
 
+# The factorized network with a narrower and much stronger normalisation.
+CONV_STRONG_NORM = Network(
+    "conv_strong_norm",
+    IMAGE,
+    tuple(
+        replace(layer, radius=2, bias=0.1, alpha=0.001) if isinstance(layer, ResponseNorm) else layer
+        for layer in CONV_FACTORIZED.layers
+    ),
+)
+
 MLP = Network(
     "mlp",
     GLYPH,
@@ -91,7 +101,7 @@ STARTING_VALUES = {
     CONV_FACTORIZED.name: _starting_values(_FRESH_FACTORIZED | _FRESH_HEAD),
 }
 
-IMAGE_NETWORKS = {network.name: network for network in (CONV_BASIC, CONV_FACTORIZED)}
+IMAGE_NETWORKS = {network.name: network for network in (CONV_BASIC, CONV_FACTORIZED, CONV_STRONG_NORM)}
 
 # The image networks penalise their two hidden matrices; the dense network all three.
 IMAGE_OBJECTIVE = Objective(l2=0.004, penalised=("fc1_w", "fc2_w"))
@@ -111,12 +121,3 @@ def with_dropout(network: Network, keep: float = 0.5) -> Network:
             layers.append(Dropout(f"before_{layer.name}", keep))
         layers.append(layer)
     return replace(network, layers=tuple(layers))
-
-
-def with_normalisation(network: Network, **constants: float) -> Network:
-    """The same network with other constants in its :class:`ResponseNorm` layers."""
-    layers = (
-        replace(layer, **constants) if isinstance(layer, ResponseNorm) else layer
-        for layer in network.layers
-    )
-    return replace(network, layers=tuple(layers))

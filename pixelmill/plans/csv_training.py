@@ -95,7 +95,7 @@ def sweep_mlp_settings(
 
     The setting with the lowest loss on the held-out rows is written as `model` and `history`.
     """
-    stored = inputs.stored_model(spark, data_dir, MLP)
+    folder, stored = inputs.output_folder(spark, output), inputs.stored_model(spark, data_dir, MLP)
     descents = [
         Descent(stored, replace(MLP_OBJECTIVE, l2=l2), rate, MLP_MOMENTUM)
         for l2 in SWEEP_L2
@@ -113,7 +113,7 @@ def sweep_mlp_settings(
     ]
     if rows:
         best = np.argsort([holdout_loss for *_, holdout_loss in rows])[0]
-        fits[best].save(inputs.output_folder(spark, output))
+        fits[best].save(folder)
     schema = (
         "setting int, rate double, l2 double, n_holdout bigint, "
         "train_cost double, holdout_loss double"

@@ -23,7 +23,7 @@ from pixelmill.sources import labeled_csv
 from pixelmill.sources.catalog import load, spread
 from pixelmill.sources.tables import write_table
 
-ImageModel = Literal["conv_basic", "conv_factorized"]
+ImageModel = Literal["conv_basic", "conv_factorized", "conv_strong_norm"]
 
 
 def predict(
@@ -88,8 +88,8 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     shard = F.col("shard")
     images = usable_images(spark, data_dir).where(names.is_training(shard) | names.is_test(shard))
     outcomes = []
-    for name, network in IMAGE_NETWORKS.items():
-        model = stored_model(spark, data_dir, network)
+    for network in (CONV_BASIC, CONV_FACTORIZED):
+        model, name = stored_model(spark, data_dir, network), network.name
         images = scoring.apply_layers(images, model, "pixels", name)
         outcomes.append(
             F.struct(

@@ -14,7 +14,7 @@ from pixelmill.sources.models import load_model
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    return output or workspace.new_folder(spark, "output")
+    return tables.make_folder(spark, output or workspace.new_folder(spark, "output"))
 
 
 def stored_model(

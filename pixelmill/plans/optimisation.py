@@ -66,11 +66,12 @@ def conv_gradients(spark: SparkSession, data_dir: str, output: str | None = None
 
     The derivative by every parameter is written as the table `gradients`.
     """
+    folder = inputs.output_folder(spark, output)
     model = inputs.stored_model(spark, data_dir, presets.CONV_FACTORIZED)
     images = inputs.usable_training_images(spark, data_dir).withColumnRenamed("pixels", "features")
     examples = Examples(images, load(spark, data_dir, "images").count())
     slopes = measure.gradients(examples, model, presets.IMAGE_OBJECTIVE)
-    written = write_table(slopes, f"{inputs.output_folder(spark, output)}/gradients")
+    written = write_table(slopes, f"{folder}/gradients")
     grad = F.col("grad")
     return written.groupBy("tensor").agg(
         F.count("*").alias("n_params"),

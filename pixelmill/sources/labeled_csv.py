@@ -109,7 +109,7 @@ def read_labeled_csv(
         fields = F.slice(F.split(text, separator), 2, layout.n_features)
     else:
         fields = F.filter(F.split(text, separator), lambda _, index: index != at)
-    label = F.split(text, separator, at + 2)[at]
+    label = F.get(F.split(text, separator, at + 2), at)
     # As a generator's output, the costly check runs after any cheaper filters and repartitioning.
     return (
         lines.where(~_is_header(layout))

@@ -22,6 +22,18 @@ class TableWriteError(OSError):
     """An output table could not be written. Earlier versions of it are untouched."""
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for tables, so that a bad path fails before any work is done."""
+    try:
+        file_system, path = hadoop_path(spark, folder)
+        created = file_system.mkdirs(path)
+    except (Py4JJavaError, PySparkException) as error:
+        raise TableWriteError(f"could not create the folder {folder}: {error}") from error
+    if not created:
+        raise TableWriteError(f"could not create the folder {folder}")
+    return folder
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), version: int | None = None
 ) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pixelmill import workspace
 from pixelmill.networks.layers import Dense
 from pixelmill.networks.network import Input, Model, Network
+from pixelmill.operators import history
 from pixelmill.plans import ingestion, preparation, progress
 from pixelmill.sources import labeled_csv
+from pixelmill.sources.catalog import load
 from pixelmill.sources.models import load_model, save_model
 from pixelmill.sources.tables import TableWriteError, read_table, small_frame, write_table
 from tests import made_up
@@ -79,8 +81,10 @@ def test_saving_the_history_twice_replaces_it_and_a_failure_is_reported(spark, a
     sizes = [progress.write_history(spark, awkward_dir, str(tmp_path)).count() for _ in range(2)]
     assert sizes == [read_table(spark, f"{tmp_path}/history").count()] * 2
     (tmp_path / "a file").write_text("")
-    with pytest.raises(TableWriteError, match="could not write the table at .*a file"):
+    with pytest.raises(TableWriteError, match="could not create the folder .*a file"):
         progress.write_history(spark, awkward_dir, str(tmp_path / "a file"))
+    with pytest.raises(TableWriteError, match="could not write the table at .*a file"):
+        history.write_history(load(spark, awkward_dir, "run_history"), str(tmp_path / "a file"))
     with pytest.raises(FileNotFoundError):
         read_table(spark, f"{tmp_path}/nothing")
 

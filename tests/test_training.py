@@ -322,16 +322,22 @@ def test_the_factorized_job_decays_its_rate_and_tests_on_schedule(spark, learnab
 
 
 def test_training_fails_if_its_history_cannot_be_written(spark, learnable_dir, tmp_path):
-    (tmp_path / "a file").write_text("")
-    with pytest.raises(TableWriteError, match="history"):
-        image_training.fit_conv_factorized(spark, learnable_dir, f"{tmp_path}/a file", epochs=1)
+    (tmp_path / "history").write_text("a file where the table belongs")
+    with pytest.raises(TableWriteError, match="could not write the table at .*/history"):
+        image_training.fit_conv_factorized(spark, learnable_dir, str(tmp_path), epochs=1)
 
 
-def test_the_binary_loss_variant_learns_and_keeps_its_best_epoch(spark, learnable_dir):
-    rows = rows_of(image_training.fit_binary_loss_variant(spark, learnable_dir, epochs=8), "epoch")
+def test_the_binary_loss_variant_learns_and_keeps_its_best_epoch(spark, learnable_dir, tmp_path):
+    report = image_training.fit_binary_loss_variant(spark, learnable_dir, str(tmp_path), epochs=8)
+    rows = rows_of(report, "epoch")
     accuracies = [row["validation_accuracy_pct"] for row in rows]
     assert [row["epoch"] for row in rows if row["kept"]] == [np.argmax(accuracies)]
     assert rows[-1]["cost"] < rows[0]["cost"] and max(accuracies) > 25
+    scored = inference.predict(spark, learnable_dir, model="conv_strong_norm", parameters=f"{tmp_path}/model")
+    validation_hits = scored.where("image_id BETWEEN 100032 AND 100039 AND prediction = label").count()
+    assert 100 * validation_hits / 8 == max(accuracies)
+    with pytest.raises(ValueError, match="lacks the tensors"):
+        inference.predict(spark, learnable_dir, model="conv_factorized", parameters=f"{tmp_path}/model")
 
 
 def test_the_early_stopping_job_marks_improved_and_kept_epochs(spark, learnable_dir):
