@@ -23,7 +23,7 @@ def lookup(
     keys_like: DataFrame | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """An inner or left join to a table of scalar columns.
+    """An inner, left or anti join to a table with one row, or a few, per key.
 
     The table is measured and broadcast if it is small. The optimizer cannot be left to do that: it
     estimates a few columns of an image table by the size of the pixels stored next to them.
@@ -45,7 +45,9 @@ def lookup(
 
 
 def _row_bytes(table: DataFrame) -> int:
-    """The size of the rows in memory: a word per row and per column, plus the text."""
-    texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
-    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * (1 + len(table.columns))))
+    """The size of the rows in memory: a word per row and per column, plus texts and nested values."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    # In JSON a nested value takes at least two characters for each word that it takes in memory.
+    nested = [4 * F.octet_length(F.to_json(name)) for name, kind in table.dtypes if kind.endswith(">")]
+    size = sum(map(F.zeroifnull, texts + nested), F.lit(8 * (1 + len(table.columns))))
     return table.agg(F.zeroifnull(F.sum(size))).first()[0]

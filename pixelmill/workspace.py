@@ -5,14 +5,17 @@ Nothing is kept on an executor's own disk alone, so jobs survive the loss of any
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a single-machine session may leave it unset."""
@@ -56,7 +59,26 @@ def stage(df: DataFrame) -> DataFrame:
     Later passes then read only the columns they need, and the optimizer knows the real size: it
     broadcasts the frame in a join if, and only if, it is small.
     """
-    folder = new_folder(df.sparkSession, "stage")
+    return _stage_in(_staging_folder.get(), df)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what :func:`stage` wrote inside a ``with`` block when the block ends.
+
+    Yields a function that stages a frame so that it outlives the block.
+    """
+    outer = _staging_folder.get()
+    with scratch_folder(spark) as folder:
+        token = _staging_folder.set(folder)
+        try:
+            yield lambda df: _stage_in(outer, df)
+        finally:
+            _staging_folder.reset(token)
+
+
+def _stage_in(parent: str | None, df: DataFrame) -> DataFrame:
+    folder = f"{parent}/stage-{uuid.uuid4().hex}" if parent else new_folder(df.sparkSession, "stage")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
