@@ -38,16 +38,23 @@ def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), version: int | None = None
 ) -> DataFrame:
     """Write the table's next version, or the given one, and return the rows read back from it."""
-    spark = df.sparkSession
+    folder = write_version(df, path, partition_by, version)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def write_version(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), version: int | None = None
+) -> str:
+    """As :func:`write_table`, but return the new version's folder."""
     try:
         if version is None:
-            version = max(complete_versions(spark, path), default=-1) + 1
+            version = max(complete_versions(df.sparkSession, path), default=-1) + 1
         folder = f"{path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*partition_by).parquet(folder)
     except (Py4JJavaError, PySparkException) as error:
         raise TableWriteError(f"could not write the table at {path}: {error}") from error
-    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    return folder
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -58,10 +65,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(versions[max(versions)])
 
 
-def complete_versions(spark: SparkSession, path: str, version: int | None = None) -> dict[int, str]:
-    """The folder of every completely written version, or of just the given one."""
-    number = "[0-9]*" if version is None else f"{version:06d}"
-    file_system, markers = hadoop_path(spark, f"{path}/v{number}-*/_SUCCESS")
+def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every completely written version."""
+    file_system, markers = hadoop_path(spark, f"{path}/v[0-9]*-*/_SUCCESS")
     folders = (status.getPath().getParent() for status in file_system.globStatus(markers) or ())
     return {int(folder.getName()[1:].split("-")[0]): folder.toString() for folder in folders}
 

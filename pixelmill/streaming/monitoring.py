@@ -17,7 +17,8 @@ from pixelmill.operators.history import RECENCY
 from pixelmill.operators.images import is_labelled
 from pixelmill.operators.splits import TRAIN
 from pixelmill.sources.catalog import SCHEMAS
-from pixelmill.streaming.sinks import UpsertTable, keep_current
+from pixelmill.sources.journal import UpsertTable
+from pixelmill.streaming.sinks import keep_current
 
 PROGRESS = UpsertTable(
     "progress", SCHEMAS["run_history"], key=("run_id", "split", "metric"), newest=("step", *RECENCY)

@@ -1,17 +1,9 @@
-"""Tables that a stream writes one micro-batch at a time, exactly once.
-
-A micro-batch becomes the table version with its own number. If it is run again after a stop, it
-writes the same rows under the same number, and readers take one folder per number.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Starting streams that keep their tables current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pixelmill.operators.ordering import latest
-from pixelmill.sources.tables import complete_versions, write_table
+from pixelmill.sources.journal import UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -24,48 +16,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """Holds the rows of every micro-batch."""
-
-    name: str
-    schema: str
-
-    def write(self, rows: DataFrame, folder: str, batch_id: int) -> None:
-        write_table(rows, f"{folder}/{self.name}", version=batch_id)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        versions = complete_versions(spark, f"{folder}/{self.name}")
-        return spark.read.schema(self.schema).parquet(*versions.values())
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """Holds, per ``key``, the row with the highest ``newest`` columns, in whatever order they came.
-
-    A micro-batch writes only the keys it changed. Every ``compact_every``-th one writes all keys, so
-    a reader never merges more than that many versions.
-    """
-
-    name: str
-    schema: str
-    key: Sequence[str]
-    newest: Sequence[str]
-    compact_every: int = 16
-
-    def write(self, changes: DataFrame, folder: str, batch_id: int) -> None:
-        if batch_id and batch_id % self.compact_every == 0:
-            changes = changes.unionByName(self.read(changes.sparkSession, folder))
-        write_table(latest(changes, self.key, self.newest), f"{folder}/{self.name}", version=batch_id)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        versions = complete_versions(spark, f"{folder}/{self.name}")
-        compacted = max(versions, default=0) // self.compact_every * self.compact_every
-        recent = [path for version, path in versions.items() if version >= compacted]
-        rows = spark.read.schema(self.schema).parquet(*recent)
-        return latest(rows, self.key, self.newest) if len(recent) > 1 else rows
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
