@@ -11,7 +11,7 @@ from pixelmill import workspace
 from pixelmill.functions import arrays, names
 from pixelmill.networks.layers import Shape
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.operators.joins import lookup
+from pixelmill.operators.joins import MAX_BROADCAST_BYTES, lookup, sparse_lookup
 from pixelmill.operators.ordering import Keys, Ordering
 
 WELL_SHAPED = "ok"
@@ -76,12 +76,23 @@ def one_hot(df: DataFrame, column: str, out: str, n_classes: int = N_CLASSES) ->
     return df.withColumn(out, arrays.one_hot(F.col(column), n_classes))
 
 
-def concat_shards(shards: Sequence[DataFrame], order_by: Keys) -> DataFrame:
-    """Join frames end to end, keeping repeats, and number the rows continuously as ``pos``."""
-    return Ordering(reduce(DataFrame.unionByName, shards), order_by).numbered()
+def concat_shards(shards: Sequence[tuple[DataFrame, Keys]]) -> DataFrame:
+    """Join frames end to end, each in the order of its own keys, keeping repeats.
+
+    Adds ``input_no``, the frame's place in the list, and ``pos``, which counts on across the frames.
+    A column that a frame lacks is null in its rows.
+    """
+    numbered, start = [], 0
+    for input_no, (rows, order_by) in enumerate(shards):
+        ordering = Ordering(rows, order_by)
+        numbered.append(ordering.numbered().withColumns({"input_no": F.lit(input_no), "pos": F.col("pos") + start}))
+        start += ordering.count
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
 
 
-def merge_images(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_images(
+    stored: DataFrame, delivered: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Upsert delivered images by ``shard`` and ``shard_pos``, recording the ``action`` taken.
 
     Both sides have ``source_id``, ``label`` and ``pixels``. A delivered image always replaces a
@@ -89,7 +100,7 @@ def merge_images(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     the highest ``source_id``. The result can be the ``stored`` side of the next merge.
 
     Winners are chosen on the key columns alone. Each side's pixels then only pass a lookup in the
-    contested places, which needs no shuffle of them unless the delivery is large.
+    contested places. Even for a large delivery, the stored images that it leaves alone are not shuffled.
     """
     place = ["shard", "shard_pos"]
     old = stored.select(*place, "source_id", F.lit(False).alias("is_new"))
@@ -105,8 +116,10 @@ def merge_images(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .select(*place, "n_stored", "winner.is_new", F.col("winner.source_id").alias("winner_id"))
     )
     new_wins, is_winner = F.col("is_new"), F.col("source_id") == F.col("winner_id")
-    kept = lookup(stored, contested, place, "left").where(new_wins.isNull() | (~new_wins & is_winner))
-    arrived = lookup(delivered, contested, place).where(new_wins & is_winner)
+    kept = sparse_lookup(stored, contested, place, max_broadcast_bytes)
+    kept = kept.where(new_wins.isNull() | (~new_wins & is_winner))
+    arrived = lookup(delivered, contested, place, max_broadcast_bytes=max_broadcast_bytes)
+    arrived = arrived.where(new_wins & is_winner)
 
     def with_action(rows: DataFrame, action: Column) -> DataFrame:
         return rows.select(*place, action.alias("action"), "source_id", "label", "pixels")

@@ -1,10 +1,12 @@
 """Joining many rows to a table with one row per key, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelmill import workspace
 from pixelmill.operators.ordering import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -14,6 +16,11 @@ MAX_BROADCAST_BYTES = 64 << 20
 _HOT_KEYS = 100
 _SAMPLE_FRACTION = 0.01
 
+# A Bloom filter of at most this many 64-bit words stays under the broadcast limit. With three bits per
+# key it lets through 1% of the other rows at ten million keys, and a third at fifty million.
+_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 3
+
 
 def lookup(
     df: DataFrame,
@@ -34,7 +41,7 @@ def lookup(
     if _row_bytes(table) <= max_broadcast_bytes:
         return df.join(F.broadcast(table), list(on), how)
 
-    key = F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
+    key = _key_hash(df, on)
     sample = (df if keys_like is None else keys_like).sample(_SAMPLE_FRACTION, seed=0)
     frequent = sample.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(_HOT_KEYS)
     is_hot, salts = key.isin([row.key for row in frequent]), shuffle_partitions(df.sparkSession)
@@ -44,6 +51,33 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(
+    df: DataFrame, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left :func:`lookup` for wide rows of which few have a match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows
+    that pass it are shuffled; the others are known to have no match.
+    """
+    if _row_bytes(table) <= max_broadcast_bytes:
+        return df.join(F.broadcast(table), list(on), "left")
+
+    key, one = _key_hash(df, on), F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned(key, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(key, F.lit(_FILTER_WORDS))
+    words = workspace.stage(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    sifted = df.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, others = (sifted.where(wanted).drop("_word", "_bits") for wanted in (passes, ~passes))
+    matched = lookup(candidates, table, on, "left", max_broadcast_bytes=max_broadcast_bytes)
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
+def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
+
+
 def _row_bytes(table: DataFrame) -> int:
     """The size of the rows in memory: a word per row and per column, plus texts and nested values."""
     texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]

@@ -8,11 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.functions import scores
-from pixelmill.networks.arrow import complete_rows, reuse_freed_memory, slices, to_lists, to_matrix
+from pixelmill.networks.arrow import complete_rows, slices, to_lists, to_matrix
 from pixelmill.networks.network import Model
 
 
@@ -21,15 +21,24 @@ def apply_layers(df: DataFrame, model: Model, column: str, out: str = "features"
 
     It is null for a row whose input is null, of another size or has a null element.
     """
-    return df.withColumn(out, _per_row(df, model, lambda outputs: outputs)(column))
+    return df.withColumn(out, _per_row(df.sparkSession, model, lambda outputs: outputs)(column))
 
 
 def predict(df: DataFrame, model: Model, column: str) -> DataFrame:
     """Add ``logits``, ``probability``, the ``prediction`` and its probability, ``confidence``."""
-    scored = apply_layers(df, model, column, "logits")
-    return softmax(scored, "logits", model.network.n_outputs).withColumns(
-        {"prediction": scores.argmax(F.col("logits")), "confidence": F.array_max("probability")}
-    )
+    return predictor(df.sparkSession, model, column)(df)
+
+
+def predictor(spark: SparkSession, model: Model, column: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`predict` for any number of frames, with one broadcast of the model."""
+    logits = _per_row(spark, model, lambda outputs: outputs)
+    best = {"prediction": scores.argmax(F.col("logits")), "confidence": F.array_max("probability")}
+
+    def score(df: DataFrame) -> DataFrame:
+        scored = df.withColumn("logits", logits(column))
+        return softmax(scored, "logits", model.network.n_outputs).withColumns(best)
+
+    return score
 
 
 def softmax(df: DataFrame, column: str, n_classes: int, out: str = "probability") -> DataFrame:
@@ -61,7 +70,7 @@ def channel_responses(df: DataFrame, model: Model, column: str, by: Sequence[str
 
     channel = F.col("channel")
     return (
-        df.select(*by, _per_row(df, model, mean_and_max)(column).alias("figures"))
+        df.select(*by, _per_row(df.sparkSession, model, mean_and_max)(column).alias("figures"))
         .withColumn("channel", F.explode(F.sequence(F.lit(0), F.lit(channels - 1))))
         .groupBy(*by, channel)
         .agg(
@@ -72,13 +81,12 @@ def channel_responses(df: DataFrame, model: Model, column: str, by: Sequence[str
     )
 
 
-def _per_row(df: DataFrame, model: Model, finish: Callable) -> Callable[[str], Column]:
+def _per_row(spark: SparkSession, model: Model, finish: Callable) -> Callable[[str], Column]:
     """A column function giving ``finish(outputs)``. It holds one slice of outputs at a time."""
     network = model.network
-    weights = df.sparkSession.sparkContext.broadcast(model.weights)
+    weights = spark.sparkContext.broadcast(model.weights)
 
     def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reuse_freed_memory()
         local, size = Model(network, weights.value), network.input.size
         for rows in slices(batches, network.slice_rows):
             usable, results = complete_rows(rows, size), np.empty((0, 0))

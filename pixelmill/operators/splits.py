@@ -13,8 +13,10 @@ from pixelmill import workspace
 from pixelmill.functions import names
 from pixelmill.functions.draws import DEFAULT_SEED
 from pixelmill.operators.images import load_order
+from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import Keys, Ordering, with_earlier
 from pixelmill.sources import batch_files
+from pixelmill.sources.catalog import spread
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -60,25 +62,22 @@ def assign_image_sets(images: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE) ->
 def read_image_sets(files: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE) -> DataFrame:
     """Decode the sound training and test files, giving each image its ``split`` and ``split_pos``.
 
-    Positions are worked out per file, from an audit, so decoded pixels never pass a shuffle.
+    Positions are worked out per file, from the audit, so the images are never sorted.
     """
     name = F.col("file_name")
-    named = files.where(names.is_training(name) | names.is_test(name))
-    audit = batch_files.audit_batch_files(named).where(F.col("verdict") == batch_files.SOUND)
-    sound = workspace.checkpoint(
-        audit.select(
-            "file_id",
-            "n_images",
-            names.is_training(name).alias("is_training"),
-            names.batch_number(name).alias("number"),
-        )
+    parsed = batch_files.parse_once(files.where(names.is_training(name) | names.is_test(name)))
+    sound = parsed.audit.where(F.col("verdict") == batch_files.SOUND).select(
+        "file_id",
+        "n_images",
+        names.is_training(name).alias("is_training"),
+        names.batch_number(name).alias("number"),
     )
     n_training = sound.where("is_training").agg(F.zeroifnull(F.sum("n_images"))).first()[0]
     starts = with_earlier(
         sound, ["is_training"], ["number", "file_id"], start=(F.sum, F.col("n_images"))
     ).select("file_id", "is_training", F.zeroifnull("start").alias("start"))
-    placed = named.select("file_id", "payload").join(workspace.stage(starts), "file_id")
-    images = batch_files.read_image_batches(placed)
+    placed = lookup(parsed.packed.drop("file_name", "modified_at"), workspace.stage(starts), ["file_id"])
+    images = batch_files.unpack_pixels(spread(placed, "file_id", "shard_pos", scan=parsed.packed))
     numbered = images.withColumn("pos", F.col("start") + F.col("shard_pos"))
     split = _cut(numbered, F.col("is_training"), head_size(n_training, share))
     return split.drop("is_training", "start", "pos")

@@ -48,11 +48,13 @@ def predict_csv_rows(
 ) -> DataFrame:
     """Classify the valid CSV lines into the table `predictions`; the others go to `quarantine`."""
     classifier = stored_model(spark, data_dir, MLP, parameters)
-    lines, folder = load(spark, data_dir, "csv_lines"), output_folder(spark, output)
-    write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
-    scored = scoring.predict(labeled_csv.read_labeled_csv(spread(lines)), classifier, "features")
-    predictions = scored.select("line_id", "label", "prediction", "probability")
-    return write_table(predictions, f"{folder}/predictions")
+    folder = output_folder(spark, output)
+    with workspace.staging(spark):
+        lines = load(spark, data_dir, "csv_lines")
+        write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
+        scored = scoring.predict(labeled_csv.read_labeled_csv(spread(lines)), classifier, "features")
+        predictions = scored.select("line_id", "label", "prediction", "probability")
+        return write_table(predictions, f"{folder}/predictions")
 
 
 def apply_layers(

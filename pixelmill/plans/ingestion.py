@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions import arrays
-from pixelmill.operators import images, splits
+from pixelmill import workspace
+from pixelmill.functions import arrays, names
+from pixelmill.operators import file_lists, images, splits
 from pixelmill.plans.inputs import output_folder
 from pixelmill.sources import batch_files, labeled_csv
-from pixelmill.sources.catalog import decoded_images, load, spread
+from pixelmill.sources.catalog import has_table, load, spread, unpacked_images
 from pixelmill.sources.tables import write_table
 
 
@@ -21,11 +22,59 @@ def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the sound batch files into the table `images`, and list the others in `quarantine`."""
-    files, folder = load(spark, data_dir, "batch_files"), output_folder(spark, output)
-    _quarantine_unsound(files, folder)
-    decoded = decoded_images(files.select("file_id", F.col("file_name").alias("shard"), "payload"))
-    columns = ["file_id", "shard_pos", "shard", "pixels", "label"]
-    return write_table(decoded.select(*columns), f"{folder}/images")
+    folder = output_folder(spark, output)
+    with workspace.staging(spark):
+        decoded = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder)
+        return write_table(decoded.select("file_id", "shard_pos", "shard", "pixels", "label"), f"{folder}/images")
+
+
+def load_listed_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    train: list[str] | None = None,
+    test: list[str] | None = None,
+    paths: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the training and test sets from lists of batch files, saying what became of each listed name.
+
+    The lists hold names of delivered files, or with `paths` the paths of files anywhere. By default they
+    hold every training and test name that the stored images or the deliveries know. The images go to the
+    table `sets`, numbered in list order. In strict mode an absent, empty or unsound file fails the job.
+    """
+    folder, lists = output_folder(spark, output), {splits.TRAIN: train or [], splits.TEST: test or []}
+    if paths:
+        files = file_lists.read_listed_paths(spark, [path for listed in lists.values() for path in listed])
+    else:
+        files = load(spark, data_dir, "batch_files")
+    if train is None and test is None:
+        known = files.select("file_name")
+        if has_table(spark, data_dir, "images"):
+            known = known.union(load(spark, data_dir, "images").select("shard"))
+        listed = file_lists.lists_by_name(known)
+    else:
+        listed = file_lists.given_lists(spark, lists)
+    with workspace.staging(spark):
+        loaded = file_lists.load_lists(listed, files, strict)
+        write_table(loaded.images, f"{folder}/sets", partition_by=["split"])
+        return write_table(loaded.report, f"{folder}/report")
+
+
+def append_image_sources(
+    spark: SparkSession, data_dir: str, output: str | None = None, sources: list[str] | None = None
+) -> DataFrame:
+    """Join the training images of several sources end to end into the table `training_set`.
+
+    A source is `images` or `batch_files`, optionally followed by `=` and another input folder. By default
+    the stored images come first, then the delivered files. Each keeps its own load order.
+    """
+    folder = output_folder(spark, output)
+    with workspace.staging(spark):
+        located = (source.partition("=") for source in sources or ["images", "batch_files"])
+        ordered = [_training_source(spark, other or data_dir, table) for table, _, other in located]
+        columns = ["pos", "input_no", "source_id", "shard_pos", "label", "pixels"]
+        return write_table(images.concat_shards(ordered).select(*columns), f"{folder}/training_set")
 
 
 def prepare_image_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,13 +82,14 @@ def prepare_image_sets(spark: SparkSession, data_dir: str, output: str | None =
 
     They are written as the table `sets`, partitioned by split so that each can be read alone.
     """
-    files = load(spark, data_dir, "batch_files")
-    sets = spread(splits.read_image_sets(files), "file_id", "shard_pos", scan=files)
-    sets = images.to_channels_last(sets, "pixels", "features")
-    sets = images.scale_pixels(sets, "features", "features")
-    sets = images.one_hot(sets, "label", "target").withColumnRenamed("split_pos", "pos")
-    prepared = sets.select("file_id", "shard_pos", "split", "pos", "features", "target")
-    return write_table(prepared, f"{output_folder(spark, output)}/sets", partition_by=["split"])
+    folder = output_folder(spark, output)
+    with workspace.staging(spark):
+        sets = splits.read_image_sets(load(spark, data_dir, "batch_files"))
+        sets = images.to_channels_last(sets, "pixels", "features")
+        sets = images.scale_pixels(sets, "features", "features")
+        sets = images.one_hot(sets, "label", "target").withColumnRenamed("split_pos", "pos")
+        prepared = sets.select("file_id", "shard_pos", "split", "pos", "features", "target")
+        return write_table(prepared, f"{folder}/sets", partition_by=["split"])
 
 
 def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,11 +97,12 @@ def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None =
 
     The merged pixels go to the table `images` and unsound files to `quarantine`.
     """
-    files, folder = load(spark, data_dir, "batch_files"), output_folder(spark, output)
-    _quarantine_unsound(files, folder)
+    folder = output_folder(spark, output)
     stored = load(spark, data_dir, "images").withColumnRenamed("image_id", "source_id")
-    delivered = decoded_images(files).withColumnsRenamed({"file_id": "source_id", "file_name": "shard"})
-    written = write_table(images.merge_images(stored, delivered), f"{folder}/images")
+    with workspace.staging(spark):
+        delivered = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder)
+        merged = images.merge_images(stored, delivered.withColumnRenamed("file_id", "source_id"))
+        written = write_table(merged, f"{folder}/images")
     return written.withColumn("pixel_sum", arrays.integer_sum(F.col("pixels"))).drop("pixels")
 
 
@@ -62,24 +113,43 @@ def read_labeled_csv(
 
     In strict mode an invalid line fails the job instead.
     """
-    lines, folder = load(spark, data_dir, "csv_lines"), output_folder(spark, output)
-    examples = labeled_csv.read_labeled_csv(spread(lines), strict=strict, element_type="float")
-    written = write_table(examples, f"{folder}/examples")
-    write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
+    folder = output_folder(spark, output)
+    with workspace.staging(spark):
+        lines = load(spark, data_dir, "csv_lines")
+        examples = labeled_csv.read_labeled_csv(spread(lines), strict=strict, element_type="float")
+        written = write_table(examples, f"{folder}/examples")
+        write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
     return written
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each CSV file's usable lines and faults by kind, and find its first faulty line."""
-    lines, status = labeled_csv.check_lines(load(spark, data_dir, "csv_lines")), F.col("status")
-    kinds = (*labeled_csv.FAULTS, labeled_csv.VALID)
-    return lines.groupBy("file_name").agg(
-        F.count_if(status != labeled_csv.HEADER).alias("n_lines"),
-        *(F.count_if(status == kind).alias(f"n_{kind}") for kind in kinds),
-        F.min(F.when(status.isin(*labeled_csv.FAULTS), F.col("line_no"))).alias("first_bad_line"),
-    )
-
-
-def _quarantine_unsound(files: DataFrame, folder: str) -> None:
-    refused = batch_files.refused_files(batch_files.audit_batch_files(files))
-    write_table(refused, f"{folder}/quarantine")
+    status, kinds = F.col("status"), (*labeled_csv.FAULTS, labeled_csv.VALID)
+    with workspace.staging(spark) as keep:
+        lines = labeled_csv.check_lines(load(spark, data_dir, "csv_lines"))
+        return keep(
+            lines.groupBy("file_name").agg(
+                F.count_if(status != labeled_csv.HEADER).alias("n_lines"),
+                *(F.count_if(status == kind).alias(f"n_{kind}") for kind in kinds),
+                F.min(F.when(status.isin(*labeled_csv.FAULTS), F.col("line_no"))).alias("first_bad_line"),
+            )
+        )
+
+
+def _decode_or_quarantine(files: DataFrame, folder: str) -> DataFrame:
+    parsed = batch_files.parse_once(files)
+    write_table(batch_files.refused_files(parsed.audit), f"{folder}/quarantine")
+    return unpacked_images(parsed.packed).withColumnRenamed("file_name", "shard")
+
+
+def _training_source(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list]:
+    """A table's training images, and their load order."""
+    if table == "images":
+        rows = load(spark, data_dir, table).where(names.is_training(F.col("shard")))
+        return rows.withColumn("source_id", F.col("image_id")), images.load_order()
+    if table != "batch_files":
+        raise ValueError(f"a source must be images or batch_files, not {table!r}")
+    files = load(spark, data_dir, table).where(names.is_training(F.col("file_name")))
+    rows = batch_files.unpack_pixels(batch_files.parse_once(files).packed)
+    order = [names.batch_number(F.col("file_name")), "file_id", "shard_pos"]
+    return rows.withColumn("source_id", F.col("file_id")), order

@@ -60,7 +60,7 @@ def check_shape(
 def concat_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the training shards end to end in load order, numbering their images continuously."""
     keys = _training_images(spark, data_dir).select("image_id", "shard", "shard_pos")
-    return images.concat_shards([keys], images.load_order())
+    return images.concat_shards([(keys, images.load_order())]).drop("input_no")
 
 
 def split_at(spark: SparkSession, data_dir: str) -> DataFrame:

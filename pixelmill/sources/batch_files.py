@@ -1,139 +1,129 @@
 """Pickled image batches: auditing them and decoding them into one row per image.
 
 A batch file is a Python 2 pickle of a dict whose ``data`` is a matrix of unsigned bytes with one
-row per image, and whose ``labels`` lists their classes. Unpickling can run code, so nothing that a
-payload names is ever imported or called: the three names an array needs resolve to inert stand-ins
-that only record their arguments, and any other name makes the file unreadable.
+row per image, and whose ``labels`` lists their classes. Nothing that a payload names is ever imported
+or called, and any name but the three that an array needs makes the file unreadable.
 """
 
-import io
-import pickle
-import pickletools
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixelmill.networks.arrow import to_lists
+from pixelmill import workspace
+from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.networks.presets import IMAGE, N_CLASSES
+from pixelmill.sources import inert_pickle
+from pixelmill.sources.files import read_files
+from pixelmill.sources.inert_pickle import Call, Name
 
-SOUND = "ok"
+SOUND, EMPTY = "ok", "empty"
 
-# Decoded images leave a task in Arrow batches of about this many rows.
+# The only names a batch file may use.
+_ARRAY_MAKERS = (Name("numpy.core.multiarray", "_reconstruct"), Name("numpy", "ndarray"))
+_TYPE_MAKER = Name("numpy", "dtype")
+
+# Decoded images leave a task in Arrow batches of this many rows.
 _BATCH_IMAGES = 1024
 
+_FINDINGS = ("n_bytes", "verdict", "n_images", "n_bad_labels")
+_IMAGE_COLUMNS = ("shard_pos", "pixels", "label")
+_PARSED = (
+    "n_bytes bigint, verdict string, n_images bigint, n_bad_labels bigint, "
+    "shard_pos bigint, pixels binary, label int"
+)
+
 
 class UnsoundFile(ValueError):
     """A payload that is not a consistent image batch. The message is its verdict."""
 
 
-def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as deliveries. A file keeps its id until it is moved or modified.
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The ``audit`` of some files and their ``packed`` images, from one reading of each payload."""
 
-    Spark passes over files without bytes, and those whose name starts with a dot or an underscore.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("payload"),
-        )
-    )
+    audit: DataFrame
+    packed: DataFrame
 
 
-def audit_batch_files(
-    files: DataFrame, width: int = IMAGE.size, n_classes: int = N_CLASSES
-) -> DataFrame:
-    """Replace each ``payload`` by its size, its verdict and, if sound, its image counts."""
+def read_batch_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Files, or all files of folders, as deliveries. A file keeps its id until it is moved or modified.
 
-    def inspect(payload: bytes | None) -> tuple[str, int | None, int | None]:
-        try:
-            labels = parse_batch(payload, width)[1]
-        except UnsoundFile as verdict:
-            return str(verdict), None, None
-        return SOUND, len(labels), int(((labels < 0) | (labels >= n_classes)).sum())
+    Raises ``FileNotFoundError`` if a path is absent.
+    """
+    return as_deliveries(read_files(spark, paths).withColumn("file_name", F.substring_index("path", "/", -1)))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = {"verdict": pa.string(), "n_images": pa.int64(), "n_bad_labels": pa.int64()}
-        for batch in batches:
-            findings = zip(*(inspect(payload.as_py()) for payload in batch["payload"]))
-            batch = batch.drop_columns("payload")
-            for (name, arrow_type), values in zip(types.items(), findings):
-                batch = batch.append_column(name, pa.array(values, arrow_type))
-            yield batch
 
-    n_bytes = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
-    sized = files.withColumn("n_bytes", n_bytes)
-    added = "verdict string, n_images bigint, n_bad_labels bigint"
-    return sized.mapInArrow(audit, _instead_of_payload(sized, added))
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Rows of :func:`~pixelmill.sources.files.read_files` with a ``file_name``, as a table of batch files."""
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "file_name",
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("payload"),
+    )
 
 
-def refused_files(audited: DataFrame) -> DataFrame:
-    """The quarantine record of every unsound file of an audit."""
-    return audited.where(F.col("verdict") != SOUND).select(
-        "file_id", "file_name", "modified_at", "n_bytes", F.col("verdict").alias("reason")
-    )
+def audit_batch_files(files: DataFrame, width: int = IMAGE.size, n_classes: int = N_CLASSES) -> DataFrame:
+    """Replace each ``payload`` by ``n_bytes``, its ``verdict`` and, if sound, its image counts."""
+    return _audit(_parse(files, width, n_classes, with_images=False))
 
 
-def read_image_batches(files: DataFrame, width: int = IMAGE.size) -> DataFrame:
-    """Replace each sound ``payload`` by a row per image: ``shard_pos``, ``pixels`` and ``label``.
+def read_packed_images(files: DataFrame, width: int = IMAGE.size) -> DataFrame:
+    """Replace each sound ``payload`` by a row per image: ``shard_pos``, ``pixels`` as bytes and ``label``.
 
     The file's other columns are repeated on its images. An unsound file gives no rows at all.
     """
+    return _images(_parse(files, width, N_CLASSES, with_images=True))
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for file_row, payload in enumerate(batch["payload"]):
-            try:
-                pixels, labels = parse_batch(payload.as_py(), width)
-            except UnsoundFile:
-                continue
-            for start in range(0, len(labels), _BATCH_IMAGES):
-                places = np.arange(start, min(start + _BATCH_IMAGES, len(labels)))
-                yield np.full(len(places), file_row), places, pixels[places], labels[places]
-
-    def assemble(batch: pa.RecordBatch, pending: list) -> pa.RecordBatch:
-        file_rows, places, pixels, labels = map(np.concatenate, zip(*pending))
-        return (
-            batch.drop_columns("payload")
-            .take(file_rows)
-            .append_column("shard_pos", pa.array(places))
-            .append_column("pixels", to_lists(pixels.astype(np.int32)))
-            .append_column("label", pa.array(labels))
-        )
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, n_pending = [], 0
-            for piece in pieces(batch):
-                pending.append(piece)
-                n_pending += len(piece[0])
-                if n_pending >= _BATCH_IMAGES:
-                    yield assemble(batch, pending)
-                    pending, n_pending = [], 0
-            if pending:
-                yield assemble(batch, pending)
 
-    added = "shard_pos bigint, pixels array<int>, label int"
-    return files.mapInArrow(decode, _instead_of_payload(files, added))
+def read_image_batches(files: DataFrame, width: int = IMAGE.size) -> DataFrame:
+    """As :func:`read_packed_images`, with ``pixels`` as an array."""
+    return unpack_pixels(read_packed_images(files, width), width)
+
+
+def parse_once(files: DataFrame, width: int = IMAGE.size, n_classes: int = N_CLASSES) -> ParsedFiles:
+    """Stage verdicts and images together, for jobs that need both or pass over the images again."""
+    parsed = workspace.stage(_parse(files, width, n_classes, with_images=True))
+    return ParsedFiles(_audit(parsed), _images(parsed))
+
+
+def unpack_pixels(packed: DataFrame, width: int = IMAGE.size) -> DataFrame:
+    """Turn ``pixels`` from bytes into an array. That is four times as large, so do it after any shuffle."""
+
+    @F.arrow_udf("array<int>")
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in slices(batches, _BATCH_IMAGES):
+            yield to_lists(to_matrix(rows, width).astype(np.int32))
+
+    return packed.withColumn("pixels", unpack("pixels"))
+
+
+def refused_files(audited: DataFrame) -> DataFrame:
+    """The quarantine record of every unsound file of an audit."""
+    return audited.where(F.col("verdict") != SOUND).select(
+        "file_id", "file_name", "modified_at", "n_bytes", F.col("verdict").alias("reason")
+    )
 
 
 def parse_batch(payload: bytes | None, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The pixel matrix and labels of one payload. Raises :class:`UnsoundFile` with its verdict."""
     if not payload:
-        raise UnsoundFile("empty")
+        raise UnsoundFile(EMPTY)
     try:
-        content = _unpickle(payload)
+        content = inert_pickle.load(payload, (*_ARRAY_MAKERS, _TYPE_MAKER), ("data", "labels"))
+    except MemoryError:
+        raise
     except Exception as error:
         raise UnsoundFile("unreadable") from error
     match content:
-        case {"data": _PickledArray() as data, "labels": list(labels)} if all(
+        case {"data": Call() as data, "labels": list(labels)} if data.function in _ARRAY_MAKERS and all(
             type(label) is int and -(2**31) <= label < 2**31 for label in labels
         ):
             pixels = _byte_matrix(data)
@@ -146,70 +136,50 @@ def parse_batch(payload: bytes | None, width: int) -> tuple[np.ndarray, np.ndarr
     return pixels, np.array(labels, np.int32)
 
 
-class _Recorded:
-    """Stands in for an object that a pickle builds, keeping what it was built from."""
-
-    arguments = state = None
-
-    def __init__(self, *arguments):
-        self.arguments = arguments
-
-    def __setstate__(self, state):
-        self.state = state
-
-
-class _PickledArray(_Recorded):
-    pass
+def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> DataFrame:
+    """A row of findings for each file, followed by a row for each of its images."""
+    added = StructType.fromDDL(_PARSED)
+    arrow_schema = to_arrow_schema(added)
 
+    def rows_of(payload: bytes | None) -> Iterator[dict]:
+        try:
+            pixels, labels = parse_batch(payload, width)
+        except UnsoundFile as verdict:
+            yield dict(zip(_FINDINGS, (len(payload or b""), str(verdict))))
+            return
+        n_bad_labels = np.count_nonzero((labels < 0) | (labels >= n_classes))
+        yield dict(zip(_FINDINGS, (len(payload), SOUND, len(labels), n_bad_labels)))
+        for place, label in enumerate(labels.tolist() if with_images else ()):
+            yield dict(zip(_IMAGE_COLUMNS, (place, pixels[place].tobytes(), label)))
 
-class _PickledType(_Recorded):
-    pass
-
-
-# The only names a batch file may use.
-_STAND_INS = {
-    ("numpy.core.multiarray", "_reconstruct"): _PickledArray,
-    ("numpy", "ndarray"): _PickledArray,
-    ("numpy", "dtype"): _PickledType,
-}
-
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = ((file, row) for file, payload in enumerate(batch["payload"]) for row in rows_of(payload.as_py()))
+            while piece := list(islice(found, _BATCH_IMAGES)):
+                file_rows, rows = map(list, zip(*piece))
+                kept = batch.drop_columns("payload").take(file_rows)
+                parsed = pa.RecordBatch.from_pylist(rows, arrow_schema)
+                yield pa.record_batch(kept.columns + parsed.columns, kept.column_names + parsed.column_names)
 
-class _InertUnpickler(pickle.Unpickler):
-    def find_class(self, module, name):
-        if (module, name) not in _STAND_INS:
-            raise pickle.UnpicklingError(f"a batch file may not name {module}.{name}")
-        return _STAND_INS[module, name]
+    return files.mapInArrow(parse, StructType(files.drop("payload").schema.fields + added.fields))
 
 
-def _unpickle(payload: bytes) -> object:
-    # The unpickler allocates whatever a length or memo index claims, so those are checked first.
-    if any(name.endswith("PUT") and index > len(payload) for name, index in _opcodes(payload)):
-        raise pickle.UnpicklingError("memo index beyond the size of the file")
-    return _InertUnpickler(io.BytesIO(payload), encoding="latin1").load()
+def _audit(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("verdict")).drop(*_IMAGE_COLUMNS)
 
 
-def _opcodes(payload: bytes) -> Iterator[tuple[str, object]]:
-    """Every opcode and its argument, except text-protocol strings that are not ASCII."""
-    stream = io.BytesIO(payload)
-    while True:
-        with suppress(UnicodeDecodeError):
-            yield from ((op.name, argument) for op, argument, _ in pickletools.genops(stream))
-            return
+def _images(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("shard_pos")).drop(*_FINDINGS)
 
 
-def _byte_matrix(data: _PickledArray) -> np.ndarray:
+def _byte_matrix(data: Call) -> np.ndarray:
     match data.state:
-        case (*_, (int(rows), int(columns)), _PickledType(arguments=("u1", *_)), by_column, raw):
+        case (*_, (int(rows), int(columns)), Call(maker, ("u1", *_)), by_column, raw) if maker == _TYPE_MAKER:
             if isinstance(raw, str):
                 raw = raw.encode("latin1", errors="ignore")
             plausible = 0 <= rows < 2**31 and 0 <= columns < 2**31
             if plausible and isinstance(raw, bytes) and len(raw) == rows * columns:
                 order = "F" if by_column else "C"
-                return np.frombuffer(raw, np.uint8).reshape(rows, columns, order=order)
+                return np.frombuffer(raw, np.uint8).reshape(int(rows), int(columns), order=order)
             raise UnsoundFile("unreadable")
     raise UnsoundFile("bad_fields")
-
-
-def _instead_of_payload(files: DataFrame, added: str) -> StructType:
-    kept = [field for field in files.schema if field.name != "payload"]
-    return StructType(kept + StructType.fromDDL(added).fields)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelmill.sources.batch_files import read_batch_folder, read_image_batches
-from pixelmill.sources.labeled_csv import read_csv_folder
+from pixelmill.sources.batch_files import read_batch_files, unpack_pixels
+from pixelmill.sources.labeled_csv import read_csv_files
 from pixelmill.workspace import hadoop_path
 
 SCHEMAS = {
@@ -38,7 +38,7 @@ SCHEMAS = {
 }
 
 # Tables that can also be read from a folder of the raw files themselves.
-_RAW_READERS = {"batch_files": read_batch_folder, "csv_lines": read_csv_folder}
+_RAW_READERS = {"batch_files": read_batch_files, "csv_lines": read_csv_files}
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -70,9 +70,9 @@ def spread(df: DataFrame, *ids: str, scan: DataFrame | None = None) -> DataFrame
     return df.repartition(cores, *(ids or df.columns[:1]))
 
 
-def decoded_images(files: DataFrame) -> DataFrame:
-    """The images of the sound batch files, spread by image so that one large file holds nothing up."""
-    return spread(read_image_batches(files), "file_id", "shard_pos", scan=files)
+def unpacked_images(packed: DataFrame) -> DataFrame:
+    """Parsed images with their pixels as arrays, spread by image so that one large file holds nothing up."""
+    return unpack_pixels(spread(packed, "file_id", "shard_pos"))
 
 
 def load_stream(

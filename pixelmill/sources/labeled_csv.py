@@ -4,15 +4,19 @@ Files are handled as a table of numbered lines, so that a fault can be reported
 line. Validation is one regular expression per line and parsing one split and cast, both in the JVM.
 """
 
+import io
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.networks.presets import GLYPH
 from pixelmill.operators.ordering import with_earlier
+from pixelmill.sources import files
 
 HEADER, VALID = "header", "valid"
 FAULTS = ("blank", "wrong_width", "bad_value")
@@ -45,22 +49,26 @@ class CsvLayout:
 GLYPH_CSV = CsvLayout()
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files; ``line_no`` counts within a file and ``line_id`` across them.
+def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The lines of files, or of all files of folders; ``line_no`` counts within a file, ``line_id`` across.
 
-    Large files are read in parallel pieces. The scan is stored once, as another might cut the files
+    A file without bytes has one null line, so that audits show it. An absent path raises
+    ``FileNotFoundError``.
+
+    Large files are read in parallel pieces. The scan is staged once, as another might cut the files
     elsewhere, and a line's number is its place in its piece plus the sizes of the earlier pieces.
     """
-    piece = ["file_path", "piece_start"]
-    scan = spark.read.text(folder, lineSep="\n").select(
+    piece, listing = ["file_path", "piece_start"], files.list_files(spark, paths)
+    scan = spark.read.text(listing.patterns, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece_start"),
-        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    lines = workspace.stage(scan)
+    skipped = listing.skipped.mapInArrow(_read_lines, scan.schema.toNullable())
+    every_line = scan.where(files.is_scanned("file_path")).unionByName(skipped)
+    lines = workspace.stage(every_line.withColumn("serial", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    placed = with_earlier(workspace.checkpoint(sizes), [], piece, earlier=(F.sum, F.col("size")))
+    placed = with_earlier(workspace.stage(sizes), [], piece, earlier=(F.sum, F.col("size")))
     earlier = F.zeroifnull("earlier")
     escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     pieces = placed.select(
@@ -120,6 +128,18 @@ def read_labeled_csv(
     )
 
 
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of files that Spark skips, each file as one piece."""
+    schema = pa.schema({"file_path": pa.string(), "piece_start": pa.int64(), "line_text": pa.string()})
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        if file["length"] == 0:
+            yield pa.record_batch([[file["uri"]], [0], [None]], schema=schema)
+            continue
+        with io.TextIOWrapper(files.open_file(file["uri"]), "utf-8-sig", "replace", newline="\n") as stream:
+            while lines := [line.removesuffix("\n") for line in stream.readlines(1 << 22)]:
+                yield pa.record_batch([[file["uri"]] * len(lines), [0] * len(lines), lines], schema=schema)
+
+
 def _is_header(layout: CsvLayout) -> Column:
     return (F.col("line_no") == 1) & layout.header
 

@@ -3,6 +3,8 @@
 Each function starts queries that write beneath ``folder``, and resumes them if they ran there before.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +15,9 @@ from pixelmill.operators import scoring
 from pixelmill.operators.images import WELL_SHAPED, check_shape
 from pixelmill.operators.joins import lookup
 from pixelmill.sources import batch_files
-from pixelmill.sources.catalog import SCHEMAS, decoded_images, spread
-from pixelmill.streaming.sinks import AppendTable, UpsertTable, start
+from pixelmill.sources.catalog import SCHEMAS, spread, unpacked_images
+from pixelmill.sources.journal import AppendTable, UpsertTable
+from pixelmill.streaming.sinks import start
 
 DECODED = AppendTable(
     "decoded", "file_id bigint, shard string, shard_pos bigint, pixels array<int>, label int"
@@ -42,16 +45,18 @@ REFUSED_IMAGES = AppendTable("quarantine", f"{SCHEMAS['images']}, status string"
 def ingest_batches(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`current_images` at the newest sound delivery of every file name.
 
-    Pixels are written once. A replacement only moves the name's entry in :data:`DELIVERIES`, which
-    is written last, so a reader never meets a delivery whose images are missing.
+    A replacement only moves the name's entry in :data:`DELIVERIES`, which is written last, so a reader
+    never meets a delivery whose images are missing. Replaced images go when their folder is compacted.
     """
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
-        named = arrived.select("file_id", F.col("file_name").alias("shard"), "payload")
-        DECODED.write(decoded_images(named), folder, batch_id)
-        with workspace.cached(batch_files.audit_batch_files(arrived)) as audit:
-            REFUSED_FILES.write(batch_files.refused_files(audit), folder, batch_id)
-            sound = audit.where(F.col("verdict") == batch_files.SOUND)
+        spark = arrived.sparkSession
+        with workspace.staging(spark):
+            parsed = batch_files.parse_once(arrived)
+            decoded = unpacked_images(parsed.packed.withColumnRenamed("file_name", "shard").drop("modified_at"))
+            DECODED.write(decoded, folder, batch_id, prune=_of_current_deliveries(spark, folder))
+            REFUSED_FILES.write(batch_files.refused_files(parsed.audit), folder, batch_id)
+            sound = parsed.audit.where(F.col("verdict") == batch_files.SOUND)
             DELIVERIES.write(sound.select(*DELIVERIES.key, *DELIVERIES.newest), folder, batch_id)
 
     writer = files.writeStream.foreachBatch(ingest)
@@ -60,18 +65,18 @@ def ingest_batches(files: DataFrame, folder: str, interval: str | None = None) -
 
 def current_images(spark: SparkSession, folder: str) -> DataFrame:
     """The image table that :func:`ingest_batches` maintains, pixels included."""
-    current = DELIVERIES.read(spark, folder).select("file_id")
-    return lookup(DECODED.read(spark, folder), current, ["file_id"])
+    return _of_current_deliveries(spark, folder)(DECODED.read(spark, folder))
 
 
 def label_images(
     images: DataFrame, model: Model, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each well-shaped image to :data:`PREDICTIONS` and any other to :data:`REFUSED_IMAGES`."""
+    predict = scoring.predictor(images.sparkSession, model, "pixels")
 
     def label(arrived: DataFrame, batch_id: int) -> None:
         usable = spread(check_shape(arrived, on_error="drop"))
-        scored = scoring.predict(usable, model, "pixels")
+        scored = predict(usable)
         labels = scored.select("image_id", "taken_at", "prediction", "confidence")
         PREDICTIONS.write(labels, folder, batch_id)
         malformed = check_shape(arrived).where(F.col("status") != WELL_SHAPED)
@@ -79,3 +84,8 @@ def label_images(
 
     writer = images.writeStream.foreachBatch(label)
     return start(images.sparkSession, writer, f"{folder}/checkpoints/predictions", interval)
+
+
+def _of_current_deliveries(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    current = DELIVERIES.read(spark, folder).select("file_id")
+    return lambda decoded: lookup(decoded, current, ["file_id"])

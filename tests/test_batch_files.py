@@ -1,17 +1,23 @@
 """Auditing, decoding, preparing and merging pickled image batches."""
 
+import pickle
 import random
+import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from pixelmill.operators import joins
+from pixelmill.operators.file_lists import ListedFileError
 from pixelmill.operators.images import merge_images
-from pixelmill.plans import ingestion
-from pixelmill.sources import batch_files
+from pixelmill.plans import ingestion, live
+from pixelmill.sources import batch_files, inert_pickle
 from pixelmill.sources.catalog import load
 from pixelmill.sources.tables import complete_versions, read_table, small_frame
 from tests import made_up
-from tests.support import assert_same_rows, column_of, physical_plan, read_rows, rows_of
+from tests.support import assert_same_rows, column_of, physical_plan, read_rows, rows_of, spark_settings
 
 DELIVERIES = made_up.deliveries()
 SOUND = [d for d in DELIVERIES if d[4] == "ok"]
@@ -22,6 +28,17 @@ IMAGES = [
 ]
 REFUSALS = {d[0]: d[4] for d in DELIVERIES if d[4] != "ok"}
 
+# Made-up attacks on the unpickler: dict keys that take for ever or overflow the stack when they are hashed,
+# keys that all hash alike, and arguments that are copied over and over.
+DEEP_KEY, DOUBLING_KEY = b")" + b"\x85" * 1_000_000, b")" + b"2\x86" * 60
+EXHAUSTING = [
+    b"\x80\x02}" + DEEP_KEY + b"K\x00s.",
+    b"\x80\x02}" + DOUBLING_KEY + b"K\x00s.",
+    b"\x80\x04(" + DOUBLING_KEY + b"\x91.",
+    b"}" + b"".join(b"L%dL\nNs" % (k * (2**61 - 1)) for k in range(100_000)) + b".",
+    b"cnumpy\ndtype\nq\x00(" + b"N" * 100_000 + b"tq\x01" + b"h\x00h\x01R" * 100_000 + b".",
+]
+
 
 def verdict(payload: bytes) -> str:
     try:
@@ -159,3 +176,158 @@ def test_every_sound_delivered_file_is_decoded_whole(spark, medium_dir):
     for file in audit:
         images = [bytes(row["pixels"]) for row in decoded if row["file_id"] == file["file_id"]]
         assert made_up.text(b"".join(images)) in payloads[file["file_id"]]
+
+
+@pytest.mark.parametrize("attack", range(len(EXHAUSTING)))
+def test_payloads_built_to_exhaust_the_parser_get_a_verdict_in_seconds(attack):
+    start = time.process_time()
+    assert verdict(EXHAUSTING[attack]) == "bad_fields"
+    assert time.process_time() - start < 20
+
+
+def test_hostile_files_are_reported_and_stop_nothing(spark, small_dir, tmp_path):
+    odd_but_sound = made_up.batch_file(made_up.pictures([4]), [4], extra=DOUBLING_KEY + b"N")
+    payloads = [*EXHAUSTING[:2], SOUND[0][3], odd_but_sound]
+    rows = [(k, f"file {k}", made_up.START, payload) for k, payload in enumerate(payloads)]
+    data_dir = made_up.write_tables(tmp_path, small_dir, {"batch_files": rows})
+    audit = ingestion.validate_batch_files(spark, data_dir)
+    assert column_of(audit, "verdict", "file_id") == ["bad_fields", "bad_fields", "ok", "ok"]
+    for job in (ingestion.read_image_batches, live.stream_ingest_batches):
+        decoded = job(spark, data_dir, f"{tmp_path}/{job.__name__}")
+        assert column_of(decoded, "file_id", "file_id") == [2] * 5 + [3]
+        assert quarantined(spark, f"{tmp_path}/{job.__name__}") == {0: "bad_fields", 1: "bad_fields"}
+
+
+@pytest.mark.parametrize("protocol", range(pickle.HIGHEST_PROTOCOL + 1))
+def test_plain_data_reads_as_the_standard_unpickler_reads_it(protocol):
+    shared = [1.5, None, True, -(2**70), "é\n", (), (1,), (1, 2), (1, 2, 3), tuple(range(9))]
+    value = {"a": [shared, shared, list(range(-500, 70_000, 7))], "b": {"a": False}}
+    assert inert_pickle.load(pickle.dumps(value | {7: "other"}, protocol), (), ("a", "b")) == value
+
+
+def test_a_full_size_file_decodes():
+    pixels, labels = np.random.default_rng(0).integers(0, 256, (10_000, 3072), np.uint8), [7] * 10_000
+    decoded = batch_files.parse_batch(made_up.batch_file(pixels, labels), 3072)
+    assert (decoded[0] == pixels).all() and decoded[1].tolist() == labels
+
+
+def test_every_file_of_a_folder_or_list_is_accounted_for(spark, tmp_path):
+    (raw := tmp_path / "raw [1]").mkdir()
+    files = {"data_batch_1": SOUND[0][3], "data_batch_2": b"", "_extra é": SOUND[1][3], "_metadata": b"?"}
+    for name, payload in files.items():
+        (raw / name).write_bytes(payload)
+    audit = ingestion.validate_batch_files(spark, str(raw)).select("file_name", "verdict").collect()
+    assert sorted(map(tuple, audit)) == sorted(zip(files, ["ok", "empty", "ok", "unreadable"]))
+    decoded = ingestion.read_image_batches(spark, str(raw), str(tmp_path))
+    assert column_of(decoded, "shard", "shard") == ["_extra é"] * 3 + ["data_batch_1"] * 5
+    assert sorted(quarantined(spark, tmp_path).values()) == ["empty", "unreadable"]
+
+    assert batch_files.read_batch_files(spark, [str(raw / name) for name in files]).count() == 4
+    with pytest.raises(FileNotFoundError, match="data_batch_3"):
+        batch_files.read_batch_files(spark, [f"{raw}/data_batch_1", f"{raw}/data_batch_3"])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.read_image_batches,
+        ingestion.prepare_image_sets,
+        ingestion.merge_image_batches,
+        ingestion.load_listed_batches,
+        ingestion.append_image_sources,
+        live.stream_ingest_batches,
+    ],
+)
+def test_each_payload_is_parsed_once(spark, small_dir, tmp_path, monkeypatch, job):
+    rows = [SOUND[0][:4], SOUND[1][:4], (99, "data_batch_3", made_up.START, b"?")]
+    data_dir = made_up.write_tables(tmp_path, small_dir, {"batch_files": rows})
+    tally, parse_batch = str(tmp_path / "tally"), batch_files.parse_batch
+
+    def counted(payload, width):
+        with open(tally, "a") as file:
+            file.write("x")
+        return parse_batch(payload, width)
+
+    monkeypatch.setattr(batch_files, "parse_batch", counted)
+    assert job(spark, data_dir).collect()
+    assert (tmp_path / "tally").read_text() == "xxx"
+
+
+def test_a_large_merge_shuffles_only_the_stored_images_it_may_touch(spark, monkeypatch):
+    def pictures(ids, source_id):
+        columns = ["'s' shard", "id shard_pos", f"{source_id} source_id", "1 label", "array(id) pixels"]
+        return ids.selectExpr(*columns, "timestamp_seconds(0) modified_at")
+
+    stored, delivered = pictures(spark.range(20_000), "id"), pictures(spark.range(19_900, 20_050), "-1L")
+    joined, lookup = [], joins.lookup
+    monkeypatch.setattr(joins, "lookup", lambda df, *a, **options: joined.append(df) or lookup(df, *a, **options))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(merge_images(stored, delivered, max_broadcast_bytes=0), merge_images(stored, delivered))
+    [candidates] = joined
+    assert 100 <= candidates.count() <= 110
+
+
+def test_listed_files_load_in_list_order_and_every_name_gets_a_status(spark, small_dir, tmp_path):
+    def sound(*labels):
+        return made_up.batch_file(np.full((len(labels), 3072), 2, np.uint8), list(labels))
+
+    deliveries = [
+        (1, "data_batch_10", 0, sound(1, 2)),
+        (2, "data_batch_9", 5, sound(0)),
+        (3, "data_batch_9", 5, sound(3, -1, 4)),
+        (4, "data_batch_9", 1, sound(0)),
+        (5, "data_batch_09", 0, sound(5)),
+        (6, "data_batch_2", 0, sound(0)),
+        (7, "data_batch_2", 1, b"cut"),
+        (8, "data_batch_3", 0, None),
+        (9, "test_batch", 0, sound()),
+        (10, "test_batch.b", 0, sound(6)),
+        (11, "scratch", 0, sound(0)),
+    ]
+    tables = {
+        "batch_files": [(file_id, name, made_up.at(minute), payload) for file_id, name, minute, payload in deliveries],
+        "images": [(1, "data_batch_1", 0), (2, "other", 0)],
+    }
+    data_dir, output = made_up.write_tables(tmp_path, small_dir, tables), f"{tmp_path}/out"
+    assert sorted(map(tuple, ingestion.load_listed_batches(spark, data_dir, output).collect())) == [
+        ("data_batch_09", "train", 5, "loaded", 1, 6144, 0),
+        ("data_batch_1", "train", None, "absent", None, None, None),
+        ("data_batch_10", "train", 1, "loaded", 2, 12288, 4),
+        ("data_batch_2", "train", 7, "unsound", None, None, None),
+        ("data_batch_3", "train", 8, "empty", None, None, None),
+        ("data_batch_9", "train", 3, "loaded", 3, 18432, 1),
+        ("test_batch", "test", 9, "empty", None, None, None),
+        ("test_batch.b", "test", 10, "loaded", 1, 6144, 0),
+    ]
+    sets = rows_of(read_table(spark, f"{output}/sets"), "split", "pos")
+    assert [(row["pos"], row["label"]) for row in sets] == [(0, 6), *enumerate([5, 3, -1, 4, 1, 2])]
+    assert all(row["pixels"] == [2] * 3072 for row in sets)
+    with pytest.raises(ListedFileError, match="data_batch_2 is unsound"):
+        ingestion.load_listed_batches(spark, data_dir, train=["scratch", "data_batch_2"], strict=True)
+
+
+def test_lists_of_paths_keep_the_order_given(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("z", "missing", "_hidden", "no bytes", "a*")]
+    for path, payload in zip(paths, [SOUND[0][3], None, SOUND[1][3], b"", SOUND[2][3]]):
+        if payload is not None:
+            Path(path).write_bytes(payload)
+    report = ingestion.load_listed_batches(spark, str(tmp_path), train=paths, paths=True)
+    found = {row.file_name: (row.status, row.first_pos) for row in report.collect()}
+    expected = [("loaded", 0), ("absent", None), ("loaded", 5), ("empty", None), ("loaded", 8)]
+    assert found == dict(zip(paths, expected))
+    with pytest.raises(ListedFileError, match="missing is absent"):
+        ingestion.load_listed_batches(spark, str(tmp_path), test=paths[1:2], paths=True, strict=True)
+
+
+def test_sources_are_appended_without_interleaving(spark, awkward_dir, empty_dir):
+    stored = sorted(
+        (int(name[1]), row["shard_pos"], row["image_id"], row["label"], row["pixels"])
+        for row in read_rows(awkward_dir, "images")
+        if (name := re.fullmatch("data_batch_([0-9]{1,18})", row["shard"]))
+    )
+    first = [(0, image_id, place, label, pixels) for _, place, image_id, label, pixels in stored]
+    second = [(1, i[0], i[1], i[4], i[3]) for file_id in (2, 5, 1, 3, 4) for i in IMAGES if i[0] == file_id]
+    other_sources = [f"images={empty_dir}", "batch_files"]
+    for sources, expected in ((None, first + second), (other_sources, second)):
+        rows = rows_of(ingestion.append_image_sources(spark, awkward_dir, sources=sources), "pos")
+        assert [tuple(row.values()) for row in rows] == [(pos, *row) for pos, row in enumerate(expected)]

@@ -9,19 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from pixelmill.plans import inference, live, live_sql
+from pixelmill.networks.presets import CONV_FACTORIZED
+from pixelmill.plans import inference, inputs, live, live_sql
+from pixelmill.sources import catalog, journal, tables
 from pixelmill.sources.tables import small_frame
-from pixelmill.streaming import images, sinks
+from pixelmill.streaming import images
 from tests import made_up
 from tests.support import assert_same_rows, column_of, rows_of, run_sql
 
 
-@pytest.fixture
-def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.fixture(params=[(tables, "write_version"), (journal.Journal, "commit")], ids=["rows", "manifest"])
+def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch, request):
     """Run a job three times as shuffled thirds of a table arrive, the second time with a crash."""
 
     def write_then_crash(*arguments, **options):
-        write_table(*arguments, **options)
+        write(*arguments, **options)
         raise OSError("made-up crash after a write and before the commit")
 
     def run(job, name):
@@ -35,12 +37,12 @@ def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
             pq.write_table(table.take(rows), data_dir / f"{name}.parquet" / f"{piece}.parquet")
             if piece == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(sinks, "write_table", write_then_crash)
+                    patch.setattr(*request.param, write_then_crash)
                     job(spark, str(data_dir), output)
             result = job(spark, str(data_dir), output)
         return result, output
 
-    write_table = sinks.write_table
+    write = getattr(*request.param)
     return run
 
 
@@ -84,7 +86,7 @@ def test_every_arriving_image_is_labelled_or_quarantined_once(spark, run_in_piec
 
 
 def test_an_upsert_table_compacts_and_tolerates_replayed_batches(spark, tmp_path):
-    table = sinks.UpsertTable("t", "key int, version int", ["key"], ["version"], compact_every=3)
+    table = journal.UpsertTable("t", "key int, version int", ["key"], ["version"], compact_every=3)
     expected = {}
     for batch_id in (0, 1, 2, 3, 3, 4, 4):
         rows = [(batch_id, 1), (-1, batch_id % 3)]
@@ -96,6 +98,43 @@ def test_an_upsert_table_compacts_and_tolerates_replayed_batches(spark, tmp_path
     assert len({Path(name).parent for name in current.inputFiles()}) == 2
 
 
+def test_after_a_hundred_batches_a_reader_opens_a_few_folders(spark, tmp_path):
+    table = journal.AppendTable("t", "id bigint")
+    assert table.read(spark, str(tmp_path)).isEmpty()
+    for batch_id in sorted([*range(100), 7, 63, 64]):
+        table.write(spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=1), str(tmp_path), batch_id)
+    rows = table.read(spark, str(tmp_path))
+    assert column_of(rows, "id", "id") == list(range(200))
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 1 + 4 + 4
+
+
+def one_row_per_batch(spark, folder, name, rows):
+    (folder / f"{name}.parquet").mkdir()
+    for number, row in enumerate(rows):
+        table = small_frame(spark, [row], catalog.SCHEMAS[name]).toArrow()
+        pq.write_table(table, folder / f"{name}.parquet" / f"{number}.parquet")
+    return catalog.load_stream(spark, str(folder), name, max_bytes_per_batch=1)
+
+
+def test_replaced_deliveries_go_when_their_folders_are_compacted(spark, tmp_path):
+    rows = [(k, "same name", made_up.at(k), made_up.batch_file(made_up.pictures([k]), [k])) for k in range(8)]
+    files, output = one_row_per_batch(spark, tmp_path, "batch_files", rows), str(tmp_path / "out")
+    images.ingest_batches(files, output).awaitTermination()
+    assert column_of(images.current_images(spark, output), "label") == [7]
+    assert images.DECODED.read(spark, output).count() == 2
+
+
+def test_a_stream_broadcasts_its_model_once(spark, small_dir, tmp_path, monkeypatch):
+    rows = [(k, "any", k, made_up.pictures([k])[0], k, None) for k in range(3)]
+    arriving, output = one_row_per_batch(spark, tmp_path, "images", rows), str(tmp_path / "out")
+    model, sent, broadcast = inputs.stored_model(spark, small_dir, CONV_FACTORIZED), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    query = images.label_images(arriving, model, output)
+    query.awaitTermination()
+    assert len(query.recentProgress) == images.PREDICTIONS.read(spark, output).count() == 3
+    assert len(sent) == 1
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, small_dir):
     before = spark.conf.getAll
     live.stream_loss_windows(spark, small_dir)
