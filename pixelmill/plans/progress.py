@@ -1,9 +1,6 @@
 """Jobs that save, thin and summarise the metric log of past runs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelmill.operators import history
 from pixelmill.plans.inputs import output_folder
@@ -26,19 +23,8 @@ def sample_progress(
     spark: SparkSession, data_dir: str, steps: int = 5000, epochs: int = 6
 ) -> DataFrame:
     """Thin the log to reporting cadences: every few steps, every few epochs and each epoch's end."""
-    log = load(spark, data_dir, "run_history")
-    cadences = {
-        f"every_{steps}_steps": history.sample_progress(log, steps, "step"),
-        f"every_{epochs}_epochs": history.sample_progress(log, epochs, "epoch"),
-        "last_of_epoch": history.last_of_epoch(log),
-    }
-    return reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(F.lit(name).alias("cadence"), *history.MEASUREMENT, "metric_value")
-            for name, rows in cadences.items()
-        ),
-    )
+    thinned = history.sample_progress(load(spark, data_dir, "run_history"), {"step": steps, "epoch": epochs})
+    return thinned.select("cadence", *history.MEASUREMENT, "metric_value")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
