@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
+import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,7 @@ from pixelmill.plans import (
     preparation,
     progress,
 )
-from pixelmill.session import build_session
+from pixelmill.session import KEEP_FREED_MEMORY, build_session
 from pixelmill.sources.tables import write_table
 
 _MODULES = (
@@ -36,28 +37,38 @@ _MODULES = (
     live,
 )
 
+_ALIASES = {"fit_binary_loss_variant": ["fit_slides_variant"]}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs(modules: Sequence[types.ModuleType] = _MODULES) -> Jobs:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="pixelmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, aliases=_ALIASES.get(name, []), help=summary, description=description
+        )
+        command.set_defaults(job=name)
         command.add_argument("--input", required=True, help="folder of input tables or raw files")
         command.add_argument("--output", help="folder to write tables beneath")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument(
+            "--keep-freed-memory", action="store_true", help="run networks faster in up to 512 MB more a core"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output":
                 command.add_argument(
@@ -69,13 +80,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
+    settings = KEEP_FREED_MEMORY if options.pop("keep_freed_memory") else {}
     name, data_dir, output, show = (options.pop(key) for key in ("job", "input", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pixelmill").setLevel(logging.INFO)
 
-    job, spark = jobs()[name], build_session(f"pixelmill {name}")
+    job, spark = offered[name], build_session(f"pixelmill {name}", settings)
     if "output" in inspect.signature(job).parameters:
         result = job(spark, data_dir, output=output, **options)
     else:
@@ -87,8 +100,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parsing(annotation) -> dict:
-    if annotation is bool:
-        return {"action": argparse.BooleanOptionalAction}
-    if typing.get_origin(annotation) is typing.Literal:
-        return {"choices": typing.get_args(annotation)}
-    return {"type": next(iter(typing.get_args(annotation)), annotation)}
+    origin, arguments = typing.get_origin(annotation), typing.get_args(annotation)
+    if origin in (typing.Union, types.UnionType):
+        return _parsing(arguments[0])
+    if origin is typing.Literal:
+        return {"choices": arguments}
+    if origin is list:
+        return {"nargs": "*", "type": arguments[0]}
+    return {"action": argparse.BooleanOptionalAction} if annotation is bool else {"type": annotation}

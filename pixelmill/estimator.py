@@ -2,7 +2,14 @@
 
 import pyspark.ml as ml
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasSeed, HasStepSize
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasSeed,
+    HasStepSize,
+    HasValidationIndicatorCol,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,49 +19,69 @@ from pixelmill.networks.objective import Objective
 from pixelmill.networks.presets import IMAGE_RATE
 from pixelmill.operators import initializers, scoring
 from pixelmill.operators.batches import BATCH_SIZE
-from pixelmill.training.examples import numbered_examples
+from pixelmill.training.examples import cached_examples, numbered_examples
 from pixelmill.training.full_batch import Descent, fit_full_batch
 from pixelmill.training.mini_batch import fit_by_epochs
 from pixelmill.training.replicas import MiniBatchSettings
 
 
-class NetworkClassifier(ml.Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasStepSize, HasSeed):
+class NetworkClassifier(
+    ml.Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasStepSize, HasSeed, HasValidationIndicatorCol
+):
     """Trains a network from fresh parameters on an array column, for ``maxIter`` epochs.
 
     Every row must have complete features and a valid label. ``idCol`` must be unique; it makes the
-    outcome independent of how the rows are partitioned.
+    outcome independent of how the rows are partitioned. Rows for which ``validationIndicatorCol`` is true
+    are not trained on, but measured after every epoch.
     """
 
     idCol = Param(Params._dummy(), "idCol", "column that identifies a row", TypeConverters.toString)
     batchSize = Param(Params._dummy(), "batchSize", "rows per step; 0 for all", TypeConverters.toInt)
     momentum = Param(Params._dummy(), "momentum", "for batchSize 0 only", TypeConverters.toFloat)
+    decayRate = Param(Params._dummy(), "decayRate", "factor on the rate per decaySteps", TypeConverters.toFloat)
+    decaySteps = Param(Params._dummy(), "decaySteps", "steps per decayRate", TypeConverters.toInt)
+    replicas = Param(Params._dummy(), "replicas", "tasks that train at once; 0 for all", TypeConverters.toInt)
+    patience = Param(Params._dummy(), "patience", "epochs without gain before stopping", TypeConverters.toInt)
+
+    _MINI_BATCH_ONLY = ("decayRate", "decaySteps", "replicas", "patience", "validationIndicatorCol")
 
     def __init__(self, network: Network, objective: Objective | None = None, **params):
         super().__init__()
         self.network, self.objective = network, objective or Objective()
         self._setDefault(idCol="id", batchSize=BATCH_SIZE, momentum=0.0)
         self._setDefault(maxIter=10, stepSize=IMAGE_RATE, seed=DEFAULT_SEED)
+        self._setDefault(decayRate=1.0, decaySteps=1, replicas=0, patience=0, validationIndicatorCol="")
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
+        value, width = self.getOrDefault, self.network.input.size
         seed, rate, epochs = self.getSeed(), self.getStepSize(), self.getMaxIter()
-        batch_size, momentum = self.getOrDefault("batchSize"), self.getOrDefault("momentum")
-        if batch_size and momentum:
+        if value("batchSize") and value("momentum"):
             raise ValueError("momentum is only supported with batchSize 0")
+        if not value("batchSize") and (unused := list(filter(self.isSet, self._MINI_BATCH_ONLY))):
+            raise ValueError(f"{', '.join(unused)} cannot be used with batchSize 0")
         recipes = initializers.default_recipes(dataset.sparkSession, self.network)
         model = initializers.fresh_model(recipes, self.network, seed)
+        indicator = self.getValidationIndicatorCol()
         rows = dataset.select(
-            F.col(self.getOrDefault("idCol")).alias("id"),
+            F.col(value("idCol")).alias("id"),
             F.col(self.getLabelCol()).cast("int").alias("label"),
             F.col(self.getFeaturesCol()).alias("values"),
+            (F.col(indicator).eqNullSafe(True) if indicator else F.lit(False)).alias("held_out"),
         )
-        with numbered_examples(rows, "values", self.network.input.size, ["id"]) as examples:
-            if batch_size:
-                settings = MiniBatchSettings(self.objective, rate, batch_size=batch_size, seed=seed)
-                fit = fit_by_epochs(model, examples, settings, epochs, drop_last=False)
+        with (
+            numbered_examples(rows.where("NOT held_out"), "values", width, ["id"]) as train,
+            cached_examples(rows.where("held_out"), "values", width) as validation,
+        ):
+            if value("batchSize"):
+                schedule = map(value, ("decayRate", "decaySteps", "batchSize", "seed", "replicas"))
+                settings = MiniBatchSettings(self.objective, rate, *schedule)
+                fit = fit_by_epochs(
+                    model, train, settings, epochs, validation, patience=value("patience"), drop_last=False
+                )
             else:
-                descent = Descent(model, self.objective, rate, momentum)
-                (fit,) = fit_full_batch(examples, [descent], epochs, id_column="pos", seed=seed)
+                descent = Descent(model, self.objective, rate, value("momentum"))
+                (fit,) = fit_full_batch(train, [descent], epochs, id_column="pos", seed=seed)
         return self._copyValues(NetworkModel(fit.model, fit.history))
 
 

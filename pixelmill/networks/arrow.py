@@ -1,16 +1,11 @@
 """Moving array columns between Arrow batches and NumPy matrices inside a task."""
 
-import ctypes
-import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The glibc ``mallopt`` options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, with their sizes in bytes.
-_ALLOCATOR_OPTIONS = {-1: 512 << 20, -3: 32 << 20}
-
 
 def complete_rows(column: pa.Array, width: int) -> np.ndarray:
     """Which rows hold exactly ``width`` values, none of them null."""
@@ -58,16 +53,5 @@ def slices(batches: Iterable[pa.RecordBatch | pa.Array], rows: int) -> Iterator:
             yield batch.slice(start, rows)
 
 
-def reuse_freed_memory() -> None:
-    """Have the worker's allocator keep freed blocks, where it is glibc's.
-
-    Every slice allocates the same large arrays as the one before. Handing them back to the system
-    and faulting them in again takes about a third of the time.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        for option, size in _ALLOCATOR_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, size)
-
-
 def _is_packed(column: pa.Array) -> bool:
     return pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)

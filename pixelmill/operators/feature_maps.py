@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from pixelmill.functions import draws
 from pixelmill.functions.arrays import all_finite, constant, let
 from pixelmill.networks import kernels
-from pixelmill.networks.arrow import reuse_freed_memory, to_lists, to_matrix
+from pixelmill.networks.arrow import to_lists, to_matrix
 from pixelmill.networks.layers import MaxPool, Pass, ResponseNorm, to_rows
 from pixelmill.networks.network import MAX_PARAMETERS, Input
 
@@ -165,7 +165,6 @@ def _map_slices(
     kept_names = [field.name for field in kept]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_freed_memory()
         for layout, part in _group_by_shape(batches):
             y = kernel(layout.arrange(to_matrix(part["vals"], layout.size), dtype), shared.value)
             height, width, n, channels = y.shape

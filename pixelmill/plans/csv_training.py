@@ -1,6 +1,7 @@
 """Jobs that train the dense classifier on CSV rows, with exact full-batch updates."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pixelmill import workspace
 from pixelmill.functions.draws import DEFAULT_SEED
 from pixelmill.networks.layers import Relu
-from pixelmill.networks.network import Network
 from pixelmill.networks.objective import Objective, rectified_log_likelihood
 from pixelmill.networks.presets import GLYPH, MLP, MLP_MOMENTUM, MLP_OBJECTIVE, MLP_RATE, with_dropout
 from pixelmill.operators import metrics, scoring
@@ -35,13 +35,18 @@ def fit_mlp(
     output: str | None = None,
     seed: int = DEFAULT_SEED,
     epochs: int = EPOCHS,
+    rate: float = MLP_RATE,
+    l2: float = MLP_OBJECTIVE.l2,
+    momentum: float = MLP_MOMENTUM,
 ) -> DataFrame:
     """Split the CSV rows 80/20, train the dense network, and report on the held-out rows by class.
 
     Writes the tables `model`, `history`, `predictions`, `confusion_matrix` and `report`, the last
     with the overall accuracy and macro averages.
     """
-    return _fit_and_report(spark, data_dir, MLP, MLP_OBJECTIVE, output, seed, epochs)
+    model = inputs.fresh_model(spark, data_dir, MLP, seed)
+    descent = Descent(model, replace(MLP_OBJECTIVE, l2=l2), rate, momentum)
+    return _fit_and_report(spark, data_dir, descent, output, seed, epochs)
 
 
 def fit_mlp_relu_output(
@@ -50,6 +55,9 @@ def fit_mlp_relu_output(
     output: str | None = None,
     seed: int = DEFAULT_SEED,
     epochs: int = EPOCHS,
+    rate: float = MLP_RATE,
+    l2: float = MLP_OBJECTIVE.l2,
+    momentum: float = MLP_MOMENTUM,
 ) -> DataFrame:
     """As `fit_mlp`, but with rectified outputs fed straight to a log-likelihood loss.
 
@@ -57,8 +65,9 @@ def fit_mlp_relu_output(
     expect a poor classifier. The job is there to measure just how poor.
     """
     network = replace(MLP, layers=(*MLP.layers, Relu("out_relu")))
-    objective = replace(MLP_OBJECTIVE, loss=rectified_log_likelihood)
-    return _fit_and_report(spark, data_dir, network, objective, output, seed, epochs)
+    objective = replace(MLP_OBJECTIVE, loss=rectified_log_likelihood, l2=l2)
+    descent = Descent(inputs.fresh_model(spark, data_dir, network, seed), objective, rate, momentum)
+    return _fit_and_report(spark, data_dir, descent, output, seed, epochs)
 
 
 def compare_regularizers(
@@ -143,16 +152,9 @@ def resume_training(
 
 
 def _fit_and_report(
-    spark: SparkSession,
-    data_dir: str,
-    network: Network,
-    objective: Objective,
-    output: str | None,
-    seed: int,
-    epochs: int,
+    spark: SparkSession, data_dir: str, descent: Descent, output: str | None, seed: int, epochs: int
 ) -> DataFrame:
     folder = inputs.output_folder(spark, output)
-    descent = Descent(inputs.fresh_model(spark, data_dir, network, seed), objective, MLP_RATE, MLP_MOMENTUM)
     with _cached_lines(spark, data_dir) as examples:
         train, test = _random_split(examples, seed)
         (fit,) = fit_full_batch(train, [descent], epochs, log_every=5)
@@ -170,9 +172,12 @@ def _fit_and_report(
     )
 
 
-def _cached_lines(spark: SparkSession, data_dir: str) -> AbstractContextManager[Examples]:
-    examples = inputs.csv_examples(spark, data_dir).select("line_id", "label", "features")
-    return cached_examples(examples, "features", GLYPH.size)
+@contextmanager
+def _cached_lines(spark: SparkSession, data_dir: str) -> Iterator[Examples]:
+    with workspace.staging(spark):
+        lines = inputs.csv_examples(spark, data_dir).select("line_id", "label", "features")
+        with cached_examples(lines, "features", GLYPH.size) as examples:
+            yield examples
 
 
 def _random_split(examples: Examples, seed: int) -> tuple[Examples, Examples]:

@@ -13,6 +13,15 @@ RECOMMENDED = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Networks allocate the same large arrays for every slice, and fetching them from the system anew takes
+# about a third of their time. These settings let glibc keep up to 512 MB of freed memory in each Python
+# worker, whatever job it serves, so the executors' memory overhead must allow for that.
+KEEP_FREED_MEMORY = {
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(512 << 20),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
 }
 
 

@@ -1,5 +1,6 @@
 """Examples in the compact, cached form that training reads many times."""
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.networks.arrow import pack, to_matrix
-from pixelmill.operators.ordering import Keys, Ordering
+from pixelmill.operators.ordering import Keys, Ordering, shuffle_partitions
 from pixelmill.operators.splits import head_size
 
+# A few minutes of work for a convolutional network, so that losing a task never costs much.
+MAX_ROWS_PER_TASK = 1 << 15
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -33,6 +37,12 @@ class Examples:
         head, tail = self.rows.where(in_head), self.rows.where(~in_head)
         return Examples(head, n_first), Examples(tail, self.count - n_first)
 
+    def task_count(self, min_rows: int = 1) -> int:
+        """About one task per core, as each returns a partial sum, but none very short or very long."""
+        spark = self.rows.sparkSession
+        cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return max(1, min(cores, math.ceil(self.count / min_rows)), math.ceil(self.count / MAX_ROWS_PER_TASK))
+
 
 @dataclass(frozen=True, eq=False)
 class Batch:
@@ -63,7 +73,18 @@ def cached_examples(df: DataFrame, column: str, width: int) -> Iterator[Examples
 
     others = (name for name in df.columns if name != column)
     rows = df.select(*others, F.arrow_udf(packed, "binary")(column).alias("features"))
-    with workspace.cached(rows):
+    with ExitStack() as caches:
+        examples = Examples(rows, caches.enter_context(workspace.cached(rows)).count())
+        if examples.count > MAX_ROWS_PER_TASK * rows.rdd.getNumPartitions():
+            examples = caches.enter_context(balanced(examples))
+            rows.unpersist()
+        yield examples
+
+
+@contextmanager
+def balanced(examples: Examples) -> Iterator[Examples]:
+    """Cache the examples anew, in even partitions of at most :data:`MAX_ROWS_PER_TASK`."""
+    with workspace.cached(examples.rows.repartition(examples.task_count())) as rows:
         yield Examples(rows, rows.count())
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +24,28 @@ class MetricLog:
         self._spark = spark
         self._max_pending = max_pending
         self._pending: list[tuple] = []
-        self._folder: str | None = None
+        self._stored: list[DataFrame] = []
 
     def record(self, epoch: int | None, step: int, split: str, **figures: float) -> None:
         if not figures:
             return
         text = ", ".join(f"{name} {value:.6g}" for name, value in figures.items())
         logger.info("epoch %s, step %d, %s: %s", "-" if epoch is None else epoch, step, split, text)
-        self._pending += [(epoch, step, split, name, value) for name, value in figures.items()]
-        if len(self._pending) > self._max_pending:
-            self._folder = self._folder or workspace.new_folder(self._spark, "history")
-            small_frame(self._spark, self._pending, HISTORY).write.mode("append").parquet(self._folder)
-            self._pending = []
+        self._add([(epoch, step, split, name, value) for name, value in figures.items()])
+
+    def extend(self, other: "MetricLog") -> None:
+        self._stored += other._stored
+        self._add(other._pending)
 
     def to_frame(self) -> DataFrame:
-        pending = small_frame(self._spark, self._pending, HISTORY)
-        if self._folder is None:
-            return pending
-        return self._spark.read.schema(HISTORY).parquet(self._folder).unionByName(pending)
+        return reduce(DataFrame.unionByName, self._stored, small_frame(self._spark, self._pending, HISTORY))
+
+    def _add(self, rows: list[tuple]) -> None:
+        self._pending += rows
+        if len(self._pending) > self._max_pending:
+            rows = small_frame(self._spark, self._pending, HISTORY)
+            self._stored.append(write_table(rows, workspace.new_folder(self._spark, "history")))
+            self._pending = []
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """Loss, accuracy and gradient of models over a whole set of examples, in one Spark job."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -11,10 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.networks.arrow import reuse_freed_memory, slices
+from pixelmill.networks.arrow import slices
 from pixelmill.networks.network import Model
 from pixelmill.networks.objective import Loss, Objective
-from pixelmill.operators.ordering import shuffle_partitions
 from pixelmill.sources.models import parameter_rows
 from pixelmill.training.examples import Batch, Examples
 from pixelmill.training.vector_sum import sum_over_partitions
@@ -22,9 +20,6 @@ from pixelmill.training.vector_sum import sum_over_partitions
 # A task that returns a model-sized gradient should have at least this many slices to work on.
 _SLICES_PER_GRADIENT = 2
 
-# A few minutes of work for a convolutional network.
-_MAX_SLICES_PER_TASK = 1024
-
 
 @dataclass(frozen=True, eq=False)
 class Measurement:
@@ -49,7 +44,7 @@ def measure(
     """
     spark, first_network = examples.rows.sparkSession, trials[0][0].network
     width, slice_rows = first_network.input.size, first_network.slice_rows
-    tasks = _task_count(examples, slice_rows, _SLICES_PER_GRADIENT if with_gradient else 1)
+    tasks = examples.task_count(slice_rows * (_SLICES_PER_GRADIENT if with_gradient else 1))
     masks = [] if mask_key is None else [mask_key.alias("mask_key")]
     rows = examples.rows.select("label", "features", *masks).coalesce(tasks)
 
@@ -65,7 +60,6 @@ def measure(
         ]
 
         def accumulate(batches: Iterator[pa.RecordBatch], sums: list[np.ndarray]) -> None:
-            reuse_freed_memory()
             for part in slices(batches, slice_rows):
                 batch = Batch.from_arrow(part, width)
                 for (network, weights, loss), figures, gradient in zip(shipped, sums[::2], sums[1::2]):
@@ -96,13 +90,6 @@ def shared_weights(spark: SparkSession, model: Model) -> Iterator[Broadcast]:
         weights.destroy()
 
 
-def _task_count(examples: Examples, slice_rows: int, min_slices: int) -> int:
-    """About one task per core, as each returns a partial sum, but none so long that its loss hurts."""
-    spark, n_slices = examples.rows.sparkSession, math.ceil(examples.count / slice_rows)
-    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return max(1, min(cores, math.ceil(n_slices / min_slices)), math.ceil(n_slices / _MAX_SLICES_PER_TASK))
-
-
 def _add_batch(model: Model, loss: Loss, batch: Batch, figures: np.ndarray, gradient: np.ndarray) -> None:
     if gradient.size:
         logits, backward = model.trace(batch.features, batch.mask_keys)

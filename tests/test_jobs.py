@@ -1,8 +1,10 @@
 """The command line, and the jobs that SQL cannot state on tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
-from pixelmill import cli
+from pixelmill import cli, workspace
 from pixelmill.sources.tables import read_table
 from tests import made_up
 from tests.test_jobs_against_sql import STATED_IN_SQL
@@ -18,7 +20,7 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
@@ -46,3 +48,24 @@ def test_training_straight_from_a_folder_of_batch_files(spark, run, tmp_path):
     run("fit_conv_dropout", "--input", raw, "--output", tmp_path, "--epochs", 2, "--seed", 5)
     assert read_table(spark, f"{tmp_path}/report").count() == 2
     assert read_table(spark, f"{tmp_path}/model").count() == 10
+
+
+def test_options_take_lists_choices_and_aliases():
+    parse = cli.build_parser().parse_args
+    assert parse("load_listed_batches --input x --train b a --strict".split()).train == ["b", "a"]
+    assert parse("retrain_best_run --input x --preset conv_dropout --l2 0.5".split()).l2 == 0.5
+    assert parse("fit_slides_variant --input x".split()).job == "fit_binary_loss_variant"
+
+
+@pytest.mark.parametrize(
+    "name",
+    "read_image_batches prepare_image_sets merge_image_batches load_listed_batches append_image_sources "
+    "stream_ingest_batches read_labeled_csv".split(),
+)
+def test_jobs_remove_what_they_staged(spark, small_dir, tmp_path, name):
+    (raw := tmp_path / "raw").mkdir()
+    (raw / "a.csv").write_text(f"header\n{made_up.csv_line(1)}\n")
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = cli.jobs()[name](spark, str(raw) if "csv" in name else small_dir, str(tmp_path / "out"))
+    assert result.count() > 0 and set(shared.iterdir()) <= before

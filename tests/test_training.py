@@ -1,5 +1,6 @@
 """Distributed training against serial runs, and the training jobs on rows they can learn."""
 
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,21 +10,24 @@ from pyspark.sql import functions as F
 
 from pixelmill.networks.layers import Dense, Relu
 from pixelmill.networks.network import Input, Model, Network
-from pixelmill.networks.objective import Objective
+from pixelmill.networks.objective import Objective, softmax_cross_entropy
 from pixelmill.networks.presets import MLP, with_dropout
 from pixelmill.operators import batches
 from pixelmill.plans import csv_training, image_training, inference, inputs, optimisation
 from pixelmill.sources.tables import TableWriteError, complete_versions, read_table, small_frame
-from pixelmill.training.examples import Examples, numbered_examples
+from pixelmill.training import examples as example_sets
+from pixelmill.training import feed, mini_batch, replicas
+from pixelmill.training.checkpoints import Checkpoints
+from pixelmill.training.examples import Examples, balanced, cached_examples, numbered_examples
 from pixelmill.training.feed import BatchFeed
 from pixelmill.training.full_batch import Descent, fit_full_batch
 from pixelmill.training.log import MetricLog
 from pixelmill.training.measure import measure
 from pixelmill.training.mini_batch import fit_by_epochs, fit_by_steps
-from pixelmill.training.replicas import MiniBatchSettings
+from pixelmill.training.replicas import MiniBatchSettings, Momentum
 from pixelmill.training.vector_sum import sum_over_partitions
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, column_of, rows_of
+from tests.support import assert_same_rows, column_of, read_rows, rows_of
 
 SMALL = Network("small", Input((1, 1, 10)), (Dense("fc1", 16), Relu("relu"), Dense("out", 10)))
 LAYERS = ("fc1", "out")
@@ -147,6 +151,101 @@ def test_many_replicas_take_every_step_keep_up_with_one_and_repeat_exactly(examp
     assert fit.model.weights.tobytes() == again.model.weights.tobytes()
 
 
+@pytest.mark.parametrize("n_replicas", [8, 64, 2000])
+def test_on_a_steady_slope_every_step_counts_in_full(n_replicas):
+    momentum, slope = Momentum.at_rest(np.zeros(2)), np.array([1.0, -3.0])
+    for period in range(60):
+        active, summed_rate = min(n_replicas, int(1.2**period)), 0.9**period
+        momentum, move = momentum.merge(-slope * summed_rate, summed_rate, active)
+        assert move == pytest.approx(-slope * summed_rate * active)
+    assert active == n_replicas
+
+
+def test_the_gain_falls_only_where_replicas_pull_back():
+    merged, _ = Momentum(np.ones(2), np.full(2, 64.0)).merge(np.array([1.0, -1.0]), 1.0, 64)
+    assert merged.gain.tolist() == [64, 48]
+
+
+@pytest.mark.parametrize("n_replicas", [32, 64])
+def test_dozens_of_replicas_end_within_a_tenth_of_the_serial_loss(spark, n_replicas):
+    x = F.array(*(F.randn(seed) for seed in range(0, 1000, 100)))
+    rows = spark.range(6000, numPartitions=2).select("id", x.alias("x"))
+    rows = rows.withColumn("label", (F.array_position("x", F.array_max("x")) - 1).cast("int"))
+    with numbered_examples(rows, "x", 10, ["id"]) as numbered:
+        train, test = numbered.split(5000)
+        many, serial = (
+            fit_by_steps(START, train, MiniBatchSettings(OBJECTIVE, 0.05, batch_size=8, replicas=n), 3000, test)
+            for n in (n_replicas, 1)
+        )
+    assert figures(many, "train", "replicas")[2999] == n_replicas and figures(many, "train", "gain")[2999] > 10
+    assert figures(many, "test", "loss")[2999] < 1.1 * figures(serial, "test", "loss")[2999]
+
+
+@pytest.mark.parametrize("patience", [None, 2])
+def test_a_stopped_run_resumes_and_ends_as_an_unbroken_one(examples, tmp_path, monkeypatch, patience):
+    train, validation = examples.split(160)
+    settings = MiniBatchSettings(OBJECTIVE, 0.5, 0.5, 100, batch_size=4, replicas=3)
+    start, save, saved_legs = replace(START, network=with_dropout(SMALL)), Checkpoints.save, []
+
+    def run(checkpoints):
+        return fit_by_epochs(start, train, settings, 4, validation, train, patience, checkpoints=checkpoints)
+
+    def crash_once_at_the_third_save(self, progress, history):
+        saved_legs.append(progress.legs)
+        if saved_legs == [1, 2, 3]:
+            raise OSError("made-up crash")
+        save(self, progress, history)
+
+    monkeypatch.setattr(Checkpoints, "save", crash_once_at_the_third_save)
+    with pytest.raises(OSError, match="made-up crash"):
+        run(str(tmp_path))
+    resumed, unbroken = run(str(tmp_path)), run(None)
+    assert saved_legs[:4] == [1, 2, 3, 3] and len(list(tmp_path.glob("*/state/*"))) == 2
+    assert resumed.model.weights.tobytes() == unbroken.model.weights.tobytes()
+    assert resumed.improved_epochs == unbroken.improved_epochs
+    assert_same_rows(resumed.history, unbroken.history)
+
+
+def test_other_settings_or_examples_never_resume_a_save(examples, tmp_path):
+    settings = MiniBatchSettings(OBJECTIVE, 0.1, replicas=1)
+    relabelled = Examples(examples.rows.withColumn("label", 9 - F.col("label")), examples.count)
+    runs = [(examples, settings), (examples, replace(settings, rate=0.2)), (relabelled, settings)]
+    fits = [fit_by_epochs(START, *run, 1, checkpoints=str(tmp_path)) for run in [*runs, runs[0]]]
+    assert len({fit.model.weights.tobytes() for fit in fits}) == len(list(tmp_path.iterdir())) == 3
+
+
+def test_training_by_steps_goes_on_while_a_test_runs(examples, monkeypatch):
+    went_on, train_replicas = threading.Event(), replicas._train_replicas
+
+    def announce_later_periods(model, *arguments):
+        if model is not START:
+            went_on.set()
+        return train_replicas(model, *arguments)
+
+    monkeypatch.setattr(replicas, "_train_replicas", announce_later_periods)
+    monkeypatch.setattr(mini_batch, "measure", lambda *arguments: went_on.wait(60) and measure(*arguments))
+    fit = fit_by_steps(START, examples, MiniBatchSettings(OBJECTIVE, 0.1), 5, examples)
+    assert list(figures(fit, "test", "accuracy")) == [0, 4]
+
+
+def test_no_task_holds_much_more_than_its_share_of_the_examples(spark, examples, monkeypatch):
+    def sizes(cached):
+        return column_of(cached.rows.groupBy(F.spark_partition_id()).count(), "count")
+
+    with balanced(examples.split(123)[1]) as validation:
+        assert len(sizes(validation)) >= 8 and max(sizes(validation)) <= 2 * 80 / 8
+    monkeypatch.setattr(example_sets, "MAX_ROWS_PER_TASK", 50)
+    with cached_examples(spark.range(1000, numPartitions=1).select(F.array("id").alias("x")), "x", 1) as long:
+        assert long.count == 1000 and max(sizes(long)) <= 50
+
+
+def test_training_from_stored_batches_gives_the_same_weights(examples, monkeypatch):
+    settings = MiniBatchSettings(OBJECTIVE, 0.1, batch_size=8, replicas=2, max_local_steps=10)
+    filtered = fit_by_epochs(START, examples, settings, 3)
+    monkeypatch.setattr(feed, "_RESCAN_SHARE", 1)
+    assert fit_by_epochs(START, examples, settings, 3).model.weights.tobytes() == filtered.model.weights.tobytes()
+
+
 def test_training_is_unchanged_when_every_cached_block_is_lost(spark):
     ids = F.col("id")
     rows = spark.range(100, numPartitions=3).withColumns(
@@ -321,6 +420,68 @@ def test_the_factorized_job_decays_its_rate_and_tests_on_schedule(spark, learnab
     )
 
 
+def test_the_factorized_network_learns_from_its_loss_and_not_from_decay_alone(spark, learnable_dir, monkeypatch):
+    def best_accuracy():
+        report = image_training.fit_conv_factorized(spark, learnable_dir, epochs=19, batch_size=8, decay_epochs=25)
+        return max(filter(None, column_of(report, "test_accuracy_pct")), default=0)
+
+    def without_gradient(logits, labels):
+        return softmax_cross_entropy(logits, labels)[0], np.zeros_like(logits)
+
+    assert best_accuracy() >= 90
+    decay_alone = replace(image_training.IMAGE_OBJECTIVE, loss=without_gradient)
+    monkeypatch.setattr(image_training, "IMAGE_OBJECTIVE", decay_alone)
+    assert best_accuracy() <= 50
+
+
+def test_rate_decay_penalty_and_batch_size_take_effect(spark, learnable_dir, awkward_dir, tmp_path):
+    options = dict(epochs=2, rate=0.02, l2=0.0, batch_size=24, decay_rate=0.5, decay_epochs=1)
+    rows = rows_of(image_training.fit_conv_factorized(spark, learnable_dir, **options), "epoch")
+    assert [row["learning_rate"] for row in rows] == pytest.approx([0.02 * 0.5 ** (t / 3) for t in (2, 5)])
+    assert rows[0]["cost"] == pytest.approx(np.log(10), abs=0.2)
+
+    csv_training.fit_mlp(spark, awkward_dir, str(tmp_path), epochs=2, rate=1e-5, l2=50.0, momentum=0.5)
+    fresh, (train, _, _) = inputs.fresh_model(spark, awkward_dir, MLP, 123), saved_split(spark, awkward_dir, tmp_path)
+    expected, _ = brute_force.train_dense(fresh.tensors, *train, 2, 1e-5, 0.5, 50.0)
+    np.testing.assert_allclose(brute_force.saved_tensors(spark, tmp_path)["out_w"], expected["out_w"], atol=1e-6)
+
+
+def test_the_best_usable_run_is_trained_again_with_its_own_settings(spark, learnable_dir, tmp_path):
+    settings_and_accuracies = [
+        (("mlp", 0.1, None, None, 0.0), [99.0]),
+        (("conv_dropout", 0.1, 0, 0.5, 0.0), [98.0]),
+        (("conv_dropout", 0.1, None, None, made_up.NAN), [97.0]),
+        (("conv_dropout", 0.1, None, None, 0.0), [10.0, 20.0, 30.0, 80.0]),
+        (("conv_factorized", 0.04, 4, 0.25, 0.001), [10.0, 20.0, 80.0, 80.0]),
+        (("conv_dropout", 0.1, None, None, 0.0), [10.0, 20.0, 80.0]),
+    ]
+    tables = {"batch_files": [tuple(row.values()) for row in read_rows(learnable_dir, "batch_files")]}
+    for run, ((preset, *settings), accuracies) in enumerate(settings_and_accuracies):
+        tables.setdefault("training_runs", []).append((run, preset, made_up.START, *settings))
+        log = [(10 * run + e, run, e, e, "validation", "accuracy", a, made_up.START) for e, a in enumerate(accuracies)]
+        tables.setdefault("run_history", []).extend(log)
+    data_dir, output = made_up.write_tables(tmp_path, learnable_dir, tables), f"{tmp_path}/out"
+
+    rows = rows_of(image_training.retrain_best_run(spark, data_dir, output), "epoch")
+    assert [tuple(row.values())[:6] for row in rows] == [
+        (epoch, 4, "conv_factorized", 0.001, 80, rate) for epoch, rate in enumerate([0.04, 0.02, 0.01])
+    ]
+    assert rows[0]["cost"] == pytest.approx(2.3 + 1.019, abs=0.2)
+    assert [row["test_accuracy_pct"] is None for row in rows] == [False, True, False]
+    used = read_table(spark, f"{output}/settings").first()
+    assert tuple(used) == (4, "conv_factorized", 3, 0.04, 4, 0.25, 0.001, 123)
+    assert read_table(spark, f"{output}/model").count() == 14
+
+    direct = image_training.retrain_best_run(spark, data_dir, preset="conv_dropout", epochs=1, rate=0.3, l2=0)
+    assert tuple(direct.first())[:6] == (0, None, "conv_dropout", 0.0, 80, 0.3)
+
+
+def test_without_a_run_or_a_full_batch_no_model_is_saved(spark, learnable_dir, empty_dir, tmp_path, caplog):
+    assert image_training.retrain_best_run(spark, learnable_dir, str(tmp_path)).isEmpty()
+    assert image_training.fit_conv_basic(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert caplog.text.count("no model is saved") == 2 and not (tmp_path / "model").exists()
+
+
 def test_training_fails_if_its_history_cannot_be_written(spark, learnable_dir, tmp_path):
     (tmp_path / "history").write_text("a file where the table belongs")
     with pytest.raises(TableWriteError, match="could not write the table at .*/history"):
