@@ -6,6 +6,7 @@ region is kept whole, so that headings and short paragraphs stay although their
 """
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -23,7 +24,10 @@ DEFAULT_SIGMA = 1.0
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 4
 
+_ARTICLE_NAME = re.compile("article|main|post|entry|story")
+
 _MAX_LINK_SHARE = 0.7
+_MAX_TAGS_IN_LINKED_PARAGRAPH = 7
 _MAX_LINES_UNDER_HEADLINE = 5
 
 
@@ -111,13 +115,16 @@ class _Page:
         [(best, most)] = by_region.most_common(1)
 
         def continues(region: Element) -> bool:
-            is_teaser = region.tag == "article" or (best in self._headed and not region.classes)
             alike = region.parent is best.parent and _style(region) == _style(best)
-            return alike and (2 * by_region[region] >= most or not is_teaser)
+            is_named = region.tag == "section" or (region.tag != "article" and region.classes != "")
+            return alike and (is_named or 2 * by_region[region] >= most)
 
         def is_inset(line: Line) -> bool:
-            bare = line.block.tag == "div" and line.block.classes and line.block is not best
-            return bool(bare) and best.tag != "article" and 4 * by_style[_style(line.block)] < most
+            """An article within the article, or a one-line box of a kind that won few votes."""
+            if best.tag == "article":
+                return self._region[line.block].parent is not best.parent
+            is_box = line.block.tag == "div" and line.block.classes != "" and line.block is not best
+            return is_box and 4 * by_style[_style(line.block)] < most
 
         regions = [block for block in self._blocks if block is best or continues(block)]
         places = [*self._lead(regions[0].first, best), *(i for r in regions for i in range(r.first, r.stop))]
@@ -134,9 +141,9 @@ class _Page:
     def _is_text(self, line: Line) -> bool:
         if furniture := self._furniture[line.block]:
             # An article's own header holds its headline.
-            is_header = "header" in (furniture.tag + furniture.classes)
-            return line.block.tag == "h1" and is_header and self._region[furniture].tag in ("article", "main")
-        is_prose = line.block.tag in ("p", "h1") and line.n_tags < 8
+            own, around = " ".join(_style(furniture)), " ".join(_style(self._region[furniture]))
+            return line.block.tag == "h1" and "header" in own and bool(_ARTICLE_NAME.search(own + around))
+        is_prose = line.block.tag in ("p", "h1") and line.n_tags <= _MAX_TAGS_IN_LINKED_PARAGRAPH
         return is_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
 
     def _groups_lines(self, block: Element) -> bool:

@@ -96,16 +96,9 @@ def scan_secrets(spark: SparkSession, data_dir: str, max_gap: int = secret_scan.
 def write_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Write the token ids of all documents as compressed shards, and report on each from the files."""
-    return store_token_ids(load(spark, data_dir, "documents"), output, tokenizer)
-
-
-def store_token_ids(docs: DataFrame, output: str | None = None, tokenizer: str | None = None) -> DataFrame:
-    """Write shards under ``<output>/tokens``; return each document's place and checksum, as read back."""
-    folder = f"{output_folder(docs.sparkSession, output)}/tokens"
-    token_shards.write_token_shards(docs, folder, tokenizer)
-    stored = token_shards.read_token_shards(docs.sparkSession, folder, packed=True)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """Write all documents as token shards under ``<output>/tokens``, and report on each from the files."""
+    folder = f"{output_folder(spark, output)}/tokens"
+    return token_shards.write_and_read_back(load(spark, data_dir, "documents"), folder, tokenizer)
 
 
 def group_near_duplicates(

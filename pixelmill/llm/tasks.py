@@ -7,12 +7,11 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixelmill.sources.tables import make_folder
+from pixelmill.sources.files import locate
 from pixelmill.workspace import hadoop_path
 
 Data = TypeVar("Data")
@@ -45,8 +44,8 @@ def slices(sizes: pa.Array, max_size: int) -> Iterator[slice]:
 
 
 def task_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder, and return the full URI by which tasks on any machine find it."""
-    file_system, path = hadoop_path(spark, make_folder(spark, folder))
+    """The full URI by which tasks on any machine find a folder."""
+    file_system, path = hadoop_path(spark, folder)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -56,7 +55,7 @@ def publish(folder: str, stem: str, suffix: str, content: Iterable[bytes]) -> st
     The name holds a digest of the content, so a task that runs again either replaces a file with the
     same bytes or writes another one. An index can never point into bytes that have changed.
     """
-    file_system, base = _locate(folder)
+    file_system, base = locate(folder)
     draft, digest = f"{base}/.{stem}-{uuid.uuid4().hex}.draft", hashlib.sha256()
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         for part in content:
@@ -65,13 +64,3 @@ def publish(folder: str, stem: str, suffix: str, content: Iterable[bytes]) -> st
     name = f"{stem}-{digest.hexdigest()[:16]}{suffix}"
     file_system.move(draft, f"{base}/{name}")
     return name
-
-
-def open_file(folder: str, name: str) -> pa.NativeFile:
-    """Open a file for reads at any offset."""
-    file_system, base = _locate(folder)
-    return file_system.open_input_file(f"{base}/{name}")
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

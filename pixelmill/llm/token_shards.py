@@ -18,7 +18,8 @@ from pixelmill import workspace
 from pixelmill.llm import grammar, tasks, vocabulary
 from pixelmill.llm.corpus import decodable
 from pixelmill.operators.ordering import shuffle_partitions, with_earlier
-from pixelmill.sources.tables import read_table, write_table
+from pixelmill.sources.files import open_file
+from pixelmill.sources.tables import make_folder, read_table, write_table
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
 _WRITTEN = (
@@ -39,7 +40,7 @@ def write_token_shards(
     hash of their texts. Other columns are ignored, and a table without rows gives no shard.
     """
     spark = docs.sparkSession
-    shards = tasks.task_folder(spark, f"{folder}/shards")
+    shards = tasks.task_folder(spark, make_folder(spark, f"{folder}/shards"))
     encoder = tasks.per_worker(spark, vocabulary.read_tokenizer(tokenizer), Encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +78,20 @@ def read_token_shards(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            with tasks.open_file(shards, shard["file"]) as file:
+            with open_file(f"{shards}/{shard['file']}") as file:
                 yield _read_shard(file, shard["start"], doc_ids, packed)
 
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
     return manifest.select("file", "start").repartition(shuffle_partitions(spark), "file").mapInArrow(read, schema)
 
 
+def write_and_read_back(docs: DataFrame, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write shards, and give each document's ``start``, ``n_tokens`` and ``ids_crc32`` as the files have them."""
+    write_token_shards(docs, folder, tokenizer)
+    stored = read_token_shards(docs.sparkSession, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 class Encoder:
     """One tokenizer, and the ids of the words that a worker has met."""
 

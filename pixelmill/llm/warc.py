@@ -21,7 +21,8 @@ from pixelmill.llm.corpus import or_empty
 from pixelmill.llm.warc_records import RESPONSE, REVISIT, Record
 from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import shuffle_partitions
-from pixelmill.sources.tables import read_table, write_table
+from pixelmill.sources.files import open_file
+from pixelmill.sources.tables import make_folder, read_table, write_table
 
 # Skipping fewer bytes than this costs more than reading them.
 MAX_GAP_BYTES = 64 << 10
@@ -60,7 +61,8 @@ def write_warc(
     without rows gives an empty index.
     """
     spark = pages.sparkSession
-    archives, schema = tasks.task_folder(spark, f"{folder}/archives"), tasks.arrow_schema(_INDEX)
+    archives = tasks.task_folder(spark, make_folder(spark, f"{folder}/archives"))
+    schema = tasks.arrow_schema(_INDEX)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +163,7 @@ def _restore(archives: str, entries: list[dict], max_gap: int) -> Iterator[dict]
 
 def _fetch(archives: str, places: set[Place], max_gap: int) -> Iterator[tuple[Place, Record]]:
     for name, runs in groupby(coalesce_ranges(places, max_gap), lambda run: run[0].file):
-        with tasks.open_file(archives, name) as file:
+        with open_file(f"{archives}/{name}") as file:
             for run in runs:
                 start = run[0].offset
                 content = file.read_at(run[-1].end - start, start)

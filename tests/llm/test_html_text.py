@@ -15,6 +15,7 @@ from tests.support import column_of, read_rows, rows_of
 BLOCKS = [prose(1, 28), "Short.", prose(2, 25), prose(3, 29), "The end."]
 EXPECTED = "\n".join(["A headline", *BLOCKS])
 H1, BODY = "<h1>A headline</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS)
+DIVS = "".join(f"<div class=t>{block}</div>" for block in BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 ASIDE, REMARK = f"<h3>More</h3><p>{prose(4, 20)}</p>{MENU}", prose(5, 29)
 
@@ -30,11 +31,13 @@ LAYOUTS = {
     "no attributes": f"<div>{MENU}</div><div>{H1}{BODY}</div><div>{ASIDE}</div><div><p>Imprint</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{H1}{BODY}<td>{ASIDE}<tr><td colspan=3>Imprint</table>",
     "flat": f'<body><div class="x">{MENU}</div>{H1}{BODY}<div class="y">Imprint and contact</div></body>',
-    "divs as paragraphs": f'<div>{MENU}</div><div id="s">{H1}{BODY.replace("<p>", "<div class=t>").replace("/p>", "/div>")}</div>',
+    "divs as paragraphs": f'<div>{MENU}</div><div id="s">{H1}{DIVS}</div>',
     "line breaks": f"<div>{MENU}</div><div class=x>{H1}{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "headline outside": f'<div class="a">{MENU}</div><div class="w">{H1}<div class="b">{BODY}</div></div><p>Imprint',
     "in two parts": f"""{MENU}{H1}<div class="part"><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div><div class="x">{MENU}</div>
         <div class="part">{"".join(f"<p>{block}" for block in BLOCKS[2:])}</div>""",
+    "nested articles": f"<article>{H1}{BODY}<section><article><p>{REMARK}</p></article></section></article>",
+    "own header": f'<header><h1>Site</h1></header><div class="post"><header>{H1}By A</header>{BODY}</div>',
     "inside a form": f"<form><div>{MENU}</div><div class=x>{H1}{BODY}</div></form>",
 }
 
@@ -44,6 +47,10 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_unnamed_neighbours_stay_out_even_without_a_headline():
+    assert main_text(LAYOUTS["no attributes"].replace("h1>", "h2>")) == EXPECTED
+
+
 def test_ratios_decide_where_markup_says_nothing():
     dense, tagged = prose(1, 29), "".join(f"<span><b>{word}</b></span> " for word in prose(2, 29).split())
     page = f"<div class=a>{f'<p>{tagged}</p>' * 6}</div><div class=b>{f'<p>{dense}</p>' * 3}</div>"
@@ -78,9 +85,10 @@ def test_no_markup_breaks_the_extraction(parts):
 
 
 def test_odd_pages(spark):
-    markup = [None, "", f"<nav>{MENU}</nav>", "bare text", "<div>" * 20_000 + "deep", f"<p>{LONG_TEXT}", "a &#" + "9" * 5000]
+    markup = [None, "", f"<nav>{MENU}</nav>", "bare text", "<div>" * 20_000 + "deep", f"<p>{LONG_TEXT}"]
+    markup += ["a &#" + "9" * 5000, "<p>cut off" + "<a " * 50_000]
     frame = pages(spark, [(i, None, page) for i, page in enumerate(markup)]).withColumn("text", F.lit(1))
-    expected = ["", "", "", "bare text", "deep", LONG_TEXT.replace("\n", " "), "a \N{REPLACEMENT CHARACTER}"]
+    expected = ["", "", "", "bare text", "deep", LONG_TEXT.replace("\n", " "), "a \N{REPLACEMENT CHARACTER}", "cut off"]
     assert column_of(html_text.extract_text(frame), "text", "page_id") == expected
 
 

@@ -16,7 +16,8 @@ DOMAINS = {"a": "web", "b": "web", "c": "books"}
 
 
 def quotas(spark, available: dict, recipe: Recipe) -> dict:
-    leaves = small_frame(spark, [(*leaf, n) for leaf, n in available.items()], "lang string, source string, available bigint")
+    rows = [(*leaf, n) for leaf, n in available.items()]
+    leaves = small_frame(spark, rows, "lang string, source string, available bigint")
     return {(row.lang, row.source): row.quota for row in allot_quotas(leaves, recipe).collect()}
 
 
@@ -32,7 +33,8 @@ def plain_division(budget, capacities: dict[tuple, int], weights: list[dict], de
         total = sum(weights[depth][name] for name in hungry)
         for name in hungry:
             given[name] = min(room[name], given[name] + Fraction(left * weights[depth][name], total))
-    return {p: q for n, child in children.items() for p, q in plain_division(given[n], child, weights, depth + 1).items()}
+    divided = (plain_division(given[name], child, weights, depth + 1) for name, child in children.items())
+    return {path: quota for leaves in divided for path, quota in leaves.items()}
 
 
 @pytest.mark.parametrize(
@@ -55,7 +57,7 @@ def test_quotas_equal_repeated_redistribution(spark, share):
     draw = random.Random(1)
     domains = {f"s{n}": f"d{n % 3}" for n in range(12)}
     available = {(lang, source): draw.randint(1, 10 ** draw.randint(10, 13)) for lang in "wxyz" for source in domains}
-    weights = [{name: draw.randint(1, 9) for name in sorted(set(names))} for names in (domains.values(), "wxyz", domains)]
+    weights = [{name: draw.randint(1, 9) for name in names} for names in (["d0", "d1", "d2"], "wxyz", domains)]
     budget = int(share * sum(available.values()))
     found = quotas(spark, available, Recipe(domains, *weights, corpus_share=share, max_epochs=2))
     capacities = {(domains[source], lang, source): 2 * n for (lang, source), n in available.items()}
@@ -71,7 +73,8 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, medium_dir):
     keys = F.array(*(random_key(jobs.RECIPE.seed, "mixture", F.lit(epoch), identity) for epoch in range(2)))
     streams = defaultdict(list)
     for row in docs.withColumn("keys", keys).collect():
-        streams[row.lang, row.source] += [(e, key, row.doc_id, len(row.text.split())) for e, key in enumerate(row["keys"])]
+        for epoch, key in enumerate(row["keys"]):
+            streams[row.lang, row.source].append((epoch, key, row.doc_id, len(row.text.split())))
 
     expected = []
     for leaf in mixture.plan.collect():

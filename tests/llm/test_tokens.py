@@ -112,7 +112,8 @@ def test_damage_and_ranges_outside_are_refused():
 def test_shards_round_trip_in_id_order(spark, small_dir, tmp_path, tokenizer_path, library_ids):
     texts = ODD_TEXTS + [row["text"] for row in read_rows(small_dir, "documents")]
     folder, ids = str(tmp_path / "with space"), [7 * i - 100 for i in range(len(texts))]
-    manifest = token_shards.write_token_shards(documents(spark, texts, ids), folder, tokenizer_path, shard_tokens=20_000)
+    docs = documents(spark, texts, ids)
+    manifest = token_shards.write_token_shards(docs, folder, tokenizer_path, shard_tokens=20_000)
     expected = [[*library_ids(text), 1] for text in texts]
     starts = accumulate(map(len, expected), initial=0)
     rows = [dict(doc_id=i, start=at, n_tokens=len(e), ids=e) for i, at, e in zip(ids, starts, expected)]
@@ -125,7 +126,8 @@ def test_shards_round_trip_in_id_order(spark, small_dir, tmp_path, tokenizer_pat
 
 
 def test_null_ids_come_first_and_repeated_rows_stay(spark, tmp_path, tokenizer_path, library_ids):
-    stored = jobs.store_token_ids(documents(spark, ["b c", "a", "b c", None], [5, None, 5, 0]), str(tmp_path), tokenizer_path)
+    docs = documents(spark, ["b c", "a", "b c", None], [5, None, 5, 0])
+    stored = token_shards.write_and_read_back(docs, str(tmp_path), tokenizer_path)
     checksums = [zlib.crc32(np.array([*library_ids(t), 1], "<u4")) for t in ("a", None, "b c", "b c")]
     assert [tuple(row.values()) for row in rows_of(stored, "start")] == list(
         zip([None, 0, 5, 5], [0, 2, 3, 6], [2, 1, 3, 3], checksums)

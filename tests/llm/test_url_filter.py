@@ -84,7 +84,11 @@ def test_unseen_sites_are_judged_by_their_likeness_to_ruled_ones(spark):
     # Made-up sites. Rules cover the first half of each kind.
     draw = random.Random(0)
     kinds = {"allow": "library science history museum garden".split(), "block": "jackpot w1n bonus 777 cash".split()}
-    sites = [(f"{'-'.join(draw.sample(words, 2))}{n}.test", kind, words) for n in range(200) for kind, words in kinds.items()]
+    sites = [
+        (f"{'-'.join(draw.sample(words, 2))}{n}.test", kind, words)
+        for n in range(200)
+        for kind, words in kinds.items()
+    ]
     urls = [f"http://{host}/{draw.choice(words)}/{draw.randrange(999)}" for host, _, words in sites]
     rows = judged(spark, urls + urls[-1:] * 50, {f"{host}/": kind for host, kind, _ in sites[:200]})
     assert all(row["rule"] is None for row in rows[200:]) and len(rows) == 450

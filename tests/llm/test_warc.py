@@ -37,7 +37,8 @@ def test_copies_revisit_from_a_hundred_bytes_on(spark, tmp_path):
 def test_files_are_standard_and_the_index_points_at_each_record(spark, tmp_path):
     body = "<p>\r\n\r\nWARC/1.1\r\n" + prose(1)
     frame = pages(spark, [(1, "http://a.test/é\r\nX: y", body), (2, None, body)]).coalesce(1)
-    index = rows_of(warc.write_warc(frame, str(tmp_path), captured_at=datetime(2020, 1, 2, tzinfo=timezone.utc)), "page_id")
+    written = warc.write_warc(frame, str(tmp_path), captured_at=datetime(2020, 1, 2, tzinfo=timezone.utc))
+    index = rows_of(written, "page_id")
     content = (tmp_path / "archives" / index[0]["file"]).read_bytes()
     response, revisit = (gzip.decompress(content[e["offset"] :][: e["length"]]).decode() for e in index)
     assert sum(entry["length"] for entry in index) == len(content) and index[0]["url"] == "http://a.test/é\r\nX: y"

@@ -58,7 +58,8 @@ def pages(spark: SparkSession, rows) -> DataFrame:
 def awkward_tables() -> dict[str, list[tuple]]:
     """Nulls in every column, odd texts, copies, repeated rows and ids that are reused."""
     texts = [*ODD_TEXTS, *(prose(seed) for seed in range(30)), prose(3), prose(4) + "\n" + ITEM]
-    docs = [(i, text, ("en", "de", None)[i % 3], ("src0", "src15", None, "new")[i % 4], None) for i, text in enumerate(texts)]
+    languages, sources = ("en", "de", None), ("src0", "src15", None, "new")
+    docs = [(i, text, languages[i % 3], sources[i % 4], None) for i, text in enumerate(texts)]
     docs += [docs[20], docs[20], (21, prose(100), "en", "src0", 1), (None,) * 5]
     docs += [(None, prose(seed), "en", "src0", 1) for seed in (101, 102, 5)]
     html = [text and f"<nav><a href=/>Home</a></nav><p>{text}</p>" for text in texts]
