@@ -8,9 +8,10 @@ nulls in any column, repeated rows and a table without rows, as its operator des
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill import workspace
-from pixelmill.llm import decontamination, jobs, mixing, quality, simhash
+from pixelmill import cli, workspace
+from pixelmill.llm import decontamination, jobs, mixing, quality, simhash, token_shards
 from pixelmill.llm.corpus import DOCUMENT_COLUMNS, load
+from pixelmill.plans.inputs import output_folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row's token ids as shards, and return its place and checksum in them."""
-    return jobs.store_token_ids(docs, output)
+    return token_shards.write_and_read_back(docs, f"{output_folder(spark, output)}/tokens")
 
 
 STAGES = [
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = workspace.stage(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
