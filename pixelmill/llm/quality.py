@@ -3,6 +3,7 @@
 Everything is worked out inside the document's own row with built-in functions, so nothing is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -132,7 +133,8 @@ def _repeat_words(all_words: Column) -> Column:
     hashes = F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
 
     def window_at(at: Column) -> Column:
-        return F.struct(F.array_join(F.slice(all_words, at + 1, 3), " ").alias("window"), at.alias("at"))
+        window = F.concat_ws(" ", *(F.get(all_words, at + skip) for skip in range(3)))
+        return F.struct(window.alias("window"), at.alias("at"))
 
     # Sorting plain numbers is far cheaper: a hash above the position first rules out most windows.
     tagged = F.transform(hashes, lambda window, at: F.shiftleft(window, 32) + at)
@@ -142,7 +144,7 @@ def _repeat_words(all_words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def _with_equal_neighbour(ordered: Column, key) -> Column:
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
     def repeated(items: Column) -> Column:
         return F.filter(items, lambda item, i: key(item).isin(key(F.get(items, i - 1)), key(F.get(items, i + 1))))
 

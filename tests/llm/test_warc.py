@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pixelmill.llm import jobs, jobs_sql, tasks, warc
 from pixelmill.llm.warc import Place
-from tests.llm.texts import pages, prose, run_sql
-from tests.support import assert_same_rows, rows_of
+from tests.llm.texts import pages, prose
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_texts", "no_texts"])

@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +75,3 @@ def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple
             table = table.append_column(extra, pa.array(["extra"] * len(table), pa.string()))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
-
-
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(sql).to_arrow_table()
