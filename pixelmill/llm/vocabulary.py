@@ -22,8 +22,8 @@ _MEMO_BYTES = 64 << 20
 _WORDS_AT_ONCE = 1024
 _SPACES = " \t\n\x0b\x0c\r"
 
-# Most words are Latin letters, perhaps followed by punctuation.
-_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.isalpha())
+# Most words are Latin letters, perhaps followed by punctuation. İ is left out: it lowers to two characters.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 _MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
