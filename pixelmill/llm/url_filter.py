@@ -14,6 +14,7 @@ from pixelmill import workspace
 from pixelmill.functions.arrays import constant
 from pixelmill.llm.corpus import or_empty
 from pixelmill.operators.joins import lookup
+from pixelmill.operators.ordering import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 MAX_ORDER = 4
@@ -56,15 +57,16 @@ def filter_urls(
     accepted = F.coalesce(F.col("fitting.verdict") == ALLOW, F.when(suspect, False))
 
     with workspace.staging(pages.sparkSession) as keep:
-        ruled = workspace.stage(located.withColumns({"fitting": fitting, "address": F.concat("host", "path")}))
-        held_out = F.pmod(F.xxhash64("address"), F.lit(_HELD_OUT)) == 0
-        addresses = workspace.stage(ruled.select("address", accepted.alias("accepted")).distinct())
+        address = F.concat("host", "path").alias("address")
+        ruled = workspace.stage(located.withColumns({"fitting": fitting, "key": F.unhex(F.sha2(address, 224))}))
+        held_out = F.pmod(F.xxhash64("key"), F.lit(_HELD_OUT)) == 0
+        addresses = workspace.stage(ruled.select("key", address, accepted.alias("accepted")).distinct())
         examples = addresses.withColumn("label", F.when(~held_out, F.col("accepted")))
         scored = workspace.stage(score_addresses(examples, max_order))
         threshold = F.lit(calibrate(scored.where(held_out))).cast("double")
         by_model = F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW)
         return keep(
-            lookup(ruled, scored.select("address", "score"), ["address"]).select(
+            lookup(ruled, scored.select("key", "score"), ["key"]).select(
                 "page_id",
                 "host",
                 "path",
@@ -77,18 +79,21 @@ def filter_urls(
 
 
 def score_addresses(examples: DataFrame, max_order: int = MAX_ORDER) -> DataFrame:
-    """Add a ``score`` to distinct rows with an ``address``, learning from those whose ``label`` is not null.
+    """Replace each ``address`` by its ``score``, learning from the rows whose ``label`` is not null.
 
     The score is the difference of the two log-likelihoods per character, the end of the address included.
+    A short ``key`` must identify each row, since it is repeated for every character.
     """
     padded = F.concat(F.lit(_START * max_order), "address", F.lit(_END))
     windows = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{max_order + 1}}}))."), 1)
-    grams = examples.withColumn("gram", F.explode(windows))
+    # An address is small to read and costly to score, so file sizes are no guide to the number of tasks.
+    spread = examples.repartition(shuffle_partitions(examples.sparkSession), "key")
+    grams = spread.withColumn("gram", F.explode(windows))
     counts = grams.groupBy("gram").agg(F.count_if("label").alias("good"), F.count_if(~F.col("label")).alias("bad"))
     ratios = workspace.stage(_log_ratios(workspace.stage(counts), max_order))
     # Decimals add up alike in any order, so a retried task cannot move a score across the threshold.
     score = F.sum(F.col("ratio").cast("decimal(12,9)")).cast("double") / F.count("*")
-    return lookup(grams, ratios, ["gram"]).groupBy(*examples.columns).agg(score.alias("score"))
+    return lookup(grams, ratios, ["gram"]).groupBy(examples.drop("address").columns).agg(score.alias("score"))
 
 
 def calibrate(scored: DataFrame) -> float | None:

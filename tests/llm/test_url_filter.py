@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pixelmill.llm import jobs, jobs_sql, url_filter
 from pixelmill.sources.tables import small_frame
-from tests.llm.texts import pages, run_sql
-from tests.support import assert_same_rows, rows_of
+from tests.llm.texts import pages
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def plain_log_likelihood(address: str, examples: list[str], order: int) -> float:
@@ -64,10 +64,11 @@ def test_rule_verdicts_equal_sql(spark, request, tables):
 def test_scores_equal_brute_force(spark, order):
     good, bad, unknown = ["a.org/news", "b.org/new😀"], ["win.biz/$$$", "a.biz/win\n"], ["", "c.org/win", "😀😀"]
     rows = [(address, label) for group, label in ((good, True), (bad, False), (unknown, None)) for address in group]
-    scored = url_filter.score_addresses(small_frame(spark, rows, "address string, label boolean"), order).collect()
+    examples = small_frame(spark, rows, "key string, label boolean").withColumn("address", F.col("key"))
+    scored = url_filter.score_addresses(examples, order).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        difference = plain_log_likelihood(row.address, good, order) - plain_log_likelihood(row.address, bad, order)
+        difference = plain_log_likelihood(row.key, good, order) - plain_log_likelihood(row.key, bad, order)
         assert row.score == pytest.approx(difference, abs=1e-8)
 
 
