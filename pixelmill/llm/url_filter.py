@@ -42,10 +42,13 @@ def filter_urls(
     """A row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``threshold``.
 
     ``rules`` maps ``host/path`` to allow or block. A rule fits its host and all subdomains where the path
-    starts with its own; the longest wins, then the first by name. The URLs that rules fit teach the models,
-    as do, on the rejected side, others with one of the ``suspect_words`` in their host. A URL without a rule
-    is blocked if its score is under the threshold. With too few examples of either kind there is no
-    threshold, and it is allowed.
+    starts with its own; the longest wins, then the first by name. A URL without a rule is blocked if its
+    score is under the threshold. With too few examples of either kind there is none, and it is allowed.
+
+    The rejected examples are the URLs that rules block or that have one of the ``suspect_words`` in their
+    host. The other model learns from all the rest; otherwise whatever the rules do not mention, such as a
+    whole top-level domain, would be known only by its worst sites. The threshold is set on held-out URLs
+    that are rejected or that a rule allows.
 
     A null URL, or one without ``://``, has an empty host and path and is scored like any other. Long URLs
     are scored whole. A repeated URL teaches once, and each of its rows is judged. Other columns are ignored.
@@ -54,14 +57,14 @@ def filter_urls(
     located = pages.select("page_id", host.alias("host"), _url_part(2).alias("path"))
     fitting = _fitting_rule(F.col("host"), F.col("path"), rules)
     suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), constant(list(suspect_words), "array<string>"))
-    accepted = F.coalesce(F.col("fitting.verdict") == ALLOW, F.when(suspect, False))
+    accepted = (F.col("fitting.verdict") == ALLOW) & ~suspect
 
     with workspace.staging(pages.sparkSession) as keep:
         address = F.concat("host", "path").alias("address")
         ruled = workspace.stage(located.withColumns({"fitting": fitting, "key": F.unhex(F.sha2(address, 224))}))
         held_out = F.pmod(F.xxhash64("key"), F.lit(_HELD_OUT)) == 0
         addresses = workspace.stage(ruled.select("key", address, accepted.alias("accepted")).distinct())
-        examples = addresses.withColumn("label", F.when(~held_out, F.col("accepted")))
+        examples = addresses.withColumn("label", F.when(~held_out, F.coalesce("accepted", F.lit(True))))
         scored = workspace.stage(score_addresses(examples, max_order))
         threshold = F.lit(calibrate(scored.where(held_out))).cast("double")
         by_model = F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW)

@@ -96,6 +96,13 @@ def test_unseen_sites_are_judged_by_their_likeness_to_ruled_ones(spark):
     assert sum(row["verdict"] == site[1] for row, site in zip(rows[200:], sites[200:])) >= 196
 
 
+def test_suspect_sites_are_blocked_and_ordinary_ones_left_alone(spark, data_root):
+    unruled = jobs.judge_urls(spark, str(data_root / "sf0.1")).where("rule IS NULL")
+    is_suspect, is_blocked = F.col("host").rlike("|".join(url_filter.SUSPECT_WORDS)), F.col("verdict") == "block"
+    blocked = dict(unruled.groupBy(is_suspect).agg(F.avg(is_blocked.cast("int"))).collect())
+    assert blocked[True] > 0.95 and blocked[False] < 0.02
+
+
 def test_without_examples_of_both_kinds_urls_are_allowed(spark):
     rows = judged(spark, ["http://a.test/", "http://b.test/"], {}, suspect_words=())
-    assert [(row["verdict"], row["score"], row["threshold"]) for row in rows] == [("allow", 0, None)] * 2
+    assert [(row["verdict"], row["score"] > 0, row["threshold"]) for row in rows] == [("allow", True, None)] * 2
