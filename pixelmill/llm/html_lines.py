@@ -30,14 +30,14 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role by which sites name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar
-    header masthead topbar banner footer contentinfo copyright
-    sidebar side aside complementary widget related recommended share sharing social
-    notice alert alertdialog dialog modal popup cookie cookies consent gdpr newsletter subscribe
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    form search login signup comment comments reply replies discussion
+    navbar navigation breadcrumb breadcrumbs pagination pager toolbar masthead topbar foot contentinfo copyright
+    side aside complementary widget related recommended share sharing social
+    notice alert alertdialog dialog modal popup consent gdpr newsletter subscribe
+    ad ads adbox promo form search login signup reply replies discussion
     """.split()
 )
+# These also count inside a longer word, as in "topnav" or "cookiebar".
+_FURNITURE_STEM = re.compile("nav$|menu|header|footer|sidebar|cookie|comment(?!ary)|advert|sponsor|banner")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STATE_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|no|tag|category)[_-]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -154,7 +154,8 @@ def _is_named_furniture(tag: str, values: dict[str, str]) -> bool:
     # The id of a heading usually repeats its text.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = _STATE_NAME.sub("", " ".join(values.get(key, "") for key in keys))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    words = map(str.lower, _NAME_WORD.findall(names))
+    return any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in words)
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

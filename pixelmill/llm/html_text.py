@@ -120,9 +120,11 @@ class _Page:
             return alike and (is_named or 2 * by_region[region] >= most)
 
         def is_inset(line: Line) -> bool:
-            """An article within the article, or a one-line box of a kind that won few votes."""
+            """An article within the article, a region beside loose paragraphs, or a one-line box with few votes."""
             if best.tag == "article":
                 return self._region[line.block].parent is not best.parent
+            if best.tag in ("html", "body") and self._region[line.block] is not best:
+                return 4 * by_region[self._region[line.block]] < most
             is_box = line.block.tag == "div" and line.block.classes != "" and line.block is not best
             return is_box and 4 * by_style[_style(line.block)] < most
 

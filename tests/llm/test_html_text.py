@@ -31,6 +31,8 @@ LAYOUTS = {
     "no attributes": f"<div>{MENU}</div><div>{H1}{BODY}</div><div>{ASIDE}</div><div><p>Imprint</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{H1}{BODY}<td>{ASIDE}<tr><td colspan=3>Imprint</table>",
     "flat": f'<body><div class="x">{MENU}</div>{H1}{BODY}<div class="y">Imprint and contact</div></body>',
+    "flat with a column": f"<body>{H1}{BODY}<div>{ASIDE}</div></body>",
+    "joined names": f'<article>{H1}<p class="cookiebar">{REMARK}</p>{BODY}<ol id="commentlist"><li>{REMARK}</ol>',
     "divs as paragraphs": f'<div>{MENU}</div><div id="s">{H1}{DIVS}</div>',
     "line breaks": f"<div>{MENU}</div><div class=x>{H1}{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "headline outside": f'<div class="a">{MENU}</div><div class="w">{H1}<div class="b">{BODY}</div></div><p>Imprint',
