@@ -26,11 +26,11 @@ URL_RULES = {
     "com/de/": "block",
 }
 
-# Four fifths of the corpus, leaning towards reference works and the smaller languages.
-_DOMAINS = {"web": range(10), "books": range(10, 15), "reference": range(15, 20)}
+# Four fifths of the corpus, leaning towards science and the smaller languages.
+_DOMAINS = {"web": range(10), "books": range(10, 15), "science": range(15, 20)}
 RECIPE = mixing.Recipe(
     domain_of_source={f"src{n}": domain for domain, numbers in _DOMAINS.items() for n in numbers},
-    domain_weights={"web": 5, "books": 2, "reference": 3},
+    domain_weights={"web": 5, "books": 2, "science": 3},
     lang_weights={"en": 10, "de": 4, "fr": 3, "es": 3},
     source_weights={"src0": 2, "src15": 3},
     corpus_share=0.8,
