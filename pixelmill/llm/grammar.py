@@ -16,7 +16,6 @@ A symbol takes as few whole bytes as the number of symbols allows.
 import struct
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 MAGIC = b"REPAIR\x00\x01"
@@ -27,6 +26,10 @@ _MARK_EVERY = 256
 # A rule takes the room of about four symbols, and each use saves one.
 _MIN_USES = 5
 
+# Pairs are looked up by multiplicative hashing, few enough at a time to stay in the cache.
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_KEYS_AT_ONCE = 1 << 15
+
 
 def compress(ids: np.ndarray, min_saving: float = 0.05) -> bytes:
     """Replace frequent pairs by rules, pass after pass, until one saves under ``min_saving`` of the ids."""
@@ -67,9 +70,9 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np
     pairs = pairs[frequent[np.argsort(counts[frequent], kind="stable")]]
 
     # Rare pairs rank -1. In a run of one symbol, every second pair gets the edge over its neighbours.
-    ranks = pd.Index(pairs).get_indexer(keys)
+    ranks = _ranks(keys, pairs)
     priority = np.full(len(keys) + 2, -1, np.int32)
-    np.multiply(ranks, 2, out=priority[1:-1], casting="unsafe")
+    np.multiply(ranks, 2, out=priority[1:-1])
     priority[1:-1:2] += 1
     rivals = np.maximum(np.maximum(priority[:-2], priority[2:]), -1)
     places = np.flatnonzero(priority[1:-1] > rivals)
@@ -86,6 +89,21 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np
     return sequence.take(np.flatnonzero(stays)), new_rules
 
 
+def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each key's place among the pairs, or -1. Of two pairs that share a slot, the rarer waits for the next pass."""
+    width = 8 * keys.itemsize
+    slot_bits = min(len(pairs).bit_length() + 4, width)
+    multiplier, shift = keys.dtype.type(_GOLDEN_RATIO >> (64 - width)), width - slot_bits
+    table = np.full(1 << slot_bits, -1, np.int32)
+    np.maximum.at(table, (pairs * multiplier) >> shift, np.arange(len(pairs), dtype=np.int32))
+    owners, ranks = np.append(pairs, keys[:1]), np.empty(len(keys), np.int32)
+    for at in range(0, len(keys), _KEYS_AT_ONCE):
+        some = keys[at : at + _KEYS_AT_ONCE]
+        found = table.take((some * multiplier) >> shift)
+        ranks[at : at + _KEYS_AT_ONCE] = (found + 1) * (owners.take(found) == some) - 1
+    return ranks
+
+
 class Shard:
     """Random access to a compressed shard. Only the rules and the wanted part of the sequence are read."""
 

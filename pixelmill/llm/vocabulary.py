@@ -98,13 +98,13 @@ class WordMemo:
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of all words in order, and the bounds of each text among them."""
+        # Arrow would otherwise hold on to the buffers of every earlier size of the memo.
+        pa.default_memory_pool().release_unused()
         texts = texts.cast(pa.string())
         if self._splits:
-            split = pc.ascii_split_whitespace(texts)
-            words, bounds = split.flatten(), split.offsets.to_numpy()
+            encoded, bounds = _encoded_words(pc.ascii_split_whitespace(texts))
         else:
-            words, bounds = texts, np.arange(len(texts) + 1)
-        encoded = words.dictionary_encode()
+            encoded, bounds = texts.dictionary_encode(), np.arange(len(texts) + 1)
         return self._values_of(encoded.dictionary).take(encoded.indices), bounds
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:
@@ -127,3 +127,7 @@ class WordMemo:
         self._words = pa.concat_arrays([self._words, new])
         self._values = pa.concat_arrays([self._values, *computed])
         return self._values.take(places)
+
+
+def _encoded_words(split: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    return split.flatten().dictionary_encode(), split.offsets.to_numpy()
