@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from pixelmill import workspace
 from pixelmill.plans import (
     activations,
     csv_training,
@@ -89,14 +90,15 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
     logging.getLogger("pixelmill").setLevel(logging.INFO)
 
     job, spark = offered[name], build_session(f"pixelmill {name}", settings)
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output=output, **options)
-    else:
-        result = job(spark, data_dir, **options)
-        if output:
-            result = write_table(result, f"{output}/{name}")
-    if show:
-        result.show(show)
+    with workspace.staging(spark):
+        if "output" in inspect.signature(job).parameters:
+            result = job(spark, data_dir, output=output, **options)
+        else:
+            result = job(spark, data_dir, **options)
+            if output:
+                result = write_table(result, f"{output}/{name}")
+        if show:
+            result.show(show)
 
 
 def _parsing(annotation) -> dict:
