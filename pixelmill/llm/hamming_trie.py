@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
-from pixelmill.functions.arrays import let
+from pixelmill.functions.arrays import constant, let
 from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import shuffle_partitions
 
@@ -52,8 +52,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_leaves: in
 
 def _deal(fingerprints: DataFrame, hands: int, max_leaves: int) -> DataFrame:
     """Place each fingerprint in all of its sub-tries, none of which has over ``max_leaves`` leaves."""
-    root = F.lit(0).cast("bigint")
-    pending = fingerprints.select("fingerprint", F.explode(_deeper_masks(root, hands)).alias("deeper"))
+    # Spark does not fold lambdas into constants, so the first masks are worked out once, here.
+    [first_masks] = fingerprints.sparkSession.range(0, 1, 1, 1).select(_deeper_masks(F.col("id"), hands)).first()
+    pending = fingerprints.select("fingerprint", F.explode(constant(first_masks, "array<bigint>")).alias("deeper"))
     placed = []
     while True:
         path = F.col("fingerprint").bitwiseAND(F.col("deeper"))
