@@ -55,7 +55,9 @@ def write_token_shards(
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Rows equal in id and text are interchangeable, so a flood of them may be cut by where they came from.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranges.drop("origin").sortWithinPartitions(*order)
     with workspace.staging(spark):
         written = workspace.stage(ordered.mapInArrow(write, _WRITTEN))
         placed = with_earlier(written, [], ["number"], F.col("part"), start=(F.sum, F.col("n_tokens")))

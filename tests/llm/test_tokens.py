@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.llm import grammar, jobs, token_counts, token_shards, vocabulary
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import column_of, read_rows, rows_of
+from tests.support import column_of, read_rows, rows_of, spark_settings
 
 FRAGMENTS = st.sampled_from(
     [*" \n\t\xa0.,!'\x1c", "the", "Ünd", "İ", "ſ", "'s", "42", "<|endoftext|>", "\N{COMBINING TILDE}", "n"]
@@ -145,3 +145,10 @@ def test_writing_again_replaces_the_content(spark, tmp_path):
     for texts in (["old", "rows"], ["new"], ["new"]):
         token_shards.write_token_shards(documents(spark, texts), str(tmp_path))
     assert token_shards.read_token_shards(spark, str(tmp_path)).count() == 1
+
+
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tmp_path):
+    flood = spark.range(4000, numPartitions=4).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert token_shards.write_token_shards(flood, str(tmp_path)).count() == 4
+    assert column_of(token_shards.read_token_shards(spark, str(tmp_path)), "start", "start") == list(range(0, 8000, 2))
