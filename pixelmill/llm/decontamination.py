@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pixelmill import workspace
 from pixelmill.llm.corpus import decodable, row_key
 from pixelmill.llm.tasks import per_worker
-from pixelmill.operators.joins import lookup
+from pixelmill.operators.joins import lookup, sparse_lookup
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -103,9 +103,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows that contain no item, unchanged. Each is judged by its own text, whatever its id."""
-    leaked = workspace.stage(find_leaks(docs, benchmark, tolerance).select("row_key").distinct())
+    leaked = workspace.stage(find_leaks(docs, benchmark, tolerance).groupBy("row_key").count())
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return lookup(rows, leaked, ["row_key"], "left_anti").select("row.*")
+    return sparse_lookup(rows, leaked, ["row_key"]).where(F.isnull("count")).select("row.*")
 
 
 def plain_words(text: str) -> list[str]:

@@ -86,8 +86,8 @@ def drop_near_duplicates(
     grouped = groups.where(F.col("component_size") > 1).select("row_key", "is_representative").distinct()
     grouped = workspace.stage(grouped)
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    alone = lookup(rows, grouped.select("row_key"), ["row_key"], "left_anti")
-    chosen = lookup(rows, grouped.where("is_representative"), ["row_key"])
+    alone = lookup(rows, grouped.select("row_key"), ["row_key"], "left_anti", keys_like=groups)
+    chosen = lookup(rows, grouped.where("is_representative"), ["row_key"], keys_like=groups)
     once = chosen.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return alone.unionByName(once).select("row.*")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.llm import decontamination, jobs
 from pixelmill.llm.decontamination import Matcher, Tolerance, least_distance
+from pixelmill.operators import joins
 from pixelmill.sources.tables import small_frame
 from tests.llm.texts import ITEM, LONG_TEXT, documents, prose
 from tests.support import assert_same_rows, read_rows, rows_of
@@ -62,7 +63,9 @@ def test_short_and_empty_items_do_not_flag_ordinary_text():
     assert not list(matcher.matches("She said yes, it is a fine day.")) and not list(matcher.matches(""))
 
 
-def test_rows_are_dropped_by_their_own_text(spark):
+@pytest.mark.parametrize("leak_bytes", [0, 1 << 60], ids=["broadcast", "shuffled"])
+def test_rows_are_dropped_by_their_own_text(spark, monkeypatch, leak_bytes):
+    monkeypatch.setattr(joins, "_row_bytes", lambda table: leak_bytes)
     docs = documents(spark, [ITEM, "clean", ITEM, "fine", "fine", None], [1, 1, None, None, None, 2])
     kept = decontamination.drop_contaminated(docs.withColumn("row", F.lit(0)), benchmark(spark, [(None, ITEM)]))
     expected = [(1, "clean", 0), (2, None, 0), (None, "fine", 0), (None, "fine", 0)]
