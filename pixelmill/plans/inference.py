@@ -51,10 +51,11 @@ def predict_csv_rows(
     folder = output_folder(spark, output)
     with workspace.staging(spark):
         lines = load(spark, data_dir, "csv_lines")
-        write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
         scored = scoring.predict(labeled_csv.read_labeled_csv(spread(lines)), classifier, "features")
         predictions = scored.select("line_id", "label", "prediction", "probability")
-        return write_table(predictions, f"{folder}/predictions")
+        written = write_table(predictions, f"{folder}/predictions")
+        write_table(labeled_csv.invalid_lines(lines, written), f"{folder}/quarantine")
+    return written
 
 
 def apply_layers(

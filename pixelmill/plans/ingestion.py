@@ -118,7 +118,7 @@ def read_labeled_csv(
         lines = load(spark, data_dir, "csv_lines")
         examples = labeled_csv.read_labeled_csv(spread(lines), strict=strict, element_type="float")
         written = write_table(examples, f"{folder}/examples")
-        write_table(labeled_csv.invalid_lines(lines), f"{folder}/quarantine")
+        write_table(labeled_csv.invalid_lines(lines, written), f"{folder}/quarantine")
     return written
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.networks.presets import GLYPH
+from pixelmill.operators.joins import sparse_lookup
 from pixelmill.operators.ordering import with_earlier
 from pixelmill.sources import files
 
@@ -92,10 +93,15 @@ def check_lines(lines: DataFrame, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
     return lines.withColumn("status", status.otherwise(_fault(layout)))
 
 
-def invalid_lines(lines: DataFrame, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
-    """The quarantine record of every line that is neither a header nor valid."""
-    faulty = lines.where(~_is_header(layout)).where(~_is_valid(layout).eqNullSafe(True))
-    return faulty.withColumn("reason", _fault(layout))
+def invalid_lines(lines: DataFrame, accepted: DataFrame, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
+    """The quarantine record of every line that is no header and whose ``line_id`` was not ``accepted``.
+
+    Only ids are compared, so no line is validated a second time.
+    """
+    body = lines.where(~_is_header(layout))
+    refused = body.select("line_id").join(accepted.select("line_id"), "line_id", "left_anti")
+    marked = sparse_lookup(body, workspace.stage(refused.withColumn("_refused", F.lit(True))), ["line_id"])
+    return marked.where("_refused").drop("_refused").withColumn("reason", _fault(layout))
 
 
 def read_labeled_csv(
