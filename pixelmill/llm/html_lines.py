@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # These also count inside a longer word, as in "topnav" or "cookiebar".
 _FURNITURE_STEM = re.compile("nav$|menu|header|footer|sidebar|cookie|comment(?!ary)|advert|sponsor|banner")
+# A label for screen readers may be any title, so it counts only if it is just one of these.
+_FURNITURE_LABELS = frozenset(("advertisement", "sponsored", "comments", "sidebar", "breadcrumb", "related"))
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STATE_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|no|tag|category)[_-]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -151,8 +153,10 @@ class LineParser(HTMLParser):
 def _is_named_furniture(tag: str, values: dict[str, str]) -> bool:
     if not values:
         return False
+    if values.get("aria-label", "").lower() in _FURNITURE_LABELS or any(key.startswith("data-ad-") for key in values):
+        return True
     # The id of a heading usually repeats its text.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
     names = _STATE_NAME.sub("", " ".join(values.get(key, "") for key in keys))
     words = map(str.lower, _NAME_WORD.findall(names))
     return any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in words)

@@ -8,6 +8,7 @@ region is kept whole, so that headings and short paragraphs stay although their
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import decodable
-from pixelmill.llm.html_lines import CONTAINERS, Element, Line, LineParser
+from pixelmill.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, LineParser
 
 DEFAULT_SIGMA = 1.0
 
@@ -24,8 +25,18 @@ DEFAULT_SIGMA = 1.0
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 4
 
+_WHOLE_PAGE = ("html", "body")
 _ARTICLE_NAME = re.compile("article|main|post|entry|story")
 
+# Whole headings that announce comments or further reading, and whole lines that label an advert.
+_CAPTION = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments?|replies|leave a (?:reply|comment)|kommentare|commentaires|comentarios"
+    r"|(?:related|more|popular|recent) (?:articles|posts|stories)|you (?:may|might) also like|share this)[\W\d]*",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored|anzeige|werbung|publicité|publicidad)\W*", re.IGNORECASE)
+
+_MAX_LINES_IN_ADVERT = 3
 _MAX_LINK_SHARE = 0.7
 _MAX_TAGS_IN_LINKED_PARAGRAPH = 7
 _MAX_LINES_UNDER_HEADLINE = 5
@@ -88,22 +99,27 @@ class _Page:
         self._h1_before = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
 
         root = self._blocks[0]
-        self._region, self._furniture = {root: root}, {root: None}
+        self._region, self._furniture, announced = {root: root}, {root: None}, set(self._announced())
         for block in self._blocks[1:]:
             outer = self._region[block.parent]
             opens_region = block.tag == "article" or (outer.tag != "article" and self._groups_lines(block))
             self._region[block] = block if opens_region else outer
-            own = block if block.is_furniture and not self._wraps_page(block) else None
+            own = block if (block.is_furniture or block in announced) and not self._wraps_page(block) else None
             self._furniture[block] = self._furniture[block.parent] or own
         headlines = (line for line in self.lines if line.block.tag == "h1" and self._is_text(line))
         self._headed = {self._region[line.block] for line in headlines}
 
+        # Articles that stand in a row, without the headline, are teasers or comments.
+        articles = [block for block in self._blocks if block.tag == "article"]
+        in_row = Counter(article.parent for article in articles)
+        self._stories = {article for article in articles if in_row[article.parent] == 1 or article in self._headed}
+
     def weight(self, line: Line) -> int:
         """The characters of a line that count as text. Those of links and furniture do not."""
         if not self._is_text(line):
             return 0
         region = self._region[line.block]
-        factor = _ARTICLE_WEIGHT if region.tag == "article" else 1
+        factor = _ARTICLE_WEIGHT if region in self._stories else 1
         return (len(line.text) - line.link_chars) * factor * (_HEADLINE_WEIGHT if region in self._headed else 1)
 
     def content(self, votes: list[float]) -> list[Line]:
@@ -117,14 +133,17 @@ class _Page:
         def continues(region: Element) -> bool:
             alike = region.parent is best.parent and _style(region) == _style(best)
             is_named = region.tag == "section" or (region.tag != "article" and region.classes != "")
-            return alike and (is_named or 2 * by_region[region] >= most)
+            under_headline = region.parent in self._headed and region.parent.tag not in _WHOLE_PAGE
+            is_wrapped_paragraph = under_headline and _n_lines(region) == _n_lines(best) == 1
+            return alike and (is_named or is_wrapped_paragraph or 2 * by_region[region] >= most)
 
         def is_inset(line: Line) -> bool:
             """An article within the article, a region beside loose paragraphs, or a one-line box with few votes."""
             if best.tag == "article":
                 return self._region[line.block].parent is not best.parent
-            if best.tag in ("html", "body") and self._region[line.block] is not best:
-                return 4 * by_region[self._region[line.block]] < most
+            if best.tag in _WHOLE_PAGE and self._region[line.block] is not best:
+                is_only_headline = line.block.tag == "h1" and self._h1_before[-1] == 1
+                return not is_only_headline and 4 * by_region[self._region[line.block]] < most
             is_box = line.block.tag == "div" and line.block.classes != "" and line.block is not best
             return is_box and 4 * by_style[_style(line.block)] < most
 
@@ -132,6 +151,25 @@ class _Page:
         places = [*self._lead(regions[0].first, best), *(i for r in regions for i in range(r.first, r.stop))]
         return [line for line in map(self.lines.__getitem__, places) if self._is_text(line) and not is_inset(line)]
 
+    def _announced(self) -> Iterator[Element]:
+        """Furniture that only its words give away: a labelled advert, or a caption and the blocks under it.
+
+        A caption holds among its siblings until the headline, or a heading of its own rank or higher.
+        """
+        captions: dict[Element, str] = {}
+        for block in filter(_n_lines, self._blocks[1:]):
+            opening = self.lines[block.first]
+            if self._has_headline(block):
+                captions.pop(block.parent, None)
+                continue
+            if block.tag in HEADINGS and block.tag <= captions.get(block.parent, "h6"):
+                captions.pop(block.parent, None)
+                if _CAPTION.fullmatch(opening.text):
+                    captions[block.parent] = block.tag
+            is_small_box = opening.block is block and _n_lines(block) <= _MAX_LINES_IN_ADVERT
+            if block.parent in captions or (is_small_box and _ADVERT_LABEL.fullmatch(opening.text)):
+                yield block
+
     def _lead(self, first: int, region: Element) -> list[int]:
         """The headline shortly before a region that has none, and the paragraphs between the two."""
         if region not in self._headed:
@@ -150,14 +188,21 @@ class _Page:
 
     def _groups_lines(self, block: Element) -> bool:
         """A container that holds a single line of its own serves as a paragraph."""
-        is_paragraph = block.stop - block.first == 1 and self.lines[block.first].block is block
+        is_paragraph = _n_lines(block) == 1 and self.lines[block.first].block is block
         return block.tag in CONTAINERS and not is_paragraph
 
     def _wraps_page(self, block: Element) -> bool:
         """Whatever it is called, an element with the headline and most of the text is no furniture."""
         chars = self._chars_before[block.stop] - self._chars_before[block.first]
-        has_headline = self._h1_before[block.stop] > self._h1_before[block.first]
-        return block.tag in ("div", "form", "article") and has_headline and 2 * chars > self._chars_before[-1]
+        can_wrap = block.tag in ("div", "section", "form", "article")
+        return can_wrap and self._has_headline(block) and 2 * chars > self._chars_before[-1]
+
+    def _has_headline(self, block: Element) -> bool:
+        return self._h1_before[block.stop] > self._h1_before[block.first]
+
+
+def _n_lines(block: Element) -> int:
+    return block.stop - block.first
 
 
 def _style(block: Element) -> tuple[str, str]:

@@ -18,6 +18,8 @@ H1, BODY = "<h1>A headline</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS)
 DIVS = "".join(f"<div class=t>{block}</div>" for block in BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 ASIDE, REMARK = f"<h3>More</h3><p>{prose(4, 20)}</p>{MENU}", prose(5, 29)
+THREAD = "".join(f"<li><b>Reader {n}</b><p>{prose(20 + n, 70)}</p></li>" for n in range(6))
+TEASERS = "".join(f"<article><h3><a href=x>Story {n}</a></h3><p>{prose(30 + n, 50)}</p></article>" for n in range(3))
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{H1}<p>By A</p>
@@ -41,6 +43,17 @@ LAYOUTS = {
     "nested articles": f"<article>{H1}{BODY}<section><article><p>{REMARK}</p></article></section></article>",
     "own header": f'<header><h1>Site</h1></header><div class="post"><header>{H1}By A</header>{BODY}</div>',
     "inside a form": f"<form><div>{MENU}</div><div class=x>{H1}{BODY}</div></form>",
+    "inside a misnamed section": f'<section class="content-sidebar"><div>{H1}{BODY}</div><aside>{ASIDE}</aside>',
+    "captioned comments inside": f"<article>{H1}{BODY}<section><h2>6 comments</h2><ol>{THREAD}</ol></section>",
+    "captioned comments beside": f"<div class=a>{H1}{BODY}</div><div class=b><h3>Comments (6)</h3><ol>{THREAD}</ol>",
+    "captioned links": f"<article>{H1}{BODY}<h3>Related articles</h3>{MENU}</article>",
+    "caption before the article": f"<h3>Popular posts</h3>{MENU}<div>{H1}{BODY}</div>",
+    "labelled advert": f"<article>{H1}<div><span>Advertisement</span><p>{REMARK}</p></div>{BODY}</article>",
+    "other attributes": f"""<article>{H1}<div data-ad-slot=3>{REMARK}</div>{BODY}<p itemprop=comment>{REMARK}</p>
+        <ol aria-label="Comments">{THREAD}</ol></article>""",
+    "wrapped paragraphs": f"<div>{MENU}</div><div>{H1}{''.join(f'<div><p>{b}</p></div>' for b in BLOCKS)}</div>",
+    "a row per paragraph": f"<table><tr><td>{MENU}<tr><td>{H1}{''.join(f'<tr><td>{b}' for b in BLOCKS)}</table>",
+    "teasers": f"<main><div class=a>{H1}{BODY}</div><div class=b>{TEASERS}</div></main>",
 }
 
 
@@ -53,6 +66,15 @@ def test_unnamed_neighbours_stay_out_even_without_a_headline():
     assert main_text(LAYOUTS["no attributes"].replace("h1>", "h2>")) == EXPECTED
 
 
+def test_a_caption_ends_at_the_next_heading_of_its_rank():
+    page = f"<article>{H1}<h2>Related posts</h2><h3>One</h3><p>{REMARK}</p><h2>Comments on the law</h2>{BODY}"
+    assert main_text(page) == "\n".join(["A headline", "Comments on the law", *BLOCKS])
+
+
+def test_an_advert_label_does_not_take_the_article_with_it():
+    assert main_text(f'{H1}<div class=a aria-label="Comments on ads"><p>Advertisement</p>{BODY}</div>') == EXPECTED
+
+
 def test_ratios_decide_where_markup_says_nothing():
     dense, tagged = prose(1, 29), "".join(f"<span><b>{word}</b></span> " for word in prose(2, 29).split())
     page = f"<div class=a>{f'<p>{tagged}</p>' * 6}</div><div class=b>{f'<p>{dense}</p>' * 3}</div>"
@@ -78,7 +100,7 @@ def test_smoothing_and_clustering():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <li> <td> <tr> <a\thref=x> </a> <article> </article> <h1> <nav> </html> <br/> <svg> "
-            "<script> <span\thidden> <!-- <![x <? < & &#xD800; word <header> <i\tclass=ad> </i>".split(" ")
+            "<script> <span\thidden> <!-- <![x <? < & &#xD800; word <header> <i\tclass=ad> </i> <h2> Comments".split(" ")
         )
     )
 )
