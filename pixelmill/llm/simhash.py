@@ -12,7 +12,7 @@ from pixelmill import workspace
 from pixelmill.llm.components import connected_components
 from pixelmill.llm.corpus import or_empty, row_key
 from pixelmill.llm.hamming_trie import MAX_LEAVES, link_fingerprints
-from pixelmill.operators.joins import lookup
+from pixelmill.operators.joins import lookup, sparse_lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -80,16 +80,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the lowest id, with all its columns.
 
-    Of rows equal in id and text, the one whose columns come first as JSON stays.
+    Of rows equal in id and text, the one whose columns come first as JSON stays. Only such ties and the rows
+    that go are looked up, so the texts of the others need not be shuffled.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    grouped = groups.where(F.col("component_size") > 1).select("row_key", "is_representative").distinct()
-    grouped = workspace.stage(grouped)
+    grouped = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
+    counted = grouped.groupBy("row_key", "is_representative").count()
+    contested = workspace.stage(counted.where(~F.col("is_representative") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    alone = lookup(rows, grouped.select("row_key"), ["row_key"], "left_anti", keys_like=groups)
-    chosen = lookup(rows, grouped.where("is_representative"), ["row_key"], keys_like=groups)
-    once = chosen.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return alone.unionByName(once).select("row.*")
+    kept = sparse_lookup(rows, contested, ["row_key"]).where(F.isnull("is_representative")).select("row.*")
+
+    tied = contested.where("is_representative")
+    if tied.isEmpty():
+        return kept
+    copies = sparse_lookup(rows, tied, ["row_key"]).where("is_representative")
+    return kept.union(copies.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
