@@ -1,13 +1,18 @@
-"""Jobs that apply each operator to a folder with the tables ``documents``, ``pages`` and ``benchmark``."""
+"""Jobs that apply each operator to a folder with the tables of :mod:`pixelmill.llm.corpus`."""
+
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.llm import (
+    conversation_trie,
     decontamination,
     html_text,
     mixing,
+    neighbours,
     quality,
+    resampling,
     secret_scan,
     simhash,
     token_counts,
@@ -143,3 +148,37 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
         "record_type",
         "refers_to",
     )
+
+
+def find_nearest_neighbours(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    query_every: int = 100,
+    recall: float = neighbours.RECALL,
+    partitions: int = neighbours.IndexSettings.partitions,
+    sample_rows: int = neighbours.IndexSettings.sample_rows,
+) -> DataFrame:
+    """The ``k`` nearest of all embeddings, for each one whose id is a multiple of ``query_every``."""
+    vectors = load(spark, data_dir, "embeddings")
+    index = neighbours.PartitionIndex.build(vectors, neighbours.IndexSettings(partitions, sample_rows))
+    return index.search(vectors.where(F.col("vec_id") % query_every == 0), k, recall=recall)
+
+
+def resample_towards_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = 10,
+    longest_run: int = resampling.Features.longest,
+    buckets: int = resampling.Features.buckets,
+    seed: int = resampling.Draw.seed,
+) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and its rank if a draw by that weight takes it."""
+    docs, target = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    features, draw = resampling.Features(1, longest_run, buckets), resampling.Draw(Fraction(percent, 100), seed=seed)
+    return resampling.rank_documents(docs, target, features, draw).drop("text_hash")
+
+
+def build_prefix_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members and the tokens that sharing it saves."""
+    return conversation_trie.PrefixTrie(load(spark, data_dir, "conversations")).nodes()
