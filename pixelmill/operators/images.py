@@ -11,7 +11,7 @@ from pixelmill import workspace
 from pixelmill.functions import arrays, names
 from pixelmill.networks.layers import Shape
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.operators.joins import MAX_BROADCAST_BYTES, lookup, sparse_lookup
+from pixelmill.operators.joins import MAX_BROADCAST_BYTES, sparse_lookup
 from pixelmill.operators.ordering import Keys, Ordering
 
 WELL_SHAPED = "ok"
@@ -100,7 +100,7 @@ def merge_images(
     the highest ``source_id``. The result can be the ``stored`` side of the next merge.
 
     Winners are chosen on the key columns alone. Each side's pixels then only pass a lookup in the
-    contested places. Even for a large delivery, the stored images that it leaves alone are not shuffled.
+    contested places, which shuffles none of them however large the delivery is.
     """
     place = ["shard", "shard_pos"]
     old = stored.select(*place, "source_id", F.lit(False).alias("is_new"))
@@ -118,7 +118,7 @@ def merge_images(
     new_wins, is_winner = F.col("is_new"), F.col("source_id") == F.col("winner_id")
     kept = sparse_lookup(stored, contested, place, max_broadcast_bytes)
     kept = kept.where(new_wins.isNull() | (~new_wins & is_winner))
-    arrived = lookup(delivered, contested, place, max_broadcast_bytes=max_broadcast_bytes)
+    arrived = sparse_lookup(delivered, contested, place, max_broadcast_bytes)
     arrived = arrived.where(new_wins & is_winner)
 
     def with_action(rows: DataFrame, action: Column) -> DataFrame:

@@ -1,13 +1,19 @@
 """Joining many rows to a table with one row per key, when a few keys may hold most of the rows."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixelmill import workspace
 from pixelmill.operators.ordering import shuffle_partitions
+from pixelmill.sources.files import full_uri, locate
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -16,10 +22,11 @@ MAX_BROADCAST_BYTES = 64 << 20
 _HOT_KEYS = 100
 _SAMPLE_FRACTION = 0.01
 
-# A Bloom filter of at most this many 64-bit words stays under the broadcast limit. With three bits per
-# key it lets through 1% of the other rows at ten million keys, and a third at fifty million.
-_FILTER_WORDS = 1 << 21
-_BITS_PER_KEY = 3
+# A stretch is so many consecutive rows of a file. The matches of many stretches share a folder, in row groups
+# small enough that a task reads little more than its own.
+_STRETCH_ROWS = 1 << 16
+_MATCHES_PER_FOLDER = 1 << 21
+_ROW_GROUP_BYTES = 1 << 20
 
 
 def lookup(
@@ -54,24 +61,85 @@ def lookup(
 def sparse_lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """A left :func:`lookup` for wide rows of which few have a match.
+    """A left join to a table with one row per key that leaves the rows of ``df``, however wide, where they are.
 
-    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows
-    that pass it are shuffled; the others are known to have no match.
+    A small table is broadcast. Otherwise only the keys of ``df`` travel to the table, each with the stretch of the
+    file that it came from. The matches are filed by stretch in the shared folder, and a task that scans a stretch
+    fetches just those. That is exact for a table of any size, and a task holds the matches of one stretch.
+
+    Rows that do not come straight from Parquet files are staged first, to give them such an address.
     """
     if _row_bytes(table) <= max_broadcast_bytes:
         return df.join(F.broadcast(table), list(on), "left")
 
-    key, one = _key_hash(df, on), F.lit(1).cast("bigint")
-    places = (F.shiftrightunsigned(key, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
-    word = F.pmod(key, F.lit(_FILTER_WORDS))
-    words = workspace.stage(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    sifted = df.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    candidates, others = (sifted.where(wanted).drop("_word", "_bits") for wanted in (passes, ~passes))
-    matched = lookup(candidates, table, on, "left", max_broadcast_bytes=max_broadcast_bytes)
-    return matched.unionByName(others, allowMissingColumns=True)
+    rows, on = _with_stretch(df), list(on)
+    added = table.drop(*on).schema.toNullable()
+    folder, n_folders = _file_matches(rows.select("_stretch", *on), table, on, max_broadcast_bytes)
+    added_schema = to_arrow_schema(added)
+
+    @F.arrow_udf(added)
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held = matches = None
+        for batch in batches:
+            wanted = pa.Table.from_struct_array(batch)
+            stretches = wanted["_stretch"].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(stretches[1:] != stretches[:-1]) + 1, len(stretches)]):
+                if stretches[start] != held:
+                    held = int(stretches[start])
+                    matches = _read_matches(folder, held, n_folders, pa.unify_schemas([wanted.schema, added_schema]))
+                found = matches.select(added.names).take(_places(wanted[start:stop].select(on), matches.select(on)))
+                yield pa.StructArray.from_arrays([column.combine_chunks() for column in found], added.names)
+
+    # Marked like this, the function is not run a second time for a filter on its result.
+    found = rows.withColumn("_found", fetch.asNondeterministic()(F.struct("_stretch", *on)))
+    return found.select(*on, *(f"`{name}`" for name in df.drop(*on).columns), "_found.*")
+
+
+def _with_stretch(df: DataFrame) -> DataFrame:
+    stretch = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _STRETCH_ROWS))
+    hidden = df._jdf.queryExecution().analyzed().metadataOutput()
+    is_addressed = hidden.size() == 1 and "row_index" in hidden.head().dataType().simpleString()
+    return (df if is_addressed else workspace.stage(df)).withColumn("_stretch", stretch)
+
+
+def _file_matches(keys: DataFrame, table: DataFrame, on: list[str], max_broadcast_bytes: int) -> tuple[str, int]:
+    """Write the table's rows for each stretch, and return the URI and the number of their folders."""
+    spark = keys.sparkSession
+    folder = workspace.stage_folder(spark)
+    with workspace.staging(spark):
+        matched = lookup(workspace.stage(keys.distinct()), table, on, max_broadcast_bytes=max_broadcast_bytes)
+        matched = workspace.stage(matched)
+        n_folders = 1 + matched.count() // _MATCHES_PER_FOLDER
+        filed = matched.withColumn("_folder", F.pmod("_stretch", F.lit(n_folders)).cast("int"))
+        in_order = filed.repartitionById(n_folders, "_folder").sortWithinPartitions("_folder", "_stretch")
+        in_order.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("_folder").parquet(folder)
+    return full_uri(spark, folder), n_folders
+
+
+def _read_matches(folder: str, stretch: int, n_folders: int, schema: pa.Schema) -> pa.Table:
+    file_system, path = locate(f"{folder}/_folder={stretch % n_folders}")
+    found = [schema.empty_table()]
+    for file in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if file.extension != "parquet":
+            continue
+        with pq.ParquetFile(file.path, filesystem=file_system, coerce_int96_timestamp_unit="us") as parquet:
+            column = parquet.schema.names.index("_stretch")
+            for group in range(parquet.num_row_groups):
+                known = parquet.metadata.row_group(group).column(column).statistics
+                if known.min <= stretch <= known.max:
+                    rows = parquet.read_row_group(group, use_threads=False)
+                    found.append(rows.filter(rows["_stretch"].to_numpy() == stretch).select(schema.names).cast(schema))
+    return pa.concat_tables(found)
+
+
+def _places(wanted: pa.Table, keys: pa.Table) -> pa.ChunkedArray:
+    """For each wanted key, its row among the ``keys``, or null."""
+    asking = wanted.append_column("_asking", pa.array(np.arange(len(wanted))))
+    offered = keys.append_column("_place", pa.array(np.arange(len(keys))))
+    pairs = asking.join(offered, keys.column_names, join_type="left outer", use_threads=False)
+    if len(pairs) > len(wanted):
+        raise ValueError("the table has several rows for one key")
+    return pairs.sort_by("_asking")["_place"]
 
 
 def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:

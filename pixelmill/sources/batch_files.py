@@ -5,6 +5,9 @@ row per image, and whose ``labels`` lists their classes. Nothing that a payload
 or called, and any name but the three that an array needs makes the file unreadable.
 """
 
+import pickle
+from array import array
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -19,9 +22,8 @@ from pyspark.sql.types import StructType
 from pixelmill import workspace
 from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.sources import inert_pickle
 from pixelmill.sources.files import read_files
-from pixelmill.sources.inert_pickle import Call, Name
+from pixelmill.sources.inert_pickle import CALL, DICT, LIST, TEXT, TUPLE, Name, Pickle
 
 SOUND, EMPTY = "ok", "empty"
 
@@ -53,9 +55,10 @@ class ParsedFiles:
 
 
 def read_batch_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files, or all files of folders, as deliveries. A file keeps its id until it is moved or modified.
+    """Files, or all files beneath folders, as deliveries. A file keeps its id until it is moved or modified.
 
-    Raises ``FileNotFoundError`` if a path is absent.
+    ``file_name`` leaves out the folders, so files of one name in several of them are deliveries of the same batch,
+    told apart by their ``path``. Raises ``FileNotFoundError`` if a given path is absent.
     """
     return as_deliveries(read_files(spark, paths).withColumn("file_name", F.substring_index("path", "/", -1)))
 
@@ -67,6 +70,7 @@ def as_deliveries(files: DataFrame) -> DataFrame:
         "file_name",
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("payload"),
+        "path",
     )
 
 
@@ -78,7 +82,7 @@ def audit_batch_files(files: DataFrame, width: int = IMAGE.size, n_classes: int
 def read_packed_images(files: DataFrame, width: int = IMAGE.size) -> DataFrame:
     """Replace each sound ``payload`` by a row per image: ``shard_pos``, ``pixels`` as bytes and ``label``.
 
-    The file's other columns are repeated on its images. An unsound file gives no rows at all.
+    The file's other columns, but for its ``path``, are repeated on its images. An unsound file gives no rows at all.
     """
     return _images(_parse(files, width, N_CLASSES, with_images=True))
 
@@ -106,32 +110,35 @@ def unpack_pixels(packed: DataFrame, width: int = IMAGE.size) -> DataFrame:
 
 
 def refused_files(audited: DataFrame) -> DataFrame:
-    """The quarantine record of every unsound file of an audit."""
-    return audited.where(F.col("verdict") != SOUND).select(
-        "file_id", "file_name", "modified_at", "n_bytes", F.col("verdict").alias("reason")
-    )
+    """The quarantine record of every unsound file of an audit: what is known of the file, and the ``reason``."""
+    unsound = audited.where(F.col("verdict") != SOUND)
+    return unsound.drop("n_images", "n_bad_labels").withColumnRenamed("verdict", "reason")
+
 
+def parse_batch(payload: bytes | pa.Buffer | None, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pixel matrix and labels of one payload. Raises :class:`UnsoundFile` with its verdict.
 
-def parse_batch(payload: bytes | None, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pixel matrix and labels of one payload. Raises :class:`UnsoundFile` with its verdict."""
+    The matrix is a view into the payload, and no more labels are kept than it has rows.
+    """
     if not payload:
         raise UnsoundFile(EMPTY)
     try:
-        content = inert_pickle.load(payload, (*_ARRAY_MAKERS, _TYPE_MAKER), ("data", "labels"))
-    except MemoryError:
-        raise
-    except Exception as error:
+        pickled = Pickle(payload, (*_ARRAY_MAKERS, _TYPE_MAKER))
+    except pickle.UnpicklingError as error:
         raise UnsoundFile("unreadable") from error
-    match content:
-        case {"data": Call() as data, "labels": list(labels)} if data.function in _ARRAY_MAKERS and all(
-            type(label) is int and -(2**31) <= label < 2**31 for label in labels
-        ):
-            pixels = _byte_matrix(data)
-        case _:
+    fields = pickled.entries(pickled.root, ("data", "labels")) if pickled.kind(pickled.root) == DICT else {}
+    if {key: pickled.kind(value) for key, value in fields.items()} != {"data": CALL, "labels": LIST}:
+        raise UnsoundFile("bad_fields")
+
+    pixels, labels, n_labels = _byte_matrix(pickled, fields["data"]), array("i"), 0
+    for n_labels, label in enumerate(map(pickled.plain, pickled.parts(fields["labels"])), 1):
+        if type(label) is not int or not -(2**31) <= label < 2**31:
             raise UnsoundFile("bad_fields")
+        if n_labels * width <= pixels.size:
+            labels.append(label)
     if pixels.shape[1] != width:
         raise UnsoundFile("bad_width")
-    if len(pixels) != len(labels):
+    if len(pixels) != n_labels:
         raise UnsoundFile("bad_count")
     return pixels, np.array(labels, np.int32)
 
@@ -141,7 +148,7 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     added = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(added)
 
-    def rows_of(payload: bytes | None) -> Iterator[dict]:
+    def rows_of(payload: pa.Buffer | None) -> Iterator[dict]:
         try:
             pixels, labels = parse_batch(payload, width)
         except UnsoundFile as verdict:
@@ -154,7 +161,8 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = ((file, row) for file, payload in enumerate(batch["payload"]) for row in rows_of(payload.as_py()))
+            payloads = (payload.as_buffer() if payload.is_valid else None for payload in batch["payload"])
+            found = ((file, row) for file, payload in enumerate(payloads) for row in rows_of(payload))
             while piece := list(islice(found, _BATCH_IMAGES)):
                 file_rows, rows = map(list, zip(*piece))
                 kept = batch.drop_columns("payload").take(file_rows)
@@ -169,17 +177,32 @@ def _audit(parsed: DataFrame) -> DataFrame:
 
 
 def _images(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("shard_pos")).drop(*_FINDINGS)
-
-
-def _byte_matrix(data: Call) -> np.ndarray:
-    match data.state:
-        case (*_, (int(rows), int(columns)), Call(maker, ("u1", *_)), by_column, raw) if maker == _TYPE_MAKER:
-            if isinstance(raw, str):
-                raw = raw.encode("latin1", errors="ignore")
-            plausible = 0 <= rows < 2**31 and 0 <= columns < 2**31
-            if plausible and isinstance(raw, bytes) and len(raw) == rows * columns:
-                order = "F" if by_column else "C"
-                return np.frombuffer(raw, np.uint8).reshape(int(rows), int(columns), order=order)
-            raise UnsoundFile("unreadable")
+    return parsed.where(F.isnotnull("shard_pos")).drop("path", *_FINDINGS)
+
+
+def _byte_matrix(pickled: Pickle, data: int) -> np.ndarray:
+    """An array's state ends in its shape, its element type, whether it is stored by column, and its bytes."""
+
+    def items(value: int | None) -> Iterator[int]:
+        return pickled.parts(value) if value is not None and pickled.kind(value) == TUPLE else iter(())
+
+    def is_unsigned_byte(element_type: int) -> bool:
+        if pickled.kind(element_type) != CALL:
+            return False
+        maker, arguments = islice(pickled.parts(element_type), 2)
+        return pickled.name(maker) == _TYPE_MAKER and next(map(pickled.plain, items(arguments)), None) == "u1"
+
+    call = pickled.parts(data)
+    maker, _ = islice(call, 2)
+    last_state = next(iter(deque(call, 1)), None)
+    state = deque(items(last_state), 4)
+    if pickled.name(maker) in _ARRAY_MAKERS and len(state) == 4:
+        shape, element_type, by_column, raw = state
+        match list(map(pickled.plain, islice(items(shape), 3))):
+            case [int(rows), int(columns)] if is_unsigned_byte(element_type):
+                plausible = 0 <= rows < 2**31 and 0 <= columns < 2**31 and pickled.kind(raw) == TEXT
+                if not plausible or len(content := pickled.content(raw)) != rows * columns:
+                    raise UnsoundFile("unreadable")
+                order = "F" if pickled.plain(by_column) else "C"
+                return np.frombuffer(content, np.uint8).reshape(int(rows), int(columns), order=order)
     raise UnsoundFile("bad_fields")

@@ -1,68 +1,101 @@
-"""Raw input files, including those that Spark's readers pass over.
+"""Raw input files at any depth of a folder, including those that Spark's readers pass over.
 
-Spark skips files without bytes and those whose name starts with a dot or an underscore. A failed upload
-would go unnoticed that way, so folders are listed here, and what Spark will not read is opened by tasks.
+Spark skips files without bytes, and files and folders whose name starts with a dot or an underscore. A failed
+upload would go unnoticed that way. Tasks therefore list the folders themselves, a level of the tree at a time,
+and whatever Spark's scan lacks of that listing is opened by tasks as well. The listing is a table; the
+application never handles its files one by one.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from pixelmill import workspace
 from pixelmill.sources.tables import small_frame
-from pixelmill.workspace import hadoop_path
+from pixelmill.workspace import as_pattern, hadoop_path
 
-_HIDDEN = re.compile(r"[._].*|.*\._COPYING_", re.DOTALL)
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# The stores that a Python task can reach by itself.
+TASK_SCHEMES = frozenset(("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss"))
+
+_ENTRIES = "uri string, path string, name string, is_folder boolean, length bigint, modified_ms bigint"
+_ENTRIES_PER_BATCH = 10_000
+
+# A task that opens files itself is given about so many bytes or files.
+_TASK_BYTES, _TASK_FILES = 32 << 20, 1000
+
+
+class _Entry(NamedTuple):
+    uri: str
+    path: str
+    name: str
+    is_folder: bool
+    length: int
+    modified_ms: int
 
 
 @dataclass(frozen=True)
 class Listing:
-    """Some files and folders: the ``patterns`` to hand to a Spark reader, and the files it will skip.
+    """Some files and folders as ``patterns`` for a Spark reader, and a row for each of their ``files``.
 
-    ``skipped`` has the ``path``, ``uri``, ``length`` and ``modificationTime`` of each of those.
+    A file has a ``path`` as Spark prints it, a ``uri``, a ``name`` below the folder that was listed, a ``length``
+    and a ``modificationTime``. It ``is_scanned`` if :meth:`scan` reads it.
     """
 
     patterns: list[str]
-    skipped: DataFrame
+    files: DataFrame
+
+    def scan(self, reader: DataFrameReader) -> DataFrame:
+        return _scan(reader, self.patterns)
+
+    def skipped(self) -> DataFrame:
+        """The files that :meth:`scan` passes over, dealt out to tasks by their number and size."""
+        skipped = self.files.where(~F.col("is_scanned"))
+        n_files, n_bytes = skipped.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+        n_tasks = 1 + max(n_files // _TASK_FILES, n_bytes // _TASK_BYTES)
+        return skipped.repartition(min(n_files, n_tasks)) if n_files else skipped.limit(0)
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
-    """List files, and the files directly inside folders. An absent path raises ``FileNotFoundError``."""
-    patterns, skipped = [], []
-    for location in dict.fromkeys([paths] if isinstance(paths, str) else paths):
-        file_system, path = hadoop_path(spark, location)
-        if not file_system.exists(path):
-            raise FileNotFoundError(f"no file or folder at {location}")
-        patterns.append(_GLOB_CHARACTER.sub(r"\\\g<0>", location))
-        for status in file_system.listStatus(path):
-            file, length = status.getPath(), status.getLen()
-            if (length == 0 or _HIDDEN.fullmatch(file.getName())) and status.isFile():
-                skipped.append((file.toString(), file.toUri().toASCIIString(), length, status.getModificationTime()))
-    rows = small_frame(spark, skipped, "path string, uri string, length bigint, modificationTime bigint")
-    rows = rows.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
-    return Listing(patterns, rows.repartition(len(skipped)) if skipped else rows.limit(0))
+    """List files, and all files beneath folders, each once. An absent path raises ``FileNotFoundError``."""
+    locations = list(dict.fromkeys([paths] if isinstance(paths, str) else paths))
+    patterns = list(map(as_pattern, locations))
+    levels = [small_frame(spark, [entry for place in locations for entry in _first_entries(spark, place)], _ENTRIES)]
+    with workspace.staging(spark) as keep:
+        while n_folders := (folders := levels[-1].where("is_folder")).count():
+            n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+            levels.append(workspace.stage(folders.repartition(n_tasks).mapInArrow(_list_folders, _ENTRIES)))
+
+        found = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+        once = found.groupBy("path").agg(F.max_by(F.struct("*"), F.length("name")).alias("file")).select("file.*")
+        scanned = _scan(spark.read.format("binaryFile"), patterns).select("path", F.lit(True).alias("is_scanned"))
+        files = once.join(scanned.distinct(), "path", "left").fillna({"is_scanned": False})
+        modified = F.timestamp_millis("modified_ms").alias("modificationTime")
+        return Listing(patterns, keep(files.select("path", "uri", "name", "length", modified, "is_scanned")))
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``path``, ``modificationTime`` and ``content`` of every file, whatever its name and size."""
+    """The ``path``, ``modificationTime`` and ``content`` of every file, whatever its name, size and depth."""
 
     @F.arrow_udf("binary")
     def fetch(uris: pa.Array, lengths: pa.Array) -> pa.Array:
         return pa.array([_content(uri) if n else b"" for uri, n in zip(uris.to_pylist(), lengths.to_pylist())])
 
     listing, columns = list_files(spark, paths), ["path", "modificationTime", "content"]
-    scanned = spark.read.format("binaryFile").load(listing.patterns).where(is_scanned("path"))
-    return scanned.select(columns).union(listing.skipped.withColumn("content", fetch("uri", "length")).select(columns))
+    fetched = listing.skipped().withColumn("content", fetch("uri", "length"))
+    return listing.scan(spark.read.format("binaryFile")).select(columns).union(fetched.select(columns))
 
 
-def is_scanned(path: str) -> Column:
-    """Leaves out the few hidden names that Spark does read, so that no file is read twice."""
-    return ~F.substring_index(path, "/", -1).startswith("_")
+def path_of(uri: Column | str) -> Column:
+    """The ``path`` of the file that a listing, or a scan's ``_metadata.file_path``, knows by this URI."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A([^/]*:)///", "$1/")
 
 
 def full_path(spark: SparkSession, location: str) -> str | None:
@@ -71,6 +104,12 @@ def full_path(spark: SparkSession, location: str) -> str | None:
     return file_system.getFileStatus(path).getPath().toString() if file_system.isFile(path) else None
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which tasks on any machine find a file or folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which a Python task reaches a full URI."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -81,6 +120,63 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def open_stream(uri: str) -> pa.NativeFile:
+    """Read a file from its start, decompressing it if its extension says so."""
+    file_system, path = locate(uri)
+    return file_system.open_input_stream(path)
+
+
+def _scan(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+    """Hadoop lists a file with a colon in its name, but fails to open it."""
+    scan = reader.option("recursiveFileLookup", True).load(patterns)
+    return scan.where(~F.col("_metadata.file_name").contains(":"))
+
+
+def _first_entries(spark: SparkSession, location: str) -> Iterator[_Entry]:
+    """The location itself. A folder that only Hadoop's own client can reach has to be listed through that."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"no file or folder at {location}")
+
+    def entry(status, below: str) -> _Entry:
+        found = status.getPath()
+        name = found.toString().removeprefix(below).lstrip("/")
+        details = status.isDirectory(), status.getLen(), status.getModificationTime()
+        return _Entry(found.toUri().toASCIIString(), found.toString(), name, *details)
+
+    status = file_system.getFileStatus(path)
+    root = entry(status, (status.getPath() if status.isDirectory() else status.getPath().getParent()).toString())
+    if not root.is_folder or urlsplit(root.uri).scheme in TASK_SCHEMES:
+        yield root
+        return
+    remaining = file_system.listFiles(path, True)
+    while remaining.hasNext():
+        yield entry(remaining.next(), root.path)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = (child._asdict() for folder in batch.to_pylist() for child in _children(_Entry(**folder)))
+        while entries := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _children(folder: _Entry) -> Iterator[_Entry]:
+    """What a folder holds, but for the checksums that Hadoop keeps beside the files it writes to a mount."""
+    file_system, path = locate(folder.uri)
+    children = {info.base_name: info for info in file_system.get_file_info(fs.FileSelector(path))}
+    for name, info in children.items():
+        if not (name.startswith(".") and name.endswith(".crc") and name[1:-4] in children):
+            yield _Entry(
+                f"{folder.uri.rstrip('/')}/{quote(name)}",
+                f"{folder.path.rstrip('/')}/{name}",
+                f"{folder.name}/{name}".lstrip("/"),
+                info.type == fs.FileType.Directory,
+                info.size or 0,
+                (info.mtime_ns or 0) // 1_000_000,
+            )
+
+
 def _content(uri: str) -> bytes:
     with open_file(uri) as file:
         return file.read()

@@ -1,4 +1,4 @@
-"""Labelled CSV: lines holding a one-digit class and a fixed number of plain decimal features.
+"""Labelled CSV: lines holding the number of a class and a fixed number of plain decimal features.
 
 Files are handled as a table of numbered lines, so that a fault can be reported with its file and
 line. Validation is one regular expression per line and parsing one split and cast, both in the JVM.
@@ -14,28 +14,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
-from pixelmill.networks.presets import GLYPH
+from pixelmill.networks.presets import GLYPH, N_CLASSES
 from pixelmill.operators.joins import sparse_lookup
 from pixelmill.operators.ordering import with_earlier
-from pixelmill.sources import files
+from pixelmill.sources.files import list_files, open_stream, path_of
 
 HEADER, VALID = "header", "valid"
 FAULTS = ("blank", "wrong_width", "bad_value")
 
-# A label and a feature, each with the spaces and carriage returns allowed around it.
+# The spaces and carriage returns that are allowed around a field, and a feature with them.
 _PADDING = r"[ \r]*+"
-_LABEL = rf"{_PADDING}[0-9]{_PADDING}"
 _NUMBER = rf"{_PADDING}-?+[0-9]++(?:\.[0-9]++)?+{_PADDING}"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The fixed schema of a set of files. With ``header``, line 1 is skipped whatever it holds."""
+    """The fixed schema of a set of files. With ``header``, line 1 is skipped whatever it holds.
+
+    A label is a number below ``n_classes``, in ASCII digits without leading zeros.
+    """
 
     n_features: int = GLYPH.size
     label_index: int = 0
     header: bool = True
     separator: str = ","
+    n_classes: int = N_CLASSES
+
+    def __post_init__(self):
+        if min(self.n_features, self.n_classes) < 1 or not 0 <= self.label_index <= self.n_features:
+            raise ValueError("a line needs a class, a feature, and a label_index among its fields")
 
     @property
     def pattern(self) -> str:
@@ -44,46 +51,50 @@ class CsvLayout:
         feature = f"(?>[0-9]{end}|[0-9]+{end}|{_NUMBER}{end})"
         before, after = self.label_index, self.n_features - self.label_index
         rest = f"{end}{feature}{{{after - 1}}}+{_NUMBER}" if after else ""
-        return rf"\A{feature}{{{before}}}+{_LABEL}{rest}\z"
+        return rf"\A{feature}{{{before}}}+{_PADDING}{_number_below(self.n_classes)}{_PADDING}{rest}\z"
 
 
 GLYPH_CSV = CsvLayout()
 
 
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of files, or of all files of folders; ``line_no`` counts within a file, ``line_id`` across.
+    """The lines of files, or of all files beneath folders; ``line_no`` counts within a file, ``line_id`` across.
 
-    A file without bytes has one null line, so that audits show it. An absent path raises
-    ``FileNotFoundError``.
+    ``file_name`` is a file's path below the folder that was given. A file without lines has one null line, so
+    that audits show it. An absent path raises ``FileNotFoundError``.
 
     Large files are read in parallel pieces. The scan is staged once, as another might cut the files
     elsewhere, and a line's number is its place in its piece plus the sizes of the earlier pieces.
     """
-    piece, listing = ["file_path", "piece_start"], files.list_files(spark, paths)
-    scan = spark.read.text(listing.patterns, lineSep="\n").select(
+    piece, listing = ["file_path", "piece_start"], list_files(spark, paths)
+    scan = listing.scan(spark.read.format("text").option("lineSep", "\n")).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.col("value").alias("line_text"),
     )
-    skipped = listing.skipped.mapInArrow(_read_lines, scan.schema.toNullable())
-    every_line = scan.where(files.is_scanned("file_path")).unionByName(skipped)
+    every_line = scan.unionByName(listing.skipped().mapInArrow(_read_lines, scan.schema.toNullable()))
     lines = workspace.stage(every_line.withColumn("serial", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    placed = with_earlier(workspace.stage(sizes), [], piece, earlier=(F.sum, F.col("size")))
+    # Going by the listing accounts for files without lines, and leaves out any that arrived since.
+    named = listing.files.select("path", F.col("name").alias("file_name"))
+    named = named.join(sizes.withColumn("path", path_of("file_path")), "path", "left")
+    named = workspace.stage(named.fillna({"size": 1, "first": 0}))
+    placed = with_earlier(named, [], ["path", "piece_start"], earlier=(F.sum, F.col("size")))
     earlier = F.zeroifnull("earlier")
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    pieces = placed.select(
-        *piece,
-        F.url_decode(escaped_name).alias("file_name"),
-        F.min(earlier).over(Window.partitionBy("file_path")).alias("before_file"),
-        (earlier + 1 - F.col("first")).alias("shift"),
+    pieces = workspace.stage(
+        placed.select(
+            *piece,
+            "file_name",
+            F.min(earlier).over(Window.partitionBy("path")).alias("before_file"),
+            (earlier + 1 - F.col("first")).alias("shift"),
+        )
     )
+    lineless = pieces.where(F.isnull("file_path")).withColumn("serial", F.lit(0))
     line_id = F.col("serial") + F.col("shift")
-    return lines.join(workspace.stage(pieces), piece).select(
-        line_id.alias("line_id"),
-        "file_name",
-        (line_id - F.col("before_file")).alias("line_no"),
-        "line_text",
+    return (
+        sparse_lookup(lines, pieces, piece)
+        .unionByName(lineless, allowMissingColumns=True)
+        .select(line_id.alias("line_id"), "file_name", (line_id - F.col("before_file")).alias("line_no"), "line_text")
     )
 
 
@@ -96,12 +107,17 @@ def check_lines(lines: DataFrame, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
 def invalid_lines(lines: DataFrame, accepted: DataFrame, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
     """The quarantine record of every line that is no header and whose ``line_id`` was not ``accepted``.
 
-    Only ids are compared, so no line is validated a second time.
+    No line is validated a second time, and none is shuffled, however many are invalid. The two sets of ids are
+    compared as bitmaps, a 64-bit word at a time, and only the words that differ are looked up.
     """
+    word = F.shiftright("line_id", 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_id").bitwiseAND(63).cast("int"))
     body = lines.where(~_is_header(layout))
-    refused = body.select("line_id").join(accepted.select("line_id"), "line_id", "left_anti")
-    marked = sparse_lookup(body, workspace.stage(refused.withColumn("_refused", F.lit(True))), ["line_id"])
-    return marked.where("_refused").drop("_refused").withColumn("reason", _fault(layout))
+    bits = body.select(word, bit.alias("present"), F.lit(0).alias("taken")).union(accepted.select(word, F.lit(0), bit))
+    left_out = F.bit_or("present").bitwiseAND(F.bitwise_not(F.bit_or("taken"))).alias("_refused")
+    refused = workspace.stage(bits.groupBy("_word").agg(left_out).where(F.col("_refused") != 0))
+    marked = sparse_lookup(body.select("*", word), refused, ["_word"]).where(F.col("_refused").bitwiseAND(bit) != 0)
+    return marked.drop("_word", "_refused").withColumn("reason", _fault(layout))
 
 
 def read_labeled_csv(
@@ -137,15 +153,25 @@ def read_labeled_csv(
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines of files that Spark skips, each file as one piece."""
     schema = pa.schema({"file_path": pa.string(), "piece_start": pa.int64(), "line_text": pa.string()})
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        if file["length"] == 0:
-            yield pa.record_batch([[file["uri"]], [0], [None]], schema=schema)
-            continue
-        with io.TextIOWrapper(files.open_file(file["uri"]), "utf-8-sig", "replace", newline="\n") as stream:
+    for file in (row for batch in batches for row in batch.to_pylist() if row["length"]):
+        with io.TextIOWrapper(open_stream(file["uri"]), "utf-8-sig", "replace", newline="\n") as stream:
             while lines := [line.removesuffix("\n") for line in stream.readlines(1 << 22)]:
                 yield pa.record_batch([[file["uri"]] * len(lines), [0] * len(lines), lines], schema=schema)
 
 
+def _number_below(limit: int) -> str:
+    """Matches the highest number, those that first fall short of it at some digit, and those with fewer digits."""
+    highest = str(limit - 1)
+    if len(highest) == 1:
+        return f"[0-{highest}]"
+    lower = [
+        f"{highest[:at]}[0-{int(digit) - 1}][0-9]{{{len(highest) - at - 1}}}"
+        for at, digit in enumerate(highest)
+        if digit != "0"
+    ]
+    return f"(?!0[0-9])(?:{'|'.join([highest, *lower])}|[0-9]{{1,{len(highest) - 1}}})"
+
+
 def _is_header(layout: CsvLayout) -> Column:
     return (F.col("line_no") == 1) & layout.header
 

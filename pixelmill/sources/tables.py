@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixelmill.workspace import hadoop_path
+from pixelmill.workspace import as_pattern, hadoop_path
 
 
 class TableWriteError(OSError):
@@ -39,7 +39,7 @@ def write_table(
 ) -> DataFrame:
     """Write the table's next version, or the given one, and return the rows read back from it."""
     folder = write_version(df, path, partition_by, version)
-    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(as_pattern(folder)).select(*df.columns)
 
 
 def write_version(
@@ -62,12 +62,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     versions = complete_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(versions[max(versions)])
+    return spark.read.parquet(as_pattern(versions[max(versions)]))
 
 
 def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
     """The folder of every completely written version."""
-    file_system, markers = hadoop_path(spark, f"{path}/v[0-9]*-*/_SUCCESS")
+    file_system, markers = hadoop_path(spark, f"{as_pattern(path)}/v[0-9]*-*/_SUCCESS")
     folders = (status.getPath().getParent() for status in file_system.globStatus(markers) or ())
     return {int(folder.getName()[1:].split("-")[0]): folder.toString() for folder in folders}
 

@@ -3,6 +3,7 @@
 Nothing is kept on an executor's own disk alone, so jobs survive the loss of any executor.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -77,8 +78,17 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
             _staging_folder.reset(token)
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """An unused path for a table that is written some other way, and lasts as long as a staged one."""
+    return _folder_in(_staging_folder.get(), spark)
+
+
+def _folder_in(parent: str | None, spark: SparkSession) -> str:
+    return f"{parent}/stage-{uuid.uuid4().hex}" if parent else new_folder(spark, "stage")
+
+
 def _stage_in(parent: str | None, df: DataFrame) -> DataFrame:
-    folder = f"{parent}/stage-{uuid.uuid4().hex}" if parent else new_folder(df.sparkSession, "stage")
+    folder = _folder_in(parent, df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -93,6 +103,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def as_pattern(location: str) -> str:
+    """What makes a Spark reader take a location literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path objects for a location on any store Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

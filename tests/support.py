@@ -1,13 +1,18 @@
 """Helpers for comparing results."""
 
+import re
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from pixelmill.operators import joins
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -47,6 +52,25 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_columns(spark: SparkSession) -> Iterator[set[str]]:
+    """Turn all broadcasts off, and gather the columns that cross an exchange on the way into any written table."""
+    names, write = set(), DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan):
+            names.update(re.findall(r"([^ ,#]+)#\d+", columns))
+        return write(writer, *arguments, **options)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", noting),
+        patch.object(joins, "_row_bytes", lambda table: 1 << 60),
+        spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield names
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, with floats equal to nine digits."""
     actual, expected = (_sorted(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
