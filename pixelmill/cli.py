@@ -13,6 +13,7 @@ from pixelmill import workspace
 from pixelmill.plans import (
     activations,
     csv_training,
+    custom_training,
     evaluation,
     image_training,
     inference,
@@ -30,6 +31,7 @@ _MODULES = (
     preparation,
     image_training,
     csv_training,
+    custom_training,
     inference,
     evaluation,
     progress,

@@ -12,6 +12,7 @@ from pyspark.ml.param.shared import (
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pixelmill.functions.draws import DEFAULT_SEED
 from pixelmill.networks.network import Model, Network
@@ -30,9 +31,9 @@ class NetworkClassifier(
 ):
     """Trains a network from fresh parameters on an array column, for ``maxIter`` epochs.
 
-    Every row must have complete features and a valid label. ``idCol`` must be unique; it makes the
-    outcome independent of how the rows are partitioned. Rows for which ``validationIndicatorCol`` is true
-    are not trained on, but measured after every epoch.
+    Every row must have complete features and a valid label, which is a class number or a target array.
+    ``idCol`` must be unique; it makes the outcome independent of how the rows are partitioned. Rows for which
+    ``validationIndicatorCol`` is true are not trained on, but measured after every epoch.
     """
 
     idCol = Param(Params._dummy(), "idCol", "column that identifies a row", TypeConverters.toString)
@@ -63,9 +64,10 @@ class NetworkClassifier(
         recipes = initializers.default_recipes(dataset.sparkSession, self.network)
         model = initializers.fresh_model(recipes, self.network, seed)
         indicator = self.getValidationIndicatorCol()
+        has_targets = isinstance(dataset.schema[self.getLabelCol()].dataType, ArrayType)
         rows = dataset.select(
             F.col(value("idCol")).alias("id"),
-            F.col(self.getLabelCol()).cast("int").alias("label"),
+            F.col(self.getLabelCol()).cast("array<double>" if has_targets else "int").alias("label"),
             F.col(self.getFeaturesCol()).alias("values"),
             (F.col(indicator).eqNullSafe(True) if indicator else F.lit(False)).alias("held_out"),
         )

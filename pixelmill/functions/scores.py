@@ -1,4 +1,4 @@
-"""Expressions over an array of class scores and a zero-based label.
+"""Expressions over an array of class scores and a zero-based label or a target array.
 
 Softmax is written out class by class, which keeps it in whole-stage code generation.
 """
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelmill.functions.arrays import all_finite
+from pixelmill.functions.arrays import all_finite, let
 from pixelmill.networks.objective import CLIP
 
 
@@ -51,8 +51,37 @@ def binary_cross_entropy(probability: Column, label: Column, clip: float = CLIP)
         clipped = F.when(p < clip, clip).when(p > 1 - clip, 1 - clip).otherwise(p)
         return F.ln(F.when(k == label, clipped).when(k != label, 1 - clipped))
 
-    return -F.aggregate(F.transform(probability, log_likelihood), F.lit(0.0), lambda a, b: a + b)
+    return -_sum(F.transform(probability, log_likelihood))
+
+
+def target_cross_entropy(logits: Column, target: Column) -> Column:
+    """:func:`softmax_cross_entropy` of every class, weighted by a target array."""
+
+    def weighted(shifted: Column) -> Column:
+        log_total = F.ln(_sum(F.transform(shifted, lambda logit: F.exp(logit))))
+        return log_total * _sum(target) - _sum(F.zip_with(shifted, target, lambda logit, weight: logit * weight))
+
+    return let(let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: logit - top)), weighted)
+
+
+def target_log_likelihood(activations: Column, target: Column, clip: float = CLIP) -> Column:
+    """:func:`negative_log_likelihood` of every class, weighted by a target array."""
+    return _sum(F.zip_with(activations, target, lambda a, weight: weight * negative_log_likelihood(a, clip)))
+
+
+def target_binary_entropy(probability: Column, target: Column, clip: float = CLIP) -> Column:
+    """:func:`binary_cross_entropy` where each class is true to the degree that a target array says."""
+
+    def entropy(p: Column, weight: Column) -> Column:
+        clipped = F.least(F.greatest(p, F.lit(clip)), F.lit(1 - clip))
+        return -weight * F.ln(clipped) - (1 - weight) * F.ln(1 - clipped)
+
+    return _sum(F.zip_with(probability, target, entropy))
 
 
 def total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)

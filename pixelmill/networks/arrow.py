@@ -22,8 +22,8 @@ def complete_rows(column: pa.Array, width: int) -> np.ndarray:
 def to_matrix(column: pa.Array, width: int) -> np.ndarray:
     """One row per value of an array column, or of a column made by :func:`pack`."""
     if _is_packed(column):
-        rows = column.to_pylist()
-        return np.stack([np.frombuffer(r, np.uint8 if len(r) == width else float) for r in rows])
+        kinds = {width: np.uint8, 4 * width: np.float32}
+        return np.stack([np.frombuffer(row, kinds.get(len(row), float)) for row in column.to_pylist()])
     if not complete_rows(column, width).all():
         raise ValueError(f"every example must hold exactly {width} values, none of them null")
     return column.flatten().to_numpy().reshape(-1, width)
@@ -38,11 +38,11 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
 
 
 def pack(matrix: np.ndarray) -> pa.Array:
-    """Each row as bytes, without loss: one byte per value if that is enough, otherwise eight."""
+    """Each row as bytes, without loss: one byte per value if that is enough, otherwise four or eight."""
     with np.errstate(invalid="ignore"):
         narrow = matrix.astype(np.uint8)
-    fits = (narrow == matrix).all(1)
-    rows = (small if fit else row.astype(float) for row, small, fit in zip(matrix, narrow, fits))
+    fits, wide = (narrow == matrix).all(1), np.float32 if matrix.dtype == np.float32 else float
+    rows = (small if fit else row.astype(wide) for row, small, fit in zip(matrix, narrow, fits))
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 

@@ -178,6 +178,10 @@ class Dropout(Layer):
 
     keep: float = 0.5
 
+    def __post_init__(self):
+        if not 0 < self.keep <= 1:
+            raise ValueError(f"layer {self.name!r} must keep a share above 0 and at most 1")
+
     def forward(self, x, shared):
         if shared.mask_keys is None:
             return x, lambda g: g

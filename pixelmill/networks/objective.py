@@ -1,6 +1,7 @@
 """What training minimises: a mean per-example loss plus an L2 penalty.
 
-A loss maps logits and labels to each example's loss and its derivative by the logits.
+A loss maps logits and labels to each example's loss and its derivative by the logits. The labels are a class
+number per example, or a matrix of targets with a weight per example and class.
 """
 
 from collections.abc import Callable
@@ -18,30 +19,34 @@ CLIP = 1e-10
 
 def softmax_cross_entropy(logits: np.ndarray, labels: np.ndarray):
     """Minus the log of the softmax probability of the true class."""
-    target, log_p = _one_hot(labels, logits), _log_softmax(logits)
-    return -log_p[target], np.exp(log_p) - target
+    target, log_p = _targets(labels, logits), _log_softmax(logits)
+    return -(target * log_p).sum(1), np.exp(log_p) * target.sum(1, keepdims=True) - target
 
 
 def rectified_log_likelihood(logits: np.ndarray, labels: np.ndarray):
     """Minus the log of the true class's rectified output, with no normalisation."""
-    target, clipped = _one_hot(labels, logits), np.maximum(logits, CLIP)
-    return -np.log(clipped[target]), (target & (logits > CLIP)) / -clipped
+    target, clipped = _targets(labels, logits), np.maximum(logits, CLIP)
+    return -(target * np.log(clipped)).sum(1), target * (logits > CLIP) / -clipped
 
 
 def binary_cross_entropy(logits: np.ndarray, labels: np.ndarray):
     """The binary cross-entropies of all softmax outputs, summed."""
-    target, p = _one_hot(labels, logits), np.exp(_log_softmax(logits))
+    target, p = _targets(labels, logits), np.exp(_log_softmax(logits))
     clipped = np.clip(p, CLIP, 1 - CLIP)
-    likelihood = np.where(target, clipped, 1 - clipped)
-    by_log_p = np.where(target, -p, p) / likelihood * (clipped == p)
-    return -np.log(likelihood).sum(1), by_log_p - p * by_log_p.sum(1, keepdims=True)
+    losses = -(target * np.log(clipped) + (1 - target) * np.log(1 - clipped)).sum(1)
+    by_log_p = p * ((1 - target) / (1 - clipped) - target / clipped) * (clipped == p)
+    return losses, by_log_p - p * by_log_p.sum(1, keepdims=True)
 
 
-def _one_hot(labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
+def _targets(labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    if labels.ndim == 2:
+        if labels.shape != logits.shape or not (np.isfinite(labels) & (labels >= 0)).all():
+            raise ValueError(f"a training target must hold {logits.shape[1]} finite weights, none negative")
+        return labels.astype(np.float64)
     target = labels[:, None] == np.arange(logits.shape[1])
     if not target.any(1).all():
         raise ValueError(f"training labels must lie in 0..{logits.shape[1] - 1}")
-    return target
+    return target.astype(np.float64)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:

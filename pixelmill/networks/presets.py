@@ -113,6 +113,12 @@ MLP_RATE = 0.00015
 MLP_MOMENTUM = 0.98
 
 
+def preset_name(network: Network) -> str:
+    """What a run of the network is called in the table of runs."""
+    drops = any(isinstance(layer, Dropout) for layer in network.layers)
+    return "conv_dropout" if drops and network.name == CONV_BASIC.name else network.name
+
+
 def with_dropout(network: Network, keep: float = 0.5) -> Network:
     """The same network with dropout on the outputs of its hidden dense layers."""
     layers = []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pixelmill import workspace
 from pixelmill.functions import names
 from pixelmill.functions.draws import DEFAULT_SEED
+from pixelmill.networks.presets import IMAGE
 from pixelmill.operators.images import load_order
 from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import Keys, Ordering, with_earlier
@@ -59,13 +60,13 @@ def assign_image_sets(images: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE) ->
     return images.where(is_training | is_test).withColumn("split", split)
 
 
-def read_image_sets(files: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE) -> DataFrame:
+def read_image_sets(files: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE, width: int = IMAGE.size) -> DataFrame:
     """Decode the sound training and test files, giving each image its ``split`` and ``split_pos``.
 
     Positions are worked out per file, from the audit, so the images are never sorted.
     """
     name = F.col("file_name")
-    parsed = batch_files.parse_once(files.where(names.is_training(name) | names.is_test(name)))
+    parsed = batch_files.parse_once(files.where(names.is_training(name) | names.is_test(name)), width)
     sound = parsed.audit.where(F.col("verdict") == batch_files.SOUND).select(
         "file_id",
         "n_images",
@@ -77,7 +78,7 @@ def read_image_sets(files: DataFrame, share: Fraction = IMAGE_TRAIN_SHARE) -> Da
         sound, ["is_training"], ["number", "file_id"], start=(F.sum, F.col("n_images"))
     ).select("file_id", "is_training", F.zeroifnull("start").alias("start"))
     placed = lookup(parsed.packed.drop("file_name", "modified_at"), workspace.stage(starts), ["file_id"])
-    images = batch_files.unpack_pixels(spread(placed, "file_id", "shard_pos", scan=parsed.packed))
+    images = batch_files.unpack_pixels(spread(placed, "file_id", "shard_pos", scan=parsed.packed), width)
     numbered = images.withColumn("pos", F.col("start") + F.col("shard_pos"))
     split = _cut(numbered, F.col("is_training"), head_size(n_training, share))
     return split.drop("is_training", "start", "pos")

@@ -30,14 +30,16 @@ def predict(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    model: ImageModel = "conv_basic",
+    model: ImageModel | None = None,
     parameters: str | None = None,
 ) -> DataFrame:
     """Label every image with a stored network, writing the table `predictions`.
 
-    `parameters` names a model table, such as one a training job wrote, to use instead of the input's.
+    `parameters` names a model table, such as one a training job wrote, to use instead of the input's. Unless
+    `model` says otherwise, the layers are those saved in that table, or else those of `conv_basic`.
     """
-    classifier = stored_model(spark, data_dir, IMAGE_NETWORKS[model], parameters)
+    network = IMAGE_NETWORKS[model or CONV_BASIC.name]
+    classifier = stored_model(spark, data_dir, network, parameters, own_chain=model is None)
     scored = scoring.predict(spread(load(spark, data_dir, "images")), classifier, "pixels")
     predictions = scored.select("image_id", "label", "prediction", "probability")
     return write_table(predictions, f"{output_folder(spark, output)}/predictions")
@@ -46,15 +48,19 @@ def predict(
 def predict_csv_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, parameters: str | None = None
 ) -> DataFrame:
-    """Classify the valid CSV lines into the table `predictions`; the others go to `quarantine`."""
-    classifier = stored_model(spark, data_dir, MLP, parameters)
+    """Classify the valid CSV lines into the table `predictions`; the others go to `quarantine`.
+
+    `parameters` may name any saved model. Its input size and classes then say which lines are valid.
+    """
+    classifier = stored_model(spark, data_dir, MLP, parameters, own_chain=True)
+    layout = labeled_csv.CsvLayout(classifier.network.input.size, n_classes=classifier.network.n_outputs)
     folder = output_folder(spark, output)
     with workspace.staging(spark):
         lines = load(spark, data_dir, "csv_lines")
-        scored = scoring.predict(labeled_csv.read_labeled_csv(spread(lines)), classifier, "features")
+        scored = scoring.predict(labeled_csv.read_labeled_csv(spread(lines), layout), classifier, "features")
         predictions = scored.select("line_id", "label", "prediction", "probability")
         written = write_table(predictions, f"{folder}/predictions")
-        write_table(labeled_csv.invalid_lines(lines, written), f"{folder}/quarantine")
+        write_table(labeled_csv.invalid_lines(lines, written, layout), f"{folder}/quarantine")
     return written
 
 

@@ -1,10 +1,17 @@
-"""Jobs that audit delivered files and turn them into tables."""
+"""Jobs that audit delivered files and turn them into tables.
+
+Pictures are 32x32x3, lines have 784 features and there are ten classes, unless a job is given another `shape`
+(height, width and channels) or number of `features` or `classes`.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.functions import arrays, names
+from pixelmill.networks.presets import GLYPH, IMAGE, N_CLASSES
 from pixelmill.operators import file_lists, images, splits
 from pixelmill.plans.inputs import output_folder
 from pixelmill.sources import batch_files, labeled_csv
@@ -12,19 +19,23 @@ from pixelmill.sources.catalog import has_table, load, spread, unpacked_images
 from pixelmill.sources.tables import write_table
 
 
-def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every delivered batch file, saying why an unusable one is refused."""
+def validate_batch_files(
+    spark: SparkSession, data_dir: str, shape: list[int] | None = None, classes: int = N_CLASSES
+) -> DataFrame:
+    """Audit every delivered batch file, saying why an unusable one is refused. Raw files come with their `path`."""
     files = load(spark, data_dir, "batch_files").drop("modified_at")
-    return batch_files.audit_batch_files(files).select(
-        "file_id", "file_name", "verdict", "n_bytes", "n_images", "n_bad_labels"
-    )
+    audit = batch_files.audit_batch_files(files, math.prod(shape or IMAGE.shape), classes)
+    first = ("file_id", "file_name", "verdict", "n_bytes", "n_images", "n_bad_labels")
+    return audit.select(*first, *audit.drop(*first).columns)
 
 
-def read_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_image_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, shape: list[int] | None = None
+) -> DataFrame:
     """Decode the sound batch files into the table `images`, and list the others in `quarantine`."""
     folder = output_folder(spark, output)
     with workspace.staging(spark):
-        decoded = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder)
+        decoded = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder, math.prod(shape or IMAGE.shape))
         return write_table(decoded.select("file_id", "shard_pos", "shard", "pixels", "label"), f"{folder}/images")
 
 
@@ -77,17 +88,23 @@ def append_image_sources(
         return write_table(images.concat_shards(ordered).select(*columns), f"{folder}/training_set")
 
 
-def prepare_image_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_image_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shape: list[int] | None = None,
+    classes: int = N_CLASSES,
+) -> DataFrame:
     """Turn batch files into train, validation and test sets of scaled images with one-hot targets.
 
     They are written as the table `sets`, partitioned by split so that each can be read alone.
     """
-    folder = output_folder(spark, output)
+    folder, shape = output_folder(spark, output), shape or IMAGE.shape
     with workspace.staging(spark):
-        sets = splits.read_image_sets(load(spark, data_dir, "batch_files"))
-        sets = images.to_channels_last(sets, "pixels", "features")
+        sets = splits.read_image_sets(load(spark, data_dir, "batch_files"), width=math.prod(shape))
+        sets = images.to_channels_last(sets, "pixels", "features", shape)
         sets = images.scale_pixels(sets, "features", "features")
-        sets = images.one_hot(sets, "label", "target").withColumnRenamed("split_pos", "pos")
+        sets = images.one_hot(sets, "label", "target", classes).withColumnRenamed("split_pos", "pos")
         prepared = sets.select("file_id", "shard_pos", "split", "pos", "features", "target")
         return write_table(prepared, f"{folder}/sets", partition_by=["split"])
 
@@ -107,26 +124,34 @@ def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def read_labeled_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    features: int = GLYPH.size,
+    classes: int = N_CLASSES,
 ) -> DataFrame:
     """Parse the valid CSV lines into the table `examples`, and keep the others in `quarantine`.
 
     In strict mode an invalid line fails the job instead.
     """
-    folder = output_folder(spark, output)
+    folder, layout = output_folder(spark, output), labeled_csv.CsvLayout(features, n_classes=classes)
     with workspace.staging(spark):
         lines = load(spark, data_dir, "csv_lines")
-        examples = labeled_csv.read_labeled_csv(spread(lines), strict=strict, element_type="float")
+        examples = labeled_csv.read_labeled_csv(spread(lines), layout, strict, element_type="float")
         written = write_table(examples, f"{folder}/examples")
-        write_table(labeled_csv.invalid_lines(lines, written), f"{folder}/quarantine")
+        write_table(labeled_csv.invalid_lines(lines, written, layout), f"{folder}/quarantine")
     return written
 
 
-def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_csv_files(
+    spark: SparkSession, data_dir: str, features: int = GLYPH.size, classes: int = N_CLASSES
+) -> DataFrame:
     """Count each CSV file's usable lines and faults by kind, and find its first faulty line."""
     status, kinds = F.col("status"), (*labeled_csv.FAULTS, labeled_csv.VALID)
     with workspace.staging(spark) as keep:
-        lines = labeled_csv.check_lines(load(spark, data_dir, "csv_lines"))
+        layout = labeled_csv.CsvLayout(features, n_classes=classes)
+        lines = labeled_csv.check_lines(load(spark, data_dir, "csv_lines"), layout)
         return keep(
             lines.groupBy("file_name").agg(
                 F.count_if(status != labeled_csv.HEADER).alias("n_lines"),
@@ -136,10 +161,10 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
-def _decode_or_quarantine(files: DataFrame, folder: str) -> DataFrame:
-    parsed = batch_files.parse_once(files)
+def _decode_or_quarantine(files: DataFrame, folder: str, width: int = IMAGE.size) -> DataFrame:
+    parsed = batch_files.parse_once(files, width)
     write_table(batch_files.refused_files(parsed.audit), f"{folder}/quarantine")
-    return unpacked_images(parsed.packed).withColumnRenamed("file_name", "shard")
+    return unpacked_images(parsed.packed, width).withColumnRenamed("file_name", "shard")
 
 
 def _training_source(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list]:

@@ -10,32 +10,43 @@ from pixelmill.networks.network import Model, Network
 from pixelmill.operators import initializers
 from pixelmill.operators.images import is_labelled, is_well_shaped
 from pixelmill.sources import catalog, labeled_csv, tables
-from pixelmill.sources.models import load_model
+from pixelmill.sources.models import load_model, saved_network
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return tables.make_folder(spark, output or workspace.new_folder(spark, "output"))
 
 
+def saves(output: str | None) -> str | None:
+    """Where a training job keeps its checkpoints. Only a run with an output of its own can be resumed."""
+    return output and f"{output}/checkpoints"
+
+
 def stored_model(
-    spark: SparkSession, data_dir: str, network: Network, parameters: str | None = None
+    spark: SparkSession, data_dir: str, network: Network, parameters: str | None = None, own_chain: bool = False
 ) -> Model:
-    """The network with its values from ``model_tensors``, or from the table at ``parameters``."""
+    """The network with its values from ``model_tensors``, or from the table at ``parameters``.
+
+    With ``own_chain``, a layer chain that was saved with the values takes the place of ``network``.
+    """
     if parameters is None:
         stored = catalog.load(spark, data_dir, "model_tensors")
     elif parameters.endswith(".parquet"):
         stored = spark.read.parquet(parameters)
     else:
         stored = tables.read_table(spark, parameters)
-    return load_model(stored, network)
+    return load_model(stored, (own_chain and saved_network(stored, raw=True)) or network)
 
 
-def fresh_model(spark: SparkSession, data_dir: str, network: Network, seed: int) -> Model:
-    """The network in single precision, drawn as ``model_tensors`` says or else as is built in."""
+def fresh_model(spark: SparkSession, data_dir: str, network: Network, seed: int, like: str | None = None) -> Model:
+    """The network in single precision, drawn as ``model_tensors`` says or else as is built in.
+
+    With ``like``, each tensor is drawn as its namesake in that model is, whatever its size.
+    """
+    recipes = initializers.default_recipes(spark, network, like)
     if catalog.has_table(spark, data_dir, "model_tensors"):
-        recipes = catalog.load(spark, data_dir, "model_tensors")
-    else:
-        recipes = initializers.default_recipes(spark, network)
+        stored = catalog.load(spark, data_dir, "model_tensors")
+        recipes = initializers.borrowed_recipes(recipes, stored, like) if like else stored
     return initializers.fresh_model(recipes, network, seed, np.float32)
 
 

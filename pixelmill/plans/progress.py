@@ -1,4 +1,7 @@
-"""Jobs that save, thin and summarise the metric log of past runs."""
+"""Jobs that save, thin and summarise the metric log of past runs.
+
+The input may also be the output of a training job, or a folder with any number of such outputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +53,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.leaderboard(log, runs.select("run_id", "preset", "base_rate", "l2")).select(
         "run_id", "preset", "place", "best_epoch", "best_pct", "test_pct", "base_rate", "l2"
     )
+
+
+def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every run's training time, its final accuracies and how soon it validated best."""
+    log, runs = load(spark, data_dir, "run_history"), load(spark, data_dir, "training_runs")
+    return history.run_results(log, runs.select("run_id", "preset", "started_at")).drop("started_at")

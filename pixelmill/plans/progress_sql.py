@@ -75,3 +75,24 @@ SELECT run_id, preset,
     base_rate, l2
 FROM best JOIN training_runs USING (run_id) WHERE preset IS NOT NULL
 """
+
+RUN_RESULTS = """
+WITH accuracies AS (
+    SELECT * FROM run_history WHERE metric = 'accuracy' AND isfinite(metric_value)
+    QUALIFY row_number() OVER (PARTITION BY run_id, epoch, split
+                               ORDER BY step DESC, logged_at DESC, entry_id DESC) = 1
+), outcomes AS (
+    SELECT run_id,
+        first(logged_at ORDER BY metric_value DESC, epoch) FILTER (split = 'validation') AS best_at,
+        arg_max(metric_value, epoch) FILTER (split = 'train') AS train_pct,
+        arg_max(metric_value, epoch) FILTER (split = 'test') AS test_pct
+    FROM accuracies GROUP BY run_id
+), spans AS (
+    SELECT run_id, count(DISTINCT epoch) AS n, max(logged_at) AS last_at FROM run_history GROUP BY run_id
+)
+SELECT run_id, preset, coalesce(n, 0) AS n_epochs,
+    (epoch_us(last_at) - epoch_us(started_at)) / 3.6e9 AS hours,
+    (epoch_us(best_at) - epoch_us(started_at)) / 3.6e9 AS hours_to_best,
+    train_pct, test_pct
+FROM training_runs LEFT JOIN spans USING (run_id) LEFT JOIN outcomes USING (run_id)
+"""

@@ -1,9 +1,13 @@
 """The input tables: their declared schemas and where they are found."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelmill.networks.presets import IMAGE
 from pixelmill.sources.batch_files import read_batch_files, unpack_pixels
 from pixelmill.sources.labeled_csv import read_csv_files
+from pixelmill.sources.runs import HISTORY_TABLE, RUN_TABLE, read_saved_runs
 from pixelmill.workspace import hadoop_path
 
 SCHEMAS = {
@@ -37,8 +41,13 @@ SCHEMAS = {
     "run_grads": "run_id bigint, tensor string, idx bigint, grad double",
 }
 
-# Tables that can also be read from a folder of the raw files themselves.
-_RAW_READERS = {"batch_files": read_batch_files, "csv_lines": read_csv_files}
+# Tables that can also be read from a folder of the raw files, or of the outputs of training jobs.
+_RAW_READERS = {
+    "batch_files": read_batch_files,
+    "csv_lines": read_csv_files,
+    "run_history": partial(read_saved_runs, table=HISTORY_TABLE, schema=SCHEMAS["run_history"]),
+    "training_runs": partial(read_saved_runs, table=RUN_TABLE, schema=SCHEMAS["training_runs"]),
+}
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -50,7 +59,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
     For ``batch_files`` and ``csv_lines``, a folder with none of the tables is taken to hold the raw
-    files.
+    files. For ``run_history`` and ``training_runs``, it is taken to hold the outputs of training jobs.
     """
     if name in _RAW_READERS and not any(has_table(spark, data_dir, t) for t in (name, *SCHEMAS)):
         return _RAW_READERS[name](spark, data_dir)
@@ -70,9 +79,9 @@ def spread(df: DataFrame, *ids: str, scan: DataFrame | None = None) -> DataFrame
     return df.repartition(cores, *(ids or df.columns[:1]))
 
 
-def unpacked_images(packed: DataFrame) -> DataFrame:
+def unpacked_images(packed: DataFrame, width: int = IMAGE.size) -> DataFrame:
     """Parsed images with their pixels as arrays, spread by image so that one large file holds nothing up."""
-    return unpack_pixels(spread(packed, "file_id", "shard_pos"))
+    return unpack_pixels(spread(packed, "file_id", "shard_pos"), width)
 
 
 def load_stream(

@@ -1,4 +1,7 @@
-"""Models as tables with one row per tensor: ``model``, ``tensor``, ``shape``, row-major ``vals``."""
+"""Models as tables with one row per tensor: ``model``, ``tensor``, ``shape``, row-major ``vals``.
+
+A model that was saved here also has its layer chain in the column ``network``, so that it can be loaded alone.
+"""
 
 import math
 from collections.abc import Mapping
@@ -8,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelmill.networks import chains
 from pixelmill.networks.arrow import to_lists
-from pixelmill.networks.network import Model, Network
+from pixelmill.networks.network import Input, Model, Network
 from pixelmill.sources.tables import write_table
 
 # Values per row when a vector is handed to Spark to be spread over tasks.
@@ -22,6 +26,22 @@ def load_model(stored: DataFrame, network: Network, dtype: type = np.float64) ->
     return Model.from_tensors(network, tensors, dtype)
 
 
+def load_saved_model(saved: DataFrame, dtype: type = np.float64, raw: bool = False) -> Model:
+    """A model with the layer chain that was saved with it.
+
+    It takes rows like those it was trained on, or with ``raw`` like those from which they were prepared.
+    """
+    network = saved_network(saved, raw)
+    if network is None:
+        raise ValueError("the table does not say which layers its model has")
+    return load_model(saved, network, dtype)
+
+
+def saved_network(saved: DataFrame, raw: bool = False) -> Network | None:
+    described = saved.select("network").dropna().first() if "network" in saved.columns else None
+    return described and chains.from_description(described.network, raw)
+
+
 def load_tensors(
     stored: DataFrame, model: str, shapes: Mapping[str, tuple[int, ...]]
 ) -> dict[str, np.ndarray]:
@@ -49,14 +69,15 @@ def load_tensors(
     return tensors
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> DataFrame:
-    """Write a model as a table that :func:`load_model` reads, and return that table."""
+def save_model(spark: SparkSession, model: Model, path: str, raw_input: Input | None = None) -> DataFrame:
+    """Write a model as a table that :func:`load_model` and :func:`load_saved_model` read, and return that table."""
     tensors = model.tensors
     rows = {
         "model": [model.network.name] * len(tensors),
         "tensor": list(tensors),
         "shape": pa.array([t.shape for t in tensors.values()], pa.list_(pa.int32())),
         "vals": pa.concat_arrays([to_lists(t.reshape(1, -1)) for t in tensors.values()]),
+        "network": pa.array([chains.describe(model.network, raw_input)] * len(tensors), pa.string()),
     }
     return write_table(spark.createDataFrame(pa.table(rows)), path)
 

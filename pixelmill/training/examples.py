@@ -24,7 +24,8 @@ MAX_ROWS_PER_TASK = 1 << 15
 class Examples:
     """Rows with a valid ``label`` and complete ``features``, and their number.
 
-    For measuring alone, an upper bound on that number will do.
+    A label is a class number, or a target array whose largest weight marks the true class. For measuring alone,
+    an upper bound on the number of rows will do.
     """
 
     rows: DataFrame
@@ -37,6 +38,10 @@ class Examples:
         head, tail = self.rows.where(in_head), self.rows.where(~in_head)
         return Examples(head, n_first), Examples(tail, self.count - n_first)
 
+    def digest(self) -> tuple:
+        """Tells sets of examples apart, whatever their partitioning."""
+        return self.count, self.rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+
     def task_count(self, min_rows: int = 1) -> int:
         """About one task per core, as each returns a partial sum, but none very short or very long."""
         spark = self.rows.sparkSession
@@ -55,10 +60,13 @@ class Batch:
     @classmethod
     def from_arrow(cls, rows: pa.RecordBatch, width: int) -> "Batch":
         mask_keys = rows["mask_key"].to_numpy() if "mask_key" in rows.column_names else None
-        return cls(to_matrix(rows["features"], width), rows["label"].to_numpy(), mask_keys)
+        truth = rows["label"]
+        labels = to_matrix(truth, len(truth[0].values or ())) if pa.types.is_nested(truth.type) else truth.to_numpy()
+        return cls(to_matrix(rows["features"], width), labels, mask_keys)
 
     def hits(self, logits: np.ndarray) -> int:
-        return int((logits.argmax(1) == self.labels).sum())
+        classes = self.labels.argmax(1) if self.labels.ndim == 2 else self.labels
+        return int((logits.argmax(1) == classes).sum())
 
 
 @contextmanager

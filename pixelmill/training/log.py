@@ -1,37 +1,58 @@
-"""What a training run leaves behind: a model and a table of the figures it measured."""
+"""What a training run leaves behind: a model, its settings and the log of the figures it measured.
 
+The last two have the columns of ``training_runs`` and ``run_history``, so every report on past runs takes them.
+"""
+
+import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
-from pixelmill.networks.network import Model
+from pixelmill.networks.network import Input, Model
+from pixelmill.sources.catalog import SCHEMAS
 from pixelmill.sources.models import save_model
+from pixelmill.sources.runs import HISTORY_TABLE, RUN_TABLE
 from pixelmill.sources.tables import small_frame, write_table
 
 logger = logging.getLogger(__name__)
 
-HISTORY = "epoch int, step bigint, split string, metric string, metric_value double"
+HISTORY = SCHEMAS["run_history"]
+
+
+@dataclass(frozen=True)
+class Run:
+    """A row of ``training_runs``. The id follows from the start, the settings and the examples."""
+
+    run_id: int
+    preset: str
+    started_at: datetime
+    base_rate: float
+    decay_steps: int | None
+    decay_rate: float | None
+    l2: float
 
 
 class MetricLog:
-    """Collects figures as they are measured, moving them to shared storage as they pile up."""
+    """Collects a run's figures as they are measured, moving them to shared storage as they pile up."""
 
-    def __init__(self, spark: SparkSession, max_pending: int = 100_000):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, run_id: int = 0, max_pending: int = 100_000):
+        self._spark, self._run_id = spark, run_id
         self._max_pending = max_pending
         self._pending: list[tuple] = []
         self._stored: list[DataFrame] = []
 
-    def record(self, epoch: int | None, step: int, split: str, **figures: float) -> None:
+    def record(self, epoch: int, step: int, split: str, logged_at: datetime | None = None, **figures: float) -> None:
         if not figures:
             return
         text = ", ".join(f"{name} {value:.6g}" for name, value in figures.items())
-        logger.info("epoch %s, step %d, %s: %s", "-" if epoch is None else epoch, step, split, text)
-        self._add([(epoch, step, split, name, value) for name, value in figures.items()])
+        logger.info("epoch %d, step %d, %s: %s", epoch, step, split, text)
+        entries = [(self._run_id, epoch, step, split, *figure, logged_at or now()) for figure in figures.items()]
+        self._add([(stable_id(entry), *entry) for entry in entries])
 
     def extend(self, other: "MetricLog") -> None:
         self._stored += other._stored
@@ -50,19 +71,46 @@ class MetricLog:
 
 @dataclass(frozen=True)
 class Fit:
-    """A trained model and its history, with a row per ``step``, ``split`` and ``metric``.
+    """A trained model, its history with a row per ``step``, ``split`` and ``metric``, and its ``run``.
 
     ``improved_epochs`` are those whose validation accuracy beat all earlier ones.
     """
 
     model: Model
     history: DataFrame
+    run: Run | None = None
     improved_epochs: tuple[int, ...] = ()
 
-    def save(self, folder: str) -> DataFrame:
-        """Write the tables ``model`` and ``history``, and return the former."""
-        write_table(self.history, f"{folder}/history")
-        return save_model(self.history.sparkSession, self.model, f"{folder}/model")
+    @property
+    def runs(self) -> DataFrame:
+        """The run as a table, which is empty if there was nothing to train on."""
+        rows = [astuple(self.run)] if self.run else []
+        return small_frame(self.history.sparkSession, rows, SCHEMAS["training_runs"])
+
+    def save(self, folder: str, raw_input: Input | None = None) -> DataFrame:
+        """Write the tables ``history``, ``model`` and ``run``, and return the second."""
+        write_table(self.history, f"{folder}/{HISTORY_TABLE}")
+        saved = save_model(self.history.sparkSession, self.model, f"{folder}/model", raw_input)
+        write_table(self.runs, f"{folder}/{RUN_TABLE}")
+        return saved
+
+    def save_if_trained(self, folder: str, raw_input: Input | None = None) -> DataFrame | None:
+        if self.run is None:
+            logger.warning("nothing was trained, so no model is saved")
+            return None
+        return self.save(folder, raw_input)
+
+
+def stable_id(*parts: object) -> int:
+    """A 63-bit id that is the same in every process."""
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(part if isinstance(part, bytes) else f"{part}\n".encode())
+    return int.from_bytes(digest.digest()[:8], "big") >> 1
+
+
+def now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def figure(split: str, metric: str, first: bool = False) -> Column:

@@ -62,6 +62,7 @@ STATED_IN_SQL = {
     progress.early_stopping: progress_sql.STOPPING_POINTS,
     progress.overfitting_gap: progress_sql.OVERFITTING_GAPS,
     progress.run_leaderboard: progress_sql.LEADERBOARD,
+    progress.run_results: progress_sql.RUN_RESULTS,
     optimisation.init_constant: optimisation_sql.CONSTANT_PARAMETERS,
     optimisation.l2_penalty: optimisation_sql.L2_PENALTIES,
     optimisation.weight_decay_terms: optimisation_sql.WEIGHT_DECAY_TERMS,

@@ -203,7 +203,7 @@ def test_a_stopped_run_resumes_and_ends_as_an_unbroken_one(examples, tmp_path, m
     assert saved_legs[:4] == [1, 2, 3, 3] and len(list(tmp_path.glob("*/state/*"))) == 2
     assert resumed.model.weights.tobytes() == unbroken.model.weights.tobytes()
     assert resumed.improved_epochs == unbroken.improved_epochs
-    assert_same_rows(resumed.history, unbroken.history)
+    assert_same_rows(*(fit.history.drop("entry_id", "logged_at") for fit in (resumed, unbroken)))
 
 
 def test_other_settings_or_examples_never_resume_a_save(examples, tmp_path):
