@@ -19,7 +19,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SILENT = frozenset(
     "title script style noscript template svg canvas iframe object audio video button select textarea".split()
 )
-_NEVER_FURNITURE = frozenset(("html", "body", "main"))
+_NEVER_FURNITURE = frozenset(("html", "body", "main", "thead", "tr", "th", "pre", "code"))
 
 # Start tags that end these elements where one is left open. Any block ends an open paragraph.
 _IMPLIED_ENDS = {
@@ -27,13 +27,21 @@ _IMPLIED_ENDS = {
     "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
 }
 
+# What a tag or a name says of an element: that it surrounds an article, or that it may.
+FURNITURE, SUSPECT = "furniture", "suspect"
+
 # Words in a class, id or role by which sites name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """
-    navbar navigation breadcrumb breadcrumbs pagination pager toolbar masthead topbar foot contentinfo copyright
-    side aside complementary widget related recommended share sharing social
-    notice alert alertdialog dialog modal popup consent gdpr newsletter subscribe
-    ad ads adbox promo form search login signup reply replies discussion
+    navbar navigation breadcrumb breadcrumbs pagination pager toolbar masthead topbar contentinfo complementary
+    alertdialog popup gdpr newsletter subscribe ad ads adbox promo login signup
+    """.split()
+)
+# These are ordinary words as well, so only as a role do they settle anything.
+_SUSPECT_WORDS = frozenset(
+    """
+    foot copyright side aside widget related recommended share sharing social
+    notice alert dialog modal consent form search reply replies discussion
     """.split()
 )
 # These also count inside a longer word, as in "topnav" or "cookiebar".
@@ -46,27 +54,47 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_SENTENCE_ENDS, _CLOSERS = tuple(".!?…。！？।؟"), "\"'”’»)]"
+_MIN_PLAIN_SHARE = 0.3
+
 
 @dataclass(eq=False)
 class Element:
-    """An element, which holds the lines from ``first`` up to ``stop``."""
+    """An element, which holds the lines from ``first`` up to ``stop``. Its ``anchor`` is its id."""
 
     tag: str
     classes: str
+    anchor: str
     parent: "Element | None"
     first: int
     stop: int = 0
-    is_furniture: bool = False
+    hint: str | None = None
     is_silent: bool = False
     block: "Element | None" = None
 
+    @property
+    def n_lines(self) -> int:
+        return self.stop - self.first
+
+    @property
+    def style(self) -> tuple[str, str]:
+        return self.tag, self.classes
+
+    def holds(self, other: "Element") -> bool:
+        return self.first <= other.first and other.stop <= self.stop
+
 
-@dataclass
 class Line:
-    text: str
-    n_tags: int
-    link_chars: int
-    block: Element
+    """A block of text. It ``is_link`` if it is mostly links; a heading or paragraph only if it is a row of them."""
+
+    def __init__(self, text: str, unlinked: str, n_tags: int, n_links: int, block: Element):
+        self.text, self.n_tags, self.block = text, n_tags, block
+        self.plain_chars = min(len(text), len(unlinked))
+        self.is_heading = block.tag in HEADINGS
+        self.is_link = self.plain_chars < _MIN_PLAIN_SHARE * len(text)
+        if self.is_link and (self.is_heading or block.tag == "p"):
+            self.is_link = n_links > 1 and not any(map(str.isalnum, unlinked))
+        self.is_sentence = not (self.is_heading or self.is_link) and text.rstrip(_CLOSERS).endswith(_SENTENCE_ENDS)
 
 
 class LineParser(HTMLParser):
@@ -74,13 +102,14 @@ class LineParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        root = Element("html", "", None, 0)
+        root = Element("html", "", "", None, 0)
         root.block = root
         self.lines: list[Line] = []
         self.blocks = [root]
         self._open, self._n_open = [root], Counter()
         self._parts: list[str] = []
-        self._n_tags = self._link_chars = 0
+        self._unlinked: list[str] = []
+        self._n_tags = self._n_links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -93,13 +122,16 @@ class LineParser(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        furniture = tag in _FURNITURE_TAGS or (tag not in _NEVER_FURNITURE and _is_named_furniture(tag, values))
-        silent = tag in _SILENT or _is_hidden(values) or (furniture and not is_block)
-        if not (is_block or silent or self._n_open[tag] or (tag == "a" and "href" in values)):
+        # Inside code, names describe its syntax.
+        hint = None if not is_block and (self._n_open["pre"] or self._n_open["code"]) else _hint(tag, values)
+        silent = tag in _SILENT or _is_hidden(values) or (hint == FURNITURE and not is_block)
+        is_link = tag == "a" and "href" in values
+        if not (is_block or silent or is_link or tag == "code" or self._n_open[tag]):
             return
-        outer = self._open[-1]
-        element = Element(tag, values.get("class") or values.get("id", ""), outer.block, len(self.lines))
-        element.is_furniture, element.is_silent = furniture, silent or outer.is_silent
+        self._n_links += is_link
+        outer, anchor = self._open[-1], values.get("id", "")
+        element = Element(tag, values.get("class") or anchor, anchor, outer.block, len(self.lines))
+        element.hint, element.is_silent = hint, silent or outer.is_silent
         element.block = element if is_block else outer.block
         self._open.append(element)
         self._n_open[tag] += 1
@@ -116,7 +148,8 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_silent:
             self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
+            if not self._n_open["a"]:
+                self._unlinked.append(data)
 
     def feed(self, data: str) -> None:
         # Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
@@ -145,21 +178,26 @@ class LineParser(HTMLParser):
     def _end_line(self) -> None:
         """Tags that enclose no text count towards the next line that has some."""
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._n_tags, min(self._link_chars, len(text)), self._open[-1].block))
+            unlinked = text if len(self._unlinked) == len(self._parts) else " ".join("".join(self._unlinked).split())
+            self.lines.append(Line(text, unlinked, self._n_tags, self._n_links, self._open[-1].block))
             self._n_tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._unlinked, self._n_links = [], [], 0
 
 
-def _is_named_furniture(tag: str, values: dict[str, str]) -> bool:
-    if not values:
-        return False
+def _hint(tag: str, values: dict[str, str]) -> str | None:
+    if tag in _FURNITURE_TAGS:
+        return FURNITURE
+    if not values or tag in _NEVER_FURNITURE:
+        return None
     if values.get("aria-label", "").lower() in _FURNITURE_LABELS or any(key.startswith("data-ad-") for key in values):
-        return True
+        return FURNITURE
     # The id of a heading usually repeats its text.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
     names = _STATE_NAME.sub("", " ".join(values.get(key, "") for key in keys))
-    words = map(str.lower, _NAME_WORD.findall(names))
-    return any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in words)
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    if words & _FURNITURE_WORDS or any(map(_FURNITURE_STEM.search, words)) or values.get("role") in _SUSPECT_WORDS:
+        return FURNITURE
+    return SUSPECT if words & _SUSPECT_WORDS else None
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

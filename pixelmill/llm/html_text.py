@@ -1,15 +1,13 @@
 """Extract the main text of web pages by their text-to-tag ratios (Weninger, Hsu and Han 2010).
 
-Each line's ratio of text to tags is smoothed with its neighbours', and the values are split into a low
-and a high cluster. The lines of the high cluster vote for the element that groups them. The winning
-region is kept whole, so that headings and short paragraphs stay although their own ratios are low.
+Each line's ratio of text to tags is smoothed with its neighbours', and the values are split into a low and a high
+cluster. Every region in which the high lines prevail is content, however many there are, and so are the low lines
+between them: headings, short paragraphs, lists and tables. Markup takes plain furniture out beforehand (see
+:mod:`pixelmill.llm.html_outline`), and says where the article must end.
 """
 
 import math
-import re
-from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import decodable
-from pixelmill.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, LineParser
+from pixelmill.llm.html_lines import CONTAINERS, Element
+from pixelmill.llm.html_outline import Outline
 
 DEFAULT_SIGMA = 1.0
 
-# How much more text counts when it stands in an <article>, and when its region holds the headline.
-_ARTICLE_WEIGHT = 8
-_HEADLINE_WEIGHT = 4
+# The ratio of a line counts this much if the name of a block around it hints at furniture.
+_SUSPECT_SHARE = 0.5
 
-_WHOLE_PAGE = ("html", "body")
-_ARTICLE_NAME = re.compile("article|main|post|entry|story")
+# A region with a better heading can be the heart of the article, if it has this share of the densest one's text.
+_MIN_CORE_SHARE = 1 / 16
 
-# Whole headings that announce comments or further reading, and whole lines that label an advert.
-_CAPTION = re.compile(
-    r"[\W\d]*(?:(?:reader |user )?comments?|replies|leave a (?:reply|comment)|kommentare|commentaires|comentarios"
-    r"|(?:related|more|popular|recent) (?:articles|posts|stories)|you (?:may|might) also like|share this)[\W\d]*",
-    re.IGNORECASE,
-)
-_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored|anzeige|werbung|publicité|publicidad)\W*", re.IGNORECASE)
+# A line that ends no sentence and is no longer than this is taken for a label.
+_LABEL_CHARS = 80
 
-_MAX_LINES_IN_ADVERT = 3
-_MAX_LINK_SHARE = 0.7
-_MAX_TAGS_IN_LINKED_PARAGRAPH = 7
-_MAX_LINES_UNDER_HEADLINE = 5
+_NO_HEADING = "h7"
 
 
 def extract_text(pages: DataFrame, sigma: float = DEFAULT_SIGMA) -> DataFrame:
@@ -47,7 +37,7 @@ def extract_text(pages: DataFrame, sigma: float = DEFAULT_SIGMA) -> DataFrame:
 
     ``sigma`` is the width of the smoothing, in lines. Pages of any length are read whole, and broken markup
     is read as far as it makes sense. Null or empty html, or a page with nothing but menus and the like, gives
-    an empty text. Repeated rows stay, and a column named ``text`` is replaced.
+    an empty text. Repeated rows stay, a column named ``text`` is replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -58,16 +48,22 @@ def extract_text(pages: DataFrame, sigma: float = DEFAULT_SIGMA) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = DEFAULT_SIGMA) -> str:
-    page = _Page(html)
-    weights = np.array([page.weight(line) for line in page.lines], float)
-    if not weights.any():
+    page = Outline(html)
+    ratios = line_ratios(page)
+    if not ratios.any():
         return ""
-    # Logarithms keep one very long paragraph from forming the high cluster alone.
-    ratios = np.log1p(weights / [max(1, line.n_tags) for line in page.lines])
     smoothed = smooth(ratios, sigma)
-    threshold = min(cluster_threshold(smoothed), smoothed[weights > 0].max())
-    votes = np.where(smoothed >= threshold, weights, 0)
-    return "\n".join(line.text for line in page.content(votes.tolist()))
+    threshold = min(cluster_threshold(smoothed), smoothed[ratios > 0].max())
+    return "\n".join(page.lines[place].text for place in _Article(page, (smoothed >= threshold).tolist()).places())
+
+
+def line_ratios(page: Outline) -> np.ndarray:
+    """Each line's characters outside links and furniture, per tag.
+
+    They are given as logarithms, which keeps one very long paragraph from forming the high cluster alone.
+    """
+    shares = (page.is_text(line) * (_SUSPECT_SHARE if page.suspect[line.block] else 1) for line in page.lines)
+    return np.log1p([share * line.plain_chars / max(1, line.n_tags) for share, line in zip(shares, page.lines)])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -78,132 +74,142 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The lowest value of the upper cluster, in the split into two that leaves the least variance."""
-    ordered = np.sort(values)
-    if ordered[0] == ordered[-1]:
-        return ordered[0]
-    n_low = np.arange(1, len(ordered))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (n_low * n_low[::-1])
-    return ordered[1 + separation.argmax()]
-
-
-class _Page:
-    """The lines of a page, and for each block the region it belongs to and whether it is furniture."""
-
-    def __init__(self, html: str):
-        parser = LineParser()
-        parser.feed(html)
-        parser.close()
-        self.lines, self._blocks = parser.lines, parser.blocks
-        self._chars_before = [0, *accumulate(len(line.text) for line in self.lines)]
-        self._h1_before = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
-
-        root = self._blocks[0]
-        self._region, self._furniture, announced = {root: root}, {root: None}, set(self._announced())
-        for block in self._blocks[1:]:
-            outer = self._region[block.parent]
-            opens_region = block.tag == "article" or (outer.tag != "article" and self._groups_lines(block))
-            self._region[block] = block if opens_region else outer
-            own = block if (block.is_furniture or block in announced) and not self._wraps_page(block) else None
-            self._furniture[block] = self._furniture[block.parent] or own
-        headlines = (line for line in self.lines if line.block.tag == "h1" and self._is_text(line))
-        self._headed = {self._region[line.block] for line in headlines}
-
-        # Articles that stand in a row, without the headline, are teasers or comments.
-        articles = [block for block in self._blocks if block.tag == "article"]
-        in_row = Counter(article.parent for article in articles)
-        self._stories = {article for article in articles if in_row[article.parent] == 1 or article in self._headed}
-
-    def weight(self, line: Line) -> int:
-        """The characters of a line that count as text. Those of links and furniture do not."""
-        if not self._is_text(line):
-            return 0
-        region = self._region[line.block]
-        factor = _ARTICLE_WEIGHT if region in self._stories else 1
-        return (len(line.text) - line.link_chars) * factor * (_HEADLINE_WEIGHT if region in self._headed else 1)
-
-    def content(self, votes: list[float]) -> list[Line]:
-        """The text lines of the region with the most votes and of its like-named siblings, under their headline."""
-        by_region, by_style = Counter(), Counter()
-        for line, vote in zip(self.lines, votes):
-            by_region[self._region[line.block]] += vote
-            by_style[_style(line.block)] += vote
-        [(best, most)] = by_region.most_common(1)
-
-        def continues(region: Element) -> bool:
-            alike = region.parent is best.parent and _style(region) == _style(best)
-            is_named = region.tag == "section" or (region.tag != "article" and region.classes != "")
-            under_headline = region.parent in self._headed and region.parent.tag not in _WHOLE_PAGE
-            is_wrapped_paragraph = under_headline and _n_lines(region) == _n_lines(best) == 1
-            return alike and (is_named or is_wrapped_paragraph or 2 * by_region[region] >= most)
-
-        def is_inset(line: Line) -> bool:
-            """An article within the article, a region beside loose paragraphs, or a one-line box with few votes."""
-            if best.tag == "article":
-                return self._region[line.block].parent is not best.parent
-            if best.tag in _WHOLE_PAGE and self._region[line.block] is not best:
-                is_only_headline = line.block.tag == "h1" and self._h1_before[-1] == 1
-                return not is_only_headline and 4 * by_region[self._region[line.block]] < most
-            is_box = line.block.tag == "div" and line.block.classes != "" and line.block is not best
-            return is_box and 4 * by_style[_style(line.block)] < most
-
-        regions = [block for block in self._blocks if block is best or continues(block)]
-        places = [*self._lead(regions[0].first, best), *(i for r in regions for i in range(r.first, r.stop))]
-        return [line for line in map(self.lines.__getitem__, places) if self._is_text(line) and not is_inset(line)]
-
-    def _announced(self) -> Iterator[Element]:
-        """Furniture that only its words give away: a labelled advert, or a caption and the blocks under it.
-
-        A caption holds among its siblings until the headline, or a heading of its own rank or higher.
-        """
-        captions: dict[Element, str] = {}
-        for block in filter(_n_lines, self._blocks[1:]):
-            opening = self.lines[block.first]
-            if self._has_headline(block):
-                captions.pop(block.parent, None)
+    """The lowest value of the upper cluster, in the split into two that leaves the least squared error.
+
+    The lower cluster's centre is held at zero, so a page that is all article is not split in two.
+    """
+    falling = np.sort(values)[::-1]
+    return falling[(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)).argmax()]
+
+
+class _Article:
+    """The content of a page, given which of its lines are ``high``.
+
+    The ``core`` is the region of high lines that most looks like an article's. Its ``home`` also holds the headline,
+    and is the article as far as markup shows. Further regions may lie anywhere within ``reach``.
+    """
+
+    def __init__(self, page: Outline, high: list[bool]):
+        self._page, self._high = page, high
+        self._is_text = list(map(page.is_text, page.lines))
+        self._members = defaultdict(list)
+        for place, line in enumerate(page.lines):
+            if self._is_text[place] or not page.furniture[line.block]:
+                self._members[page.region[line.block]].append(place)
+
+        self._core = self._find_core()
+        self._start = self._find_start()
+        around = [self._core]
+        while around[-1].parent:
+            around.append(around[-1].parent)
+        around = [block for block in around if block.first <= self._start]
+        self._home = next((block for block in around if block.tag in ("article", "main")), around[0])
+        self._reach = self._home
+        if self._home.tag not in ("article", "main"):
+            # A column with a headline and paragraphs of its own is complete. A mere lead goes on in its neighbours.
+            is_lead = sum(map(self._is_prose, range(self._home.first, self._home.stop))) < 2
+            columns = around if is_lead else [block for block in around if not page.is_whole_page(block)]
+            self._reach = next(reversed(columns), self._home)
+
+    def places(self) -> list[int]:
+        """The lines of the chosen regions, and the lines between them. At either end, sparse boxes are left out."""
+        page, lines = self._page, self._page.lines
+        chosen = {region for region in self._members if self._is_chosen(region)}
+        verdicts = {suspect: self._is_cleared(suspect) for suspect in set(page.suspect.values())}
+        possible = [
+            place
+            for place in range(self._start, self._reach.stop)
+            if self._is_text[place] and verdicts[page.suspect[lines[place].block]] and not self._is_foreign(place)
+        ]
+        inside = [place for place in possible if page.region[lines[place].block] in chosen]
+        prose_styles = {lines[place].block.style for place in inside if self._is_prose(place)}
+
+        def is_firm(place: int) -> bool:
+            block = lines[place].block
+            is_box = block.tag in CONTAINERS and block.tag != "td" and block is not self._core
+            return not is_box or block.style in prose_styles
+
+        firm = list(filter(is_firm, inside)) or inside
+        first = self._start if lines[self._start].is_heading else min(firm, default=0)
+        return [place for place in possible if first <= place <= max(firm[-1:], default=-1)]
+
+    def _find_core(self) -> Element:
+        page, votes, ranks, leading = self._page, Counter(), defaultdict(lambda: _NO_HEADING), _NO_HEADING
+        for place, line in enumerate(page.lines):
+            region = page.region[line.block]
+            if not self._is_text[place]:
+                leading = leading if page.furniture[line.block] and not line.is_link else _NO_HEADING
                 continue
-            if block.tag in HEADINGS and block.tag <= captions.get(block.parent, "h6"):
-                captions.pop(block.parent, None)
-                if _CAPTION.fullmatch(opening.text):
-                    captions[block.parent] = block.tag
-            is_small_box = opening.block is block and _n_lines(block) <= _MAX_LINES_IN_ADVERT
-            if block.parent in captions or (is_small_box and _ADVERT_LABEL.fullmatch(opening.text)):
-                yield block
-
-    def _lead(self, first: int, region: Element) -> list[int]:
-        """The headline shortly before a region that has none, and the paragraphs between the two."""
-        if region not in self._headed:
-            for place in reversed(range(max(0, first - _MAX_LINES_UNDER_HEADLINE), first)):
-                if self.lines[place].block.tag == "h1":
-                    return [i for i in range(place, first) if self.lines[i].block.tag not in CONTAINERS]
-        return []
-
-    def _is_text(self, line: Line) -> bool:
-        if furniture := self._furniture[line.block]:
-            # An article's own header holds its headline.
-            own, around = " ".join(_style(furniture)), " ".join(_style(self._region[furniture]))
-            return line.block.tag == "h1" and "header" in own and bool(_ARTICLE_NAME.search(own + around))
-        is_prose = line.block.tag in ("p", "h1") and line.n_tags <= _MAX_TAGS_IN_LINKED_PARAGRAPH
-        return is_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
-
-    def _groups_lines(self, block: Element) -> bool:
-        """A container that holds a single line of its own serves as a paragraph."""
-        is_paragraph = _n_lines(block) == 1 and self.lines[block.first].block is block
-        return block.tag in CONTAINERS and not is_paragraph
-
-    def _wraps_page(self, block: Element) -> bool:
-        """Whatever it is called, an element with the headline and most of the text is no furniture."""
-        chars = self._chars_before[block.stop] - self._chars_before[block.first]
-        can_wrap = block.tag in ("div", "section", "form", "article")
-        return can_wrap and self._has_headline(block) and 2 * chars > self._chars_before[-1]
-
-    def _has_headline(self, block: Element) -> bool:
-        return self._h1_before[block.stop] > self._h1_before[block.first]
-
-
-def _n_lines(block: Element) -> int:
-    return block.stop - block.first
-
-
-def _style(block: Element) -> tuple[str, str]:
-    return block.tag, block.classes
+            leading = min(leading, line.block.tag) if line.is_heading else leading
+            ranks[region] = min(ranks[region], leading)
+            if self._high[place] or region.tag == "article":
+                votes[region, bool(page.entry[line.block] or page.suspect[line.block])] += line.plain_chars
+            leading = _NO_HEADING if self._is_prose(place) else leading
+
+        def merit(candidate: tuple[Element, bool]) -> tuple:
+            region, is_doubtful = candidate
+            return region.tag != "article" or is_doubtful, ranks[region], is_doubtful, -votes[candidate]
+
+        enough = _MIN_CORE_SHARE * max(votes.values())
+        is_marked_up = {(region, False) for region in ranks if region.tag == "article" and ranks[region] == "h1"}
+        return min((found for found in votes if votes[found] >= enough or found in is_marked_up), key=merit)[0]
+
+    def _find_start(self) -> int:
+        """The place of a heading before the core that outranks the core's own, or else the first that may count.
+
+        A menu between the two makes such a heading the name of the site, if the core can do without it.
+        """
+        page, core = self._page, self._core
+        own = [place for place in self._members[core] if self._is_text[place]]
+        opening, ranks = page.lines[own[0]], [page.lines[p].block.tag for p in own if page.lines[p].is_heading]
+        start, rank = None, min(ranks) if opening.is_heading or "h1" in ranks else _NO_HEADING
+        column, is_cut_off = core, False
+        while column.parent and not page.is_whole_page(column.parent):
+            column = column.parent
+        top = own[0] if page.is_whole_page(core) else column.first
+        for place in reversed(range(own[0])):
+            line = page.lines[place]
+            is_cut_off |= line.is_link
+            is_near = not is_cut_off or (line.block.tag == "h1" and (place >= top or not opening.is_heading))
+            if line.is_heading and self._is_text[place] and line.block.tag < rank and is_near:
+                start, rank = place, line.block.tag
+        if start is None:
+            return core.first if rank == "h1" or core.tag == "article" else column.first
+        return start
+
+    def _is_chosen(self, region: Element) -> bool:
+        page, core, members = self._page, self._core, self._members[region]
+        if region is core or (core.holds(region) and not page.is_whole_page(core)):
+            return True
+        if any(page.entry[page.lines[place].block] for place in members) and not page.entry[core]:
+            return False
+        n_high = sum(self._high[place] and self._is_text[place] for place in members)
+        if 2 * n_high > len(members) and any(map(self._is_prose, members)):
+            return True
+        # Low lines at an end of the article have no high ones beyond them, so there the markup has to vouch for them.
+        is_named = region.tag == "section" or region.classes != ""
+        is_sequel = region.parent is core.parent and region.style == core.style and is_named
+        is_at_home = self._home.holds(region) and not page.is_whole_page(self._home)
+        return (is_sequel or is_at_home) and all(self._is_text[place] for place in members)
+
+    def _is_cleared(self, suspect: Element | None) -> bool:
+        """A doubtful name does not count against the core, nor against a section of prose at home with it."""
+        if suspect is None or suspect.holds(self._core):
+            return True
+        places = range(suspect.first, suspect.stop)
+        is_section = suspect.tag == "section" or self._page.lines[suspect.first].is_heading
+        is_dense = sum(map(self._is_prose, places)) + is_section >= 2
+        is_mostly_text = 2 * sum(self._is_text[place] for place in places) > len(places)
+        return self._home.holds(suspect) and is_mostly_text and (is_dense or self._page.is_titled(suspect))
+
+    def _is_foreign(self, place: int) -> bool:
+        """Whether a line belongs to another article, such as a teaser or a comment."""
+        region = self._page.region[self._page.lines[place].block]
+        is_peer = region.parent is self._core.parent and self._page.entry[self._core] is not None
+        return region.tag == "article" and region is not self._core and not is_peer
+
+    def _is_prose(self, place: int) -> bool:
+        """Whether a line is high by its own text too, and not only through its neighbours."""
+        line = self._page.lines[place]
+        is_long = line.is_sentence or line.plain_chars > _LABEL_CHARS
+        return self._high[place] and self._is_text[place] and not line.is_heading and is_long

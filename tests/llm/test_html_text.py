@@ -1,5 +1,7 @@
 import html
+import math
 import re
+from statistics import pvariance
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelmill.llm import html_text, jobs
+from pixelmill.llm.html_outline import Outline
 from pixelmill.llm.html_text import main_text
 from tests.llm.texts import LONG_TEXT, pages, prose
 from tests.support import column_of, read_rows, rows_of
@@ -62,6 +65,98 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def paragraphs(*seeds: int) -> str:
+    return "".join(f"<p>{prose(seed, 29)}</p>" for seed in seeds)
+
+
+H2, COLUMN = "<h2>A headline</h2>", f"<div>{MENU}</div>"
+FACTS = "".join(f"<p>Fact {n}</p>" for n in range(9))
+LINKED = "".join(f"<a href=/{n}><b>the study of {n}</b></a> and " for n in range(9))
+CARDS = "".join(f"<div><div>Reader {n}</div>{paragraphs(40 + n, 50 + n)}<a href=#>Reply</a></div>" for n in range(7))
+BYLINE = "<div><span>Filed</span> <i>today</i></div><div><b>Print</b> <b>Mail</b></div>"
+PROMOTION = f"<div><a href=/shop>Shop</a>{paragraphs(60)}<a href=/more>More</a></div>"
+NEWS = "<div>" + "".join(f"<p>{prose(70 + n, 8)}</p>{'<div><a href=x>More</a></div>' * (n < 3)}" for n in range(4))
+HOURS = "".join(f"<p><b>Day {n}:</b> <i>open</i>.</p>" for n in range(7))
+INTERVIEW = f"<div class=talk><h3>Asked</h3>{paragraphs(7)}<p>Why?</p>{paragraphs(8)}<p>So?</p>{paragraphs(9)}</div>"
+
+# In each page, the article is what stands between « and ».
+MARKED_PAGES = {
+    **{
+        f"a section on {title}": f"{COLUMN}<article>«{H1}{BODY}<section id={title.replace(' ', '-')}><h2>{title}</h2>"
+        f"{paragraphs(6)}</section>»</article>"
+        for title in ("discussion", "related work", "side effects", "social history", "binary search", "cookie dough")
+    },
+    "a section with a doubtful name": f"<div>«{H1}{BODY}<div class=related-work>{paragraphs(6, 7)}</div>{BODY}»</div>",
+    "boxes with doubtful names": f"""<div>«{H1}»<div class=notice>{REMARK}</div>«{BODY}»<div class=share>Share it.</div>
+        «{BODY}»<div class=related>{ASIDE}</div></div><div class=side><h3>About</h3>{paragraphs(6, 7)}</div>""",
+    "a misnamed article": f'{COLUMN}<article class="post comments-open">«{H2}{BODY}»</article><ol id=comments>{THREAD}',
+    "a misnamed post": f'<div class="post comments-open">«{H2}{BODY}»</div><div id=comments>{CARDS}</div>',
+    "a form without a main headline": f"<form>{COLUMN}<div>«{H2}{BODY}»</div><div class=ad>{REMARK}</div></form>",
+    "a misnamed wrapper": f"«{H1}<div class=content-sidebar-wrap><div>{BODY}</div>»<aside>{ASIDE}</aside></div>",
+    "three parts": f"""{COLUMN}<main>«{H1}<div class=intro>{paragraphs(6)}</div><div class=body>{BODY * 3}</div>
+        <div class=ending><p>Thanks.</p></div>»</main><div>Imprint</div>""",
+    "three parts in a column": f"""{COLUMN}<div>«<div class=intro>{H1}{paragraphs(6)}</div><div class=body>{BODY * 3}
+        </div><div class=ending>{paragraphs(7, 8)}</div>»{PROMOTION}<div>{ASIDE}</div></div>""",
+    "an interview goes on": f"{COLUMN}<div>«<div class=story>{H1}{paragraphs(*range(5))}</div>{INTERVIEW}»</div>",
+    "a news ticker beside": f"{COLUMN}<div><div>«{H1}{paragraphs(*range(5))}»</div>{COLUMN}{NEWS}</div>{COLUMN}</div>",
+    "opening hours beside": f"{COLUMN}<div><div>«{H1}{paragraphs(*range(5))}»</div><div>{HOURS}</div></div>{COLUMN}",
+    "unnamed trimmings": f"{COLUMN}<div>«{H1}{paragraphs(6, 7, 8)}»{BYLINE}</div>",
+    "linked headings and sources": f'<article>«{H1}{BODY}<h2><a href="#m">Methods used</a></h2><p>{LINKED}ours.</p>»',
+    "a table and code": f"""<div>«{H1}{BODY}<table><tr class=header><th>Year<th>Crop<tr><td>1900<td>Rye</table>
+        <pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>{BODY}»</div>""",
+    "a long thread beside": f"{COLUMN}<div>«{H2}{BODY}»</div><div><ol>{THREAD}</ol></div>",
+    "long plain comments beside": f"{COLUMN}<div>«{H2}{BODY}»</div><div>{paragraphs(*range(20, 32))}</div>",
+    "comment cards in the same column": f"{COLUMN}<main><div>«{H2}{BODY}»</div><div>{CARDS}</div></main>",
+    "many lines under the headline": f"{COLUMN}«{H1}{FACTS}<div class=b>{BODY}</div>»",
+    "a long labelled advert": f"<article>«{H1}{BODY}»<div><span>Advertisement</span>{FACTS}</div>«{BODY}»</article>",
+    "the name of the site": f"<div><h1>Site</h1>{MENU}</div><div>«{H2}{BODY}»</div><div><p>Imprint</p></div>",
+}
+
+
+def misread_pages() -> list[str]:
+    def is_right(page: str) -> bool:
+        article = re.sub("</?(?:a|b|span|code)\\b[^>]*>", "", "".join(re.findall("(?s)«(.*?)»", page)))
+        expected = filter(None, map(str.strip, re.split("<[^>]*>", article)))
+        return main_text(re.sub("[«»]", "", page)) == "\n".join(expected)
+
+    return [name for name, page in MARKED_PAGES.items() if not is_right(page)]
+
+
+def test_whole_articles_are_found_whatever_their_parts_are_called():
+    assert misread_pages() == []
+
+
+def test_pages_are_misread_without_the_smoothing(monkeypatch):
+    monkeypatch.setattr(html_text, "smooth", lambda values, sigma: values)
+    assert "an interview goes on" in misread_pages()
+
+
+def test_pages_are_misread_without_the_threshold(monkeypatch):
+    monkeypatch.setattr(html_text, "cluster_threshold", lambda values: -math.inf)
+    assert "opening hours beside" in misread_pages()
+
+
+@given(st.lists(st.tuples(st.integers(1, 400), st.integers(0, 9)), min_size=2, max_size=25), st.floats(0.3, 3))
+def test_ratios_smoothing_and_clusters_equal_brute_force(lines, sigma):
+    page = Outline("".join(f"<p>{'<b>' * n_inline}{'x' * n_chars}" for n_chars, n_inline in lines))
+    ratios = [math.log(1 + n_chars / (1 + n_inline)) for n_chars, n_inline in lines]
+    assert html_text.line_ratios(page) == pytest.approx(ratios)
+
+    def mean_around(i: int) -> float:
+        near = [j for j in range(len(ratios)) if abs(i - j) <= math.ceil(3 * sigma)]
+        weights = [math.exp(-(((i - j) / sigma) ** 2) / 2) for j in near]
+        return sum(weight * ratios[j] for weight, j in zip(weights, near)) / sum(weights)
+
+    smoothed = html_text.smooth(np.array(ratios), sigma)
+    assert smoothed == pytest.approx([mean_around(i) for i in range(len(ratios))])
+
+    def spread(cut: float) -> float:
+        low, high = smoothed[smoothed < cut].tolist(), smoothed[smoothed >= cut].tolist()
+        return sum(value**2 for value in low) + len(high) * pvariance(high)
+
+    assert spread(html_text.cluster_threshold(smoothed)) == pytest.approx(min(map(spread, smoothed)), abs=1e-9)
+
+
 def test_unnamed_neighbours_stay_out_even_without_a_headline():
     assert main_text(LAYOUTS["no attributes"].replace("h1>", "h2>")) == EXPECTED
 
