@@ -1,192 +1,113 @@
 """Find benchmark items in documents, even where some of their words were changed.
 
-Texts are compared as sequences of words, without case, punctuation or layout. An item that may differ
-by k words is cut into k + 1 pieces. No k edits can touch them all, so every match contains one piece
-exactly. Only the surroundings of such hits are verified, with Myers' bit-parallel edit distance.
+Tasks turn the items into compact blocks in the shared folder (see :mod:`pixelmill.llm.item_matcher`). The
+documents are then read and split into words once, however large the benchmark is, and each batch of them is
+matched against one block after the other. No document is shuffled, and no item passes through the application.
+
+Texts without words, and null ones, match nothing on either side. Texts and items of any length are compared
+whole. Each row is judged by its own text, whatever its id; items that share an id count as one. Without items
+nothing matches, and without documents there are no rows.
 """
 
-import re
-import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import chain
 
-import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
-from pixelmill.llm.corpus import decodable, row_key
-from pixelmill.llm.tasks import per_worker
-from pixelmill.operators.joins import lookup, sparse_lookup
+from pixelmill.llm import tasks
+from pixelmill.llm.corpus import decodable
+from pixelmill.llm.item_matcher import Matcher, word_hashes
+from pixelmill.sources.files import full_uri, open_file
+from pixelmill.sources.tables import make_folder
+
+BLOCK_BYTES = 16 << 20
 
-# Kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(f"[^\\W{_UNSPACED}]+|[{_UNSPACED}]")
+# A worker keeps so many blocks, and reads any others anew for each batch of documents.
+_RESIDENT_BLOCKS = 4
 
-_LEAKS = pa.schema({"row_key": pa.string(), "item_id": pa.int64(), "distance": pa.int32()})
+_LEAKS = "array<struct<distance: int, item_id: bigint, item_words: int>>"
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """How much of an item may be inserted, removed or replaced, and how many of its words must survive.
+    """The share of an item's words that may be inserted, removed or replaced, rounded down to whole words.
 
-    An item of fewer than ``min_words`` words proves nothing inside a longer text; it only matches a
-    document that has no other words.
+    Every item is searched for, however short. Where items of a few words would flag ordinary text, a caller
+    can have those of fewer than ``min_words`` left out of the results.
     """
 
     error_rate: float = 0.25
-    min_words: int = 6
+    min_words: int = 1
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1 or self.min_words < 1:
             raise ValueError("error_rate must be at least 0 and under 1, and min_words positive")
 
-    def budget(self, n_words: int) -> int:
-        return min(int(self.error_rate * n_words), n_words - self.min_words)
-
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """A row per document and item found in it: ``row_key``, ``item_id`` and ``distance`` in words.
-
-    The items are taken in blocks of about ``block_bytes``, each with its own pass over the documents, so a
-    benchmark of any size fits in memory. Texts without words, and null ones, match nothing on either side.
-    Repeated rows and items give one result.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(row_key().alias("row_key"), decodable("text").alias("text"))
-    items = benchmark.where(F.isnotnull("text")).select(F.col("item_id").cast("bigint"), "text")
-    n_blocks = 1 + items.agg(F.zeroifnull(F.sum(16 + F.octet_length("text")))).first()[0] // block_bytes
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-
-    def search(block: int) -> DataFrame:
-        listed = [tuple(item) for item in items.where(block_of_item == block).distinct().collect()]
-        matcher = per_worker(spark, listed, lambda held: Matcher(held, tolerance))
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                leaks = [
-                    {"row_key": key.as_py(), "item_id": item_id, "distance": distance}
-                    for key, text in zip(*batch.columns)
-                    for item_id, distance in matcher().matches(text.as_py())
-                ]
-                yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
-
-        return workspace.stage(texts.mapInArrow(scan, "row_key string, item_id bigint, distance int"))
-
-    with workspace.staging(spark) as keep:
-        found = reduce(DataFrame.unionByName, map(search, range(n_blocks)))
-        return keep(found.groupBy("row_key", "item_id").agg(F.min("distance").alias("distance")))
+    """A row per input row and item found in it: ``doc_id``, ``distance`` in words, ``item_id`` and ``item_words``."""
+    return docs.select("doc_id", F.inline(_leaks(benchmark, tolerance, block_bytes)))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """A row per input row: ``doc_id``, ``contaminated``, ``n_items`` and the closest match, if any.
 
-    That is given as ``item_id`` and ``distance``; the lowest id wins a tie. Other columns are ignored.
+    That is given as ``item_id``, ``distance`` and ``item_words``; the lowest id wins a tie. Other columns are ignored.
     """
-    closest = F.min(F.struct("distance", "item_id")).alias("closest")
-    leaks = find_leaks(docs, benchmark, tolerance).groupBy("row_key").agg(F.count("*").alias("n"), closest)
-    keys = docs.select("doc_id", row_key().alias("row_key"))
-    return lookup(keys, workspace.stage(leaks), ["row_key"], "left").select(
-        "doc_id",
-        F.isnotnull("n").alias("contaminated"),
-        F.zeroifnull("n").alias("n_items"),
-        "closest.item_id",
-        "closest.distance",
-    )
+    found = docs.select("doc_id", _leaks(benchmark, tolerance).alias("leaks"))
+    n_items, closest = F.array_size("leaks").cast("bigint"), F.array_min("leaks")
+    details = (closest[name].alias(name) for name in ("item_id", "distance", "item_words"))
+    return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), *details)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that contain no item, unchanged. Each is judged by its own text, whatever its id."""
-    leaked = workspace.stage(find_leaks(docs, benchmark, tolerance).groupBy("row_key").count())
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return sparse_lookup(rows, leaked, ["row_key"]).where(F.isnull("count")).select("row.*")
-
-
-def plain_words(text: str) -> list[str]:
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
-
-
-class Matcher:
-    """The pieces of some items in one automaton, which finds them all in a single pass over a text."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], tolerance: Tolerance):
-        ids = defaultdict(list)
-        for item_id, text in items:
-            ids[" ".join(plain_words(text))].append(item_id)
-        ids.pop("", None)
-        self._ids, self._tolerance = dict(ids), tolerance
-
-        # For each piece: its items, and how far before and after the piece's end a match can reach.
-        reaches = defaultdict(list)
-        for item in ids:
-            words = item.split()
-            n, budget = len(words), tolerance.budget(len(words))
-            cuts = [n * piece // (budget + 1) for piece in range(budget + 1)]
-            for start, stop in pairwise([*cuts, n]):
-                reaches[f" {' '.join(words[start:stop])} "].append((item, stop + budget, n - stop + budget))
-        self._automaton = ahocorasick.Automaton()
-        for piece, reach in reaches.items():
-            self._automaton.add_word(piece, reach)
-        self._automaton.make_automaton()
-
-    def matches(self, text: str) -> Iterator[tuple[int | None, int]]:
-        """The id and the least distance of every item that the text contains."""
-        words = plain_words(text)
-        if len(words) < self._tolerance.min_words:
-            yield from ((item_id, 0) for item_id in self._ids.get(" ".join(words), ()))
-            return
-        for item, windows in self._candidates(words).items():
-            pattern = item.split()
-            distance = min(least_distance(pattern, words[start:stop]) for start, stop in _merged(windows))
-            if distance <= self._tolerance.budget(len(pattern)):
-                yield from ((item_id, distance) for item_id in self._ids[item])
-
-    def _candidates(self, words: list[str]) -> dict[str, set[tuple[int, int]]]:
-        line, windows = f" {' '.join(words)} ", defaultdict(set)
-        position = counted_to = 0
-        for end, reach in self._automaton.iter(line) if len(self._automaton) else ():
-            position, counted_to = position + line.count(" ", counted_to, end), end
-            for item, before, after in reach:
-                windows[item].add((max(0, position - before), position + after))
-        return windows
-
-
-def least_distance(pattern: Sequence[str], text: Sequence[str]) -> int:
-    """The least edit distance between a non-empty pattern and any stretch of the text (Myers 1999).
-
-    A column of the distance table is held as two bit vectors: where it rises, and where it falls.
-    """
-    places = defaultdict(int)
-    for place, word in enumerate(pattern):
-        places[word] |= 1 << place
-    ones, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls = ones, 0
-    least = distance = len(pattern)
-    for word in text:
-        equal = places.get(word, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        if grows & last:
-            distance += 1
-        elif shrinks & last:
-            distance -= 1
-            least = min(least, distance)
-        falls = (grows << 1) & level & ones
-        rises = ((shrinks << 1) | ~((grows << 1) | level)) & ones
-    return least
-
-
-def _merged(windows: set[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for start, stop in sorted(windows):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], stop)
-        else:
-            merged.append([start, stop])
-    return merged
+    """The rows that contain no item, with all their columns."""
+    return docs.where(F.array_size(_leaks(benchmark, tolerance)) == 0)
+
+
+def _leaks(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int = BLOCK_BYTES) -> Column:
+    """The items in a row's ``text``."""
+    blocks = _write_blocks(benchmark, tolerance.error_rate, block_bytes)
+    resident = tasks.per_worker(benchmark.sparkSession, blocks[:_RESIDENT_BLOCKS], lambda held: list(map(_read, held)))
+    leaks_type = tasks.arrow_schema(f"leaks {_LEAKS}").field(0).type
+
+    @F.arrow_udf(_LEAKS)
+    def search(texts: pa.Array) -> pa.Array:
+        hashed = [word_hashes(text.as_py()) for text in texts]
+        found = [{} for _ in hashed]
+        for matcher in chain(resident(), map(_read, blocks[_RESIDENT_BLOCKS:])):
+            for words, leaks in zip(hashed, found):
+                for item_id, distance, item_words in matcher.matches(words):
+                    if item_words >= tolerance.min_words:
+                        leak = distance, item_id, item_words
+                        leaks[item_id] = min(leak, leaks.get(item_id, leak))
+        return pa.array([list(leaks.values()) for leaks in found], leaks_type)
+
+    # Marked like this, the search is not run a second time for a filter on its result.
+    return search.asNondeterministic()(decodable("text"))
+
+
+def _write_blocks(benchmark: DataFrame, error_rate: float, block_bytes: int) -> list[str]:
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("bigint"), decodable("text").alias("text")).distinct()
+    n_blocks = 1 + items.agg(F.zeroifnull(F.sum(16 + F.octet_length("text")))).first()[0] // block_bytes
+    folder = full_uri(spark, make_folder(spark, workspace.stage_folder(spark)))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if listed := [tuple(item.values()) for batch in batches for item in batch.to_pylist()]:
+            name = tasks.publish(folder, "items", ".npz", [Matcher.of(listed, error_rate).to_bytes()])
+            yield pa.record_batch({"uri": [f"{folder}/{name}"]})
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).cast("int")
+    return [row.uri for row in items.repartitionById(n_blocks, block).mapInArrow(write, "uri string").collect()]
+
+
+def _read(uri: str) -> Matcher:
+    with open_file(uri) as file:
+        return Matcher.from_bytes(file.read())

@@ -1,16 +1,17 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pixelmill.llm import decontamination, jobs
-from pixelmill.llm.decontamination import Matcher, Tolerance, least_distance
-from pixelmill.operators import joins
+from pixelmill.llm import decontamination, item_matcher, jobs
+from pixelmill.llm.decontamination import Tolerance
+from pixelmill.llm.item_matcher import Matcher, least_distance, word_hashes
 from pixelmill.sources.tables import small_frame
-from tests.llm.texts import ITEM, LONG_TEXT, documents, prose
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.llm.texts import ITEM, LONG_TEXT, documents, prose, with_clashing_columns
+from tests.support import assert_same_rows, physical_plan, read_rows, rows_of
 
 WORDS = st.sampled_from("abc")
 
@@ -24,6 +25,10 @@ def table_distance(pattern, text) -> int:
     return min(row)
 
 
+def found(matcher: Matcher, text: str) -> list[tuple]:
+    return sorted(matcher.matches(word_hashes(text)))
+
+
 def benchmark(spark, items):
     return small_frame(spark, items, "item_id bigint, text string")
 
@@ -33,14 +38,28 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
 
 
+@pytest.mark.parametrize("crowd", [0, 8])
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(WORDS, min_size=3, max_size=16), max_size=4), st.lists(WORDS, max_size=50))
-def test_pieces_miss_no_match_within_the_budget(items, text):
-    tolerance = Tolerance(0.3, 3)
-    matcher = Matcher([(i, " ".join(item)) for i, item in enumerate(items)], tolerance)
-    distances = [(i, table_distance(item, text)) for i, item in enumerate(items)]
-    expected = [(i, distance) for i, distance in distances if distance <= tolerance.budget(len(items[i]))]
-    assert sorted(matcher.matches(" ".join(text))) == expected
+@given(
+    st.lists(st.lists(WORDS, min_size=1, max_size=16), max_size=4),
+    st.lists(WORDS, max_size=50),
+    st.sampled_from([0, 0.3, 0.6]),
+)
+def test_pieces_miss_no_match_within_the_budget(crowd, items, text, error_rate):
+    matcher = Matcher.of([(i, " ".join(item)) for i, item in enumerate(items)], error_rate)
+    distances = [(i, table_distance(item, text), len(item)) for i, item in enumerate(items)]
+    with patch.object(item_matcher, "_CROWD", crowd):
+        assert found(matcher, " ".join(text)) == [row for row in distances if row[1] <= int(error_rate * row[2])]
+
+
+def test_an_opening_that_all_items_share_leads_only_to_those_that_are_there():
+    opening = "Which of the following is true "
+    matcher = Matcher.of([(n, opening + prose(n, 20)) for n in range(8000)], 0.25)
+    # Every piece but the shared one is spoilt, at the cost of the whole budget.
+    spoilt = " ".join("x" if at in (4, 8, 12, 16, 20, 24) else w for at, w in enumerate((opening + prose(77, 20)).split()))
+    with patch.object(item_matcher, "least_distance", wraps=least_distance) as verified:
+        assert found(matcher, f"{prose(-9000)} {opening} {prose(-9001)}") == [] and verified.call_count < 5
+        assert found(matcher, f"{prose(-9000)} {spoilt}") == [(77, 6, 26)] and verified.call_count < 10
 
 
 def test_edited_items_are_caught_up_to_the_budget(spark):
@@ -50,33 +69,40 @@ def test_edited_items_are_caught_up_to_the_budget(spark):
 
     texts = [ITEM, f"{LONG_TEXT} {ITEM}", ITEM.upper().replace(" ", " |\n"), edited(10), edited(11), prose(1), None, ""]
     items = benchmark(spark, [(8, ITEM), (7, ITEM), (7, ITEM)])
-    flagged = decontamination.flag_contaminated(documents(spark, texts), items)
+    flagged = decontamination.flag_contaminated(*map(with_clashing_columns, (documents(spark, texts), items)))
     assert [tuple(row.values())[1:] for row in rows_of(flagged, "doc_id")] == (
-        [(True, 2, 7, 0)] * 3 + [(True, 2, 7, 10)] + [(False, 0, None, None)] * 4
+        [(True, 2, 7, 0, 40)] * 3 + [(True, 2, 7, 10, 40)] + [(False, 0, None, None, None)] * 4
     )
 
 
-def test_short_and_empty_items_do_not_flag_ordinary_text():
-    matcher = Matcher([(1, "Yes, it is."), (2, "?!"), (3, "日本の首都はどこですか")], Tolerance())
-    assert list(matcher.matches("yes it is")) == [(1, 0)]
-    assert list(matcher.matches("問題：日本の首都はどこでしょうか。")) == [(3, 2)]
-    assert not list(matcher.matches("She said yes, it is a fine day.")) and not list(matcher.matches(""))
+def test_short_items_are_searched_at_their_full_budget(spark):
+    items = [(1, "Yes, it is."), (2, "?!"), (3, "日本の首都はどこですか"), (4, "a b c d e"), (5, "one two three four five six")]
+    texts = ["yes it is", "問題：日本の首都はどこでしょうか。", "She said yes, it is a fine day.", "", "x a b c d e x"]
+    docs = documents(spark, [*texts, "x one two 3 four five six x", "x one 2 3 four five six x"])
+
+    def leaks(tolerance):
+        return sorted(map(tuple, decontamination.find_leaks(docs, benchmark(spark, items), tolerance).collect()))
+
+    assert leaks(Tolerance()) == [(0, 0, 1, 3), (1, 2, 3, 11), (2, 0, 1, 3), (4, 0, 4, 5), (5, 1, 5, 6)]
+    assert leaks(Tolerance(min_words=6)) == [(1, 2, 3, 11), (5, 1, 5, 6)]
 
 
-@pytest.mark.parametrize("leak_bytes", [0, 1 << 60], ids=["broadcast", "shuffled"])
-def test_rows_are_dropped_by_their_own_text(spark, monkeypatch, leak_bytes):
-    monkeypatch.setattr(joins, "_row_bytes", lambda table: leak_bytes)
+def test_rows_are_dropped_by_their_own_text(spark):
     docs = documents(spark, [ITEM, "clean", ITEM, "fine", "fine", None], [1, 1, None, None, None, 2])
     kept = decontamination.drop_contaminated(docs.withColumn("row", F.lit(0)), benchmark(spark, [(None, ITEM)]))
     expected = [(1, "clean", 0), (2, None, 0), (None, "fine", 0), (None, "fine", 0)]
     assert sorted(map(tuple, kept.collect()), key=str) == expected
 
 
-def test_blocks_of_items_give_the_same_leaks(spark, small_dir):
+def test_many_blocks_of_items_give_the_same_leaks_in_one_search(spark, small_dir):
     docs, items = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     whole = decontamination.find_leaks(docs, items)
     assert whole.count() > 0
-    assert_same_rows(decontamination.find_leaks(docs, items, block_bytes=4000), whole)
+    in_blocks = decontamination.find_leaks(docs, items, block_bytes=1000)
+    assert_same_rows(in_blocks, whole)
+    for result in (in_blocks, decontamination.drop_contaminated(docs, items), jobs.flag_benchmark_leaks(spark, small_dir)):
+        plan = physical_plan(result)
+        assert plan.count("FileScan") == plan.count("search(") == 1 and "Exchange" not in plan
 
 
 def test_exactly_the_documents_with_an_item_are_flagged(spark, medium_dir):
