@@ -3,7 +3,8 @@
 Everything is worked out inside the document's own row with built-in functions, so nothing is shuffled.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,31 @@ MENU_ENTRIES = (
     "read more", "back to top", "skip to content", "share this",
 )
 
-# Short lines that contain one of these are legal or technical notices.
-NOTICE_PHRASES = (
+# A sentence that ends in one of these is a notice, together with the one before it, which names the owner.
+RIGHTS_FORMULAS = (
     "all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
-    "©", "licensed under", "released under the mit license", "privacy policy", "cookie policy", "use cookies",
-    "uses cookies", "terms of use", "terms of service", "enable javascript", "subscribe to our", "lorem ipsum",
+)
+
+# Patterns for how sentences of legal and technical notices open, in English, German, French and Spanish.
+_LICENCE = r"[^.!?]{0,24}?\b(?:cc|creative commons|mit|apache|gnu|l?gpl|bsd|mozilla)\b"
+_ALONE = r"(?=\s*(?:[.!,|]|\z)| (?:and|und|et|y) )"
+NOTICE_OPENINGS = (
+    r"copyright (?:\(c\) ?)?\d{4}",
+    rf"(?:(?:this|the) \w+ is )?(?:licensed|released|distributed) under {_LICENCE}",
+    rf"(?:diese[rs]? \w+ (?:ist|steht) )?(?:lizenziert )?unter (?:der|einer) {_LICENCE}[^.!?]{{0,60}}?lizenz",
+    rf"(?:ce(?:tte|t)? \S+ est )?(?:publiée? |distribuée? )?sous licence {_LICENCE}",
+    rf"(?:est[ae] \S+ está )?(?:publicad[ao] |distribuid[ao] )?bajo (?:una |la )?licencia {_LICENCE}",
+    r"(?:this|our) (?:web)?site uses cookies|we use cookies(?! as | in )",
+    r"(?:wir|(?:diese|unsere) (?:web)?se?ite) (?:verwende[nt]|(?:be)?nutz(?:en|t)) cookies",
+    r"(?:nous utilisons|(?:ce|notre) site(?: web)? utilise) des cookies",
+    r"(?:utilizamos|usamos|(?:este|nuestro) sitio(?: web)? (?:utiliza|usa)) cookies",
+    r"by (?:using|continuing|clicking)[^.!?]{0,80}? you (?:agree|accept|consent)",
+    rf"(?:(?:read|see) our )?(?:(?:privacy|cookie) policy|terms of (?:use|service)){_ALONE}",
+    rf"(?:datenschutzerklärung|nutzungsbedingungen|politique de confidentialité|política de privacidad){_ALONE}",
+    r"(?:please |you (?:need to|must) )?enable javascript|(?:bitte )?aktivieren sie javascript",
+    r"veuillez activer javascript|(?:por favor,? )?activ[ae] javascript",
+    r"subscribe to our|abonnieren sie unsere|abonnez-vous à notre|suscríbete a nuestr",
+    r"lorem ipsum dolor",
 )
 
 
@@ -39,9 +60,10 @@ class QualityRules:
 
     max_noise_per_word: float = 0.5
     max_separators_per_word: float = 0.2
-    max_notice_chars: int = 200
+    min_notice_share: float = 0.4
     menu_entries: tuple[str, ...] = MENU_ENTRIES
-    notice_phrases: tuple[str, ...] = NOTICE_PHRASES
+    rights_formulas: tuple[str, ...] = RIGHTS_FORMULAS
+    notice_openings: tuple[str, ...] = NOTICE_OPENINGS
     min_words: int = 50
     max_repeat_percent: int = 50
     max_lost_share: float = 0.3
@@ -57,7 +79,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Of the cleaning: ``n_<rule>_lines`` for each line rule, ``clean_text`` (the text without those lines),
     ``lost_share`` (of its characters) and ``kept``, which holds unless the base failed or too much is lost.
 
-    Blank lines pass every rule. A null text counts as empty, and so has too few words.
+    Blank lines pass every rule. A null text counts as empty, and so has too few words. Texts and lines of any
+    length are read whole, repeated rows are judged one by one, and no rows give no rows.
     """
     return docs.select("doc_id", F.inline(F.array(_assessment(or_empty("text"), rules))))
 
@@ -73,27 +96,40 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of :data:`LINE_RULES` that a line fails, or null.
 
-    ``navigation``: a menu entry, or items strung together by separators. ``boilerplate``: a short notice.
-    ``punctuation``: no sentence ends anywhere in the line, or it is strewn with symbols and doubled marks.
+    ``navigation``: a menu entry, or items strung together by separators. ``boilerplate``: enough of the line,
+    however long, is sentences in the form of a notice. ``punctuation``: no sentence ends anywhere in the line,
+    or it is strewn with symbols and doubled marks.
     """
 
     def strewn_with(pattern: str, per_word: float) -> Column:
         found = F.regexp_count(line, F.lit(pattern))
         return let(found, lambda n: (n > 0) & (n > per_word * F.regexp_count(line, F.lit(WORD))))
 
-    def is_notice(lowered: Column) -> Column:
-        return F.exists(F.lit(list(rules.notice_phrases)), lambda phrase: lowered.contains(phrase))
+    def is_enough(notices: Column) -> Column:
+        return (F.size(notices) > 0) & (F.length(F.array_join(notices, "")) >= rules.min_notice_share * F.length(line))
 
-    short = F.octet_length(line) <= rules.max_notice_chars
-    menu_entry = short & F.btrim(F.lower(line), F.lit(" \t\r.!…")).isin(*rules.menu_entries)
+    menu_entry = line.rlike(rf"(?iu)\A[ \t\r.!…]*+(?:{_any_of(map(re.escape, rules.menu_entries))})[ \t\r.!…]*+\z")
     return (
         F.when(~line.rlike(WORD), None)
         .when(menu_entry | strewn_with(_MENU_SEPARATOR, rules.max_separators_per_word), "navigation")
-        .when(short & let(F.lower(line), is_notice), "boilerplate")
+        .when(let(F.regexp_extract_all(line, F.lit(_notice_pattern(rules)), 0), is_enough), "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | strewn_with(_NOISE, rules.max_noise_per_word), "punctuation")
     )
 
 
+def _notice_pattern(rules: QualityRules) -> str:
+    """Matches from the end of the sentence before. Sentences are skipped whole, so few places are tried."""
+    formula = _any_of(map(re.escape, rules.rights_formulas))
+    reserves_rights = rf"(?:[^.!?]*+[.!?]++\s*+)??[^.!?]*+(?<={formula})"
+    claims_copyright = r"[^.!?©]*+©\s*+(?-i:[\d\p{Lu}])"
+    opens_notice = rf"[^\p{{L}}\d©.!?]*+(?:{_any_of(rules.notice_openings)})"
+    return rf"(?ius)(?:\A|[.!?]\s++)(?:{reserves_rights}|{claims_copyright}|{opens_notice}).*?(?=[.!?]\s|\z)"
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return "|".join(patterns) or "(?!)"
+
+
 def _assessment(text: Column, rules: QualityRules) -> Column:
     def judge(line: Column) -> Column:
         return F.struct(line.alias("text"), broken_rule(line, rules).alias("rule"))
