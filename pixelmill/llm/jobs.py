@@ -49,13 +49,17 @@ def extract_main_text(spark: SparkSession, data_dir: str, sigma: float = html_te
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def mix_sources(spark: SparkSession, data_dir: str, recipe: str | None = None) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, data_dir: str, recipe: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Which documents to train on in which epoch, so that domains, languages and sources meet their weights.
 
-    ``recipe`` is a JSON file with the fields of a mixing recipe.
+    ``recipe`` is a JSON file with the fields of a mixing recipe. Budgets are in words, or in the tokens of
+    ``tokenizer`` if one is given.
     """
     chosen = mixing.Recipe.from_file(recipe) if recipe else RECIPE
-    return mixing.Mixture(load(spark, data_dir, "documents"), chosen).selection()
+    n_tokens = token_counts.token_count(spark, tokenizer) if tokenizer else None
+    return mixing.Mixture(load(spark, data_dir, "documents"), chosen, n_tokens).selection()
 
 
 def flag_benchmark_leaks(

@@ -4,6 +4,7 @@ The texts are read once to be measured and once to be selected, and are never so
 """
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -23,8 +24,8 @@ OTHER_DOMAIN = "other"
 # A source belongs to one domain, so these name a leaf.
 _LEAF = ["lang", "source"]
 
-# Weights are held as whole millionths, which keeps all budgeting in integers.
-_WEIGHT_UNITS = 1_000_000
+# The weights of siblings are scaled to integers whose sum has at most so many bits, which keeps budgeting exact.
+_WEIGHT_BITS = 58
 
 # The end of a prefix is found by narrowing down on ever more bits of the 64-bit sort key.
 _KEY_SHIFTS = (56, 44, 0)
@@ -35,8 +36,9 @@ class Recipe:
     """Weights among siblings at each level, and the size of the mixture.
 
     Names that are not listed weigh ``default_weight``, and sources without a domain belong to ``other``.
-    A null language or source goes by the empty name. A weight of zero excludes a branch. The budget is
-    ``tokens`` or, if that is None, ``corpus_share`` of all tokens. No leaf is read over ``max_epochs`` times.
+    A null language or source goes by the empty name. Only the ratios of weights matter, and only a weight of
+    zero excludes a branch. The budget is ``tokens`` or, if that is None, ``corpus_share`` of all tokens. No leaf
+    is read over ``max_epochs`` times.
     """
 
     domain_of_source: Mapping[str, str] = field(default_factory=dict)
@@ -51,8 +53,9 @@ class Recipe:
 
     def __post_init__(self):
         weights = [weight for level in LEVELS for weight in self.weights(level).values()]
-        if min(*weights, self.default_weight, self.corpus_share, self.tokens or 0) < 0 or self.max_epochs < 1:
-            raise ValueError("weights and the budget must not be negative, and max_epochs must be positive")
+        amounts = (*weights, self.default_weight, self.corpus_share, self.tokens or 0)
+        if not all(0 <= amount < math.inf for amount in amounts) or self.max_epochs < 1:
+            raise ValueError("weights and the budget must be finite and not negative, and max_epochs positive")
 
     @classmethod
     def from_file(cls, path: str) -> "Recipe":
@@ -68,16 +71,17 @@ class Mixture:
 
     Each leaf reads its documents in a new seeded order every epoch, and contributes the shortest prefix of
     that stream that reaches its quota. Documents stay whole, so a leaf overshoots by less than one. Tokens
-    are words, unless ``n_tokens`` names another count.
+    are the words of the whole text, however long, unless ``n_tokens`` gives another count, such as
+    :func:`~pixelmill.llm.token_counts.token_count`.
 
     The order is a hash of id and text: rows equal in both, within a leaf, are taken or left together, and
     null ids need no care. A null or empty text has no tokens and is taken if it lies inside a prefix. A
     table without rows or tokens gives an empty mixture. Other columns, whatever their names, play no part.
     """
 
-    def __init__(self, docs: DataFrame, recipe: Recipe, n_tokens: str | None = None):
+    def __init__(self, docs: DataFrame, recipe: Recipe, n_tokens: Column | str | None = None):
         self._docs, self._recipe = docs, recipe
-        size = F.zeroifnull(n_tokens) if n_tokens else F.regexp_count(or_empty("text"), F.lit(WORD))
+        size = F.regexp_count(or_empty("text"), F.lit(WORD)) if n_tokens is None else F.zeroifnull(n_tokens)
         self._sizes = workspace.stage(docs.select("doc_id", *_placement(), size.cast("bigint").alias("n_tokens")))
         leaves = self._sizes.groupBy(_LEAF).agg(F.sum("n_tokens").alias("available"))
         with workspace.staging(docs.sparkSession) as keep:
@@ -143,7 +147,8 @@ def allot_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, (level, weight) in enumerate(_weights(recipe).items()):
         above = list(LEVELS[:depth])
         nodes = usable.groupBy(*above, level).agg(F.sum("available").alias("available"))
-        nodes = nodes.withColumns({"capacity": F.col("available") * recipe.max_epochs, "weight": weight})
+        capacity = F.col("available") * recipe.max_epochs
+        nodes = nodes.withColumns({"capacity": capacity, "weight": _whole_units(weight, above)})
         nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(budget))
         divided = _divide(nodes, above, level)
         parents = divided.select(*above, level, F.col("quota").alias("budget"))
@@ -182,13 +187,21 @@ def _placement() -> list[Column]:
 
 def _weights(recipe: Recipe) -> dict[str, Column]:
     def of(level: str) -> Column:
-        units = {name: round(weight * _WEIGHT_UNITS) for name, weight in recipe.weights(level).items()}
-        return _entry(units, "bigint", level, round(recipe.default_weight * _WEIGHT_UNITS))
+        stated = {name: float(weight) for name, weight in recipe.weights(level).items()}
+        return _entry(stated, "double", level, float(recipe.default_weight))
 
     return {level: of(level) for level in LEVELS}
 
 
-def _entry(table: Mapping, kind: str, key: str, default: str | int) -> Column:
+def _whole_units(weight: Column, parent: list[str]) -> Column:
+    """Scaling by powers of two keeps the ratios of siblings as they are. No weight becomes less than one unit."""
+    siblings = Window.partitionBy(*parent)
+    magnitude = F.pow(F.lit(2), F.least(F.floor(F.log2(F.max(weight).over(siblings))), F.lit(1023)))
+    room = F.pow(F.lit(2), _WEIGHT_BITS - 1 - F.ceil(F.log2(F.count("*").over(siblings))))
+    return F.greatest(F.floor(weight / magnitude * room), F.lit(1))
+
+
+def _entry(table: Mapping, kind: str, key: str, default: str | float) -> Column:
     return F.coalesce(F.try_element_at(constant(dict(table), f"map<string,{kind}>"), key), F.lit(default))
 
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.llm import vocabulary
@@ -23,18 +23,24 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``n_tokens``: how many tokens the ``tokenizers`` file at ``tokenizer`` makes of each ``text``.
 
     No special token is added, but one that is spelt out in a text counts as one. Null and empty texts
-    have none, long ones are counted whole, and repeated rows stay. A column named ``n_tokens`` is replaced.
+    have none, long ones are counted whole, and repeated rows stay. A column named ``n_tokens`` is replaced, and
+    no rows give no rows.
     """
+    return docs.withColumn("n_tokens", token_count(docs.sparkSession, tokenizer))
+
+
+def token_count(spark: SparkSession, tokenizer: str | None = None) -> Column:
+    """The count of :func:`count_tokens` as an expression."""
     definition = vocabulary.read_tokenizer(tokenizer)
     _check_supported(json.loads(definition))
-    counter = per_worker(docs.sparkSession, definition, TokenCounter)
+    counter = per_worker(spark, definition, TokenCounter)
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(texts), vocabulary.SLICE_BYTES)
         return pa.array(np.concatenate([counter().count(texts[part]) for part in parts]))
 
-    return docs.withColumn("n_tokens", n_tokens(decodable("text")))
+    return n_tokens(decodable("text"))
 
 
 def count_after_merging(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:

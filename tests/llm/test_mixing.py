@@ -10,7 +10,7 @@ from pixelmill.functions.draws import random_key
 from pixelmill.llm import jobs
 from pixelmill.llm.mixing import Mixture, Recipe, allot_quotas
 from pixelmill.sources.tables import small_frame
-from tests.support import physical_plan
+from tests.support import physical_plan, read_rows
 
 DOMAINS = {"a": "web", "b": "web", "c": "books"}
 
@@ -66,6 +66,24 @@ def test_quotas_equal_repeated_redistribution(spark, share):
         assert abs(found[path[1:]] - exact) < 3 and found[path[1:]] <= capacities[path]
 
 
+@pytest.mark.parametrize("scale", [1e-310, 1e-7, 1e12, 5e307])
+def test_only_the_ratios_of_weights_matter(spark, scale):
+    recipe = Recipe(source_weights={"a": 3 * scale, "b": scale}, tokens=4001)
+    assert sorted(quotas(spark, {("en", "a"): 9000, ("en", "b"): 9000}, recipe).values()) in ([1000, 3001], [1001, 3000])
+
+
+def test_the_least_weight_still_takes_what_its_siblings_cannot(spark):
+    recipe = Recipe(source_weights={"a": 1e30, "b": 1e-30}, tokens=500)
+    assert quotas(spark, {("en", "a"): 100, ("en", "b"): 900}, recipe) == {("en", "a"): 100, ("en", "b"): 400}
+
+
+def test_quotas_can_be_in_real_tokens(spark, small_dir, tokenizer_path, library_ids):
+    sizes = {doc["doc_id"]: len(library_ids(doc["text"])) for doc in read_rows(small_dir, "documents")}
+    rows = jobs.mix_sources(spark, small_dir, tokenizer=tokenizer_path).collect()
+    assert all(row.n_tokens == sizes[row.doc_id] for row in rows)
+    assert sum({(row.lang, row.source): row.leaf_quota for row in rows}.values()) == int(0.8 * sum(sizes.values()))
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     docs = docs.withColumn("source", F.when(F.col("doc_id") % 3 == 0, "src0").otherwise(F.col("source")))
