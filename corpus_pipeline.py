@@ -2,14 +2,15 @@
 
 A stage takes the session, the documents that the stage before it kept and the folder of input tables.
 All but the last return the columns of ``documents``; other input columns are dropped. Every stage accepts
-nulls in any column, repeated rows and a table without rows, as its operator describes.
+nulls in any column, repeated rows and a table without rows, as its operator describes, and reads texts of any
+length whole. To train on the shards, read them with ``token_shards.read_in_training_order``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill import cli, workspace
-from pixelmill.llm import decontamination, jobs, mixing, quality, simhash, token_shards
+from pixelmill.llm import decontamination, jobs, mixing, quality, simhash, token_counts, token_shards
 from pixelmill.llm.corpus import DOCUMENT_COLUMNS, load
 from pixelmill.plans.inputs import output_folder
 
@@ -30,9 +31,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), load(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to meet the target weights. One used in two epochs has two rows."""
-    return mixing.Mixture(docs.select(*DOCUMENT_COLUMNS), jobs.RECIPE).documents()
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, exact_tokens: bool = False) -> DataFrame:
+    """Thin out and repeat documents to meet the target weights. One used in two epochs has two rows.
+
+    The weights apply to words, or with ``exact_tokens`` to the tokens that the last stage writes.
+    """
+    n_tokens = token_counts.token_count(spark) if exact_tokens else None
+    return mixing.Mixture(docs.select(*DOCUMENT_COLUMNS), jobs.RECIPE, n_tokens).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -49,16 +54,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, exact_tokens: bool = False) -> DataFrame:
     """Apply the stages to ``documents``. The shards go under ``output``, or else to the shared folder.
 
     Each stage's result is written as Parquet and read by the next; those tables are removed at the end.
+    With ``exact_tokens`` the mixture is weighed in real tokens instead of words, which costs a pass to count them.
     """
     *filters, (_, last) = STAGES
-    docs = load(spark, sf_dir, "documents")
+    docs, options = load(spark, sf_dir, "documents"), {mix: {"exact_tokens": exact_tokens}}
     with workspace.staging(spark):
         for _, stage in filters:
-            docs = workspace.stage(stage(spark, docs, sf_dir))
+            docs = workspace.stage(stage(spark, docs, sf_dir, **options.get(stage, {})))
         return last(spark, docs, sf_dir, output)
 
 

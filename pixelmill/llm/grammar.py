@@ -31,20 +31,17 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _KEYS_AT_ONCE = 1 << 15
 
 
-def compress(ids: np.ndarray, min_saving: float = 0.05) -> bytes:
-    """Replace frequent pairs by rules, pass after pass, until one saves under ``min_saving`` of the ids."""
+def compress(ids: np.ndarray) -> bytes:
+    """Replace frequent pairs by rules, pass after pass, until no pair is left that would pay for its rule."""
     terminals = np.flatnonzero(np.bincount(ids))
     numbering = np.zeros(terminals.max(initial=0) + 1, np.uint32)
     numbering[terminals] = np.arange(len(terminals))
-    sequence = numbering.take(ids)
+    sequence, is_open = numbering.take(ids), np.ones(len(ids), bool)
     rules, lengths = np.empty((0, 2), np.uint32), np.ones(len(terminals), np.uint32)
-    while len(sequence) > _MIN_USES:
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths))
+    while is_open[:-1].any():
+        sequence, is_open, pairs = _replace_pairs(sequence, is_open, len(lengths))
         rules = np.concatenate([rules, pairs])
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)])
-        if before - len(sequence) <= min_saving * len(ids):
-            break
 
     blocks = np.add.reduceat(lengths.take(sequence), np.arange(0, len(sequence), _MARK_EVERY))
     width = _symbol_bytes(len(lengths))
@@ -60,47 +57,79 @@ def compress(ids: np.ndarray, min_saving: float = 0.05) -> bytes:
     )
 
 
-def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass that replaces many pairs at once. Of two that overlap, the more frequent wins."""
-    keys = sequence[:-1].astype(np.uint32 if n_symbols < 1 << 16 else np.uint64)
+def _replace_pairs(sequence: np.ndarray, is_open: np.ndarray, n_symbols: int) -> tuple[np.ndarray, ...]:
+    """One pass that replaces many pairs at once. Of two that overlap, the more frequent wins.
+
+    A pair of old symbols can only grow rarer. So only the pairs that start where ``is_open`` holds are counted:
+    those that were frequent in the last pass, and those beside its replacements. Late passes thus cost little.
+    Returns the new sequence, its open places and the new rules.
+    """
+    places = np.flatnonzero(is_open[:-1])
+    keys = sequence.take(places).astype(np.uint32 if n_symbols < 1 << 16 else np.uint64, copy=False)
     keys *= n_symbols
-    keys += sequence[1:]
-    pairs, counts = np.unique(keys, return_counts=True)
-    frequent = np.flatnonzero(counts >= _MIN_USES)
-    pairs = pairs[frequent[np.argsort(counts[frequent], kind="stable")]]
+    keys += sequence[1:].take(places)
 
-    # Rare pairs rank -1. In a run of one symbol, every second pair gets the edge over its neighbours.
-    ranks = _ranks(keys, pairs)
-    priority = np.full(len(keys) + 2, -1, np.int32)
-    np.multiply(ranks, 2, out=priority[1:-1])
-    priority[1:-1:2] += 1
-    rivals = np.maximum(np.maximum(priority[:-2], priority[2:]), -1)
-    places = np.flatnonzero(priority[1:-1] > rivals)
+    # In a run of one symbol only every second pair can be used. The others get a key that no pair has.
+    in_run = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    in_run = in_run[places[in_run] == places[in_run - 1] + 1]
+    run_starts = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
+    overlapping, no_pair = in_run[(in_run - run_starts) % 2 == 0], np.iinfo(keys.dtype).max
+    keys[overlapping] = no_pair
 
-    ranks = ranks.take(places)
+    pairs, counts = np.unique(keys, return_counts=True)
+    frequent = np.flatnonzero((counts >= _MIN_USES) & (pairs != no_pair))
+    # Ties fall at random, so that a long repeated passage shrinks all over and not from one end.
+    pairs = pairs[frequent[np.lexsort((_scrambled(pairs[frequent]), counts[frequent]))]]
+    ranks = _ranks(keys, pairs)
+    candidates = np.flatnonzero(ranks >= 0)
+    stays_open = np.zeros(len(sequence), bool)
+    stays_open[places[overlapping[ranks[overlapping - 1] >= 0]]] = True
+    places, ranks = places.take(candidates), ranks.take(candidates)
+    stays_open[places] = True
+
+    touches, rises = places[1:] - places[:-1] == 1, ranks[1:] > ranks[:-1]
+    wins = np.ones(len(places), bool)
+    wins[:-1] = ~(touches & rises)
+    wins[1:] &= ~touches | rises
+    winners = np.flatnonzero(wins)
+    places, ranks = places.take(winners), ranks.take(winners)
     worthwhile = np.bincount(ranks, minlength=len(pairs)) >= _MIN_USES
     symbols = (n_symbols - 1 + np.cumsum(worthwhile)).astype(np.uint32)
     used = worthwhile.take(ranks)
     places = places[used]
     sequence[places] = symbols.take(ranks[used])
+    stays_open[places - 1] = True
     stays = np.ones(len(sequence), bool)
     stays[1:][places] = False
+    left = np.flatnonzero(stays) if len(places) > len(stays) >> 4 else stays
     new_rules = np.stack(np.divmod(pairs[worthwhile], n_symbols), axis=1).astype(np.uint32)
-    return sequence.take(np.flatnonzero(stays)), new_rules
+    return sequence[left], stays_open[left], new_rules
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    return keys * keys.dtype.type(_GOLDEN_RATIO >> (64 - 8 * keys.itemsize))
 
 
 def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each key's place among the pairs, or -1. Of two pairs that share a slot, the rarer waits for the next pass."""
-    width = 8 * keys.itemsize
-    slot_bits = min(len(pairs).bit_length() + 4, width)
-    multiplier, shift = keys.dtype.type(_GOLDEN_RATIO >> (64 - width)), width - slot_bits
-    table = np.full(1 << slot_bits, -1, np.int32)
-    np.maximum.at(table, (pairs * multiplier) >> shift, np.arange(len(pairs), dtype=np.int32))
-    owners, ranks = np.append(pairs, keys[:1]), np.empty(len(keys), np.int32)
+    """Each key's place among the pairs, or -1. The few pairs that find their slot taken are searched for."""
+    slot_bits = min(len(pairs).bit_length() + 4, 8 * keys.itemsize)
+    shift, numbers = 8 * keys.itemsize - slot_bits, np.arange(len(pairs), dtype=np.int32)
+    table, slots = np.full(1 << slot_bits, -1, np.int32), _scrambled(pairs) >> shift
+    np.maximum.at(table, slots, numbers)
+    displaced = np.flatnonzero(table[slots] != numbers)
+    displaced = displaced[np.argsort(pairs[displaced])]
+    displaces = np.zeros(len(pairs) + 1, bool)
+    displaces[table[slots[displaced]]] = True
+
+    owners, others, ranks = np.append(pairs, keys[:1]), pairs[displaced], np.empty(len(keys), np.int32)
     for at in range(0, len(keys), _KEYS_AT_ONCE):
         some = keys[at : at + _KEYS_AT_ONCE]
-        found = table.take((some * multiplier) >> shift)
-        ranks[at : at + _KEYS_AT_ONCE] = (found + 1) * (owners.take(found) == some) - 1
+        found = table.take(_scrambled(some) >> shift)
+        is_right = owners.take(found) == some
+        unsure = np.flatnonzero(displaces.take(found) & ~is_right)
+        found[unsure] = displaced[np.searchsorted(others[:-1], some[unsure])]
+        is_right[unsure] = owners[found[unsure]] == some[unsure]
+        ranks[at : at + _KEYS_AT_ONCE] = (found + 1) * is_right - 1
     return ranks
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
+from pixelmill.functions.draws import DEFAULT_SEED, random_key
 from pixelmill.llm import grammar, tasks, vocabulary
 from pixelmill.llm.corpus import decodable
+from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import shuffle_partitions, with_earlier
-from pixelmill.sources.files import open_file
+from pixelmill.sources.files import full_uri, open_file
 from pixelmill.sources.tables import make_folder, read_table, write_table
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
@@ -40,7 +42,7 @@ def write_token_shards(
     hash of their texts. Other columns are ignored, and a table without rows gives no shard.
     """
     spark = docs.sparkSession
-    shards = tasks.task_folder(spark, make_folder(spark, f"{folder}/shards"))
+    shards = full_uri(spark, make_folder(spark, f"{folder}/shards"))
     encoder = tasks.per_worker(spark, vocabulary.read_tokenizer(tokenizer), Encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,7 @@ def read_token_shards(
     ``ids`` is an array, or with ``packed`` the bytes of little-endian 32-bit numbers. Given the lowest and
     highest of the wanted ``doc_ids``, only their shards are opened and only their tokens are decoded.
     """
-    shards = tasks.task_folder(spark, f"{folder}/shards")
+    shards = full_uri(spark, f"{folder}/shards")
     manifest = read_table(spark, f"{folder}/manifest")
     if doc_ids:
         manifest = manifest.where((F.col("max_doc_id") >= doc_ids[0]) & (F.col("min_doc_id") <= doc_ids[1]))
@@ -87,6 +89,20 @@ def read_token_shards(
     return manifest.select("file", "start").repartition(shuffle_partitions(spark), "file").mapInArrow(read, schema)
 
 
+def read_in_training_order(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The stored documents as a mixture means them to be read: epoch by epoch, each in a seeded order.
+
+    A document that is stored several times has one copy in every ``epoch`` from 0 on. Its copies lie side by
+    side in the files, so each can tell its epoch from where the first one starts.
+    """
+    stored = read_token_shards(spark, folder).withColumn("identity", F.xxhash64("doc_id", "ids"))
+    copies = stored.groupBy("identity").agg(F.min("start").alias("first_start"), F.count("*").alias("copies"))
+    first_starts = workspace.stage(copies.where(F.col("copies") > 1).drop("copies"))
+    epoch = F.zeroifnull(F.expr("(start - first_start) div n_tokens")).cast("int")
+    numbered = lookup(stored, first_starts, ["identity"], "left").withColumn("epoch", epoch)
+    return numbered.orderBy("epoch", random_key(seed, "mixture", "epoch", "identity")).drop("identity", "first_start")
+
+
 def write_and_read_back(docs: DataFrame, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write shards, and give each document's ``start``, ``n_tokens`` and ``ids_crc32`` as the files have them."""
     write_token_shards(docs, folder, tokenizer)

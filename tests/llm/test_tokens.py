@@ -1,6 +1,7 @@
 import json
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -79,7 +80,7 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path):
 
 
 def shard_of(ids) -> grammar.Shard:
-    return grammar.Shard(pa.BufferReader(grammar.compress(np.array(ids, np.uint32), min_saving=0)))
+    return grammar.Shard(pa.BufferReader(grammar.compress(np.array(ids, np.uint32))))
 
 
 @settings(deadline=None)
@@ -94,7 +95,26 @@ def test_any_range_of_a_grammar_decodes(runs, data):
 
 def test_rules_build_on_rules():
     ids = np.tile(np.arange(50, dtype=np.uint32), 2000)
-    assert len(grammar.compress(ids, min_saving=0)) < 1000
+    assert len(grammar.compress(ids)) < 1000
+
+
+@pytest.mark.parametrize("alphabet", [2, 30, 3000])
+def test_compression_goes_on_until_no_pair_pays_for_a_rule(alphabet):
+    draw = np.random.default_rng(alphabet)
+    passages = [draw.integers(0, alphabet, draw.integers(1, 300)) for _ in range(150)]
+    ids = np.concatenate([passages[n % 150] for n in draw.zipf(1.2, 900)] + [draw.integers(0, alphabet, 50_000)])
+    shard = shard_of(ids)
+    uses, free_from = Counter(), Counter()
+    for place, pair in enumerate(pairwise(shard._numbers(shard._sequence_at, shard._n_sequence, shard._width))):
+        if place >= free_from[pair]:
+            uses[pair], free_from[pair] = uses[pair] + 1, place + 2
+    assert max(uses.values()) < 5 and (shard.read(0, len(ids)) == ids).all()
+
+
+def test_a_long_repeated_passage_takes_few_passes(monkeypatch):
+    passes, replace_pairs = [], grammar._replace_pairs
+    monkeypatch.setattr(grammar, "_replace_pairs", lambda *given: passes.append(1) or replace_pairs(*given))
+    assert shard_of(np.tile(np.arange(40_000), 5))._n_sequence == 5 and len(passes) < 50
 
 
 def test_a_wide_alphabet_and_ranges_deep_inside():
@@ -141,6 +161,17 @@ def test_null_ids_come_first_and_repeated_rows_stay(spark, tmp_path, tokenizer_p
     )
 
 
+def test_copies_are_read_an_epoch_apart(spark, tmp_path):
+    ids = [*range(60), *range(20), *range(5), None, None]
+    token_shards.write_token_shards(documents(spark, [f"text {i}" for i in ids], ids), str(tmp_path))
+    first, again, other = (
+        [(row.epoch, row.doc_id) for row in token_shards.read_in_training_order(spark, str(tmp_path), seed).collect()]
+        for seed in (1, 1, 2)
+    )
+    assert [epoch for epoch, _ in first] == [0] * 61 + [1] * 21 + [2] * 5 and first == again != other
+    assert set(first) == set(other) == {(ids[:at].count(doc_id), doc_id) for at, doc_id in enumerate(ids)}
+
+
 def test_writing_again_replaces_the_content(spark, tmp_path):
     for texts in (["old", "rows"], ["new"], ["new"]):
         token_shards.write_token_shards(documents(spark, texts), str(tmp_path))
