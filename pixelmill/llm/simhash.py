@@ -47,7 +47,7 @@ def near_duplicate_groups(
     Gives a row per input row: ``doc_id``, ``fingerprint``, ``component_id`` (the group's lowest id),
     ``component_size``, ``is_representative`` and ``row_key``. Texts without words form a group like any
     other. A null id is never the lowest unless the group has no other. Rows that share an id are judged by
-    their own texts. Other columns are ignored.
+    their own texts, which are read whole at any length. Other columns are ignored, and no rows give no rows.
     """
     with workspace.staging(docs.sparkSession) as keep:
         hashed = fingerprint("text", shingle_words).alias("fingerprint")
@@ -80,8 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the lowest id, with all its columns.
 
-    Of rows equal in id and text, the one whose columns come first as JSON stays. Only such ties and the rows
-    that go are looked up, so the texts of the others need not be shuffled.
+    Of rows equal in id and text, the one whose columns come first as JSON stays. No other text is shuffled.
     """
     grouped = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
     counted = grouped.groupBy("row_key", "is_representative").count()

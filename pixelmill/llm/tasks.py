@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelmill.sources.files import locate
-from pixelmill.workspace import hadoop_path
 
 Data = TypeVar("Data")
 Tool = TypeVar("Tool")
@@ -43,12 +42,6 @@ def slices(sizes: pa.Array, max_size: int) -> Iterator[slice]:
     return map(slice, [0, *cuts], [*cuts, len(sizes)])
 
 
-def task_folder(spark: SparkSession, folder: str) -> str:
-    """The full URI by which tasks on any machine find a folder."""
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toUri().toASCIIString()
-
-
 def publish(folder: str, stem: str, suffix: str, content: Iterable[bytes]) -> str:
     """Write a file that appears whole or not at all, and return its name.
 

@@ -19,9 +19,9 @@ from pixelmill import workspace
 from pixelmill.llm import tasks, warc_records
 from pixelmill.llm.corpus import or_empty
 from pixelmill.llm.warc_records import RESPONSE, REVISIT, Record
-from pixelmill.operators.joins import lookup
+from pixelmill.operators.joins import lookup, sparse_lookup
 from pixelmill.operators.ordering import shuffle_partitions
-from pixelmill.sources.files import open_file
+from pixelmill.sources.files import full_uri, open_file
 from pixelmill.sources.tables import make_folder, read_table, write_table
 
 # Skipping fewer bytes than this costs more than reading them.
@@ -59,9 +59,11 @@ def write_warc(
     lowest only where there is no other. Null html is an empty payload. The index keeps each URL as it was;
     the record has it percent-encoded, and ``about:blank`` for none. Other columns are ignored, and a table
     without rows gives an empty index.
+
+    Copies are found by their digests alone. Payloads of any length are written whole by the task that scans them.
     """
     spark = pages.sparkSession
-    archives = tasks.task_folder(spark, make_folder(spark, f"{folder}/archives"))
+    archives = full_uri(spark, make_folder(spark, f"{folder}/archives"))
     schema = tasks.arrow_schema(_INDEX)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -85,7 +87,7 @@ def write_warc(
     )
     with workspace.staging(spark):
         repeated = workspace.stage(repeated)
-        typed = lookup(payloads, repeated, ["digest"], "left")
+        typed = sparse_lookup(payloads, repeated, ["digest"])
         typed = typed.withColumn("refers_to", F.nullif("first_id", "page_id")).drop("first_id")
         written = workspace.stage(typed.mapInArrow(write, _INDEX))
 
@@ -108,7 +110,7 @@ def read_warc(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES) ->
     damaged, or is not the one that the index names, fails the job.
     """
     spark = selected.sparkSession
-    archives, schema = tasks.task_folder(spark, f"{folder}/archives"), tasks.arrow_schema(_RECORDS)
+    archives, schema = full_uri(spark, f"{folder}/archives"), tasks.arrow_schema(_RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
