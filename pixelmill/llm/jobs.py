@@ -70,9 +70,20 @@ def flag_benchmark_leaks(
     return decontamination.flag_contaminated(docs, benchmark, decontamination.Tolerance(error_rate))
 
 
-def judge_urls(spark: SparkSession, data_dir: str, max_order: int = url_filter.MAX_ORDER) -> DataFrame:
-    """Allow or block every page's URL: by rule where one fits, else by its likeness to judged URLs."""
-    return url_filter.filter_urls(load(spark, data_dir, "pages"), URL_RULES, max_order=max_order)
+def judge_urls(
+    spark: SparkSession,
+    data_dir: str,
+    rules: str | None = None,
+    labels: str | None = None,
+    max_order: int = url_filter.MAX_ORDER,
+) -> DataFrame:
+    """Allow or block every page's URL: by rule where one fits, else by its likeness to judged URLs.
+
+    ``rules`` may name a Parquet table of ``rule`` and ``verdict``, and ``labels`` one of ``url`` and ``accepted``.
+    """
+    listed = spark.read.parquet(rules) if rules else URL_RULES
+    examples = spark.read.parquet(labels) if labels else None
+    return url_filter.filter_urls(load(spark, data_dir, "pages"), listed, examples, max_order=max_order)
 
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:

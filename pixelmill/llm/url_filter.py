@@ -1,7 +1,7 @@
 """Judge URLs by host and path rules, and those that no rule covers by a character language model.
 
-Two Markov models are counted, one on accepted and one on rejected URLs. A URL's score is the mean, over
-its characters, of how much likelier the first model finds them. All of it runs as DataFrame operations.
+Rules are joined to the URLs on the ends of their hosts, so there may be any number of them. For the model, see
+:mod:`pixelmill.llm.url_model`. All of it runs as DataFrame operations.
 """
 
 import string
@@ -12,91 +12,71 @@ from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.functions.arrays import constant
+from pixelmill.functions.draws import uniform
 from pixelmill.llm.corpus import or_empty
+from pixelmill.llm.url_model import FOLDS, MAX_ORDER, score_addresses
 from pixelmill.operators.joins import lookup
-from pixelmill.operators.ordering import shuffle_partitions
+from pixelmill.sources.tables import small_frame
 
 ALLOW, BLOCK = "allow", "block"
-MAX_ORDER = 4
+MAX_EXAMPLES = 1_000_000
 
 # Words that mark the hosts of gambling, pharmacy, adult, spam and tracking sites.
 SUSPECT_WORDS = ("casino", "poker", "bets", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_START, _END = "\x02", "\x03"
 
-# Both models fall back on an even chance among so many characters.
-_ALPHABET = 256
-
-# One in so many labelled URLs is held out to set the threshold, which is found to this step.
-_HELD_OUT = 5
+# The threshold is found to this step.
 _SCORE_STEP = 0.01
 
 
 def filter_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: Mapping[str, str] | DataFrame,
+    labels: DataFrame | None = None,
     suspect_words: Sequence[str] = SUSPECT_WORDS,
     max_order: int = MAX_ORDER,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """A row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``threshold``.
 
-    ``rules`` maps ``host/path`` to allow or block. A rule fits its host and all subdomains where the path
-    starts with its own; the longest wins, then the first by name. A URL without a rule is blocked if its
-    score is under the threshold. With too few examples of either kind there is none, and it is allowed.
+    ``rules`` maps ``host/path`` to allow or block, or is a table of ``rule`` and ``verdict``. A rule fits its host
+    and all subdomains where the path starts with its own; the longest wins, then the first by name, then one that
+    blocks. A URL without a rule is blocked if its score is under the threshold. With too few examples of either
+    kind there is none, and it is allowed.
 
-    The rejected examples are the URLs that rules block or that have one of the ``suspect_words`` in their
-    host. The other model learns from all the rest; otherwise whatever the rules do not mention, such as a
-    whole top-level domain, would be known only by its worst sites. The threshold is set on held-out URLs
-    that are rejected or that a rule allows.
+    ``labels`` is a table of ``url`` and ``accepted``, in which a rejection outweighs an acceptance. Without it,
+    the rules label the pages, and those with one of the ``suspect_words`` in their host count as rejected. The
+    rest then teach as accepted ones, or a domain that no rule mentions would be known only by its worst sites. The
+    models learn from up to about ``max_examples`` URLs of each kind. The threshold is set on all labelled URLs,
+    each scored by models that never saw its host.
 
     A null URL, or one without ``://``, has an empty host and path and is scored like any other. Long URLs
-    are scored whole. A repeated URL teaches once, and each of its rows is judged. Other columns are ignored.
-    """
-    host = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
-    located = pages.select("page_id", host.alias("host"), _url_part(2).alias("path"))
-    fitting = _fitting_rule(F.col("host"), F.col("path"), rules)
-    suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), constant(list(suspect_words), "array<string>"))
-    accepted = (F.col("fitting.verdict") == ALLOW) & ~suspect
-
-    with workspace.staging(pages.sparkSession) as keep:
-        address = F.concat("host", "path").alias("address")
-        ruled = workspace.stage(located.withColumns({"fitting": fitting, "key": F.unhex(F.sha2(address, 224))}))
-        held_out = F.pmod(F.xxhash64("key"), F.lit(_HELD_OUT)) == 0
-        addresses = workspace.stage(ruled.select("key", address, accepted.alias("accepted")).distinct())
-        examples = addresses.withColumn("label", F.when(~held_out, F.coalesce("accepted", F.lit(True))))
-        scored = workspace.stage(score_addresses(examples, max_order))
-        threshold = F.lit(calibrate(scored.where(held_out))).cast("double")
-        by_model = F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW)
-        return keep(
-            lookup(ruled, scored.select("key", "score"), ["key"]).select(
-                "page_id",
-                "host",
-                "path",
-                "fitting.rule",
-                F.coalesce("fitting.verdict", by_model).alias("verdict"),
-                "score",
-                threshold.alias("threshold"),
-            )
-        )
-
-
-def score_addresses(examples: DataFrame, max_order: int = MAX_ORDER) -> DataFrame:
-    """Replace each ``address`` by its ``score``, learning from the rows whose ``label`` is not null.
-
-    The score is the difference of the two log-likelihoods per character, the end of the address included.
-    A short ``key`` must identify each row, since it is repeated for every character.
+    are scored whole. A repeated URL teaches once, and each of its rows is judged. Other columns are ignored,
+    and no rows give no rows.
     """
-    padded = F.concat(F.lit(_START * max_order), "address", F.lit(_END))
-    windows = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{max_order + 1}}}))."), 1)
-    # An address is small to read and costly to score, so file sizes are no guide to the number of tasks.
-    spread = examples.repartition(shuffle_partitions(examples.sparkSession), "key")
-    grams = spread.withColumn("gram", F.explode(windows))
-    counts = grams.groupBy("gram").agg(F.count_if("label").alias("good"), F.count_if(~F.col("label")).alias("bad"))
-    ratios = workspace.stage(_log_ratios(workspace.stage(counts), max_order))
-    # Decimals add up alike in any order, so a retried task cannot move a score across the threshold.
-    score = F.sum(F.col("ratio").cast("decimal(12,9)")).cast("double") / F.count("*")
-    return lookup(grams, ratios, ["gram"]).groupBy(examples.drop("address").columns).agg(score.alias("score"))
+    spark = pages.sparkSession
+    if isinstance(rules, Mapping):
+        rules = small_frame(spark, list(rules.items()), "rule string, verdict string")
+
+    with workspace.staging(spark) as keep:
+        located = workspace.stage(pages.select("page_id", *_location()))
+        known = located.select("key", "host", "path", F.lit(None).cast("boolean").alias("accepted"))
+        if labels is not None:
+            known = known.unionByName(labels.select(*_location(), F.col("accepted").cast("boolean")))
+        addresses = workspace.stage(known.groupBy("key", "host", "path").agg(F.bool_and("accepted").alias("accepted")))
+        ruled = lookup(addresses, workspace.stage(_fitting_rules(addresses, rules)), ["key"], "left")
+        if labels is None:
+            suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), constant(list(suspect_words), "array<string>"))
+            ruled = ruled.withColumn("accepted", (F.col("verdict") == ALLOW) & ~suspect)
+        is_presumed = F.isnull("accepted") & (labels is None)
+        labelled = workspace.stage(ruled.withColumn("label", is_presumed | F.col("accepted")))
+
+        scored = workspace.stage(score_addresses(_examples(labelled, max_examples), max_order))
+        threshold = F.lit(calibrate(scored.select("accepted", F.col("held_out_score").alias("score")))).cast("double")
+        verdict = F.coalesce("verdict", F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW)).alias("verdict")
+        judged = lookup(located, scored.select("key", "rule", verdict, "score"), ["key"])
+        return keep(judged.drop("key").withColumn("threshold", threshold))
 
 
 def calibrate(scored: DataFrame) -> float | None:
@@ -119,47 +99,39 @@ def calibrate(scored: DataFrame) -> float | None:
     return best and best.threshold
 
 
-def _log_ratios(counts: DataFrame, max_order: int) -> DataFrame:
-    """For each gram, the log of how much likelier its last character is in accepted URLs.
+def _location() -> list[Column]:
+    host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return [F.unhex(F.sha2(F.concat(host, path), 224)).alias("key"), host.alias("host"), path.alias("path")]
 
-    Witten-Bell smoothing makes the order variable: from the empty context up, each longer one corrects the
-    estimate as far as its evidence goes, and a context that was never seen leaves it as it is.
-    """
-    orders = F.explode(F.sequence(F.lit(0), F.lit(max_order))).alias("order")
-    suffixes = counts.select("*", orders).withColumn("suffix", F.right("gram", F.col("order") + 1))
-    same_context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
-
-    def evidence(kind: str) -> Column:
-        total, variety = F.sum(kind).over(same_context), F.count_if(F.col(kind) > 0).over(same_context)
-        return F.struct(F.col(kind).alias("n"), total.alias("total"), variety.alias("variety")).alias(kind)
-
-    def refine(estimate: Column, seen: Column) -> Column:
-        mixed = F.try_divide(seen["n"] + seen["variety"] * estimate, seen["total"] + seen["variety"])
-        return F.coalesce(mixed, estimate)
-
-    totals = suffixes.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    table = workspace.stage(totals.select("suffix", evidence("good"), evidence("bad")))
-    chains = (
-        lookup(suffixes.select("gram", "order", "suffix"), table, ["suffix"])
-        .groupBy("gram")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "good", "bad"))).alias("chain"))
-    )
-    good, bad = (F.aggregate(f"chain.{kind}", F.lit(1 / _ALPHABET), refine) for kind in ("good", "bad"))
-    return chains.select("gram", F.ln(good / bad).alias("ratio"))
 
+def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for each ``key`` that any rule fits."""
+    site = F.substring_index("rule", "/", 1)
+    sited = rules.where(F.isnotnull("rule")).select(site.alias("site"), "rule", "verdict")
+    is_known = or_empty("verdict").isin(ALLOW, BLOCK)
+    deepest, n_unknown = sited.agg(F.max(_n_labels("site")), F.count_if(~is_known)).first()
+    if n_unknown:
+        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
 
-def _url_part(group: int) -> Column:
-    return F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group)
+    depths = F.explode(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(deepest or 1)))).alias("depth")
+    ends = addresses.select("*", depths).withColumn("site", F.expr("substring_index(host, '.', -depth)"))
+    fitting = lookup(ends, sited, ["site"]).where(F.concat("site", "path").startswith(F.col("rule")))
+    precedence = F.struct(-F.length("rule"), "rule", F.col("verdict") == ALLOW, "verdict")
+    return fitting.groupBy("key").agg(F.min(precedence).alias("best")).select("key", "best.rule", "best.verdict")
 
 
-def _fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    if not {ALLOW, BLOCK}.issuperset(rules.values()):
-        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    listed = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule), rule)):
-        site, slash, start = rule.partition("/")
-        listed.append({"rule": rule, "site": f".{site}", "start": slash + start, "verdict": rules[rule]})
-    longest_first = constant(listed, "array<struct<rule:string,site:string,start:string,verdict:string>>")
-    dotted = F.concat(F.lit("."), host)
-    fitting = F.filter(longest_first, lambda rule: dotted.endswith(rule["site"]) & path.startswith(rule["start"]))
-    return F.get(fitting, 0)
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The addresses as the model takes them. Which of them keep their label is drawn by their keys."""
+    n_accepted, n_rejected = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    n_alike = F.when(F.col("label"), n_accepted).otherwise(n_rejected)
+    columns = {
+        "address": F.concat("host", "path"),
+        "label": F.when(uniform(F.col("key"), 0) * n_alike < max_examples, F.col("label")),
+        "fold": F.pmod(F.xxhash64("host"), F.lit(FOLDS)).cast("int"),
+    }
+    return labelled.withColumns(columns).drop("host", "path")
+
+
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1

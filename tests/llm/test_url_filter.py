@@ -1,14 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise, product
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from pixelmill.llm import jobs, jobs_sql, url_filter
+from pixelmill.llm import jobs, jobs_sql, url_filter, url_model
 from pixelmill.sources.tables import small_frame
 from tests.llm.texts import pages
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
 
 def plain_log_likelihood(address: str, examples: list[str], order: int) -> float:
@@ -63,13 +65,59 @@ def test_rule_verdicts_equal_sql(spark, request, tables):
 @pytest.mark.parametrize("order", [0, 3])
 def test_scores_equal_brute_force(spark, order):
     good, bad, unknown = ["a.org/news", "b.org/new😀"], ["win.biz/$$$", "a.biz/win\n"], ["", "c.org/win", "😀😀"]
-    rows = [(address, label) for group, label in ((good, True), (bad, False), (unknown, None)) for address in group]
-    examples = small_frame(spark, rows, "key string, label boolean").withColumn("address", F.col("key"))
-    scored = url_filter.score_addresses(examples, order).collect()
-    assert len(scored) == len(rows)
-    for row in scored:
-        difference = plain_log_likelihood(row.key, good, order) - plain_log_likelihood(row.key, bad, order)
-        assert row.score == pytest.approx(difference, abs=1e-8)
+    groups = (good, True), (bad, False), (unknown, None)
+    rows = [(address, label, fold) for group, label in groups for fold, address in enumerate(group)]
+    examples = small_frame(spark, rows, "key string, label boolean, fold int").withColumn("address", F.col("key"))
+    scored = url_model.score_addresses(examples, order)
+    assert physical_plan(scored).count("Exchange hashpartitioning") == 1
+
+    def difference(address, left_out):
+        taught = ([text for fold, text in enumerate(group) if fold != left_out] for group in (good, bad))
+        likelier, rival = (plain_log_likelihood(address, group, order) for group in taught)
+        return pytest.approx(likelier - rival, abs=1e-8)
+
+    expected = {address: (difference(address, None), difference(address, fold)) for address, _, fold in rows}
+    assert {row.key: (row.score, row.held_out_score) for row in scored.collect()} == expected
+
+
+def test_a_model_with_too_many_grams_falls_back_on_shorter_contexts(spark):
+    rows = [("abab", True, 0), ("bbba", False, 0)]
+    examples = small_frame(spark, rows, "key string, label boolean, fold int").withColumn("address", F.col("key"))
+    assert_same_rows(url_model.score_addresses(examples, 3, max_grams=4), url_model.score_addresses(examples, 0))
+
+
+def test_a_table_of_rules_is_matched_as_by_brute_force(spark):
+    draw = random.Random(0)
+    hosts = [".".join(labels) for n in (1, 2, 3) for labels in product(["a", "ba", ""], repeat=n)]
+    paths = ["", "/", "/x", "/x/", "/xy", "/y/x"]
+    rules = [(draw.choice(hosts[:12]) + draw.choice(paths), draw.choice(["allow", "block"])) for _ in range(40)]
+
+    def best(host, path):
+        fitting = [
+            (-len(rule), rule, verdict == "allow", verdict)
+            for rule, verdict in rules
+            if f".{host}".endswith("." + (site := rule.split("/")[0])) and path.startswith(rule[len(site) :])
+        ]
+        return min(fitting)[1::2] if fitting else None
+
+    table = small_frame(spark, [*rules, (None, "block")], "rule string, verdict string")
+    rows = judged(spark, [f"http://{host}{path}" for host, path in product(hosts, paths)], table, max_order=0)
+    assert [row["rule"] is not None and (row["rule"], row["verdict"]) or None for row in rows] == [
+        best(host, path) for host, path in product(hosts, paths)
+    ]
+    with pytest.raises(ValueError, match="allow or block"):
+        judged(spark, [], {"org/": "maybe"})
+
+
+def test_no_threshold_is_better_than_the_calibrated_one(spark):
+    draw = random.Random(0)
+    rows = [(round(draw.gauss(n % 3 > 0, 1), 2) + 0.005, n % 3 > 0) for n in range(300)]
+
+    def balanced_accuracy(cut):
+        return sum(mean((score >= cut) == kind for score, accepted in rows if accepted == kind) for kind in (True, False))
+
+    found = url_filter.calibrate(small_frame(spark, rows, "score double, accepted boolean"))
+    assert balanced_accuracy(found) == max(balanced_accuracy(mean(pair)) for pair in pairwise(sorted(dict(rows))))
 
 
 def test_the_threshold_weighs_both_kinds_alike(spark):
@@ -95,6 +143,11 @@ def test_unseen_sites_are_judged_by_their_likeness_to_ruled_ones(spark):
     assert all(row["rule"] is None for row in rows[200:]) and len(rows) == 450
     assert sum(row["verdict"] == site[1] for row, site in zip(rows[200:], sites[200:])) >= 196
 
+    labelled = [(url, kind == "allow") for url, (_, kind, _) in zip(urls[:200], sites)]
+    labels = small_frame(spark, labelled, "url string, accepted boolean")
+    rows = judged(spark, urls[200:], {}, labels=labels, max_examples=60)
+    assert sum(row["verdict"] == site[1] for row, site in zip(rows, sites[200:], strict=True)) >= 196
+
 
 def test_suspect_sites_are_blocked_and_ordinary_ones_left_alone(spark, data_root):
     unruled = jobs.judge_urls(spark, str(data_root / "sf0.1")).where("rule IS NULL")
