@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from pixelmill import workspace
 from pixelmill.llm import jobs, jobs_sql, tasks, warc
 from pixelmill.llm.warc import Place
 from tests.llm.texts import pages, prose
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_columns
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_texts", "no_texts"])
@@ -81,3 +82,18 @@ def test_a_task_that_dies_or_runs_again_changes_no_published_file(tmp_path):
     assert tasks.publish(tmp_path.as_uri(), "part", ".bin", [b"who", b"le"]) == name
     assert [path.read_bytes() for path in tmp_path.glob("part*")] == [b"whole"]
     assert tasks.publish(tmp_path.as_uri(), "part", ".bin", [b"other"]) != name
+
+
+def test_records_equal_brute_force_and_no_payload_is_shuffled(spark, tmp_path):
+    rows = [(n * 37 % 200, f"http://a.test/{n}", "é" * (n * n % 61) if n % 3 else prose(0)) for n in range(200)]
+    stored = workspace.stage(pages(spark, rows))
+    with shuffled_columns(spark) as shuffled:
+        index = warc.write_warc(stored, str(tmp_path))
+    assert "digest" in shuffled and not shuffled & {"payload", "html"}
+
+    def record(page_id, url, html):
+        first = min(other_id for other_id, _, other in rows if other == html)
+        revisits = first != page_id and len(html.encode()) >= 100
+        return page_id, url, "revisit" if revisits else "response", first if revisits else None, html.encode()
+
+    assert sorted(map(tuple, warc.read_warc(index, str(tmp_path)).collect())) == sorted(record(*row) for row in rows)
