@@ -65,7 +65,8 @@ def load_lists(listed: DataFrame, files: DataFrame, strict: bool = False) -> Loa
     """
     newest = latest(files.select("file_name", "modified_at", "file_id"), ["file_name"], ["modified_at", "file_id"])
     chosen = workspace.stage(listed.join(newest.drop("modified_at"), "file_name", "left"))
-    parsed = batch_files.parse_once(lookup(files.select("file_id", "payload"), chosen.select("file_id"), ["file_id"]))
+    wanted = lookup(files.drop("file_name", "modified_at"), chosen.select("file_id"), ["file_id"])
+    parsed = batch_files.parse_once(wanted)
 
     @F.arrow_udf("bigint")
     def byte_sum(packed: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from pixelmill import workspace
 from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.sources.files import read_files
+from pixelmill.sources.files import FileBytes, open_path, read_files
 from pixelmill.sources.inert_pickle import CALL, DICT, LIST, TEXT, TUPLE, Name, Pickle
 
 SOUND, EMPTY = "ok", "empty"
@@ -54,11 +54,32 @@ class ParsedFiles:
     packed: DataFrame
 
 
+@dataclass(frozen=True)
+class ByteMatrix:
+    """A matrix that lies in some ``source`` of bytes from ``start`` on. Slicing it gives those rows as an array."""
+
+    source: Sequence[int]
+    start: int
+    n_rows: int
+    n_columns: int
+    by_column: bool
+
+    def __getitem__(self, rows: slice) -> np.ndarray:
+        first, stop, _ = rows.indices(self.n_rows)
+        runs = [(first * self.n_columns, stop * self.n_columns)]
+        if self.by_column:
+            runs = [(column * self.n_rows + first, column * self.n_rows + stop) for column in range(self.n_columns)]
+        content = b"".join(self.source[self.start + begin : self.start + end] for begin, end in runs)
+        order = "F" if self.by_column else "C"
+        return np.frombuffer(content, np.uint8).reshape(stop - first, self.n_columns, order=order)
+
+
 def read_batch_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Files, or all files beneath folders, as deliveries. A file keeps its id until it is moved or modified.
 
     ``file_name`` leaves out the folders, so files of one name in several of them are deliveries of the same batch,
-    told apart by their ``path``. Raises ``FileNotFoundError`` if a given path is absent.
+    told apart by their ``path``. A very large file has no ``payload``; it is parsed where it lies, which needs the
+    ``path``. Raises ``FileNotFoundError`` if a given path is absent.
     """
     return as_deliveries(read_files(spark, paths).withColumn("file_name", F.substring_index("path", "/", -1)))
 
@@ -115,10 +136,10 @@ def refused_files(audited: DataFrame) -> DataFrame:
     return unsound.drop("n_images", "n_bad_labels").withColumnRenamed("verdict", "reason")
 
 
-def parse_batch(payload: bytes | pa.Buffer | None, width: int) -> tuple[np.ndarray, np.ndarray]:
+def parse_batch(payload: Sequence[int] | None, width: int) -> tuple[ByteMatrix, np.ndarray]:
     """The pixel matrix and labels of one payload. Raises :class:`UnsoundFile` with its verdict.
 
-    The matrix is a view into the payload, and no more labels are kept than it has rows.
+    The pixels are not read yet, and no more labels are kept than they have rows.
     """
     if not payload:
         raise UnsoundFile(EMPTY)
@@ -134,11 +155,11 @@ def parse_batch(payload: bytes | pa.Buffer | None, width: int) -> tuple[np.ndarr
     for n_labels, label in enumerate(map(pickled.plain, pickled.parts(fields["labels"])), 1):
         if type(label) is not int or not -(2**31) <= label < 2**31:
             raise UnsoundFile("bad_fields")
-        if n_labels * width <= pixels.size:
+        if n_labels <= pixels.n_rows and pixels.n_columns == width:
             labels.append(label)
-    if pixels.shape[1] != width:
+    if pixels.n_columns != width:
         raise UnsoundFile("bad_width")
-    if len(pixels) != n_labels:
+    if pixels.n_rows != n_labels:
         raise UnsoundFile("bad_count")
     return pixels, np.array(labels, np.int32)
 
@@ -148,21 +169,21 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     added = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(added)
 
-    def rows_of(payload: pa.Buffer | None) -> Iterator[dict]:
+    def rows_of(payload: Sequence[int]) -> Iterator[dict]:
         try:
             pixels, labels = parse_batch(payload, width)
         except UnsoundFile as verdict:
-            yield dict(zip(_FINDINGS, (len(payload or b""), str(verdict))))
+            yield dict(zip(_FINDINGS, (len(payload), str(verdict))))
             return
         n_bad_labels = np.count_nonzero((labels < 0) | (labels >= n_classes))
         yield dict(zip(_FINDINGS, (len(payload), SOUND, len(labels), n_bad_labels)))
-        for place, label in enumerate(labels.tolist() if with_images else ()):
-            yield dict(zip(_IMAGE_COLUMNS, (place, pixels[place].tobytes(), label)))
+        for start in range(0, len(labels) if with_images else 0, _BATCH_IMAGES):
+            for place, image in enumerate(pixels[start : start + _BATCH_IMAGES], start):
+                yield dict(zip(_IMAGE_COLUMNS, (place, image.tobytes(), labels.item(place))))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = (payload.as_buffer() if payload.is_valid else None for payload in batch["payload"])
-            found = ((file, row) for file, payload in enumerate(payloads) for row in rows_of(payload))
+            found = ((file, row) for file, payload in enumerate(_payloads(batch)) for row in rows_of(payload))
             while piece := list(islice(found, _BATCH_IMAGES)):
                 file_rows, rows = map(list, zip(*piece))
                 kept = batch.drop_columns("payload").take(file_rows)
@@ -172,6 +193,16 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     return files.mapInArrow(parse, StructType(files.drop("payload").schema.fields + added.fields))
 
 
+def _payloads(files: pa.RecordBatch) -> Iterator[Sequence[int]]:
+    paths = files["path"].to_pylist() if "path" in files.column_names else [None] * len(files)
+    for payload, path in zip(files["payload"], paths):
+        if payload.is_valid or path is None:
+            yield memoryview(payload.as_buffer() or b"").cast("B")
+        else:
+            with open_path(path) as file:
+                yield FileBytes(file)
+
+
 def _audit(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("verdict")).drop(*_IMAGE_COLUMNS)
 
@@ -180,7 +211,7 @@ def _images(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("shard_pos")).drop("path", *_FINDINGS)
 
 
-def _byte_matrix(pickled: Pickle, data: int) -> np.ndarray:
+def _byte_matrix(pickled: Pickle, data: int) -> ByteMatrix:
     """An array's state ends in its shape, its element type, whether it is stored by column, and its bytes."""
 
     def items(value: int | None) -> Iterator[int]:
@@ -200,9 +231,9 @@ def _byte_matrix(pickled: Pickle, data: int) -> np.ndarray:
         shape, element_type, by_column, raw = state
         match list(map(pickled.plain, islice(items(shape), 3))):
             case [int(rows), int(columns)] if is_unsigned_byte(element_type):
-                plausible = 0 <= rows < 2**31 and 0 <= columns < 2**31 and pickled.kind(raw) == TEXT
-                if not plausible or len(content := pickled.content(raw)) != rows * columns:
-                    raise UnsoundFile("unreadable")
-                order = "F" if pickled.plain(by_column) else "C"
-                return np.frombuffer(content, np.uint8).reshape(int(rows), int(columns), order=order)
+                if min(rows, columns) >= 0 and pickled.kind(raw) == TEXT:
+                    source, place = pickled.content(raw)
+                    if place.stop - place.start == rows * columns:
+                        return ByteMatrix(source, place.start, int(rows), int(columns), bool(pickled.plain(by_column)))
+                raise UnsoundFile("unreadable")
     raise UnsoundFile("bad_fields")

@@ -6,12 +6,13 @@ and whatever Spark's scan lacks of that listing is opened by tasks as well. The
 application never handles its files one by one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 from typing import NamedTuple
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,12 +23,13 @@ from pixelmill import workspace
 from pixelmill.sources.tables import small_frame
 from pixelmill.workspace import as_pattern, hadoop_path
 
-# The stores that a Python task can reach by itself.
-TASK_SCHEMES = frozenset(("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss"))
-
 _ENTRIES = "uri string, path string, name string, is_folder boolean, length bigint, modified_ms bigint"
 _ENTRIES_PER_BATCH = 10_000
 
+# A larger file is not put into a row. Whoever needs its bytes reads them from the file, a window at a time.
+MAX_CONTENT_BYTES = 64 << 20
+_WINDOW_BYTES = 1 << 20
+
 # A task that opens files itself is given about so many bytes or files.
 _TASK_BYTES, _TASK_FILES = 32 << 20, 1000
 
@@ -55,14 +57,35 @@ class Listing:
     def scan(self, reader: DataFrameReader) -> DataFrame:
         return _scan(reader, self.patterns)
 
-    def skipped(self) -> DataFrame:
+    def skipped(self, or_longer_than: float = math.inf) -> DataFrame:
         """The files that :meth:`scan` passes over, dealt out to tasks by their number and size."""
-        skipped = self.files.where(~F.col("is_scanned"))
+        skipped = self.files.where(~F.col("is_scanned") | (F.col("length") > or_longer_than))
         n_files, n_bytes = skipped.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
         n_tasks = 1 + max(n_files // _TASK_FILES, n_bytes // _TASK_BYTES)
         return skipped.repartition(min(n_files, n_tasks)) if n_files else skipped.limit(0)
 
 
+class FileBytes:
+    """An open file as a sequence of bytes, of which one window is held in memory."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, place: int | slice) -> int | bytes:
+        if isinstance(place, slice):
+            start, stop, _ = place.indices(self._size)
+            if self._start <= start and stop <= self._start + len(self._window):
+                return self._window[start - self._start : stop - self._start]
+            return self._file.read_at(stop - start, start)
+        if not 0 <= place - self._start < len(self._window) and place < self._size:
+            self._start, self._window = place, self._file.read_at(min(_WINDOW_BYTES, self._size - place), place)
+        return self._window[place - self._start]
+
+
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
     """List files, and all files beneath folders, each once. An absent path raises ``FileNotFoundError``."""
     locations = list(dict.fromkeys([paths] if isinstance(paths, str) else paths))
@@ -82,15 +105,20 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``path``, ``modificationTime`` and ``content`` of every file, whatever its name, size and depth."""
+    """The ``path``, ``modificationTime`` and ``content`` of every file, whatever its name, size and depth.
+
+    The content of a file of over :data:`MAX_CONTENT_BYTES` is null; see :func:`open_path`.
+    """
 
     @F.arrow_udf("binary")
     def fetch(uris: pa.Array, lengths: pa.Array) -> pa.Array:
-        return pa.array([_content(uri) if n else b"" for uri, n in zip(uris.to_pylist(), lengths.to_pylist())])
+        return pa.array(list(map(_content, uris.to_pylist(), lengths.to_pylist())), pa.binary())
 
     listing, columns = list_files(spark, paths), ["path", "modificationTime", "content"]
-    fetched = listing.skipped().withColumn("content", fetch("uri", "length"))
-    return listing.scan(spark.read.format("binaryFile")).select(columns).union(fetched.select(columns))
+    fits = F.col("length") <= MAX_CONTENT_BYTES
+    scanned = listing.scan(spark.read.format("binaryFile")).where(fits)
+    fetched = listing.skipped(MAX_CONTENT_BYTES).withColumn("content", fetch("uri", F.when(fits, F.col("length"))))
+    return scanned.select(columns).union(fetched.select(columns))
 
 
 def path_of(uri: Column | str) -> Column:
@@ -120,6 +148,11 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def open_path(path: str) -> pa.NativeFile:
+    """Open a file by the ``path`` that a listing gives for it."""
+    return open_file(quote(path, safe="/:@"))
+
+
 def open_stream(uri: str) -> pa.NativeFile:
     """Read a file from its start, decompressing it if its extension says so."""
     file_system, path = locate(uri)
@@ -146,7 +179,7 @@ def _first_entries(spark: SparkSession, location: str) -> Iterator[_Entry]:
 
     status = file_system.getFileStatus(path)
     root = entry(status, (status.getPath() if status.isDirectory() else status.getPath().getParent()).toString())
-    if not root.is_folder or urlsplit(root.uri).scheme in TASK_SCHEMES:
+    if not root.is_folder or _is_reachable(root.uri):
         yield root
         return
     remaining = file_system.listFiles(path, True)
@@ -154,6 +187,15 @@ def _first_entries(spark: SparkSession, location: str) -> Iterator[_Entry]:
         yield entry(remaining.next(), root.path)
 
 
+def _is_reachable(folder: str) -> bool:
+    """Whether Python has a client and credentials for the folder's store."""
+    try:
+        file_system, path = locate(folder)
+        return file_system.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = (child._asdict() for folder in batch.to_pylist() for child in _children(_Entry(**folder)))
@@ -177,6 +219,8 @@ def _children(folder: _Entry) -> Iterator[_Entry]:
             )
 
 
-def _content(uri: str) -> bytes:
+def _content(uri: str, length: int | None) -> bytes | None:
+    if not length:
+        return None if length is None else b""
     with open_file(uri) as file:
         return file.read()

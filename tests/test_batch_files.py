@@ -194,7 +194,7 @@ def test_hostile_files_are_reported_and_stop_nothing(spark, small_dir, tmp_path)
 def test_a_full_size_file_decodes():
     pixels, labels = np.random.default_rng(0).integers(0, 256, (10_000, 3072), np.uint8), [7] * 10_000
     decoded = batch_files.parse_batch(made_up.batch_file(pixels, labels), 3072)
-    assert (decoded[0] == pixels).all() and decoded[1].tolist() == labels
+    assert (decoded[0][:] == pixels).all() and decoded[1].tolist() == labels
 
 
 def test_every_file_of_a_folder_or_list_is_accounted_for(spark, tmp_path):

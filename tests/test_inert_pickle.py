@@ -95,7 +95,7 @@ def test_fields_may_be_made_elsewhere_and_changed_later(tiny_pages):
     # The labels start under another key, reach their own through the memo, and grow under a third.
     extra = made_up.text(b"x") + b"]q\x63K\x04a" + made_up.text(b"labels") + b"h\x63N" + b"h\x63(K\x05K\x06e"
     found = batch_files.parse_batch(made_up.batch_file(pixels, None, extra=extra), 2)
-    assert (found[0].tolist(), found[1].tolist()) == (pixels.tolist(), [4, 5, 6])
+    assert (found[0][:].tolist(), found[1].tolist()) == (pixels.tolist(), [4, 5, 6])
 
 
 @pytest.mark.parametrize("flood", FLOODS)
