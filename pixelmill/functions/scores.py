@@ -1,6 +1,6 @@
 """Expressions over an array of class scores and a zero-based label or a target array.
 
-Softmax is written out class by class, which keeps it in whole-stage code generation.
+For a few classes softmax is written out class by class, which keeps it in whole-stage code generation.
 """
 
 import operator
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pixelmill.functions.arrays import all_finite, let
 from pixelmill.networks.objective import CLIP
 
+# With more classes than this, an expression per class costs more to plan and to run than a loop.
+UNROLLED_CLASSES = 32
+
 
 def is_usable(logits: Column, n_classes: int) -> Column:
     """Whether there is exactly one finite score per class."""
@@ -34,9 +37,20 @@ def softmax_weights(logits: Column, n_classes: int) -> list[Column]:
     return [F.exp(F.get(logits, k) - top) for k in range(n_classes)]
 
 
+def softmax(logits: Column) -> Column:
+    """The probabilities of any number of classes."""
+
+    def normalised(weights: Column) -> Column:
+        return let(_sum(weights), lambda whole: F.transform(weights, lambda weight: weight / whole))
+
+    return let(_exponentials(_shifted(logits)), normalised)
+
+
 def softmax_cross_entropy(logits: Column, label: Column, n_classes: int) -> Column:
     """Minus the log of the true class's probability, finite for logits of any size."""
-    return F.ln(total(softmax_weights(logits, n_classes))) + margin(logits, label)
+    is_unrolled = n_classes <= UNROLLED_CLASSES
+    weight = total(softmax_weights(logits, n_classes)) if is_unrolled else _sum(_exponentials(_shifted(logits)))
+    return F.ln(weight) + margin(logits, label)
 
 
 def negative_log_likelihood(activation: Column, clip: float = CLIP) -> Column:
@@ -58,10 +72,10 @@ def target_cross_entropy(logits: Column, target: Column) -> Column:
     """:func:`softmax_cross_entropy` of every class, weighted by a target array."""
 
     def weighted(shifted: Column) -> Column:
-        log_total = F.ln(_sum(F.transform(shifted, lambda logit: F.exp(logit))))
+        log_total = F.ln(_sum(_exponentials(shifted)))
         return log_total * _sum(target) - _sum(F.zip_with(shifted, target, lambda logit, weight: logit * weight))
 
-    return let(let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: logit - top)), weighted)
+    return let(_shifted(logits), weighted)
 
 
 def target_log_likelihood(activations: Column, target: Column, clip: float = CLIP) -> Column:
@@ -83,5 +97,13 @@ def total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def _shifted(logits: Column) -> Column:
+    return let(F.array_max(logits).cast("double"), lambda top: F.transform(logits, lambda logit: logit - top))
+
+
+def _exponentials(values: Column) -> Column:
+    return F.transform(values, lambda value: F.exp(value))
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)

@@ -1,5 +1,6 @@
 """The ready-made ten-class networks."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pixelmill.networks.layers import Conv, Dense, Dropout, MaxPool, Relu, ResponseNorm
@@ -113,6 +114,12 @@ MLP_RATE = 0.00015
 MLP_MOMENTUM = 0.98
 
 
+def resized(network: Network, shape: Sequence[int] | None = None, n_classes: int = N_CLASSES) -> Network:
+    """The same network for inputs of another height, width and channel count, and for other classes."""
+    layers = (replace(layer, units=n_classes) if layer.name == "out" else layer for layer in network.layers)
+    return Network(network.name, replace(network.input, shape=tuple(shape or network.input.shape)), tuple(layers))
+
+
 def preset_name(network: Network) -> str:
     """What a run of the network is called in the table of runs."""
     drops = any(isinstance(layer, Dropout) for layer in network.layers)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.functions import names
+from pixelmill.networks.presets import IMAGE
 from pixelmill.operators.joins import lookup
 from pixelmill.operators.ordering import latest, with_earlier
 from pixelmill.operators.splits import TEST, TRAIN
@@ -57,7 +58,7 @@ def read_listed_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return batch_files.as_deliveries(lookup(read_files(spark, [path for _, path in found]), given, ["path"]))
 
 
-def load_lists(listed: DataFrame, files: DataFrame, strict: bool = False) -> LoadedLists:
+def load_lists(listed: DataFrame, files: DataFrame, strict: bool = False, width: int = IMAGE.size) -> LoadedLists:
     """Load the newest delivery of each listed name. A list is in order of ``rank``, then name.
 
     An earlier delivery never stands in for a bad one. The ``status`` of a name is absent, empty (no bytes
@@ -66,7 +67,7 @@ def load_lists(listed: DataFrame, files: DataFrame, strict: bool = False) -> Loa
     newest = latest(files.select("file_name", "modified_at", "file_id"), ["file_name"], ["modified_at", "file_id"])
     chosen = workspace.stage(listed.join(newest.drop("modified_at"), "file_name", "left"))
     wanted = lookup(files.drop("file_name", "modified_at"), chosen.select("file_id"), ["file_id"])
-    parsed = batch_files.parse_once(wanted)
+    parsed = batch_files.parse_once(wanted, width)
 
     @F.arrow_udf("bigint")
     def byte_sum(packed: pa.Array) -> pa.Array:

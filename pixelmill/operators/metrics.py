@@ -170,14 +170,11 @@ def confusion_matrix(
     With ``latest_of``, each group counts only its rows with the highest value of that column.
     """
     classes = F.sequence(F.lit(0), F.lit(n_classes - 1))
-    return (
-        _confusion_cells(predictions, by, latest_of, n_classes)
-        .withColumn("label", F.explode(classes))
-        .withColumn("cells", F.filter("cells", lambda cell: cell.label == F.col("label")))
-        .withColumn("prediction", F.explode(classes))
-        .withColumn("n", _cell_total(lambda cell: cell.prediction == F.col("prediction")))
-        .drop("cells")
-    )
+    grid = F.flatten(F.transform(classes, lambda label: F.transform(classes, lambda other: _empty_cell(label, other))))
+    groups = _confusion_cells(predictions, by, latest_of, n_classes)
+    cells = groups.select("*", F.inline(F.concat("cells", grid))).drop("cells")
+    on_grid = cells.where(F.col("prediction").between(0, n_classes - 1))
+    return on_grid.groupBy(cells.columns[:-1]).agg(F.sum("n").alias("n"))
 
 
 def class_figures(
@@ -190,17 +187,17 @@ def class_figures(
 
     A ratio with a zero divisor is null.
     """
-    label = F.col("label")
+    diagonal = F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda label: _empty_cell(label, label))
+    is_true, is_predicted = (F.col(side) == F.col("_class") for side in ("label", "prediction"))
+    totals = {"support": is_true, "n_predicted": is_predicted, "n_correct": is_true & is_predicted}
     return (
         _confusion_cells(predictions, by, latest_of, n_classes)
-        .withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-        .select(
-            *by,
-            "label",
-            _cell_total(lambda c: c.label == label).alias("support"),
-            _cell_total(lambda c: c.prediction == label).alias("n_predicted"),
-            _cell_total(lambda c: (c.label == label) & (c.prediction == label)).alias("n_correct"),
-        )
+        .select(*by, F.inline(F.concat("cells", diagonal)))
+        .withColumn("_class", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        .where(F.col("_class").between(0, n_classes - 1))
+        .groupBy(*by, "_class")
+        .agg(*(F.sum(F.when(counts, F.col("n")).otherwise(0)).alias(name) for name, counts in totals.items()))
+        .withColumnRenamed("_class", "label")
         .withColumns(
             {
                 "precision": F.try_divide("n_correct", "n_predicted"),
@@ -247,9 +244,5 @@ def _confusion_cells(
     return latest(cells, by, [latest_of]) if latest_of else cells
 
 
-def _cell_total(counts_towards) -> Column:
-    return F.aggregate(
-        "cells",
-        F.lit(0).cast("bigint"),
-        lambda total, cell: F.when(counts_towards(cell), total + cell.n).otherwise(total),
-    )
+def _empty_cell(label: Column, prediction: Column) -> Column:
+    return F.struct(label.alias("label"), prediction.alias("prediction"), F.lit(0).cast("bigint").alias("n"))

@@ -47,7 +47,10 @@ def softmax(df: DataFrame, column: str, n_classes: int, out: str = "probability"
     The weights and their sum get projections of their own: as one expression, generated code would
     work the sum out again for every class.
     """
-    logits, weights = F.col(column), [F.get("_weights", k) for k in range(n_classes)]
+    logits = F.col(column)
+    if n_classes > scores.UNROLLED_CLASSES:
+        return df.withColumn(out, F.when(scores.is_usable(logits, n_classes), scores.softmax(logits)))
+    weights = [F.get("_weights", k) for k in range(n_classes)]
     shares = F.array(*(weight / F.col("_total") for weight in weights))
     return (
         df.withColumn("_weights", F.array(*scores.softmax_weights(logits, n_classes)))

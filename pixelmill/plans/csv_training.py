@@ -12,11 +12,21 @@ from pixelmill import workspace
 from pixelmill.functions.draws import DEFAULT_SEED
 from pixelmill.networks.layers import Relu
 from pixelmill.networks.objective import Objective, rectified_log_likelihood
-from pixelmill.networks.presets import GLYPH, MLP, MLP_MOMENTUM, MLP_OBJECTIVE, MLP_RATE, with_dropout
+from pixelmill.networks.presets import (
+    GLYPH,
+    MLP,
+    MLP_MOMENTUM,
+    MLP_OBJECTIVE,
+    MLP_RATE,
+    N_CLASSES,
+    resized,
+    with_dropout,
+)
 from pixelmill.operators import metrics, scoring
 from pixelmill.operators.ordering import Ordering
 from pixelmill.operators.splits import CSV_TRAIN_SHARE
 from pixelmill.plans import inputs
+from pixelmill.sources.labeled_csv import GLYPH_CSV, CsvLayout
 from pixelmill.sources.tables import small_frame, write_table
 from pixelmill.training.examples import Examples, cached_examples
 from pixelmill.training.full_batch import Descent, cost_by_update, fit_full_batch
@@ -38,13 +48,15 @@ def fit_mlp(
     rate: float = MLP_RATE,
     l2: float = MLP_OBJECTIVE.l2,
     momentum: float = MLP_MOMENTUM,
+    features: int = GLYPH.size,
+    classes: int = N_CLASSES,
 ) -> DataFrame:
     """Split the CSV rows 80/20, train the dense network, and report on the held-out rows by class.
 
     Writes the tables `model`, `history`, `predictions`, `confusion_matrix` and `report`, the last
-    with the overall accuracy and macro averages.
+    with the overall accuracy and macro averages. The network is sized to the `features` and `classes`.
     """
-    model = inputs.fresh_model(spark, data_dir, MLP, seed)
+    model = inputs.fresh_model(spark, data_dir, resized(MLP, (1, 1, features), classes), seed)
     descent = Descent(model, replace(MLP_OBJECTIVE, l2=l2), rate, momentum)
     return _fit_and_report(spark, data_dir, descent, output, seed, epochs)
 
@@ -154,18 +166,18 @@ def resume_training(
 def _fit_and_report(
     spark: SparkSession, data_dir: str, descent: Descent, output: str | None, seed: int, epochs: int
 ) -> DataFrame:
-    folder = inputs.output_folder(spark, output)
-    with _cached_lines(spark, data_dir) as examples:
+    folder, n_classes = inputs.output_folder(spark, output), descent.model.network.n_outputs
+    with _cached_lines(spark, data_dir, CsvLayout(descent.model.network.input.size, n_classes=n_classes)) as examples:
         train, test = _random_split(examples, seed)
         (fit,) = fit_full_batch(train, [descent], epochs, log_every=5)
         scored = scoring.predict(test.rows, fit.model, "features")
         predictions = write_table(scored.select("line_id", "label", "prediction"), f"{folder}/predictions")
         class_sizes = workspace.checkpoint(examples.rows.groupBy("label").count())
     fit.save(folder)
-    write_table(metrics.confusion_matrix(predictions), f"{folder}/confusion_matrix")
-    write_table(metrics.classification_report(predictions), f"{folder}/report")
+    write_table(metrics.confusion_matrix(predictions, n_classes=n_classes), f"{folder}/confusion_matrix")
+    write_table(metrics.classification_report(predictions, n_classes=n_classes), f"{folder}/report")
     return (
-        metrics.class_figures(predictions)
+        metrics.class_figures(predictions, n_classes=n_classes)
         .join(class_sizes, "label", "left")
         .withColumns({"n_rows": F.zeroifnull("count"), "n_test": F.col("support")})
         .select("label", "n_rows", "n_test", "n_predicted", "n_correct", "precision", "recall", "f1")
@@ -173,10 +185,10 @@ def _fit_and_report(
 
 
 @contextmanager
-def _cached_lines(spark: SparkSession, data_dir: str) -> Iterator[Examples]:
+def _cached_lines(spark: SparkSession, data_dir: str, layout: CsvLayout = GLYPH_CSV) -> Iterator[Examples]:
     with workspace.staging(spark):
-        lines = inputs.csv_examples(spark, data_dir).select("line_id", "label", "features")
-        with cached_examples(lines, "features", GLYPH.size) as examples:
+        lines = inputs.csv_examples(spark, data_dir, layout).select("line_id", "label", "features")
+        with cached_examples(lines, "features", layout.n_features) as examples:
             yield examples
 
 

@@ -1,4 +1,7 @@
-"""Jobs that compare the network outputs logged by past runs with the images' true labels."""
+"""Jobs that compare the network outputs logged by past runs with the images' true labels.
+
+An output is usable if it has a finite logit for each of the `classes`, of which there are ten by default.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,109 +27,113 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*columns, "label").dropDuplicates(["score_id"])
 
 
-def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+def softmax(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Turn logged logits into class probabilities, null where the logits are unusable."""
     logged = _distinct_scores(spark, data_dir, "logits")
-    return scoring.softmax(logged, "logits", N_CLASSES).drop("logits")
+    return scoring.softmax(logged, "logits", classes).drop("logits")
 
 
-def argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+def argmax(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Pick the predicted class and its logit, null where the logits are unusable."""
     return _distinct_scores(
         spark,
         data_dir,
         "image_id",
-        _if_usable(scores.argmax(F.col("logits"))).alias("prediction"),
-        _if_usable(F.array_max("logits")).alias("top_logit"),
+        _if_usable(scores.argmax(F.col("logits")), classes).alias("prediction"),
+        _if_usable(F.array_max("logits"), classes).alias("top_logit"),
     )
 
 
-def softmax_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def softmax_cross_entropy(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Compute the softmax cross-entropy of every scored image."""
-    return _scored(spark, data_dir, "label", _loss())
+    return _scored(spark, data_dir, classes, "label", _loss(classes))
 
 
-def negative_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_log_likelihood(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Compute minus the log of the true class's rectified output for every scored image."""
     rectified = F.greatest(F.get("logits", "label").cast("double"), F.lit(0.0))
-    scored = _scored(spark, data_dir, "label", rectified.alias("activation"))
+    scored = _scored(spark, data_dir, classes, "label", rectified.alias("activation"))
     return scored.withColumn("loss", scores.negative_log_likelihood(F.col("activation")))
 
 
-def binary_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def binary_cross_entropy(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Compute the binary cross-entropy, summed over the classes, of every scored image."""
     logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
-    scored = scoring.softmax(metrics.labelled_predictions(logged, images), "logits", N_CLASSES)
+    scored = scoring.softmax(metrics.labelled_predictions(logged, images, classes), "logits", classes)
     loss = scores.binary_cross_entropy(F.col("probability"), F.col("label"))
     return metrics.once_each(scored, "label", loss.alias("loss"))
 
 
-def mean_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_loss(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Average the cross-entropy of every run, epoch and split."""
-    return metrics.mean_loss(_scored(spark, data_dir, *EVALUATION, _loss()), EVALUATION)
+    return metrics.mean_loss(_scored(spark, data_dir, classes, *EVALUATION, _loss(classes)), EVALUATION)
 
 
-def regularized_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def regularized_cost(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Compute each run's objective, mean loss plus L2 penalty, at each split's last scored epoch."""
-    last_losses = latest(mean_loss(spark, data_dir), RUN_SPLIT, ["epoch"])
+    last_losses = latest(mean_loss(spark, data_dir, classes), RUN_SPLIT, ["epoch"])
     costs = metrics.regularized_cost(last_losses, l2_penalty(spark, data_dir))
     return costs.select(*RUN_SPLIT, "epoch", "mean_loss", "penalty", "cost")
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Measure the accuracy of every run, epoch and split, exactly and in whole percents."""
-    figures = metrics.accuracy(_scored(spark, data_dir, *EVALUATION, *OUTCOME), EVALUATION)
+    figures = metrics.accuracy(_scored(spark, data_dir, classes, *EVALUATION, *OUTCOME), EVALUATION)
     return figures.withColumn("whole_pct", metrics.percentage("correct", "n", floor=True))
 
 
-def batched_accuracy(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def batched_accuracy(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, classes: int = N_CLASSES
+) -> DataFrame:
     """Measure accuracy as a fixed-size batch loop does: hits in full batches over the whole set."""
-    scored, block = _in_scoring_order(spark, data_dir)
+    scored, block = _in_scoring_order(spark, data_dir, classes)
     return metrics.batched_accuracy(scored, SCORING_ORDER, EVALUATION, batch_size, block=block)
 
 
-def running_accuracy(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def running_accuracy(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, classes: int = N_CLASSES
+) -> DataFrame:
     """Trace the hits after each evaluation batch as a percentage of the whole set."""
-    scored, block = _in_scoring_order(spark, data_dir)
+    scored, block = _in_scoring_order(spark, data_dir, classes)
     return metrics.running_accuracy(scored, SCORING_ORDER, EVALUATION, batch_size, block=block)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Count every pair of true and predicted class in each run's last evaluation of each split."""
-    scored = _scored(spark, data_dir, *EVALUATION, *OUTCOME)
-    counts = metrics.confusion_matrix(scored, RUN_SPLIT, latest_of="epoch")
+    scored = _scored(spark, data_dir, classes, *EVALUATION, *OUTCOME)
+    counts = metrics.confusion_matrix(scored, RUN_SPLIT, latest_of="epoch", n_classes=classes)
     return counts.select(*RUN_SPLIT, *OUTCOME, "epoch", "n")
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Report precision, recall, F1 and accuracy of each run's last evaluation of each split."""
-    scored = _scored(spark, data_dir, *EVALUATION, *OUTCOME)
-    return metrics.classification_report(scored, RUN_SPLIT, latest_of="epoch")
+    scored = _scored(spark, data_dir, classes, *EVALUATION, *OUTCOME)
+    return metrics.classification_report(scored, RUN_SPLIT, latest_of="epoch", n_classes=classes)
 
 
-def worst_errors(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def worst_errors(spark: SparkSession, data_dir: str, top: int = 10, classes: int = N_CLASSES) -> DataFrame:
     """List each run's most confident mistakes, by how far the true class's logit fell short."""
     margin = scores.margin(F.col("logits"), F.col("label")).alias("margin")
-    scored = _scored(spark, data_dir, "run_id", "epoch", "image_id", *OUTCOME, margin)
+    scored = _scored(spark, data_dir, classes, "run_id", "epoch", "image_id", *OUTCOME, margin)
     worst = metrics.worst_errors(scored, [F.desc("margin"), "score_id"], ["run_id"], top)
     return worst.select("run_id", "place", "score_id", "epoch", "image_id", *OUTCOME, "margin")
 
 
-def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_loss_quantiles(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Estimate the median and the tail of the per-image loss of every run and split."""
-    scored = _scored(spark, data_dir, *RUN_SPLIT, _loss())
+    scored = _scored(spark, data_dir, classes, *RUN_SPLIT, _loss(classes))
     return metrics.loss_quantiles(scored, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, RUN_SPLIT)
 
 
-def approx_missed_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_missed_images(spark: SparkSession, data_dir: str, classes: int = N_CLASSES) -> DataFrame:
     """Estimate per split and class how many images were evaluated and how many any run got wrong."""
-    scored = _scored(spark, data_dir, "split", "image_id", *OUTCOME)
+    scored = _scored(spark, data_dir, classes, "split", "image_id", *OUTCOME)
     return metrics.missed_images(scored, ["split", "label"])
 
 
-def _scored(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, classes: int, *columns: str | Column) -> DataFrame:
     logged, images = load(spark, data_dir, "eval_scores"), load(spark, data_dir, "images")
-    return metrics.once_each(metrics.labelled_predictions(logged, images), *columns)
+    return metrics.once_each(metrics.labelled_predictions(logged, images, classes), *columns)
 
 
 def _distinct_scores(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
@@ -134,15 +141,15 @@ def _distinct_scores(spark: SparkSession, data_dir: str, *columns: str | Column)
     return logged.select("score_id", *columns).dropDuplicates(["score_id"])
 
 
-def _in_scoring_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+def _in_scoring_order(spark: SparkSession, data_dir: str, classes: int) -> tuple[DataFrame, Column]:
     """Scored rows and their blocks, sampled from the raw log so that the join runs only once."""
     block = range_blocks(load(spark, data_dir, "eval_scores"), [*EVALUATION, *SCORING_ORDER])
-    return _scored(spark, data_dir, *EVALUATION, "image_id", *OUTCOME), block
+    return _scored(spark, data_dir, classes, *EVALUATION, "image_id", *OUTCOME), block
 
 
-def _loss() -> Column:
-    return scores.softmax_cross_entropy(F.col("logits"), F.col("label"), N_CLASSES).alias("loss")
+def _loss(classes: int) -> Column:
+    return scores.softmax_cross_entropy(F.col("logits"), F.col("label"), classes).alias("loss")
 
 
-def _if_usable(value: Column) -> Column:
-    return F.when(scores.is_usable(F.col("logits"), N_CLASSES), value)
+def _if_usable(value: Column, classes: int) -> Column:
+    return F.when(scores.is_usable(F.col("logits"), classes), value)

@@ -24,7 +24,7 @@ def validate_batch_files(
 ) -> DataFrame:
     """Audit every delivered batch file, saying why an unusable one is refused. Raw files come with their `path`."""
     files = load(spark, data_dir, "batch_files").drop("modified_at")
-    audit = batch_files.audit_batch_files(files, math.prod(shape or IMAGE.shape), classes)
+    audit = batch_files.audit_batch_files(files, _width(shape), classes)
     first = ("file_id", "file_name", "verdict", "n_bytes", "n_images", "n_bad_labels")
     return audit.select(*first, *audit.drop(*first).columns)
 
@@ -35,7 +35,7 @@ def read_image_batches(
     """Decode the sound batch files into the table `images`, and list the others in `quarantine`."""
     folder = output_folder(spark, output)
     with workspace.staging(spark):
-        decoded = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder, math.prod(shape or IMAGE.shape))
+        decoded = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder, _width(shape))
         return write_table(decoded.select("file_id", "shard_pos", "shard", "pixels", "label"), f"{folder}/images")
 
 
@@ -47,6 +47,7 @@ def load_listed_batches(
     test: list[str] | None = None,
     paths: bool = False,
     strict: bool = False,
+    shape: list[int] | None = None,
 ) -> DataFrame:
     """Load the training and test sets from lists of batch files, saying what became of each listed name.
 
@@ -67,13 +68,17 @@ def load_listed_batches(
     else:
         listed = file_lists.given_lists(spark, lists)
     with workspace.staging(spark):
-        loaded = file_lists.load_lists(listed, files, strict)
+        loaded = file_lists.load_lists(listed, files, strict, _width(shape))
         write_table(loaded.images, f"{folder}/sets", partition_by=["split"])
         return write_table(loaded.report, f"{folder}/report")
 
 
 def append_image_sources(
-    spark: SparkSession, data_dir: str, output: str | None = None, sources: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: list[str] | None = None,
+    shape: list[int] | None = None,
 ) -> DataFrame:
     """Join the training images of several sources end to end into the table `training_set`.
 
@@ -83,7 +88,7 @@ def append_image_sources(
     folder = output_folder(spark, output)
     with workspace.staging(spark):
         located = (source.partition("=") for source in sources or ["images", "batch_files"])
-        ordered = [_training_source(spark, other or data_dir, table) for table, _, other in located]
+        ordered = [_training_source(spark, other or data_dir, table, _width(shape)) for table, _, other in located]
         columns = ["pos", "input_no", "source_id", "shard_pos", "label", "pixels"]
         return write_table(images.concat_shards(ordered).select(*columns), f"{folder}/training_set")
 
@@ -101,7 +106,7 @@ def prepare_image_sets(
     """
     folder, shape = output_folder(spark, output), shape or IMAGE.shape
     with workspace.staging(spark):
-        sets = splits.read_image_sets(load(spark, data_dir, "batch_files"), width=math.prod(shape))
+        sets = splits.read_image_sets(load(spark, data_dir, "batch_files"), width=_width(shape))
         sets = images.to_channels_last(sets, "pixels", "features", shape)
         sets = images.scale_pixels(sets, "features", "features")
         sets = images.one_hot(sets, "label", "target", classes).withColumnRenamed("split_pos", "pos")
@@ -109,7 +114,9 @@ def prepare_image_sets(
         return write_table(prepared, f"{folder}/sets", partition_by=["split"])
 
 
-def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_image_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, shape: list[int] | None = None
+) -> DataFrame:
     """Upsert the delivered batch files into the stored images, and report what became of each place.
 
     The merged pixels go to the table `images` and unsound files to `quarantine`.
@@ -117,7 +124,7 @@ def merge_image_batches(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     stored = load(spark, data_dir, "images").withColumnRenamed("image_id", "source_id")
     with workspace.staging(spark):
-        delivered = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder)
+        delivered = _decode_or_quarantine(load(spark, data_dir, "batch_files"), folder, _width(shape))
         merged = images.merge_images(stored, delivered.withColumnRenamed("file_id", "source_id"))
         written = write_table(merged, f"{folder}/images")
     return written.withColumn("pixel_sum", arrays.integer_sum(F.col("pixels"))).drop("pixels")
@@ -161,13 +168,17 @@ def validate_csv_files(
         )
 
 
-def _decode_or_quarantine(files: DataFrame, folder: str, width: int = IMAGE.size) -> DataFrame:
+def _width(shape: list[int] | None) -> int:
+    return math.prod(shape or IMAGE.shape)
+
+
+def _decode_or_quarantine(files: DataFrame, folder: str, width: int) -> DataFrame:
     parsed = batch_files.parse_once(files, width)
     write_table(batch_files.refused_files(parsed.audit), f"{folder}/quarantine")
     return unpacked_images(parsed.packed, width).withColumnRenamed("file_name", "shard")
 
 
-def _training_source(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list]:
+def _training_source(spark: SparkSession, data_dir: str, table: str, width: int) -> tuple[DataFrame, list]:
     """A table's training images, and their load order."""
     if table == "images":
         rows = load(spark, data_dir, table).where(names.is_training(F.col("shard")))
@@ -175,6 +186,6 @@ def _training_source(spark: SparkSession, data_dir: str, table: str) -> tuple[Da
     if table != "batch_files":
         raise ValueError(f"a source must be images or batch_files, not {table!r}")
     files = load(spark, data_dir, table).where(names.is_training(F.col("file_name")))
-    rows = batch_files.unpack_pixels(batch_files.parse_once(files).packed)
+    rows = batch_files.unpack_pixels(batch_files.parse_once(files, width).packed, width)
     order = [names.batch_number(F.col("file_name")), "file_id", "shard_pos"]
     return rows.withColumn("source_id", F.col("file_id")), order

@@ -9,7 +9,8 @@ from pixelmill.functions import names
 from pixelmill.networks.network import Model, Network
 from pixelmill.operators import initializers
 from pixelmill.operators.images import is_labelled, is_well_shaped
-from pixelmill.sources import catalog, labeled_csv, tables
+from pixelmill.sources import catalog, tables
+from pixelmill.sources.labeled_csv import GLYPH_CSV, CsvLayout, read_labeled_csv
 from pixelmill.sources.models import load_model, saved_network
 
 
@@ -41,12 +42,12 @@ def stored_model(
 def fresh_model(spark: SparkSession, data_dir: str, network: Network, seed: int, like: str | None = None) -> Model:
     """The network in single precision, drawn as ``model_tensors`` says or else as is built in.
 
-    With ``like``, each tensor is drawn as its namesake in that model is, whatever its size.
+    Whatever its size, a tensor is drawn as its namesake is in the model ``like``, by default the network's own.
     """
     recipes = initializers.default_recipes(spark, network, like)
     if catalog.has_table(spark, data_dir, "model_tensors"):
         stored = catalog.load(spark, data_dir, "model_tensors")
-        recipes = initializers.borrowed_recipes(recipes, stored, like) if like else stored
+        recipes = initializers.borrowed_recipes(recipes, stored, like or network.name)
     return initializers.fresh_model(recipes, network, seed, np.float32)
 
 
@@ -60,6 +61,6 @@ def usable_training_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_images(spark, data_dir).where(names.is_training(F.col("shard")))
 
 
-def csv_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_examples(spark: SparkSession, data_dir: str, layout: CsvLayout = GLYPH_CSV) -> DataFrame:
     """The valid CSV lines, parsed."""
-    return labeled_csv.read_labeled_csv(catalog.spread(catalog.load(spark, data_dir, "csv_lines")))
+    return read_labeled_csv(catalog.spread(catalog.load(spark, data_dir, "csv_lines")), layout)
