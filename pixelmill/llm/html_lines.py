@@ -7,6 +7,9 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# The rank of a line that is no heading.
+NO_HEADING = 7
+
 # Elements that group paragraphs, and elements that are never part of the running text.
 CONTAINERS = frozenset("html body main article section div center td".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -91,6 +94,7 @@ class Line:
         self.text, self.n_tags, self.block = text, n_tags, block
         self.plain_chars = min(len(text), len(unlinked))
         self.is_heading = block.tag in HEADINGS
+        self.rank = int(block.tag[1]) if self.is_heading else NO_HEADING
         self.is_link = self.plain_chars < _MIN_PLAIN_SHARE * len(text)
         if self.is_link and (self.is_heading or block.tag == "p"):
             self.is_link = n_links > 1 and not any(map(str.isalnum, unlinked))

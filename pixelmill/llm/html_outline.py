@@ -1,11 +1,11 @@
 """What a page's markup says about its lines: the regions that group them, and which of them are furniture."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
-from pixelmill.llm.html_lines import CONTAINERS, FURNITURE, HEADINGS, SUSPECT, Element, Line, LineParser
+from pixelmill.llm.html_lines import CONTAINERS, FURNITURE, HEADINGS, NO_HEADING, SUSPECT, Element, Line, LineParser
 
 _PAGE_TAGS = ("html", "body")
 _ARTICLE_NAME = re.compile("article|main|post|entry|story|section")
@@ -37,7 +37,7 @@ class Outline:
         self._chars_before = [0, *accumulate(line.plain_chars for line in self.lines)]
         self._h1_before = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
         self._has_menu = any(line.is_link for line in self.lines)
-        self._alike = Counter((block.parent, block.style) for block in self.blocks if block.n_lines > 1)
+        self._alike = Counter((block.parent, block.style) for block in self.blocks if self._groups_lines(block))
 
         root = self.blocks[0]
         self.region = {root: root}
@@ -66,16 +66,21 @@ class Outline:
         return block.tag in _PAGE_TAGS or block.tag == "tr" or holds_all
 
     def is_titled(self, block: Element) -> bool:
-        """Whether a block's id only repeats its heading, as an anchor for links."""
-        words, opening = _WORD.findall(block.anchor.lower()), self.lines[block.first]
+        """Whether a block's name only repeats its heading, as an anchor for links does."""
+        words, opening = _WORD.findall((block.anchor or block.classes).lower()), self.lines[block.first]
         return opening.is_heading and bool(words) and set(words) <= set(_WORD.findall(opening.text.lower()))
 
+    def n_alike(self, block: Element) -> int:
+        """How many containers of a block's tag and class its parent has."""
+        return self._alike[block.parent, block.style]
+
     def chars(self, block: Element) -> int:
         return self._chars_before[block.stop] - self._chars_before[block.first]
 
     def _hint(self, block: Element) -> str:
+        """The name of an article settles nothing, and neither does an id that spells out a heading."""
         is_phrase = block.classes == block.anchor and len(_WORD.findall(block.anchor)) > 1
-        return SUSPECT if is_phrase and self.is_titled(block) else block.hint
+        return SUSPECT if block.tag == "article" or (is_phrase and self.is_titled(block)) else block.hint
 
     def _outermost(self, chosen: set[Element]) -> dict[Element | None, Element | None]:
         around = {None: None}
@@ -86,31 +91,34 @@ class Outline:
     def _wrappers(self, marked: set[Element]) -> set[Element]:
         """The marked blocks that hold the article itself, whatever they are called.
 
-        That is one with the headline and most of the text. And as long as no sentence stands outside the marks,
-        it is the likeliest of those that could hold an article: by its heading, and then by its length.
+        That is one with the headline and most of the text. And as long as no article stands outside the marks, it
+        is the likeliest of those that could hold one: by its heading, and then by its length.
         """
         candidates = [b for b in self.blocks if b in marked and b.tag in _CAN_WRAP and b.n_lines > 1]
         wrappers = {b for b in candidates if self._has_headline(b) and 2 * self.chars(b) > self._chars_before[-1]}
-        innermost = {None: None}
+
+        # Everything below is gathered by the innermost mark around it, which is None outside all of them.
+        mark_of = {None: None}
         for block in self.blocks:
-            innermost[block] = block if block in marked and block not in wrappers else innermost[block.parent]
-        best_heading, prose, last_headline, inside = {}, Counter(), Counter(), {}
+            mark_of[block] = block if block in marked and block not in wrappers else mark_of[block.parent]
+        ranks, headline_at, sentence_chars, has_article = defaultdict(lambda: NO_HEADING), Counter(), Counter(), set()
         for place, line in enumerate(self.lines):
-            mark = innermost[line.block]
-            if line.is_heading:
-                best_heading[mark] = min(line.block.tag, best_heading.get(mark, "p"))
-                last_headline[mark] = place if line.block.tag == "h1" else last_headline[mark]
-            if self.region[line.block].tag == "article" or (line.is_sentence and mark in best_heading):
-                prose[mark] += self._chars_before[-1]
-            prose[mark] += line.plain_chars * line.is_sentence
+            mark = mark_of[line.block]
+            ranks[mark] = min(ranks[mark], line.rank)
+            headline_at[mark] = place if line.rank == 1 else headline_at[mark]
+            sentence_chars[mark] += line.plain_chars * line.is_sentence
+            in_article = self.region[line.block].tag == "article" and line.block.tag == "p"
+            if in_article or (line.is_sentence and ranks[mark] < NO_HEADING):
+                has_article.add(mark)
+        inside = defaultdict(list)
         for block in candidates:
-            if block not in wrappers and block.stop > last_headline[innermost[block.parent]]:
-                inside.setdefault(innermost[block.parent], []).append(block)
+            if block not in wrappers and block.stop > headline_at[mark_of[block.parent]]:
+                inside[mark_of[block.parent]].append(block)
 
         mark = None
-        while mark in inside:
-            likeliest = min(inside[mark], key=lambda block: (best_heading.get(block, "p"), -self.chars(block)))
-            if 4 * prose[mark] >= self.chars(likeliest):
+        while inside[mark] and mark not in has_article:
+            likeliest = min(inside[mark], key=lambda block: (ranks[block], -self.chars(block)))
+            if 4 * sentence_chars[mark] >= self.chars(likeliest):
                 break
             wrappers.add(mark := likeliest)
         return wrappers
@@ -136,7 +144,7 @@ class Outline:
                 yield block
 
     def _is_box(self, block: Element) -> bool:
-        is_odd_one = self._alike[block.parent, block.style] < 2 and 2 * self.chars(block) < self.chars(block.parent)
+        is_odd_one = self.n_alike(block) < 2 and 2 * self.chars(block) < self.chars(block.parent)
         return is_odd_one or self.lines[block.first].block is block
 
     def _entries(self) -> Iterator[Element]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import decodable
-from pixelmill.llm.html_lines import CONTAINERS, Element
+from pixelmill.llm.html_lines import CONTAINERS, NO_HEADING, Element
 from pixelmill.llm.html_outline import Outline
 
 DEFAULT_SIGMA = 1.0
@@ -23,14 +23,9 @@ DEFAULT_SIGMA = 1.0
 # The ratio of a line counts this much if the name of a block around it hints at furniture.
 _SUSPECT_SHARE = 0.5
 
-# A region with a better heading can be the heart of the article, if it has this share of the densest one's text.
-_MIN_CORE_SHARE = 1 / 16
-
 # A line that ends no sentence and is no longer than this is taken for a label.
 _LABEL_CHARS = 80
 
-_NO_HEADING = "h7"
-
 
 def extract_text(pages: DataFrame, sigma: float = DEFAULT_SIGMA) -> DataFrame:
     """Add ``text``: the article in each row's ``html``, with a line per block and single spaces within.
@@ -86,7 +81,7 @@ class _Article:
     """The content of a page, given which of its lines are ``high``.
 
     The ``core`` is the region of high lines that most looks like an article's. Its ``home`` also holds the headline,
-    and is the article as far as markup shows. Further regions may lie anywhere within ``reach``.
+    and is the article as far as markup shows. Further regions may lie anywhere from ``start`` up to ``stop``.
     """
 
     def __init__(self, page: Outline, high: list[bool]):
@@ -104,12 +99,13 @@ class _Article:
             around.append(around[-1].parent)
         around = [block for block in around if block.first <= self._start]
         self._home = next((block for block in around if block.tag in ("article", "main")), around[0])
-        self._reach = self._home
+        self._stop = self._home.stop
+        # A column with a headline and paragraphs of its own is complete. A mere lead goes on up to the next menu.
+        self._is_lead = sum(map(self._is_prose, range(around[0].first, around[0].stop))) < 2
         if self._home.tag not in ("article", "main"):
-            # A column with a headline and paragraphs of its own is complete. A mere lead goes on in its neighbours.
-            is_lead = sum(map(self._is_prose, range(self._home.first, self._home.stop))) < 2
-            columns = around if is_lead else [block for block in around if not page.is_whole_page(block)]
-            self._reach = next(reversed(columns), self._home)
+            self._stop = max([self._stop, *(block.stop for block in around if not page.is_whole_page(block))])
+            while self._is_lead and self._stop < len(page.lines) and not page.lines[self._stop].is_link:
+                self._stop += 1
 
     def places(self) -> list[int]:
         """The lines of the chosen regions, and the lines between them. At either end, sparse boxes are left out."""
@@ -118,7 +114,7 @@ class _Article:
         verdicts = {suspect: self._is_cleared(suspect) for suspect in set(page.suspect.values())}
         possible = [
             place
-            for place in range(self._start, self._reach.stop)
+            for place in range(self._start, self._stop)
             if self._is_text[place] and verdicts[page.suspect[lines[place].block]] and not self._is_foreign(place)
         ]
         inside = [place for place in possible if page.region[lines[place].block] in chosen]
@@ -134,25 +130,28 @@ class _Article:
         return [place for place in possible if first <= place <= max(firm[-1:], default=-1)]
 
     def _find_core(self) -> Element:
-        page, votes, ranks, leading = self._page, Counter(), defaultdict(lambda: _NO_HEADING), _NO_HEADING
+        """Of the regions of prose, the one under the best heading, and then the one with the most high text."""
+        page, votes, ranks, leading = self._page, Counter(), defaultdict(lambda: NO_HEADING), NO_HEADING
         for place, line in enumerate(page.lines):
             region = page.region[line.block]
             if not self._is_text[place]:
-                leading = leading if page.furniture[line.block] and not line.is_link else _NO_HEADING
+                leading = NO_HEADING if line.is_link else leading
                 continue
-            leading = min(leading, line.block.tag) if line.is_heading else leading
+            leading = min(leading, line.rank)
             ranks[region] = min(ranks[region], leading)
             if self._high[place] or region.tag == "article":
-                votes[region, bool(page.entry[line.block] or page.suspect[line.block])] += line.plain_chars
-            leading = _NO_HEADING if self._is_prose(place) else leading
+                votes[region, bool(page.entry[line.block])] += line.plain_chars
+            leading = NO_HEADING if self._is_prose(place) else leading
 
         def merit(candidate: tuple[Element, bool]) -> tuple:
-            region, is_doubtful = candidate
-            return region.tag != "article" or is_doubtful, ranks[region], is_doubtful, -votes[candidate]
+            region, is_entry = candidate
+            rank, has_prose = ranks[region], any(map(self._is_prose, self._members[region]))
+            if region.tag == "article":
+                rank, has_prose = min(max(rank - 1, 1), 2), True
+            is_likely = has_prose and not is_entry and (rank <= 2 or self._is_dense(region))
+            return not is_likely, rank + bool(page.suspect[region]), -votes[candidate]
 
-        enough = _MIN_CORE_SHARE * max(votes.values())
-        is_marked_up = {(region, False) for region in ranks if region.tag == "article" and ranks[region] == "h1"}
-        return min((found for found in votes if votes[found] >= enough or found in is_marked_up), key=merit)[0]
+        return min(votes, key=merit)[0]
 
     def _find_start(self) -> int:
         """The place of a heading before the core that outranks the core's own, or else the first that may count.
@@ -161,8 +160,8 @@ class _Article:
         """
         page, core = self._page, self._core
         own = [place for place in self._members[core] if self._is_text[place]]
-        opening, ranks = page.lines[own[0]], [page.lines[p].block.tag for p in own if page.lines[p].is_heading]
-        start, rank = None, min(ranks) if opening.is_heading or "h1" in ranks else _NO_HEADING
+        opening, best = page.lines[own[0]], min(page.lines[place].rank for place in own)
+        start, rank = None, best if opening.is_heading or best == 1 else NO_HEADING
         column, is_cut_off = core, False
         while column.parent and not page.is_whole_page(column.parent):
             column = column.parent
@@ -170,11 +169,11 @@ class _Article:
         for place in reversed(range(own[0])):
             line = page.lines[place]
             is_cut_off |= line.is_link
-            is_near = not is_cut_off or (line.block.tag == "h1" and (place >= top or not opening.is_heading))
-            if line.is_heading and self._is_text[place] and line.block.tag < rank and is_near:
-                start, rank = place, line.block.tag
+            is_near = not is_cut_off or (line.rank == 1 and (place >= top or not opening.is_heading))
+            if self._is_text[place] and line.rank < rank and is_near:
+                start, rank = place, line.rank
         if start is None:
-            return core.first if rank == "h1" or core.tag == "article" else column.first
+            return core.first if rank == 1 or core.tag == "article" else column.first
         return start
 
     def _is_chosen(self, region: Element) -> bool:
@@ -183,8 +182,11 @@ class _Article:
             return True
         if any(page.entry[page.lines[place].block] for place in members) and not page.entry[core]:
             return False
-        n_high = sum(self._high[place] and self._is_text[place] for place in members)
-        if 2 * n_high > len(members) and any(map(self._is_prose, members)):
+        is_in_foreign_row = page.n_alike(region) > 2 and not region.parent.holds(core)
+        is_complete = core.first == self._start and not self._is_lead
+        if is_complete and is_in_foreign_row and not page.lines[region.first].is_heading:
+            return False
+        if self._is_dense(region):
             return True
         # Low lines at an end of the article have no high ones beyond them, so there the markup has to vouch for them.
         is_named = region.tag == "section" or region.classes != ""
@@ -192,13 +194,19 @@ class _Article:
         is_at_home = self._home.holds(region) and not page.is_whole_page(self._home)
         return (is_sequel or is_at_home) and all(self._is_text[place] for place in members)
 
+    def _is_dense(self, region: Element) -> bool:
+        """Whether high lines prevail in a region."""
+        members = self._members[region]
+        n_high = sum(self._high[place] and self._is_text[place] for place in members)
+        return 2 * n_high > len(members) and any(map(self._is_prose, members))
+
     def _is_cleared(self, suspect: Element | None) -> bool:
         """A doubtful name does not count against the core, nor against a section of prose at home with it."""
         if suspect is None or suspect.holds(self._core):
             return True
         places = range(suspect.first, suspect.stop)
         is_section = suspect.tag == "section" or self._page.lines[suspect.first].is_heading
-        is_dense = sum(map(self._is_prose, places)) + is_section >= 2
+        is_dense = sum(map(self._is_prose, places)) + (is_section and suspect.anchor != "") >= 2
         is_mostly_text = 2 * sum(self._is_text[place] for place in places) > len(places)
         return self._home.holds(suspect) and is_mostly_text and (is_dense or self._page.is_titled(suspect))
 

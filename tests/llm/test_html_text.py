@@ -76,6 +76,7 @@ CARDS = "".join(f"<div><div>Reader {n}</div>{paragraphs(40 + n, 50 + n)}<a href=
 BYLINE = "<div><span>Filed</span> <i>today</i></div><div><b>Print</b> <b>Mail</b></div>"
 PROMOTION = f"<div><a href=/shop>Shop</a>{paragraphs(60)}<a href=/more>More</a></div>"
 NEWS = "<div>" + "".join(f"<p>{prose(70 + n, 8)}</p>{'<div><a href=x>More</a></div>' * (n < 3)}" for n in range(4))
+LIST, TABLE = "<ul><li>Flour<li>Two eggs<li>Salt</ul>", "<table><tr><th>Year<th>Crop<tr><td>1900<td>Rye</table>"
 HOURS = "".join(f"<p><b>Day {n}:</b> <i>open</i>.</p>" for n in range(7))
 INTERVIEW = f"<div class=talk><h3>Asked</h3>{paragraphs(7)}<p>Why?</p>{paragraphs(8)}<p>So?</p>{paragraphs(9)}</div>"
 
@@ -109,6 +110,27 @@ MARKED_PAGES = {
     "comment cards in the same column": f"{COLUMN}<main><div>«{H2}{BODY}»</div><div>{CARDS}</div></main>",
     "many lines under the headline": f"{COLUMN}«{H1}{FACTS}<div class=b>{BODY}</div>»",
     "a long labelled advert": f"<article>«{H1}{BODY}»<div><span>Advertisement</span>{FACTS}</div>«{BODY}»</article>",
+    "a blog": f"""<div id=page><header class=site-header><p><a href=/>Blog</a></p><nav>{MENU}</nav></header><main>
+        <article class="post hentry"><header class=entry-header>«{H1}»<div>Posted on May 3</div></header><div>
+        «{paragraphs(1)}<h2>Part</h2>{LIST}<blockquote>{paragraphs(2)}</blockquote>»<div><h3>Share this:</h3>{MENU}
+        </div></div></article><div id=comments><h2>3 thoughts</h2><ol>{THREAD}</ol></div></main>
+        <div class=widget-area><section><h2>About</h2>{paragraphs(9, 10)}</section></div></div>""",
+    "an encyclopedia": f"""{COLUMN}<div id=content>«{H1}<div><div>{paragraphs(1)}»<div id=toc>{MENU}</div>«<h2>Past</h2>
+        {paragraphs(2, 3)}{TABLE}<h2>Use</h2>{paragraphs(4)}{LIST}»</div><div><a href=x>Kinds</a>: <a href=y>Crops</a>
+        </div></div></div>{COLUMN}<div id=footer>{paragraphs(8)}</div>""",
+    "a manual": f"""{COLUMN}<div class=section id=guide>«{H1}{paragraphs(1)}<div class=section id=install><h2>Install
+        </h2><p>Run:</p><div><pre>make</pre></div></div><div class=section id=search><h2>Search</h2>{paragraphs(2)}
+        <div><pre>find()</pre></div>»</div></div><div class=x>Built by hand</div>""",
+    "a newspaper": f"""{COLUMN}<div class=row><div class=col-8><div>«{H1}</div><div><p>{prose(1, 14)}</p></div><div>
+        {paragraphs(2, 3)}»<div class=top-ad>Buy now</div>«{paragraphs(4)}</div>»<div><a href=a>one</a> <a href=b>two
+        </a></div></div><div class=col-4><h3>Most read</h3>{MENU}</div></div><div><p>© 2020 News Ltd.</p></div>""",
+    "a poem": f"{COLUMN}<div class=a>«{H1}<p>one line here<br>two lines there</p>»</div><div class=b>Imprint</div>",
+    "a list alone": f"{COLUMN}<article>«{H1}{LIST}»</article><footer>{paragraphs(1)}</footer>",
+    "no headings": f"{COLUMN}<div>«{paragraphs(1, 2, 3)}»</div><div>{ASIDE}</div>",
+    "a brief between notices": f"<div>{REMARK}</div>{COLUMN}<div>«{H1}{paragraphs(1)}»</div>{COLUMN}<p>{REMARK}",
+    "dense boxes": f"<article>«{H1}{BODY}»<div class=related><h3>Next</h3>{paragraphs(9)}</div></article>",
+    "a comment in each box": f"{COLUMN}<div><div>«{H2}{BODY}»</div><div>{f'<div>{paragraphs(9)}</div>' * 6}</div>",
+    "a brief with endless comments": f"<article>«{H2}{paragraphs(1)}»</article><div>{paragraphs(*range(90))}</div>",
     "the name of the site": f"<div><h1>Site</h1>{MENU}</div><div>«{H2}{BODY}»</div><div><p>Imprint</p></div>",
 }
 
