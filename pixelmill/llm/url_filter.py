@@ -106,7 +106,11 @@ def _location() -> list[Column]:
 
 
 def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``verdict`` for each ``key`` that any rule fits."""
+    """The winning ``rule`` and its ``verdict`` for each ``key`` that any rule fits.
+
+    A site may have any number of rules. Its addresses never meet them all: each is cut at the lengths that those
+    rules have, and the pieces are looked up.
+    """
     site = F.substring_index("rule", "/", 1)
     sited = rules.where(F.isnotnull("rule")).select(site.alias("site"), "rule", "verdict")
     is_known = or_empty("verdict").isin(ALLOW, BLOCK)
@@ -116,7 +120,10 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     depths = F.explode(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(deepest or 1)))).alias("depth")
     ends = addresses.select("*", depths).withColumn("site", F.expr("substring_index(host, '.', -depth)"))
-    fitting = lookup(ends, sited, ["site"]).where(F.concat("site", "path").startswith(F.col("rule")))
+    lengths = sited.select("site", F.length("rule").alias("length")).distinct()
+    cut = lookup(ends, lengths, ["site"]).where(F.col("length") <= F.length("site") + F.length("path"))
+    pieces = cut.select("key", F.left(F.concat("site", "path"), "length").alias("rule"))
+    fitting = lookup(pieces, sited.select("rule", "verdict").distinct(), ["rule"])
     precedence = F.struct(-F.length("rule"), "rule", F.col("verdict") == ALLOW, "verdict")
     return fitting.groupBy("key").agg(F.min(precedence).alias("best")).select("key", "best.rule", "best.verdict")
 

@@ -109,6 +109,14 @@ def test_a_table_of_rules_is_matched_as_by_brute_force(spark):
         judged(spark, [], {"org/": "maybe"})
 
 
+def test_the_urls_and_rules_of_one_busy_host_are_not_all_paired(spark):
+    # Pairing them would take twenty billion comparisons.
+    addresses = spark.range(200_000).selectExpr("id key", "'docs.a.org' host", "concat('/', id, '/edit') path")
+    rules = spark.range(0, 200_000, 2).selectExpr("concat('a.org/', id, '/') rule", "'block' verdict")
+    fitting = url_filter._fitting_rules(addresses, rules)
+    assert tuple(fitting.selectExpr("count(*)", "count_if(rule = concat('a.org/', key, '/'))").first()) == (100_000,) * 2
+
+
 def test_no_threshold_is_better_than_the_calibrated_one(spark):
     draw = random.Random(0)
     rows = [(round(draw.gauss(n % 3 > 0, 1), 2) + 0.005, n % 3 > 0) for n in range(300)]
