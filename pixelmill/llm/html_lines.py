@@ -98,7 +98,7 @@ class Line:
         self.is_link = self.plain_chars < _MIN_PLAIN_SHARE * len(text)
         if self.is_link and (self.is_heading or block.tag == "p"):
             self.is_link = n_links > 1 and not any(map(str.isalnum, unlinked))
-        self.is_sentence = not (self.is_heading or self.is_link) and text.rstrip(_CLOSERS).endswith(_SENTENCE_ENDS)
+        self.is_sentence = not (self.is_heading or self.is_link) and _ends_sentence(text)
 
 
 class LineParser(HTMLParser):
@@ -128,7 +128,8 @@ class LineParser(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         # Inside code, names describe its syntax.
         hint = None if not is_block and (self._n_open["pre"] or self._n_open["code"]) else _hint(tag, values)
-        silent = tag in _SILENT or _is_hidden(values) or (hint == FURNITURE and not is_block)
+        is_inset = hint == FURNITURE and not is_block and not self._is_mid_sentence()
+        silent = tag in _SILENT or _is_hidden(values) or is_inset
         is_link = tag == "a" and "href" in values
         if not (is_block or silent or is_link or tag == "code" or self._n_open[tag]):
             return
@@ -171,6 +172,10 @@ class LineParser(HTMLParser):
         for element in self._open:
             element.stop = len(self.lines)
 
+    def _is_mid_sentence(self) -> bool:
+        recent = "".join(self._parts[-2:]).rstrip()
+        return recent != "" and not _ends_sentence(recent)
+
     def _close(self, tag: str) -> None:
         while True:
             element = self._open.pop()
@@ -188,6 +193,10 @@ class LineParser(HTMLParser):
         self._parts, self._unlinked, self._n_links = [], [], 0
 
 
+def _ends_sentence(text: str) -> bool:
+    return text.rstrip(_CLOSERS).endswith(_SENTENCE_ENDS)
+
+
 def _hint(tag: str, values: dict[str, str]) -> str | None:
     if tag in _FURNITURE_TAGS:
         return FURNITURE

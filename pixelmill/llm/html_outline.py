@@ -36,7 +36,9 @@ class Outline:
         self.lines, self.blocks = parser.lines, [block for block in parser.blocks if block.n_lines or not block.parent]
         self._chars_before = [0, *accumulate(line.plain_chars for line in self.lines)]
         self._h1_before = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
-        self._has_menu = any(line.is_link for line in self.lines)
+        self._sentences_before = [0, *accumulate(line.is_sentence for line in self.lines)]
+        self._links_before = [0, *accumulate(line.is_link for line in self.lines)]
+        self._has_menu = self._links_before[-1] > 0
         self._alike = Counter((block.parent, block.style) for block in self.blocks if self._groups_lines(block))
 
         root = self.blocks[0]
@@ -46,6 +48,8 @@ class Outline:
             opens_region = block.tag == "article" or (outer.tag != "article" and self._groups_lines(block))
             self.region[block] = block if opens_region else outer
 
+        unnamed = (block for block in self.blocks[1:] if not block.hint and self.lines[block.stop - 1].is_sentence)
+        self._last_prose = {block.parent: block.first for block in unnamed}
         hints = {block: self._hint(block) for block in self.blocks if block.hint}
         marked = {block for block, hint in hints.items() if hint == FURNITURE}.union(self._announced())
         self.furniture = self._outermost(marked - self._wrappers(marked))
@@ -53,11 +57,13 @@ class Outline:
         self.entry = self._outermost(set(self._entries()))
 
     def is_text(self, line: Line) -> bool:
-        """Whether a line could belong to an article. Of an article's own header, only the headings do."""
+        """Whether a line could belong to an article. Of an article's own header, the headings and the lead do."""
         if furniture := self.furniture[line.block]:
-            own, around = " ".join(furniture.style), " ".join(self.region[furniture.parent].style)
-            is_own = furniture is line.block or _ARTICLE_NAME.search(own + around) is not None
-            return line.is_heading and "header" in own and is_own
+            own, region = " ".join(furniture.style), self.region[furniture.parent]
+            is_lead = line.is_sentence and region.tag == "article"
+            if not (line.is_heading or is_lead) or "header" not in own:
+                return False
+            return furniture is line.block or _ARTICLE_NAME.search(own + " ".join(region.style)) is not None
         return not line.is_link
 
     def is_whole_page(self, block: Element) -> bool:
@@ -78,9 +84,17 @@ class Outline:
         return self._chars_before[block.stop] - self._chars_before[block.first]
 
     def _hint(self, block: Element) -> str:
-        """The name of an article settles nothing, and neither does an id that spells out a heading."""
-        is_phrase = block.classes == block.anchor and len(_WORD.findall(block.anchor)) > 1
-        return SUSPECT if block.tag == "article" or (is_phrase and self.is_titled(block)) else block.hint
+        """The name of an article or of a chapter settles nothing, and neither does an id that spells out a heading."""
+        is_spelt_out = len(_WORD.findall(block.anchor)) > 1 and block.classes == block.anchor and self.is_titled(block)
+        return SUSPECT if block.tag == "article" or is_spelt_out or self._is_chapter(block) else block.hint
+
+    def _is_chapter(self, block: Element) -> bool:
+        """Whether a block is a heading over plain paragraphs, with that heading as its anchor or more prose after it."""
+        n_sentences, n_links = (n[block.stop] - n[block.first] for n in (self._sentences_before, self._links_before))
+        if n_sentences < 2 or n_links or not self.lines[block.first].is_heading or self.is_whole_page(block.parent):
+            return False
+        is_followed = block.tag == "section" and self._last_prose.get(block.parent, 0) > block.first
+        return is_followed or (block.tag in CONTAINERS and block.anchor != "" and self.is_titled(block))
 
     def _outermost(self, chosen: set[Element]) -> dict[Element | None, Element | None]:
         around = {None: None}

@@ -103,7 +103,9 @@ class _Article:
         # A column with a headline and paragraphs of its own is complete. A mere lead goes on up to the next menu.
         self._is_lead = sum(map(self._is_prose, range(around[0].first, around[0].stop))) < 2
         if self._home.tag not in ("article", "main"):
-            self._stop = max([self._stop, *(block.stop for block in around if not page.is_whole_page(block))])
+            columns = [block for block in around if not page.is_whole_page(block)]
+            sequels = [region for region in self._members if self._is_sequel(region) and self._is_dense(region)]
+            self._stop = max([self._stop, *(block.stop for block in columns + sequels)])
             while self._is_lead and self._stop < len(page.lines) and not page.lines[self._stop].is_link:
                 self._stop += 1
 
@@ -189,10 +191,14 @@ class _Article:
         if self._is_dense(region):
             return True
         # Low lines at an end of the article have no high ones beyond them, so there the markup has to vouch for them.
-        is_named = region.tag == "section" or region.classes != ""
-        is_sequel = region.parent is core.parent and region.style == core.style and is_named
         is_at_home = self._home.holds(region) and not page.is_whole_page(self._home)
-        return (is_sequel or is_at_home) and all(self._is_text[place] for place in members)
+        return self._is_sequel(region) or (is_at_home and all(self._is_text[place] for place in members))
+
+    def _is_sequel(self, region: Element) -> bool:
+        """Whether a region is named like the core, stands beside it and holds nothing but text."""
+        is_named = region.tag == "section" or region.classes != ""
+        is_alike = region.parent is self._core.parent and region.style == self._core.style
+        return is_named and is_alike and all(self._is_text[place] for place in self._members[region])
 
     def _is_dense(self, region: Element) -> bool:
         """Whether high lines prevail in a region."""

@@ -87,6 +87,20 @@ MARKED_PAGES = {
         f"{paragraphs(6)}</section>»</article>"
         for title in ("discussion", "related work", "side effects", "social history", "binary search", "cookie dough")
     },
+    **{
+        f"a last chapter on {title}": f"{COLUMN}<main>«{H1}{BODY}<div class=part id={title}><h2>{title}</h2>"
+        f"{paragraphs(6, 7)}</div>»</main>"
+        for title in ("cookies", "navigation", "headers")
+    },
+    "a misnamed chapter": f"<article>«{H1}{BODY}<section class=tasting-menu>{H2}{paragraphs(6, 7)}</section>{BODY}»",
+    "comments as a last chapter": f"<article>«{H1}{BODY}»<section id=comments><h2>2 thoughts</h2>{paragraphs(6, 7)}",
+    "comments under their name": f"<article>«{H1}{BODY}»<section id=comments><h2>Comments</h2>{paragraphs(6, 7)}",
+    "names inside a paragraph": f"""<article>«{H1}<p>Open the <span class=menu>File</span> list.»
+        <span class=ad>Buy now</span></p>«<br>{BODY}»</article>""",
+    "a lead in the header": f"<article><header>«{H1}{paragraphs(6)}»<p>By A</p></header>«{BODY}»</article>",
+    "parts between adverts": f"""{COLUMN}<div class=a>«{H1}{paragraphs(1, 2)}»</div><div class=advert>{REMARK}</div>
+        <div class=a>«{paragraphs(3, 4)}»</div><aside>{ASIDE}</aside><div class=a>«{paragraphs(5)}»</div>
+        <div class=a>{ASIDE}</div>""",
     "a section with a doubtful name": f"<div>«{H1}{BODY}<div class=related-work>{paragraphs(6, 7)}</div>{BODY}»</div>",
     "boxes with doubtful names": f"""<div>«{H1}»<div class=notice>{REMARK}</div>«{BODY}»<div class=share>Share it.</div>
         «{BODY}»<div class=related>{ASIDE}</div></div><div class=side><h3>About</h3>{paragraphs(6, 7)}</div>""",
