@@ -84,14 +84,14 @@ class Ordering:
         return blocks.withColumn("pos", start + place - 1).drop("_block")
 
 
-def range_blocks(df: DataFrame, order_by: Keys) -> Column:
-    """A block number that never falls along the order, with boundaries sampled from ``df``.
+def range_blocks(df: DataFrame, order_by: Keys, max_blocks: int = MAX_BLOCKS) -> Column:
+    """A block number that never falls along the order, with up to about ``max_blocks`` boundaries sampled from ``df``.
 
     The sample only balances the blocks: results are exact for any frame that has the key columns.
     """
     key = _key(order_by)
     keys = df.select(key.alias("key"))
-    wanted = _block_count(df.sparkSession)
+    wanted = min(_block_count(df.sparkSession), max_blocks)
     sample = keys.sample(wanted / max(df.count(), wanted), seed=0).select(F.to_json("key")).collect()
     listed = F.lit(f"[{','.join(row[0] for row in sample)}]")
     boundaries = F.sort_array(F.from_json(listed, ArrayType(keys.schema["key"].dataType)))

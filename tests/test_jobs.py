@@ -1,6 +1,6 @@
 """The command line, and the jobs that SQL cannot state on tables without rows."""
 
-from pathlib import Path
+import uuid
 
 import pytest
 
@@ -62,10 +62,10 @@ def test_options_take_lists_choices_and_aliases():
     "read_image_batches prepare_image_sets merge_image_batches load_listed_batches append_image_sources "
     "stream_ingest_batches read_labeled_csv".split(),
 )
-def test_jobs_remove_what_they_staged(spark, small_dir, tmp_path, name):
+def test_jobs_remove_what_they_staged(spark, small_dir, tmp_path, monkeypatch, name):
     (raw := tmp_path / "raw").mkdir()
     (raw / "a.csv").write_text(f"header\n{made_up.csv_line(1)}\n")
-    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
+    (shared := tmp_path / "shared").mkdir()
+    monkeypatch.setattr(workspace, "new_folder", lambda _, purpose: f"{shared}/{purpose}-{uuid.uuid4().hex}")
     result = cli.jobs()[name](spark, str(raw) if "csv" in name else small_dir, str(tmp_path / "out"))
-    assert result.count() > 0 and set(shared.iterdir()) <= before
+    assert result.count() > 0 and not any(shared.iterdir())
