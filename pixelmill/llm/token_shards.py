@@ -114,10 +114,16 @@ class Encoder:
     """One tokenizer, and the ids of the words that a worker has met."""
 
     def __init__(self, definition: str):
-        self._tokenizer = vocabulary.build_tokenizer(definition)
-        self._tokenize = self._tokenizer.model.tokenize
-        self._plain = vocabulary.PlainWords(self._tokenizer)
-        self._memo = vocabulary.WordMemo(self._tokenizer, self._encode_word, pa.list_(pa.uint32()))
+        tokenizer = vocabulary.build_tokenizer(definition)
+        tokenize, plain = tokenizer.model.tokenize, vocabulary.PlainWords(tokenizer)
+
+        # A method would tie the memo back to the encoder, and a reused worker would then keep both after the job.
+        def encode_word(word: str) -> list[int]:
+            if pieces := plain.pre_tokens(word):
+                return [token.id for piece in pieces for token in tokenize(piece)]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        self._memo = vocabulary.WordMemo(tokenizer, encode_word, pa.list_(pa.uint32()))
 
     def encode(self, docs: pa.RecordBatch, end_id: int) -> Encoded:
         """An entry for each document, and all their ids in a row."""
@@ -129,11 +135,6 @@ class Encoder:
         entries["n_tokens"] = np.diff(bounds) + 1
         return entries, np.insert(words.values.to_numpy(), bounds[1:], end_id)
 
-    def _encode_word(self, word: str) -> list[int]:
-        if pieces := self._plain.pre_tokens(word):
-            return [token.id for piece in pieces for token in self._tokenize(piece)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
-
 
 def _cut_shards(encoded: Iterator[Encoded], shard_tokens: int) -> Iterator[Encoded]:
     entries, ids = np.empty(0, _ENTRY), np.empty(0, np.uint32)
@@ -149,6 +150,8 @@ def _cut_shards(encoded: Iterator[Encoded], shard_tokens: int) -> Iterator[Encod
 
 
 def _write_shard(folder: str, part: int, number: int, entries: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    # The room that splitting the texts took is handed back first, since compressing takes as much again.
+    pa.default_memory_pool().release_unused()
     content = [grammar.compress(ids), entries.tobytes(), len(entries).to_bytes(8, "little")]
     doc_ids = _doc_ids(entries)
     return pa.record_batch(

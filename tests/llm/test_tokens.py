@@ -1,4 +1,5 @@
 import json
+import weakref
 import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
@@ -183,3 +184,8 @@ def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tmp_path):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert token_shards.write_token_shards(flood, str(tmp_path)).count() == 4
     assert column_of(token_shards.read_token_shards(spark, str(tmp_path)), "start", "start") == list(range(0, 8000, 2))
+
+
+def test_an_encoder_is_freed_as_soon_as_it_is_dropped(tokenizer_path):
+    encoder = weakref.ref(token_shards.Encoder(vocabulary.read_tokenizer(tokenizer_path)))
+    assert encoder() is None
