@@ -10,6 +10,7 @@ Texts are reduced to 128-bit digests where they are read. A node is named by its
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -133,7 +134,9 @@ def _arcs(nodes: DataFrame) -> DataFrame:
     as_child = nodes.select(*_NAME, *(F.col(parent).alias(half) for parent, half in zip(_PARENT, _KEY)))
     rows = as_parent.unionByName(as_child.withColumn("role", F.lit(child)), allowMissingColumns=True)
 
-    block = F.when(role == first, -1).when(role == last, 2**31 - 1).otherwise(range_blocks(nodes, ["conv_id"]))
+    # One task adds up a family's blocks, so they must not outnumber the rows in a block.
+    among_siblings = range_blocks(nodes, ["conv_id"], math.isqrt(nodes.count()) + 1)
+    block = F.when(role == first, -1).when(role == last, 2**31 - 1).otherwise(among_siblings)
     laid_out = with_earlier(
         rows,
         list(_KEY),
