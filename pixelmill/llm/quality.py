@@ -15,9 +15,10 @@ from pixelmill.llm.corpus import WORD, or_empty, words
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
+_NOISY, _SEPARATORS = "#*$%&<>", "|»›•·"
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = r"[#*$%&<>]|[!?]{2}"
-_MENU_SEPARATOR = r"[|»›•·]"
+_NOISE = rf"[{_NOISY}]|[!?]{{2}}"
+_MENU_SEPARATOR = f"[{_SEPARATORS}]"
 _SENTENCE_END = r"[。！？।؟]|[.!?…:][\"'”’»)\]]*(?:\s|$)"
 
 # Lines that consist of one of these are menu entries, with or without a full stop.
@@ -111,18 +112,33 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     menu_entry = line.rlike(rf"(?iu)\A[ \t\r.!…]*+(?:{_any_of(map(re.escape, rules.menu_entries))})[ \t\r.!…]*+\z")
     return (
         F.when(~line.rlike(WORD), None)
-        .when(menu_entry | strewn_with(_MENU_SEPARATOR, rules.max_separators_per_word), "navigation")
+        .when(menu_entry, "navigation")
+        .when(_is_plain(line, rules), F.when(~line.rlike(_SENTENCE_END), "punctuation"))
+        .when(strewn_with(_MENU_SEPARATOR, rules.max_separators_per_word), "navigation")
         .when(let(F.regexp_extract_all(line, F.lit(_notice_pattern(rules)), 0), is_enough), "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | strewn_with(_NOISE, rules.max_noise_per_word), "punctuation")
     )
 
 
+def _is_plain(line: Column, rules: QualityRules) -> Column:
+    """Whether a line has no separator, no noise and no trace of a notice. One pass thus settles nearly all prose."""
+    formula = _any_of(map(re.escape, rules.rights_formulas))
+    notice = rf"(?ius:(?<=(?:{formula}).)|\s++{_opening_pattern(rules)})"
+    marked = F.concat(F.lit(". "), line).rlike(rf"[.!?©{_NOISY}{_SEPARATORS}](?:(?<![.!?])|[!?]|{notice})")
+    tail = F.right(line, F.lit(max(map(len, rules.rights_formulas), default=0)))
+    return ~(marked | tail.rlike(rf"(?iu)(?:{formula})\z"))
+
+
+def _opening_pattern(rules: QualityRules) -> str:
+    return rf"[^\p{{L}}\d©.!?]*+(?:{_any_of(rules.notice_openings)})"
+
+
 def _notice_pattern(rules: QualityRules) -> str:
     """Matches from the end of the sentence before. Sentences are skipped whole, so few places are tried."""
     formula = _any_of(map(re.escape, rules.rights_formulas))
     reserves_rights = rf"(?:[^.!?]*+[.!?]++\s*+)??[^.!?]*+(?<={formula})"
     claims_copyright = r"[^.!?©]*+©\s*+(?-i:[\d\p{Lu}])"
-    opens_notice = rf"[^\p{{L}}\d©.!?]*+(?:{_any_of(rules.notice_openings)})"
+    opens_notice = _opening_pattern(rules)
     return rf"(?ius)(?:\A|[.!?]\s++)(?:{reserves_rights}|{claims_copyright}|{opens_notice}).*?(?=[.!?]\s|\z)"
 
 
