@@ -5,7 +5,7 @@ its most probable partition. A query is compared, exactly, with the rows of its
 How many that takes depends on the data, so it is measured: held-out rows are searched by brute force against all
 rows, and the index probes as few partitions as reach the wanted recall on them.
 
-The partitions are laid end to end and cut into blocks of equal size. Small partitions share a block and a
+The probed partitions are laid end to end and cut into blocks of equal size. Small partitions share a block and a
 crowded one spans many, so no task holds more than one block, whatever the data.
 """
 
@@ -16,7 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelmill import workspace
@@ -106,8 +106,12 @@ class PartitionIndex:
         return cls(router, read_table(spark, f"{folder}/rows"), np.array(saved.sizes), np.array(saved.recall))
 
     def save(self, folder: str) -> None:
-        """Write the tables ``rows`` and ``router``, which :meth:`load` reads."""
-        write_table(self.rows, f"{folder}/rows")
+        """Write the tables ``rows`` and ``router``, which :meth:`load` reads.
+
+        The rows are stored in order of their partitions, so a search skips the row groups that it does not probe.
+        """
+        ranges = self.rows.withColumn("origin", _origin()).repartitionByRange("partition", "origin")
+        write_table(ranges.drop("origin").sortWithinPartitions("partition"), f"{folder}/rows")
         state = (self.router.centre, self.router.scale, self.router.weights.ravel(), self.sizes, self.recall)
         write_table(small_frame(self.rows.sparkSession, [state], _ROUTER), f"{folder}/router")
 
@@ -125,6 +129,7 @@ class PartitionIndex:
         Queries have the columns of the indexed table, and never find rows of their own id. ``score`` is the
         distance in double precision; the lower id wins a tie. A repeated query is answered once. More than
         ``probes`` partitions are read where those hold too few rows, and probing all of them is brute force.
+        Partitions that no query probes are left out at the scan, so a few queries move only a few rows.
         """
         if k < 1 or (probes is not None and probes < 1):
             raise ValueError("k and probes must be positive")
@@ -132,14 +137,15 @@ class PartitionIndex:
         expected = self.recall[min(probes, len(self.recall)) - 1]
         logger.info("probing %d of %d partitions, for a recall of about %.3f", probes, len(self.sizes), expected)
 
-        spark, width, n_rows = self.rows.sparkSession, self.width, int(self.sizes.sum())
+        asking = workspace.stage(self._probe(_usable(queries, self.width).distinct(), k, probes))
+        sizes = self.sizes * _probed_by_any(asking, len(self.sizes))
+        spark, width, n_rows = self.rows.sparkSession, self.width, int(sizes.sum())
         block_rows = max(1, min(MAX_BLOCK_VALUES // width, -(-n_rows // spark.sparkContext.defaultParallelism)))
-        starts = np.cumsum(self.sizes) - self.sizes
-        start, size = (F.get(constant(values.tolist(), "array<bigint>"), "partition") for values in (starts, self.sizes))
-        # The origin spreads even a flood of rows that are equal in everything.
-        place = start + F.pmod(F.xxhash64("vec_id", "_metadata.file_path", "_metadata.row_index"), size)
-        stored = self.rows.withColumn("block", F.call_function("div", place, F.lit(block_rows)).cast("int"))
-        routed = self._route(_usable(queries, width).distinct(), k, probes, starts, block_rows)
+        starts = np.cumsum(sizes) - sizes
+        start, size = (F.get(constant(values.tolist(), "array<bigint>"), "partition") for values in (starts, sizes))
+        block = F.call_function("div", start + F.pmod(_origin(), size), F.lit(block_rows)).cast("int")
+        stored = self.rows.where(F.col("partition").isin(np.flatnonzero(sizes).tolist())).withColumn("block", block)
+        routed = _route(asking, starts, sizes, block_rows)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _search_blocks(batches, width, k)
@@ -152,30 +158,20 @@ class PartitionIndex:
         )
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
-    def _route(self, queries: DataFrame, k: int, probes: int, starts: np.ndarray, block_rows: int) -> DataFrame:
-        """A copy of each query for every block that it must visit, with a bit for each partition it ``probed``."""
+    def _probe(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Add each query's ``query_key``, and a bit for each partition that is ``probed``."""
         router, sizes, width = self.router, self.sizes, self.width
-        first_blocks, last_blocks = starts // block_rows, (starts + sizes - 1) // block_rows
-        n_blocks = max(1, int(last_blocks.max()) + 1)
 
-        @F.arrow_udf("struct<probed: binary, blocks: array<int>>")
-        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for part in slices(batches, _rows_at_once(max(width, len(sizes), n_blocks))):
+        @F.arrow_udf("binary")
+        def probe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in slices(batches, _rows_at_once(max(width, len(sizes)))):
                 order = router.preferences(_matrix(part, width))
                 rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
                 probed = np.zeros(order.shape, bool)
                 np.put_along_axis(probed, order, (np.arange(len(sizes)) < probes) | (rows_before <= k), axis=1)
-                query, partition = np.nonzero(probed & (sizes > 0))
-                opened = np.zeros((len(part), n_blocks + 1), np.int32)
-                np.add.at(opened, (query, first_blocks[partition]), 1)
-                np.add.at(opened, (query, last_blocks[partition] + 1), -1)
-                query, block = np.nonzero(np.cumsum(opened, axis=1))
-                blocks = pa.ListArray.from_arrays(np.searchsorted(query, range(len(part) + 1)), block.astype(np.int32))
-                bits = pa.array([row.tobytes() for row in np.packbits(probed, axis=1)], pa.binary())
-                yield pa.StructArray.from_arrays([bits, blocks], ["probed", "blocks"])
+                yield pa.array([row.tobytes() for row in np.packbits(probed, axis=1)], pa.binary())
 
-        keyed = queries.withColumns({"query_key": F.xxhash64("embedding"), "route": route("embedding")})
-        return keyed.select("vec_id", "embedding", "query_key", "route.probed", F.explode("route.blocks").alias("block"))
+        return queries.withColumns({"query_key": F.xxhash64("embedding"), "probed": probe("embedding")})
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -204,6 +200,46 @@ def nearest(
     return np.nonzero(is_other)
 
 
+def _probed_by_any(queries: DataFrame, n_partitions: int) -> np.ndarray:
+    """Whether each partition is probed by some query. A task names a partition at most once."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        united = np.zeros(n_partitions, bool)
+        for part in slices(batches, _rows_at_once(n_partitions)):
+            united |= _unpack(part["probed"]).any(0)[:n_partitions]
+        yield pa.record_batch({"partition": np.flatnonzero(united)})
+
+    probed = queries.select("probed").mapInArrow(unite, "partition bigint").distinct().toArrow()
+    return np.isin(np.arange(n_partitions), probed["partition"].to_numpy())
+
+
+def _route(queries: DataFrame, starts: np.ndarray, sizes: np.ndarray, block_rows: int) -> DataFrame:
+    """A copy of each query for every ``block`` that holds rows of a partition it probes."""
+    first_blocks, last_blocks = starts // block_rows, (starts + sizes - 1) // block_rows
+    n_blocks = max(1, int(last_blocks.max()) + 1)
+
+    @F.arrow_udf("array<int>")
+    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices(batches, _rows_at_once(max(len(sizes), n_blocks))):
+            query, partition = np.nonzero(_unpack(part)[:, : len(sizes)] & (sizes > 0))
+            opened = np.zeros((len(part), n_blocks + 1), np.int32)
+            np.add.at(opened, (query, first_blocks[partition]), 1)
+            np.add.at(opened, (query, last_blocks[partition] + 1), -1)
+            query, block = np.nonzero(np.cumsum(opened, axis=1))
+            yield pa.ListArray.from_arrays(np.searchsorted(query, range(len(part) + 1)), block.astype(np.int32))
+
+    return queries.withColumn("block", F.explode(blocks("probed")))
+
+
+def _unpack(probed: pa.Array) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(probed.to_pylist()), np.uint8).reshape(len(probed), -1), axis=1)
+
+
+def _origin() -> Column:
+    """A hash of where a row is stored, which spreads even a flood of rows that are equal in everything."""
+    return F.xxhash64("vec_id", "_metadata.file_path", "_metadata.row_index")
+
+
 def _rerank(
     queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,8 +268,7 @@ class _Block:
         largest = max(int(np.diff(self._bounds).max()), self._k * len(self._partitions))
         for part in slices([queries], _rows_at_once(largest)):
             query_ids, vectors = part["vec_id"].to_numpy(), _matrix(part["embedding"], self._vectors.shape[1])
-            bits = np.frombuffer(b"".join(part["probed"].to_pylist()), np.uint8).reshape(len(part), -1)
-            probed, pairs = np.unpackbits(bits, axis=1), []
+            probed, pairs = _unpack(part["probed"]), []
             for partition, start, stop in zip(self._partitions, self._bounds, self._bounds[1:]):
                 asking = np.flatnonzero(probed[:, partition])
                 members = self._vectors[start:stop], self._ids[start:stop]

@@ -1,6 +1,8 @@
 import math
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pixelmill.llm.neighbours import IndexSettings, PartitionIndex
 from pixelmill.llm.partition_router import balanced_partition
 from pixelmill.sources.tables import small_frame
 from tests.llm.texts import with_clashing_columns
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, physical_plan, read_rows
 
 EVERYTHING = 10**6
 
@@ -80,6 +82,23 @@ def test_a_saved_index_answers_alike(spark, rows, index, tmp_path):
     assert_same_rows(PartitionIndex.load(spark, str(tmp_path)).search(queries), index.search(queries))
 
 
+def test_a_search_scans_only_the_partitions_that_it_probes(spark, rows, index, tmp_path):
+    index.save(str(tmp_path))
+    stored = [pq.read_table(file)["partition"].to_numpy() for file in sorted(tmp_path.glob("rows/*/*.parquet"))]
+    assert np.concatenate(stored).tolist() == np.repeat(np.arange(32), index.sizes).tolist()
+
+    probed = sorted(index.router.preferences(np.array([rows[0][1]]))[0, :3].tolist())
+    members = [(row.vec_id, row.embedding) for row in index.rows.collect() if row.partition in probed]
+    found = PartitionIndex.load(spark, str(tmp_path)).search(table(spark, rows[:1]), k=50, probes=3)
+    pushed = re.search(r"PushedFilters: \[In\(partition, \[([\d,]+)\]", physical_plan(found))
+    assert sorted(map(int, pushed[1].split(","))) == probed
+    assert_found(found, brute_force(members, rows[:1], 50))
+
+
+def test_no_queries_find_nothing(spark, index):
+    assert index.search(table(spark, [])).collect() == []
+
+
 def test_stored_embeddings_reach_the_recall(spark, data_root):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(f"{data_root}/sf0.1", "embeddings")]
     found = jobs.find_nearest_neighbours(spark, f"{data_root}/sf0.1", query_every=20)
