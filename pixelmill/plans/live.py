@@ -2,29 +2,58 @@
 
 Each takes in whatever has arrived, stops, and returns the table. Run again with the same `output`,
 it takes in only what is new. Given an `interval` such as "1 minute", it keeps running instead.
+The two ingestion jobs also follow a folder of raw files, at any depth.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import integer_sum
-from pixelmill.networks.presets import CONV_FACTORIZED
+from pixelmill.networks.presets import CONV_FACTORIZED, GLYPH, IMAGE, N_CLASSES
 from pixelmill.plans.inputs import output_folder, stored_model
-from pixelmill.sources.catalog import load, load_stream
-from pixelmill.streaming import images, monitoring
+from pixelmill.sources.catalog import is_raw, load, load_stream
+from pixelmill.sources.labeled_csv import CsvLayout
+from pixelmill.streaming import csv_examples, images, monitoring
 
 
 def stream_ingest_batches(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    shape: list[int] | None = None,
 ) -> DataFrame:
     """Keep an image table current as batch files arrive, a newer delivery replacing the older whole."""
-    files, folder = load_stream(spark, data_dir, "batch_files"), output_folder(spark, output)
-    images.ingest_batches(files, folder, interval).awaitTermination()
+    folder, width = output_folder(spark, output), math.prod(shape or IMAGE.shape)
+    if is_raw(spark, data_dir):
+        images.ingest_batch_folder(spark, data_dir, folder, interval, width)
+    else:
+        images.ingest_batches(load_stream(spark, data_dir, "batch_files"), folder, interval, width).awaitTermination()
     return images.current_images(spark, folder).select(
         "shard", "shard_pos", "file_id", "label", integer_sum(F.col("pixels")).alias("pixel_sum")
     )
 
 
+def stream_ingest_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    features: int = GLYPH.size,
+    classes: int = N_CLASSES,
+) -> DataFrame:
+    """Keep a table of examples, and a quarantine of invalid lines, current as labelled CSV lines or files arrive."""
+    folder, layout = output_folder(spark, output), CsvLayout(features, n_classes=classes)
+    if is_raw(spark, data_dir):
+        csv_examples.ingest_csv_folder(spark, data_dir, folder, layout, interval)
+    else:
+        lines = load_stream(spark, data_dir, "csv_lines")
+        csv_examples.ingest_lines(lines, folder, layout, interval).awaitTermination()
+    return csv_examples.current_rows(spark, folder)
+
+
 def stream_predict(
     spark: SparkSession,
     data_dir: str,

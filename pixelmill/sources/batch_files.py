@@ -22,10 +22,10 @@ from pyspark.sql.types import StructType
 from pixelmill import workspace
 from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.sources.files import FileBytes, open_path, read_files
+from pixelmill.sources.files import FileBytes, Listing, open_path, read_files
 from pixelmill.sources.inert_pickle import CALL, DICT, LIST, TEXT, TUPLE, Name, Pickle
 
-SOUND, EMPTY = "ok", "empty"
+SOUND, EMPTY, VANISHED = "ok", "empty", "vanished"
 
 # The only names a batch file may use.
 _ARRAY_MAKERS = (Name("numpy.core.multiarray", "_reconstruct"), Name("numpy", "ndarray"))
@@ -84,6 +84,12 @@ def read_batch_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return as_deliveries(read_files(spark, paths).withColumn("file_name", F.substring_index("path", "/", -1)))
 
 
+def listed_deliveries(listing: Listing) -> DataFrame:
+    """As :func:`read_batch_files`, for listed files that are all to be parsed where they lie."""
+    columns = {"file_name": F.substring_index("path", "/", -1), "content": F.lit(None).cast("binary")}
+    return as_deliveries(Listing.of(listing.files).skipped().withColumns(columns))
+
+
 def as_deliveries(files: DataFrame) -> DataFrame:
     """Rows of :func:`~pixelmill.sources.files.read_files` with a ``file_name``, as a table of batch files."""
     return files.select(
@@ -169,7 +175,10 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     added = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(added)
 
-    def rows_of(payload: Sequence[int]) -> Iterator[dict]:
+    def rows_of(payload: Sequence[int] | None) -> Iterator[dict]:
+        if payload is None:
+            yield dict(zip(_FINDINGS, (0, VANISHED)))
+            return
         try:
             pixels, labels = parse_batch(payload, width)
         except UnsoundFile as verdict:
@@ -193,13 +202,19 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     return files.mapInArrow(parse, StructType(files.drop("payload").schema.fields + added.fields))
 
 
-def _payloads(files: pa.RecordBatch) -> Iterator[Sequence[int]]:
+def _payloads(files: pa.RecordBatch) -> Iterator[Sequence[int] | None]:
+    """The bytes of each file, or None if it has gone since it was listed."""
     paths = files["path"].to_pylist() if "path" in files.column_names else [None] * len(files)
     for payload, path in zip(files["payload"], paths):
         if payload.is_valid or path is None:
             yield memoryview(payload.as_buffer() or b"").cast("B")
+            continue
+        try:
+            file = open_path(path)
+        except FileNotFoundError:
+            yield None
         else:
-            with open_path(path) as file:
+            with file:
                 yield FileBytes(file)
 
 

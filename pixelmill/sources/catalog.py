@@ -55,13 +55,18 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return file_system.exists(path)
 
 
+def is_raw(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder has none of the tables."""
+    return not any(has_table(spark, data_dir, name) for name in SCHEMAS)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
     For ``batch_files`` and ``csv_lines``, a folder with none of the tables is taken to hold the raw
     files. For ``run_history`` and ``training_runs``, it is taken to hold the outputs of training jobs.
     """
-    if name in _RAW_READERS and not any(has_table(spark, data_dir, t) for t in (name, *SCHEMAS)):
+    if name in _RAW_READERS and is_raw(spark, data_dir):
         return _RAW_READERS[name](spark, data_dir)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 

@@ -6,6 +6,7 @@ and whatever Spark's scan lacks of that listing is opened by tasks as well. The
 application never handles its files one by one.
 """
 
+import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,9 @@ _WINDOW_BYTES = 1 << 20
 # A task that opens files itself is given about so many bytes or files.
 _TASK_BYTES, _TASK_FILES = 32 << 20, 1000
 
+# The extensions of compressed files, which can only be read from their start.
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+
 
 class _Entry(NamedTuple):
     uri: str
@@ -54,15 +58,26 @@ class Listing:
     patterns: list[str]
     files: DataFrame
 
+    @classmethod
+    def of(cls, files: DataFrame) -> "Listing":
+        """Some rows of another listing. Tasks open just those files, and no folder is scanned."""
+        return cls([], files.withColumn("is_scanned", F.lit(False)))
+
     def scan(self, reader: DataFrameReader) -> DataFrame:
         return _scan(reader, self.patterns)
 
     def skipped(self, or_longer_than: float = math.inf) -> DataFrame:
         """The files that :meth:`scan` passes over, dealt out to tasks by their number and size."""
-        skipped = self.files.where(~F.col("is_scanned") | (F.col("length") > or_longer_than))
-        n_files, n_bytes = skipped.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-        n_tasks = 1 + max(n_files // _TASK_FILES, n_bytes // _TASK_BYTES)
-        return skipped.repartition(min(n_files, n_tasks)) if n_files else skipped.limit(0)
+        return _deal_out(self.files.where(~F.col("is_scanned") | (F.col("length") > or_longer_than)))
+
+    def skipped_pieces(self) -> DataFrame:
+        """As :meth:`skipped`, with each file cut into pieces for :func:`open_lines`. An empty one has none."""
+        length = F.col("length")
+        step = F.when(F.col("name").rlike(_COMPRESSED), length).otherwise(_TASK_BYTES)
+        skipped = self.files.where(~F.col("is_scanned") & (length > 0))
+        pieces = skipped.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+        size = F.least(step, length - F.col("start")).alias("length")
+        return _deal_out(pieces.select("uri", "start", size, (length <= step).alias("is_whole")))
 
 
 class FileBytes:
@@ -90,18 +105,22 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
     """List files, and all files beneath folders, each once. An absent path raises ``FileNotFoundError``."""
     locations = list(dict.fromkeys([paths] if isinstance(paths, str) else paths))
     patterns = list(map(as_pattern, locations))
-    levels = [small_frame(spark, [entry for place in locations for entry in _first_entries(spark, place)], _ENTRIES)]
     with workspace.staging(spark) as keep:
-        while n_folders := (folders := levels[-1].where("is_folder")).count():
-            n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
-            levels.append(workspace.stage(folders.repartition(n_tasks).mapInArrow(_list_folders, _ENTRIES)))
-
-        found = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
-        once = found.groupBy("path").agg(F.max_by(F.struct("*"), F.length("name")).alias("file")).select("file.*")
+        found = walk(spark, locations)
         scanned = _scan(spark.read.format("binaryFile"), patterns).select("path", F.lit(True).alias("is_scanned"))
-        files = once.join(scanned.distinct(), "path", "left").fillna({"is_scanned": False})
-        modified = F.timestamp_millis("modified_ms").alias("modificationTime")
-        return Listing(patterns, keep(files.select("path", "uri", "name", "length", modified, "is_scanned")))
+        return Listing(patterns, keep(found.join(scanned.distinct(), "path", "left").fillna({"is_scanned": False})))
+
+
+def walk(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The files of a :class:`Listing` without ``is_scanned``, found by tasks alone. Each level is staged."""
+    levels = [small_frame(spark, [entry for place in locations for entry in _first_entries(spark, place)], _ENTRIES)]
+    while n_folders := (folders := levels[-1].where("is_folder")).count():
+        n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+        levels.append(workspace.stage(folders.repartition(n_tasks).mapInArrow(_list_folders, _ENTRIES)))
+
+    found = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    once = found.groupBy("path").agg(F.max_by(F.struct("*"), F.length("name")).alias("file")).select("file.*")
+    return once.select("path", "uri", "name", "length", F.timestamp_millis("modified_ms").alias("modificationTime"))
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -159,6 +178,26 @@ def open_stream(uri: str) -> pa.NativeFile:
     return file_system.open_input_stream(path)
 
 
+def open_lines(uri: str, start: int, length: int, is_whole: bool) -> io.TextIOWrapper:
+    """The whole UTF-8 lines that begin in a piece of a file."""
+    if is_whole:
+        content = open_stream(uri)
+    else:
+        with io.BufferedReader(open_file(uri)) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline(length + 1)
+            begun = file.read(start + length - file.tell())
+            content = io.BytesIO(begun + file.readline() if begun and not begun.endswith(b"\n") else begun)
+    return io.TextIOWrapper(content, "utf-8" if start else "utf-8-sig", "replace", newline="\n")
+
+
+def _deal_out(files: DataFrame) -> DataFrame:
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    n_tasks = 1 + max(n_files // _TASK_FILES, n_bytes // _TASK_BYTES)
+    return files.repartition(min(n_files, n_tasks)) if n_files else files.limit(0)
+
+
 def _scan(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
     """Hadoop lists a file with a colon in its name, but fails to open it."""
     scan = reader.option("recursiveFileLookup", True).load(patterns)

@@ -4,9 +4,9 @@ Files are handled as a table of numbered lines, so that a fault can be reported
 line. Validation is one regular expression per line and parsing one split and cast, both in the JVM.
 """
 
-import io
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pixelmill import workspace
 from pixelmill.networks.presets import GLYPH, N_CLASSES
 from pixelmill.operators.joins import sparse_lookup
 from pixelmill.operators.ordering import with_earlier
-from pixelmill.sources.files import list_files, open_stream, path_of
+from pixelmill.sources.files import Listing, list_files, open_lines, path_of
 
 HEADER, VALID = "header", "valid"
 FAULTS = ("blank", "wrong_width", "bad_value")
@@ -62,17 +62,23 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
     ``file_name`` is a file's path below the folder that was given. A file without lines has one null line, so
     that audits show it. An absent path raises ``FileNotFoundError``.
+    """
+    return read_listed_lines(list_files(spark, paths))
+
+
+def read_listed_lines(listing: Listing) -> DataFrame:
+    """As :func:`read_csv_files`, for files that have been listed.
 
     Large files are read in parallel pieces. The scan is staged once, as another might cut the files
     elsewhere, and a line's number is its place in its piece plus the sizes of the earlier pieces.
     """
-    piece, listing = ["file_path", "piece_start"], list_files(spark, paths)
+    piece, spark = ["file_path", "piece_start"], listing.files.sparkSession
     scan = listing.scan(spark.read.format("text").option("lineSep", "\n")).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.col("value").alias("line_text"),
     )
-    every_line = scan.unionByName(listing.skipped().mapInArrow(_read_lines, scan.schema.toNullable()))
+    every_line = scan.unionByName(listing.skipped_pieces().mapInArrow(_read_lines, scan.schema.toNullable()))
     lines = workspace.stage(every_line.withColumn("serial", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     # Going by the listing accounts for files without lines, and leaves out any that arrived since.
@@ -151,12 +157,12 @@ def read_labeled_csv(
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of files that Spark skips, each file as one piece."""
+    """The lines in pieces of the files that Spark skips. A file that has gone since it was listed has none."""
     schema = pa.schema({"file_path": pa.string(), "piece_start": pa.int64(), "line_text": pa.string()})
-    for file in (row for batch in batches for row in batch.to_pylist() if row["length"]):
-        with io.TextIOWrapper(open_stream(file["uri"]), "utf-8-sig", "replace", newline="\n") as stream:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        with suppress(FileNotFoundError), open_lines(**piece) as stream:
             while lines := [line.removesuffix("\n") for line in stream.readlines(1 << 22)]:
-                yield pa.record_batch([[file["uri"]] * len(lines), [0] * len(lines), lines], schema=schema)
+                yield pa.record_batch([[piece["uri"]] * len(lines), [piece["start"]] * len(lines), lines], schema)
 
 
 def _number_below(limit: int) -> str:

@@ -1,6 +1,6 @@
 """Decoding and labelling images as they arrive.
 
-Each function starts queries that write beneath ``folder``, and resumes them if they ran there before.
+Everything is written beneath ``folder``, and a job that ran there before is resumed.
 """
 
 from collections.abc import Callable
@@ -8,15 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pixelmill import workspace
 from pixelmill.networks.network import Model
+from pixelmill.networks.presets import IMAGE
 from pixelmill.operators import scoring
 from pixelmill.operators.images import WELL_SHAPED, check_shape
-from pixelmill.operators.joins import lookup
+from pixelmill.operators.joins import sparse_lookup
 from pixelmill.sources import batch_files
 from pixelmill.sources.catalog import SCHEMAS, spread, unpacked_images
+from pixelmill.sources.files import Listing
 from pixelmill.sources.journal import AppendTable, UpsertTable
+from pixelmill.streaming import folders
 from pixelmill.streaming.sinks import start
 
 DECODED = AppendTable(
@@ -32,7 +36,7 @@ DELIVERIES = UpsertTable(
 
 REFUSED_FILES = AppendTable(
     "quarantine",
-    "file_id bigint, file_name string, modified_at timestamp, n_bytes bigint, reason string",
+    "file_id bigint, file_name string, modified_at timestamp, n_bytes bigint, reason string, path string",
 )
 
 PREDICTIONS = AppendTable(
@@ -42,27 +46,34 @@ PREDICTIONS = AppendTable(
 REFUSED_IMAGES = AppendTable("quarantine", f"{SCHEMAS['images']}, status string")
 
 
-def ingest_batches(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def ingest_batches(
+    files: DataFrame, folder: str, interval: str | None = None, width: int = IMAGE.size
+) -> StreamingQuery:
     """Keep :func:`current_images` at the newest sound delivery of every file name.
 
     A replacement only moves the name's entry in :data:`DELIVERIES`, which is written last, so a reader
     never meets a delivery whose images are missing. Replaced images go when their folder is compacted.
     """
-
-    def ingest(arrived: DataFrame, batch_id: int) -> None:
-        spark = arrived.sparkSession
-        with workspace.staging(spark):
-            parsed = batch_files.parse_once(arrived)
-            decoded = unpacked_images(parsed.packed.withColumnRenamed("file_name", "shard").drop("modified_at"))
-            DECODED.write(decoded, folder, batch_id, prune=_of_current_deliveries(spark, folder))
-            REFUSED_FILES.write(batch_files.refused_files(parsed.audit), folder, batch_id)
-            sound = parsed.audit.where(F.col("verdict") == batch_files.SOUND)
-            DELIVERIES.write(sound.select(*DELIVERIES.key, *DELIVERIES.newest), folder, batch_id)
-
-    writer = files.writeStream.foreachBatch(ingest)
+    writer = files.writeStream.foreachBatch(lambda arrived, batch_id: _ingest(arrived, batch_id, folder, width))
     return start(files.sparkSession, writer, f"{folder}/checkpoints/ingest", interval)
 
 
+def ingest_batch_folder(
+    spark: SparkSession, source: str, folder: str, interval: str | None = None, width: int = IMAGE.size
+) -> None:
+    """As :func:`ingest_batches`, for the raw files beneath ``source``.
+
+    Every new or overwritten file is a delivery. Its images stay when it is removed, so the folder may be cleared.
+    """
+
+    def take_in(arrived: Listing, batch_id: int) -> None:
+        # A file that is put back with its old time is a delivery of its own.
+        file_id = F.xxhash64("file_id", F.lit(batch_id))
+        _ingest(batch_files.listed_deliveries(arrived).withColumn("file_id", file_id), batch_id, folder, width)
+
+    folders.follow(spark, source, folder, take_in, interval)
+
+
 def current_images(spark: SparkSession, folder: str) -> DataFrame:
     """The image table that :func:`ingest_batches` maintains, pixels included."""
     return _of_current_deliveries(spark, folder)(DECODED.read(spark, folder))
@@ -86,6 +97,18 @@ def label_images(
     return start(images.sparkSession, writer, f"{folder}/checkpoints/predictions", interval)
 
 
+def _ingest(arrived: DataFrame, batch_id: int, folder: str, width: int) -> None:
+    spark = arrived.sparkSession
+    with workspace.staging(spark):
+        parsed = batch_files.parse_once(arrived, width)
+        decoded = unpacked_images(parsed.packed.withColumnRenamed("file_name", "shard").drop("modified_at"), width)
+        DECODED.write(decoded, folder, batch_id, prune=_of_current_deliveries(spark, folder))
+        refused = batch_files.refused_files(parsed.audit).to(StructType.fromDDL(REFUSED_FILES.schema))
+        REFUSED_FILES.write(refused, folder, batch_id)
+        sound = parsed.audit.where(F.col("verdict") == batch_files.SOUND)
+        DELIVERIES.write(sound.select(*DELIVERIES.key, *DELIVERIES.newest), folder, batch_id)
+
+
 def _of_current_deliveries(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
-    current = DELIVERIES.read(spark, folder).select("file_id")
-    return lambda decoded: lookup(decoded, current, ["file_id"])
+    current = DELIVERIES.read(spark, folder).select("file_id", F.lit(True).alias("is_current"))
+    return lambda decoded: sparse_lookup(decoded, current, ["file_id"]).where("is_current").drop("is_current")

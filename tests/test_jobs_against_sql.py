@@ -71,6 +71,7 @@ STATED_IN_SQL = {
     inference.predict_csv_rows: inference_sql.CSV_PREDICTIONS,
     inference.dense: inference_sql.FIRST_LAYER_OUTPUTS,
     inference.holdout_accuracy_by_class: inference_sql.HOLDOUT_ACCURACIES,
+    live.stream_ingest_csv: ingestion_sql.CSV_EXAMPLES,
     live.stream_accuracy: live_sql.CURRENT_ACCURACIES,
     live.stream_history_upsert: live_sql.CURRENT_PROGRESS,
     live.stream_loss_windows: live_sql.HOURLY_LOSSES,

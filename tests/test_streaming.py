@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pixelmill.networks.presets import CONV_FACTORIZED
-from pixelmill.plans import inference, inputs, live, live_sql
+from pixelmill.plans import inference, ingestion_sql, inputs, live, live_sql
 from pixelmill.sources import catalog, journal, tables
 from pixelmill.sources.tables import small_frame
 from pixelmill.streaming import images
@@ -59,6 +59,11 @@ def test_monitoring_tables_survive_restarts(run_in_pieces, awkward_dir, job, nam
     assert_same_rows(run_in_pieces(job, name)[0], run_sql(sql, awkward_dir))
 
 
+def test_streamed_lines_become_examples_exactly_once(run_in_pieces, awkward_dir):
+    examples, _ = run_in_pieces(live.stream_ingest_csv, "csv_lines")
+    assert_same_rows(examples, run_sql(ingestion_sql.CSV_EXAMPLES, awkward_dir))
+
+
 def test_the_newest_sound_delivery_replaces_earlier_ones_whole(spark, run_in_pieces):
     result, output = run_in_pieces(live.stream_ingest_batches, "batch_files")
     deliveries = made_up.deliveries()
