@@ -5,7 +5,7 @@ files, and never looks at a path twice. Here tasks list the folder, and a join w
 so far tells what has changed. Only those files are opened.
 
 The changes of a batch are recorded before any file is read and count as taken in after everything else is written,
-so a batch that was stopped is run again on the same files. Only one job at a time may write to an output folder.
+so a batch that was stopped is run again on the same files. Each followed folder needs an output folder of its own.
 """
 
 from collections.abc import Callable
