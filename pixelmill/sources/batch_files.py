@@ -14,7 +14,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 from pixelmill import workspace
 from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.networks.presets import IMAGE, N_CLASSES
-from pixelmill.sources.files import FileBytes, Listing, open_path, read_files
+from pixelmill.sources.files import FileBytes, Listing, list_for_tasks, open_path, read_files, tasks_reach
 from pixelmill.sources.inert_pickle import CALL, DICT, LIST, TEXT, TUPLE, Name, Pickle
 
-SOUND, EMPTY, VANISHED = "ok", "empty", "vanished"
+SOUND, EMPTY = "ok", "empty"
+
+# The verdicts on a raw file that has gone since it was listed, and on a file or folder that cannot be entered.
+VANISHED, INACCESSIBLE = "vanished", "inaccessible"
 
 # The only names a batch file may use.
 _ARRAY_MAKERS = (Name("numpy.core.multiarray", "_reconstruct"), Name("numpy", "ndarray"))
@@ -81,12 +84,25 @@ def read_batch_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     told apart by their ``path``. A very large file has no ``payload``; it is parsed where it lies, which needs the
     ``path``. Raises ``FileNotFoundError`` if a given path is absent.
     """
-    return as_deliveries(read_files(spark, paths).withColumn("file_name", F.substring_index("path", "/", -1)))
+    return as_deliveries(read_files(spark, paths).withColumn("file_name", _own_name()))
+
+
+def find_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_batch_files`, but no file has a ``payload`` if tasks can reach the store.
+
+    An audit then reads only the opcodes around the pixels, and no bytes pass through the JVM.
+    """
+    if tasks_reach(spark, folder):
+        return listed_deliveries(list_for_tasks(spark, folder))
+    return read_batch_files(spark, folder)
 
 
 def listed_deliveries(listing: Listing) -> DataFrame:
-    """As :func:`read_batch_files`, for listed files that are all to be parsed where they lie."""
-    columns = {"file_name": F.substring_index("path", "/", -1), "content": F.lit(None).cast("binary")}
+    """As :func:`read_batch_files`, for listed files that are all to be parsed where they lie.
+
+    One without a length is not opened. It may be a pipe, which would never answer.
+    """
+    columns = {"file_name": _own_name(), "content": F.when(F.col("length") == 0, F.lit(b""))}
     return as_deliveries(Listing.of(listing.files).skipped().withColumns(columns))
 
 
@@ -150,9 +166,16 @@ def parse_batch(payload: Sequence[int] | None, width: int) -> tuple[ByteMatrix,
     if not payload:
         raise UnsoundFile(EMPTY)
     try:
-        pickled = Pickle(payload, (*_ARRAY_MAKERS, _TYPE_MAKER))
+        return _pixels_and_labels(Pickle(payload, (*_ARRAY_MAKERS, _TYPE_MAKER)), width)
     except pickle.UnpicklingError as error:
         raise UnsoundFile("unreadable") from error
+
+
+def _own_name() -> Column:
+    return F.regexp_extract("path", r"[^/]+/?\z", 0)
+
+
+def _pixels_and_labels(pickled: Pickle, width: int) -> tuple[ByteMatrix, np.ndarray]:
     fields = pickled.entries(pickled.root, ("data", "labels")) if pickled.kind(pickled.root) == DICT else {}
     if {key: pickled.kind(value) for key, value in fields.items()} != {"data": CALL, "labels": LIST}:
         raise UnsoundFile("bad_fields")
@@ -175,9 +198,9 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     added = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(added)
 
-    def rows_of(payload: Sequence[int] | None) -> Iterator[dict]:
-        if payload is None:
-            yield dict(zip(_FINDINGS, (0, VANISHED)))
+    def rows_of(payload: Sequence[int] | str) -> Iterator[dict]:
+        if isinstance(payload, str):
+            yield dict(zip(_FINDINGS, (0, payload)))
             return
         try:
             pixels, labels = parse_batch(payload, width)
@@ -202,17 +225,22 @@ def _parse(files: DataFrame, width: int, n_classes: int, with_images: bool) -> D
     return files.mapInArrow(parse, StructType(files.drop("payload").schema.fields + added.fields))
 
 
-def _payloads(files: pa.RecordBatch) -> Iterator[Sequence[int] | None]:
-    """The bytes of each file, or None if it has gone since it was listed."""
+def _payloads(files: pa.RecordBatch) -> Iterator[Sequence[int] | str]:
+    """The bytes of each file, or its verdict if it cannot be opened."""
     paths = files["path"].to_pylist() if "path" in files.column_names else [None] * len(files)
     for payload, path in zip(files["payload"], paths):
+        if path and path.endswith("/"):
+            yield INACCESSIBLE
+            continue
         if payload.is_valid or path is None:
             yield memoryview(payload.as_buffer() or b"").cast("B")
             continue
         try:
             file = open_path(path)
         except FileNotFoundError:
-            yield None
+            yield VANISHED
+        except PermissionError:
+            yield INACCESSIBLE
         else:
             with file:
                 yield FileBytes(file)

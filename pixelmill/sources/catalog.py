@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelmill.networks.presets import IMAGE
-from pixelmill.sources.batch_files import read_batch_files, unpack_pixels
+from pixelmill.sources.batch_files import find_batch_files, unpack_pixels
 from pixelmill.sources.labeled_csv import read_csv_files
 from pixelmill.sources.runs import HISTORY_TABLE, RUN_TABLE, read_saved_runs
 from pixelmill.workspace import hadoop_path
@@ -43,7 +43,7 @@ SCHEMAS = {
 
 # Tables that can also be read from a folder of the raw files, or of the outputs of training jobs.
 _RAW_READERS = {
-    "batch_files": read_batch_files,
+    "batch_files": find_batch_files,
     "csv_lines": read_csv_files,
     "run_history": partial(read_saved_runs, table=HISTORY_TABLE, schema=SCHEMAS["run_history"]),
     "training_runs": partial(read_saved_runs, table=RUN_TABLE, schema=SCHEMAS["training_runs"]),

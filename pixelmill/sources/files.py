@@ -4,14 +4,19 @@ Spark skips files without bytes, and files and folders whose name starts with a
 upload would go unnoticed that way. Tasks therefore list the folders themselves, a level of the tree at a time,
 and whatever Spark's scan lacks of that listing is opened by tasks as well. The listing is a table; the
 application never handles its files one by one.
+
+A folder that may not be read, and a link back to a folder above it, are not entered. Each is listed as an empty
+file whose name ends in a slash, so that audits show it.
 """
 
 import io
 import math
+import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
 from itertools import islice
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -29,7 +34,7 @@ _ENTRIES_PER_BATCH = 10_000
 
 # A larger file is not put into a row. Whoever needs its bytes reads them from the file, a window at a time.
 MAX_CONTENT_BYTES = 64 << 20
-_WINDOW_BYTES = 1 << 20
+_WINDOW_BYTES, _WINDOWS = 1 << 18, 16
 
 # A task that opens files itself is given about so many bytes or files.
 _TASK_BYTES, _TASK_FILES = 32 << 20, 1000
@@ -37,6 +42,19 @@ _TASK_BYTES, _TASK_FILES = 32 << 20, 1000
 # The extensions of compressed files, which can only be read from their start.
 _COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
 
+# Those of them that Spark cannot split either, so that nothing is lost by leaving them to tasks.
+UNSPLITTABLE = r"\.(gz|zst)\z"
+
+# Hadoop lists a file with a colon in its name, but fails to open it.
+_UNSCANNABLE = ":"
+
+# Arrow reports damaged content with the same exception as a failing store, in these words.
+_DAMAGE = re.compile("(inflate|decompress) failed|Truncated compressed stream")
+
+
+class DamagedFile(ValueError):
+    """A file that does not decompress. Unlike a failure of the store, trying again would not help."""
+
 
 class _Entry(NamedTuple):
     uri: str
@@ -52,11 +70,13 @@ class Listing:
     """Some files and folders as ``patterns`` for a Spark reader, and a row for each of their ``files``.
 
     A file has a ``path`` as Spark prints it, a ``uri``, a ``name`` below the folder that was listed, a ``length``
-    and a ``modificationTime``. It ``is_scanned`` if :meth:`scan` reads it.
+    and a ``modificationTime``. It ``is_scanned`` if :meth:`scan` reads it, which it never does if its name matches
+    the expression ``unscanned``.
     """
 
     patterns: list[str]
     files: DataFrame
+    unscanned: str = _UNSCANNABLE
 
     @classmethod
     def of(cls, files: DataFrame) -> "Listing":
@@ -64,7 +84,8 @@ class Listing:
         return cls([], files.withColumn("is_scanned", F.lit(False)))
 
     def scan(self, reader: DataFrameReader) -> DataFrame:
-        return _scan(reader, self.patterns)
+        scan = reader.option("recursiveFileLookup", True).load(self.patterns)
+        return scan.where(~F.col("_metadata.file_name").rlike(self.unscanned))
 
     def skipped(self, or_longer_than: float = math.inf) -> DataFrame:
         """The files that :meth:`scan` passes over, dealt out to tasks by their number and size."""
@@ -81,10 +102,12 @@ class Listing:
 
 
 class FileBytes:
-    """An open file as a sequence of bytes, of which one window is held in memory."""
+    """An open file as a sequence of bytes, of which the last few windows are held in memory."""
 
     def __init__(self, file: pa.NativeFile):
-        self._file, self._size = file, file.size()
+        size = file.size()
+        self._file, self._size = file, size
+        self._window_at = lru_cache(_WINDOWS)(lambda start: file.read_at(min(_WINDOW_BYTES, size - start), start))
         self._start, self._window = 0, b""
 
     def __len__(self) -> int:
@@ -97,18 +120,39 @@ class FileBytes:
                 return self._window[start - self._start : stop - self._start]
             return self._file.read_at(stop - start, start)
         if not 0 <= place - self._start < len(self._window) and place < self._size:
-            self._start, self._window = place, self._file.read_at(min(_WINDOW_BYTES, self._size - place), place)
+            self._start = place - place % _WINDOW_BYTES
+            self._window = self._window_at(self._start)
         return self._window[place - self._start]
 
 
-def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
-    """List files, and all files beneath folders, each once. An absent path raises ``FileNotFoundError``."""
+def list_files(spark: SparkSession, paths: str | Sequence[str], for_tasks: str | None = None) -> Listing:
+    """List files, and all files beneath folders, each once. An absent path raises ``FileNotFoundError``.
+
+    Files whose names match ``for_tasks`` are left out of the scan if tasks can open them. So are all files of a
+    tree with a folder that was not entered, at which Spark's own listing would fail or go round in circles.
+    """
     locations = list(dict.fromkeys([paths] if isinstance(paths, str) else paths))
-    patterns = list(map(as_pattern, locations))
     with workspace.staging(spark) as keep:
         found = walk(spark, locations)
-        scanned = _scan(spark.read.format("binaryFile"), patterns).select("path", F.lit(True).alias("is_scanned"))
-        return Listing(patterns, keep(found.join(scanned.distinct(), "path", "left").fillna({"is_scanned": False})))
+        if not found.where(F.col("path").endswith("/")).isEmpty():
+            return Listing.of(keep(found))
+        listing = Listing(list(map(as_pattern, locations)), found)
+        if for_tasks and all(tasks_reach(spark, place) for place in locations):
+            listing = replace(listing, unscanned=f"{_UNSCANNABLE}|{for_tasks}")
+        scanned = listing.scan(spark.read.format("binaryFile")).select("path", F.lit(True).alias("is_scanned"))
+        marked = found.join(scanned.distinct(), "path", "left").fillna({"is_scanned": False})
+        return replace(listing, files=keep(marked))
+
+
+def list_for_tasks(spark: SparkSession, location: str) -> Listing:
+    """As :func:`list_files` without a scan, so that not even Spark holds the names in the application's memory."""
+    with workspace.staging(spark) as keep:
+        return Listing.of(keep(walk(spark, [location])))
+
+
+def tasks_reach(spark: SparkSession, location: str) -> bool:
+    """Whether Python tasks can open what lies at a location."""
+    return _is_reachable(full_uri(spark, location))
 
 
 def walk(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -192,18 +236,28 @@ def open_lines(uri: str, start: int, length: int, is_whole: bool) -> io.TextIOWr
     return io.TextIOWrapper(content, "utf-8" if start else "utf-8-sig", "replace", newline="\n")
 
 
+def read_lines(uri: str, start: int, length: int, is_whole: bool) -> Iterator[list[str]]:
+    """The lines of :func:`open_lines`, a few megabytes at a time and without their line feeds.
+
+    Raises :class:`DamagedFile`, perhaps only after the last line, if the file does not decompress.
+    """
+    try:
+        with open_lines(uri, start, length, is_whole) as stream:
+            while lines := stream.readlines(1 << 22):
+                yield [line.removesuffix("\n") for line in lines]
+    except OSError as error:
+        if _DAMAGE.search(str(error)):
+            raise DamagedFile(str(error)) from error
+        raise
+
+
 def _deal_out(files: DataFrame) -> DataFrame:
     n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    n_tasks = 1 + max(n_files // _TASK_FILES, n_bytes // _TASK_BYTES)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, 1 + n_files // _TASK_FILES, 1 + n_bytes // _TASK_BYTES)
     return files.repartition(min(n_files, n_tasks)) if n_files else files.limit(0)
 
 
-def _scan(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
-    """Hadoop lists a file with a colon in its name, but fails to open it."""
-    scan = reader.option("recursiveFileLookup", True).load(patterns)
-    return scan.where(~F.col("_metadata.file_name").contains(":"))
-
-
 def _first_entries(spark: SparkSession, location: str) -> Iterator[_Entry]:
     """The location itself. A folder that only Hadoop's own client can reach has to be listed through that."""
     file_system, path = hadoop_path(spark, location)
@@ -226,11 +280,11 @@ def _first_entries(spark: SparkSession, location: str) -> Iterator[_Entry]:
         yield entry(remaining.next(), root.path)
 
 
-def _is_reachable(folder: str) -> bool:
-    """Whether Python has a client and credentials for the folder's store."""
+def _is_reachable(uri: str) -> bool:
+    """Whether Python has a client and credentials for the store of a file or folder."""
     try:
-        file_system, path = locate(folder)
-        return file_system.get_file_info(path).type == fs.FileType.Directory
+        file_system, path = locate(uri)
+        return file_system.get_file_info(path).type != fs.FileType.NotFound
     except (pa.ArrowException, OSError):
         return False
 
@@ -244,8 +298,10 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _children(folder: _Entry) -> Iterator[_Entry]:
     """What a folder holds, but for the checksums that Hadoop keeps beside the files it writes to a mount."""
-    file_system, path = locate(folder.uri)
-    children = {info.base_name: info for info in file_system.get_file_info(fs.FileSelector(path))}
+    children = _enter(*locate(folder.uri))
+    if children is None:
+        yield folder._replace(path=f"{folder.path}/", name=f"{folder.name}/", is_folder=False, length=0)
+        return
     for name, info in children.items():
         if not (name.startswith(".") and name.endswith(".crc") and name[1:-4] in children):
             yield _Entry(
@@ -258,6 +314,16 @@ def _children(folder: _Entry) -> Iterator[_Entry]:
             )
 
 
+def _enter(file_system: fs.FileSystem, path: str) -> dict[str, fs.FileInfo] | None:
+    """A folder's entries by name, or None if it is not to be entered. One that has gone since it was met is empty."""
+    if isinstance(file_system, fs.LocalFileSystem) and Path(path).resolve() in map(Path.resolve, Path(path).parents):
+        return None
+    try:
+        return {info.base_name: info for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))}
+    except PermissionError:
+        return None
+
+
 def _content(uri: str, length: int | None) -> bytes | None:
     if not length:
         return None if length is None else b""

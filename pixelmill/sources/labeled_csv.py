@@ -6,7 +6,6 @@ line. Validation is one regular expression per line and parsing one split and ca
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,11 +16,14 @@ from pixelmill import workspace
 from pixelmill.networks.presets import GLYPH, N_CLASSES
 from pixelmill.operators.joins import sparse_lookup
 from pixelmill.operators.ordering import with_earlier
-from pixelmill.sources.files import Listing, list_files, open_lines, path_of
+from pixelmill.sources.files import UNSPLITTABLE, DamagedFile, Listing, list_files, path_of, read_lines
 
 HEADER, VALID = "header", "valid"
 FAULTS = ("blank", "wrong_width", "bad_value")
 
+# How the line begins that stands in for a damaged file.
+DAMAGE_NOTICE = "the file cannot be decompressed: "
+
 # The spaces and carriage returns that are allowed around a field, and a feature with them.
 _PADDING = r"[ \r]*+"
 _NUMBER = rf"{_PADDING}-?+[0-9]++(?:\.[0-9]++)?+{_PADDING}"
@@ -62,8 +64,12 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
     ``file_name`` is a file's path below the folder that was given. A file without lines has one null line, so
     that audits show it. An absent path raises ``FileNotFoundError``.
+
+    No line of a gzip or Zstandard file that is cut off or corrupt can be trusted. It has a null header and one
+    invalid line, :data:`DAMAGE_NOTICE` and the cause, which audits count and quarantines keep. Damage to a file
+    that Spark's own scan decompresses fails the job.
     """
-    return read_listed_lines(list_files(spark, paths))
+    return read_listed_lines(list_files(spark, paths, for_tasks=UNSPLITTABLE))
 
 
 def read_listed_lines(listing: Listing) -> DataFrame:
@@ -77,10 +83,12 @@ def read_listed_lines(listing: Listing) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.col("value").alias("line_text"),
+        F.lit(False).alias("is_stand_in"),
     )
     every_line = scan.unionByName(listing.skipped_pieces().mapInArrow(_read_lines, scan.schema.toNullable()))
     lines = workspace.stage(every_line.withColumn("serial", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    first = F.coalesce(F.min(F.when(F.col("is_stand_in"), F.col("serial"))), F.min("serial"))
+    sizes = lines.groupBy(*piece).agg((F.max("serial") + 1 - first).alias("size"), first.alias("first"))
     # Going by the listing accounts for files without lines, and leaves out any that arrived since.
     named = listing.files.select("path", F.col("name").alias("file_name"))
     named = named.join(sizes.withColumn("path", path_of("file_path")), "path", "left")
@@ -101,6 +109,7 @@ def read_listed_lines(listing: Listing) -> DataFrame:
         sparse_lookup(lines, pieces, piece)
         .unionByName(lineless, allowMissingColumns=True)
         .select(line_id.alias("line_id"), "file_name", (line_id - F.col("before_file")).alias("line_no"), "line_text")
+        .where(F.col("line_no") >= 1)
     )
 
 
@@ -157,12 +166,23 @@ def read_labeled_csv(
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines in pieces of the files that Spark skips. A file that has gone since it was listed has none."""
-    schema = pa.schema({"file_path": pa.string(), "piece_start": pa.int64(), "line_text": pa.string()})
+    """The lines in pieces of the files that Spark skips."""
     for piece in (row for batch in batches for row in batch.to_pylist()):
-        with suppress(FileNotFoundError), open_lines(**piece) as stream:
-            while lines := [line.removesuffix("\n") for line in stream.readlines(1 << 22)]:
-                yield pa.record_batch([[piece["uri"]] * len(lines), [piece["start"]] * len(lines), lines], schema)
+        for lines, is_stand_in in _lines_of(piece):
+            uris, starts, marks = (pa.repeat(same, len(lines)) for same in (piece["uri"], piece["start"], is_stand_in))
+            texts = pa.array(lines, pa.string())
+            yield pa.record_batch({"file_path": uris, "piece_start": starts, "line_text": texts, "is_stand_in": marks})
+
+
+def _lines_of(piece: dict) -> Iterator[tuple[list[str | None], bool]]:
+    """Runs of lines, and whether they replace all before them. A file that is gone or may not be read has none."""
+    try:
+        for lines in read_lines(**piece):
+            yield lines, False
+    except DamagedFile as damage:
+        yield [None, f"{DAMAGE_NOTICE}{damage}"], True
+    except (FileNotFoundError, PermissionError):
+        return
 
 
 def _number_below(limit: int) -> str:

@@ -40,7 +40,7 @@ def ingest_csv_folder(
     """Make :func:`current_rows` mirror the CSV files beneath ``source``, reading only those that have changed.
 
     An overwritten file replaces its lines whole. A removed one takes them along, so an upload that is renamed when
-    it ends is not counted twice. A file that cannot be decompressed stops the job until it is mended or removed.
+    it ends is not counted twice. A file that cannot be decompressed is quarantined until it is mended or removed.
     """
 
     def take_in(arrived: Listing, batch_id: int) -> None:
