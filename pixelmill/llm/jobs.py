@@ -173,10 +173,12 @@ def find_nearest_neighbours(
     recall: float = neighbours.RECALL,
     partitions: int = neighbours.IndexSettings.partitions,
     sample_rows: int = neighbours.IndexSettings.sample_rows,
+    partition_rows: int = neighbours.IndexSettings.partition_rows,
 ) -> DataFrame:
     """The ``k`` nearest of all embeddings, for each one whose id is a multiple of ``query_every``."""
     vectors = load(spark, data_dir, "embeddings")
-    index = neighbours.PartitionIndex.build(vectors, neighbours.IndexSettings(partitions, sample_rows))
+    settings = neighbours.IndexSettings(partitions, sample_rows, partition_rows=partition_rows)
+    index = neighbours.PartitionIndex.build(vectors, settings)
     return index.search(vectors.where(F.col("vec_id") % query_every == 0), k, recall=recall)
 
 

@@ -5,13 +5,16 @@ its most probable partition. A query is compared, exactly, with the rows of its
 How many that takes depends on the data, so it is measured: held-out rows are searched by brute force against all
 rows, and the index probes as few partitions as reach the wanted recall on them.
 
+As a table grows, its crowded partitions are divided again, each by a router that a task fits on a sample of that
+partition's own rows. A query then meets an ever smaller share of the table.
+
 The probed partitions are laid end to end and cut into blocks of equal size. Small partitions share a block and a
 crowded one spans many, so no task holds more than one block, whatever the data.
 """
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 
 from pixelmill import workspace
 from pixelmill.functions.arrays import all_finite, constant
-from pixelmill.functions.draws import DEFAULT_SEED, random_key
+from pixelmill.functions.draws import DEFAULT_SEED, random_key, uniform
 from pixelmill.llm.partition_router import Router, train_router
+from pixelmill.llm.tasks import arrow_schema
 from pixelmill.networks.arrow import slices, to_lists, to_matrix
 from pixelmill.sources.tables import read_table, small_frame, write_table
 
@@ -30,14 +34,17 @@ logger = logging.getLogger(__name__)
 
 RECALL = 0.97
 
-# Whatever the settings, the sample is at most 128 MB in double precision, and a block 32 MB.
+# Whatever the settings, the sample is at most 128 MB in double precision, and a block or a task's own sample 32 MB.
+# The weights of the routers that divide partitions, which every task is sent, are at most 32 MB as well.
 MAX_SAMPLE_VALUES = 1 << 24
 MAX_BLOCK_VALUES = 1 << 22
+MAX_BRANCH_WEIGHTS = 1 << 23
 
-_MIN_SAMPLE_PER_PARTITION = 16
+_MIN_SAMPLE_PER_PARTITION, _SAMPLE_PER_BRANCH_PARTITION = 16, 128
 _DISTANCES_AT_ONCE = 1 << 21
 
-_ROUTER = "centre array<double>, scale double, weights array<float>, sizes array<bigint>, recall array<double>"
+_BRANCH = "centre array<double>, scale double, weights array<float>"
+_ROUTER = f"{_BRANCH}, branches array<struct<{_BRANCH}>>, sizes array<bigint>, recall array<double>"
 _FOUND = "query_id bigint, query_key bigint, vec_id bigint, score double"
 
 
@@ -48,6 +55,9 @@ class IndexSettings:
     The router sees at most ``sample_rows`` distinct vectors, linked to their ``graph_degree`` nearest. There are
     ``partitions`` partitions, or one per 16 sampled vectors if that is fewer. Up to ``held_out_rows`` further
     vectors measure the recall of the ``graph_degree`` nearest.
+
+    A partition of over ``partition_rows`` distinct vectors is divided into enough to get below that, but at most
+    ``max_division``. Its router again sees at most ``sample_rows`` of them.
     """
 
     partitions: int = 256
@@ -55,9 +65,12 @@ class IndexSettings:
     held_out_rows: int = 256
     graph_degree: int = 10
     seed: int = DEFAULT_SEED
+    partition_rows: int = 1024
+    max_division: int = 128
 
     def __post_init__(self):
-        if min(self.partitions, self.sample_rows, self.held_out_rows, self.graph_degree) < 1:
+        rows = self.sample_rows, self.held_out_rows, self.partition_rows
+        if min(self.partitions, self.max_division, self.graph_degree, *rows) < 1:
             raise ValueError("the numbers of partitions, rows and neighbours must be positive")
 
 
@@ -86,23 +99,16 @@ class PartitionIndex:
         graph = _neighbour_graph(vectors.sparkSession, sample, settings.graph_degree)
         n_partitions = max(1, min(settings.partitions, len(sample) // _MIN_SAMPLE_PER_PARTITION))
         router = train_router(sample, graph, n_partitions, settings.seed)
-
-        @F.arrow_udf("int")
-        def home(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for part in slices(batches, _rows_at_once(max(width, n_partitions))):
-                yield pa.array(router.home(_matrix(part, width)), pa.int32())
-
-        rows = workspace.stage(usable.withColumn("partition", home("embedding")))
-        sizes = np.zeros(n_partitions, np.int64)
-        for partition, size in rows.groupBy("partition").count().collect():
-            sizes[partition] = size
+        rows, sizes = _file_rows(usable, router)
+        if branches := _fit_branches(rows, sizes, width, settings):
+            router = replace(router, branches=branches)
+            rows, sizes = _file_rows(rows, router)
         return cls(router, rows, sizes, _recall_by_probes(router, rows, held_out_ids, held_out, settings.graph_degree))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PartitionIndex":
         saved = read_table(spark, f"{folder}/router").first()
-        weights = np.array(saved.weights, np.float32).reshape(-1, len(saved.sizes))
-        router = Router(np.array(saved.centre), saved.scale, weights)
+        router = Router.from_state(saved.asDict(recursive=True))
         return cls(router, read_table(spark, f"{folder}/rows"), np.array(saved.sizes), np.array(saved.recall))
 
     def save(self, folder: str) -> None:
@@ -112,7 +118,7 @@ class PartitionIndex:
         """
         ranges = self.rows.withColumn("origin", _origin()).repartitionByRange("partition", "origin")
         write_table(ranges.drop("origin").sortWithinPartitions("partition"), f"{folder}/rows")
-        state = (self.router.centre, self.router.scale, self.router.weights.ravel(), self.sizes, self.recall)
+        state = (*self.router.state().values(), self.sizes, self.recall)
         write_table(small_frame(self.rows.sparkSession, [state], _ROUTER), f"{folder}/router")
 
     @property
@@ -144,7 +150,9 @@ class PartitionIndex:
         starts = np.cumsum(sizes) - sizes
         start, size = (F.get(constant(values.tolist(), "array<bigint>"), "partition") for values in (starts, sizes))
         block = F.call_function("div", start + F.pmod(_origin(), size), F.lit(block_rows)).cast("int")
-        stored = self.rows.where(F.col("partition").isin(np.flatnonzero(sizes).tolist())).withColumn("block", block)
+        # As one text, thousands of partitions reach the JVM in one call.
+        wanted = ", ".join(map(str, np.flatnonzero(sizes))) or "NULL"
+        stored = self.rows.where(f"partition IN ({wanted})").withColumn("block", block)
         routed = _route(asking, starts, sizes, block_rows)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +273,8 @@ class _Block:
         self._bounds = [*starts, len(useful)]
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        largest = max(int(np.diff(self._bounds).max()), self._k * len(self._partitions))
+        n_bits = 8 * len(queries["probed"][0].as_py())
+        largest = max(int(np.diff(self._bounds).max()), self._k * len(self._partitions), n_bits)
         for part in slices([queries], _rows_at_once(largest)):
             query_ids, vectors = part["vec_id"].to_numpy(), _matrix(part["embedding"], self._vectors.shape[1])
             probed, pairs = _unpack(part["probed"]), []
@@ -338,20 +347,81 @@ def _draw_sample(usable: DataFrame, width: int, settings: IndexSettings) -> tupl
     return drawn["vec_id"].to_numpy()[held_out], vectors[held_out], vectors[fitted[: settings.sample_rows]]
 
 
+def _file_rows(vectors: DataFrame, router: Router) -> tuple[DataFrame, np.ndarray]:
+    """Stage the rows with their ``partition``, and count those of each."""
+    width = len(router.centre)
+
+    @F.arrow_udf("int")
+    def home(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices(batches, _rows_at_once(max(width, router.n_parts))):
+            yield pa.array(router.home(_matrix(part, width)), pa.int32())
+
+    rows = workspace.stage(vectors.withColumn("partition", home("embedding")))
+    return rows, _per_partition(rows, F.count("*"), router.n_partitions)
+
+
+def _per_partition(rows: DataFrame, count: Column, n_partitions: int) -> np.ndarray:
+    partitions, found = rows.groupBy("partition").agg(count).toArrow().columns
+    counts = np.zeros(n_partitions, np.int64)
+    counts[partitions.to_numpy()] = found.to_numpy()
+    return counts
+
+
+def _fit_branches(rows: DataFrame, sizes: np.ndarray, width: int, settings: IndexSettings) -> tuple[Router, ...]:
+    """A router for each partition, or none if none is to be divided. Copies cannot be parted, so they count once."""
+    most = min(settings.max_division, MAX_BRANCH_WEIGHTS // ((width + 1) * len(sizes)))
+    if most < 2 or sizes.max() <= settings.partition_rows:
+        return ()
+    keyed = rows.select("partition", "embedding", random_key(settings.seed, "branch sample", "embedding").alias("key"))
+    n_distinct = _per_partition(keyed, F.approx_count_distinct("key"), len(sizes)).clip(1)
+    n_parts = (-(-n_distinct // settings.partition_rows)).clip(1, most)
+    if n_parts.max() == 1:
+        return ()
+
+    max_rows = min(settings.sample_rows, max(1, MAX_BLOCK_VALUES // width))
+    shares = (n_parts > 1) * np.minimum(n_parts * _SAMPLE_PER_BRANCH_PARTITION, max_rows) / n_distinct
+    drawn = keyed.where(uniform(F.col("key"), 0) < F.get(constant(shares.tolist(), "array<double>"), "partition"))
+    place = F.row_number().over(Window.partitionBy("partition").orderBy("key"))
+    # The samples are small but slow to fit, so their tasks must not be merged by size.
+    n_tasks = min(np.count_nonzero(shares), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = drawn.dropDuplicates(["key"]).repartition(int(n_tasks), "partition")
+    samples = dealt.withColumn("place", place).where(F.col("place") <= max_rows)
+    schema = f"partition int, {_BRANCH}"
+    fields = arrow_schema(schema)
+
+    def fit(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        partition, sample = key[0].as_py(), _matrix(group.sort_by("key")["embedding"].combine_chunks(), width)
+        n = min(int(n_parts[partition]), len(sample) // _MIN_SAMPLE_PER_PARTITION)
+        if n < 2:
+            return fields.empty_table()
+        graph = _nearest_within(sample, np.arange(len(sample)), min(settings.graph_degree, len(sample) - 1))
+        branch = train_router(sample, graph, n, settings.seed)
+        return pa.Table.from_pylist([{"partition": partition, **branch.state()}], fields)
+
+    states = samples.groupBy("partition").applyInArrow(fit, schema).toArrow().to_pylist()
+    fitted = {state["partition"]: Router.from_state(state) for state in states}
+    return tuple(fitted.get(partition, Router.undivided(width)) for partition in range(len(sizes))) if fitted else ()
+
+
+def _nearest_within(sample: np.ndarray, rows: np.ndarray, degree: int) -> np.ndarray:
+    """For some rows of a sample, the rows of their ``degree`` nearest others."""
+    numbers, step, found = np.arange(len(sample)), _rows_at_once(16 * len(sample)), []
+    for some in np.split(rows, range(step, len(rows), step)):
+        pairs = nearest(sample[some], some, sample, numbers, degree)
+        found.append(_rerank(sample[some], sample, numbers, pairs, degree)[1])
+    return np.concatenate(found).reshape(len(rows), degree)
+
+
 def _neighbour_graph(spark: SparkSession, sample: np.ndarray, degree: int) -> np.ndarray:
     """The rows of each sampled vector's nearest others. Each task compares its share of the sample with all of it."""
-    degree, numbers = min(degree, len(sample) - 1), np.arange(len(sample))
+    degree = min(degree, len(sample) - 1)
     if degree == 0:
         return np.empty((len(sample), 0), np.int64)
     shared = spark.sparkContext.broadcast(sample)
 
     @F.arrow_udf("array<bigint>")
-    def neighbours_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vectors = shared.value
-        for part in slices(batches, _rows_at_once(16 * len(vectors))):
-            rows = part.to_numpy()
-            pairs = nearest(vectors[rows], rows, vectors, numbers, degree)
-            yield to_lists(_rerank(vectors[rows], vectors, numbers, pairs, degree)[1].reshape(len(rows), degree))
+    def neighbours_of(rows: pa.Array) -> pa.Array:
+        return to_lists(_nearest_within(shared.value, rows.to_numpy(), degree))
 
     try:
         graph = spark.range(len(sample)).select("id", neighbours_of("id").alias("rows")).toArrow().sort_by("id")

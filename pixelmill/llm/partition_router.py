@@ -2,8 +2,10 @@
 
 The neighbour graph of a sample is cut into parts of equal size with few edges between them. A classifier is
 then trained to tell from a vector alone in which parts its neighbours lie, which extends the cut to all space.
+A part may be divided again in the same way, so that many partitions need no more than small samples.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,28 +23,71 @@ _MAX_FEATURE = 100.0
 
 @dataclass(frozen=True, eq=False)
 class Router:
-    """A softmax classifier over partitions. The last row of ``weights`` holds the biases."""
+    """A softmax classifier over parts. The last row of ``weights`` holds the biases.
+
+    The parts are the partitions, unless there are ``branches``: a router for each part that divides it further.
+    The partitions of those are numbered one branch after the other.
+    """
 
     centre: np.ndarray
     scale: float
     weights: np.ndarray
+    branches: tuple["Router", ...] = ()
+
+    @classmethod
+    def undivided(cls, width: int) -> "Router":
+        """A router with a single partition."""
+        return cls(np.zeros(width), 1.0, np.zeros((width + 1, 1), np.float32))
+
+    @classmethod
+    def from_state(cls, state: Mapping) -> "Router":
+        weights = np.array(state["weights"], np.float32).reshape(len(state["centre"]) + 1, -1)
+        branches = tuple(map(cls.from_state, state.get("branches", ())))
+        return cls(np.array(state["centre"]), state["scale"], weights, branches)
+
+    def state(self) -> dict:
+        """The fields as flat arrays, which a row of a table can hold."""
+        branches = [branch.state() for branch in self.branches]
+        return {"centre": self.centre, "scale": self.scale, "weights": self.weights.ravel(), "branches": branches}
 
     @property
-    def n_partitions(self) -> int:
+    def n_parts(self) -> int:
         return self.weights.shape[1]
 
+    @property
+    def n_partitions(self) -> int:
+        return sum(branch.n_parts for branch in self.branches) or self.n_parts
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The most probable partition of each vector."""
-        return (self.features(vectors) @ self.weights).argmax(1)
+        """The most probable partition of each vector's most probable part."""
+        parts = self._logits(vectors).argmax(1)
+        homes, first = parts.copy(), 0
+        for part, branch in enumerate(self.branches):
+            members = np.flatnonzero(parts == part)
+            homes[members] = first + branch.home(vectors[members])
+            first += branch.n_parts
+        return homes
 
     def preferences(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most probable down."""
-        return np.argsort(-(self.features(vectors) @ self.weights), axis=1, kind="stable")
+        scores = self._logits(vectors)
+        if self.branches:
+            within = (branch._log_probabilities(vectors) for branch in self.branches)
+            scores = np.hstack([of_part[:, None] + of_partitions for of_part, of_partitions in zip(scores.T, within)])
+        return np.argsort(-scores, axis=1, kind="stable")
 
     def features(self, vectors: np.ndarray) -> np.ndarray:
         scaled = ((vectors - self.centre) / self.scale).clip(-_MAX_FEATURE, _MAX_FEATURE)
         return np.hstack([scaled, np.ones((len(vectors), 1))], dtype=np.float32)
 
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return self.features(vectors) @ self.weights
+
+    def _log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self._logits(vectors)
+        logits -= logits.max(1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+
 
 def train_router(vectors: np.ndarray, neighbours: np.ndarray, n_partitions: int, seed: int) -> Router:
     """Cut the graph that links each row to its ``neighbours``, and fit a classifier to the cut.
