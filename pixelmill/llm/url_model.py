@@ -2,7 +2,7 @@
 
 Witten-Bell smoothing makes the order variable: from the empty context up, each longer one corrects the estimate
 as far as its evidence goes, and a context that was never seen leaves it as it is. In logarithms each correction
-is a term of its own, so both models fold into one small table with a weight per short string, and a score is the
+is a term of its own, so both models fold into one table with a weight per short string, and a score is the
 sum of the weights of an address's substrings. All of it runs as DataFrame operations.
 """
 
@@ -18,9 +18,6 @@ from pixelmill.operators.ordering import shuffle_partitions
 MAX_ORDER = 4
 FOLDS = 4
 
-# With so many grams the table of weights takes under 40 MB, and is therefore broadcast.
-MAX_GRAMS = 250_000
-
 _START, _END = "\x02", "\x03"
 
 # Both models fall back on an even chance among so many characters.
@@ -34,16 +31,21 @@ _MODELS = [(fold, label) for fold in range(FOLDS + 1) for label in (True, False)
 _WEIGHTS = [f"without_{fold}" for fold in range(FOLDS + 1)]
 
 
-def score_addresses(examples: DataFrame, max_order: int = MAX_ORDER, max_grams: int = MAX_GRAMS) -> DataFrame:
+def score_addresses(examples: DataFrame, max_order: int = MAX_ORDER, max_grams: int | None = None) -> DataFrame:
     """Replace each ``address`` by its ``score``, learning from the rows whose ``label`` is not null.
 
     The score is the difference of the two log-likelihoods per character, the end of the address included.
-    ``held_out_score`` comes from models that saw no row of the same ``fold``, a number below :data:`FOLDS`. If
-    there are over ``max_grams`` grams, the rarest contexts count as unseen. ``key`` must identify each row.
+    ``held_out_score`` comes from models that saw no row of the same ``fold``, a number below :data:`FOLDS`.
+    ``key`` must identify each row.
+
+    Every gram is kept: the weights are broadcast while they are few, and joined by a shuffle otherwise. A caller
+    who wants a smaller model may give ``max_grams``, beyond which the rarest contexts count as unseen.
     """
     # An address is small to read and costly to score, so file sizes are no guide to the number of tasks.
     spread = examples.repartition(shuffle_partitions(examples.sparkSession), "key")
-    evidence = _most_frequent(workspace.stage(_evidence(spread.where(F.isnotnull("label")), max_order)), max_grams)
+    evidence = workspace.stage(_evidence(spread.where(F.isnotnull("label")), max_order))
+    if max_grams is not None:
+        evidence = _most_frequent(evidence, max_grams)
     weights = workspace.stage(_weights(evidence, max_order))
     per_character = weights.where(F.col("gram") == "").select(_WEIGHTS).first() or [0] * len(_WEIGHTS)
 
