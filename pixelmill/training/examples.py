@@ -48,6 +48,12 @@ class Examples:
         cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         return max(1, min(cores, math.ceil(self.count / min_rows)), math.ceil(self.count / MAX_ROWS_PER_TASK))
 
+    def gradient_task_count(self, min_rows: int) -> int:
+        """As :meth:`task_count`, for sums as large as a model: the fewest whole waves of the cores that there are."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.count / (cores * MAX_ROWS_PER_TASK))
+        return max(1, min(cores * waves, math.ceil(self.count / min_rows)))
+
 
 @dataclass(frozen=True, eq=False)
 class Batch:

@@ -44,7 +44,10 @@ def measure(
     """
     spark, first_network = examples.rows.sparkSession, trials[0][0].network
     width, slice_rows = first_network.input.size, first_network.slice_rows
-    tasks = examples.task_count(slice_rows * (_SLICES_PER_GRADIENT if with_gradient else 1))
+    if with_gradient:
+        tasks = examples.gradient_task_count(slice_rows * _SLICES_PER_GRADIENT)
+    else:
+        tasks = examples.task_count(slice_rows)
     masks = [] if mask_key is None else [mask_key.alias("mask_key")]
     rows = examples.rows.select("label", "features", *masks).coalesce(tasks)
 
