@@ -6,7 +6,9 @@ from concurrent.futures import ProcessPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from pixelmill.networks import kernels
 from pixelmill.networks.presets import CONV_FACTORIZED, IMAGE, IMAGE_OBJECTIVE
 from pixelmill.training import replicas
 
@@ -42,3 +44,18 @@ def faults_of_a_replica() -> list[int]:
 def test_a_replica_fetches_its_memory_once_and_not_for_every_step():
     _, short, long = in_a_new_process(faults_of_a_replica)
     assert long < 2 * short
+
+
+@pytest.mark.parametrize("lowest", [0.0, 0.1, 1.0])
+def test_powers_from_the_table_and_beyond_it_are_exact(lowest):
+    above = np.concatenate([np.geomspace(1e-9, 1e9, 100_000), [np.inf, np.nan, -lowest / 2, -3]])
+    x = (lowest + above).astype(np.float32)
+    with np.errstate(all="ignore"):
+        np.testing.assert_array_equal(kernels.power(x, -0.75, lowest), x**-0.75, strict=True)
+
+
+@pytest.mark.parametrize("channels, radius", [(1, 4), (16, 0), (17, 4), (64, 4), (50, 20), (40, 100)])
+def test_channel_sums_reach_across_the_blocks_of_the_band(channels, radius):
+    x = np.random.default_rng(0).integers(0, 100, (2, 3, 4, channels)).astype(np.float32)
+    expected = [x[..., max(c - radius, 0) : c + radius + 1].sum(3) / 2 for c in range(channels)]
+    np.testing.assert_array_equal(kernels.channel_sums(x, radius, 0.5), np.stack(expected, 3), strict=True)
