@@ -7,6 +7,8 @@ from concurrent.futures import ProcessPoolExecutor
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pixelmill.networks import kernels
 from pixelmill.networks.presets import CONV_FACTORIZED, IMAGE, IMAGE_OBJECTIVE
@@ -36,8 +38,8 @@ def in_a_new_process(function):
 
 def faults_of_a_replica() -> list[int]:
     weights = np.random.default_rng(0).normal(0, 0.04, CONV_FACTORIZED.n_parameters).astype(np.float32)
-    settings = replicas.MiniBatchSettings(IMAGE_OBJECTIVE, 0.01)
-    train = replicas._replica_task(CONV_FACTORIZED, lambda: weights, [], settings)
+    descent = replicas.MiniBatchSettings(IMAGE_OBJECTIVE, 0.01)
+    train = replicas._replica_task(CONV_FACTORIZED, lambda: weights, [], descent)
     return [page_faults(train, [np.ones_like(weights), np.zeros(0)], steps) for steps in (1, 2, 12)]
 
 
@@ -59,3 +61,27 @@ def test_channel_sums_reach_across_the_blocks_of_the_band(channels, radius):
     x = np.random.default_rng(0).integers(0, 100, (2, 3, 4, channels)).astype(np.float32)
     expected = [x[..., max(c - radius, 0) : c + radius + 1].sum(3) / 2 for c in range(channels)]
     np.testing.assert_array_equal(kernels.channel_sums(x, radius, 0.5), np.stack(expected, 3), strict=True)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.integers(1, 9), st.sampled_from([1, 2, 3, 4, 7, 8, 84, 85, 300]), st.integers(1, 6), st.integers(1, 4))
+def test_pooling_by_axes_finds_the_first_maximum_of_every_window(height, width, size, stride):
+    rng = np.random.default_rng(0)
+    x = rng.integers(-2, 2, (height, width, 1, 2)).astype(float)
+    y, backward = kernels.max_pool(x, size, stride)
+    g, expected = rng.normal(size=y.shape), np.zeros_like(x)
+    top, left = (max((outputs - 1) * stride + size - cells, 0) // 2 for outputs, cells in zip(y.shape, (height, width)))
+    padded = np.pad(x, [(top, size), (left, size), (0, 0), (0, 0)], constant_values=-np.inf)
+    for row, column, n, channel in np.ndindex(y.shape):
+        window = padded[row * stride :, column * stride :, n, channel][:size, :size]
+        down, right = divmod(window.argmax(), size)
+        assert y[row, column, n, channel] == window.max()
+        expected[row * stride + down - top, column * stride + right - left, n, channel] += g[row, column, n, channel]
+    np.testing.assert_array_equal(backward(g), expected)
+
+
+def test_pooling_compares_no_window_cell_by_cell(monkeypatch):
+    compared, maximum = [], np.maximum
+    monkeypatch.setattr(np, "maximum", lambda a, b, out: compared.append(out.size) or maximum(a, b, out=out))
+    y, _ = kernels.max_pool(np.zeros((32, 32, 1, 1)), 3, 2)
+    assert sum(compared) <= 6 * y.size
