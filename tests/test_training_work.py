@@ -85,3 +85,12 @@ def test_pooling_compares_no_window_cell_by_cell(monkeypatch):
     monkeypatch.setattr(np, "maximum", lambda a, b, out: compared.append(out.size) or maximum(a, b, out=out))
     y, _ = kernels.max_pool(np.zeros((32, 32, 1, 1)), 3, 2)
     assert sum(compared) <= 6 * y.size
+
+
+def test_a_column_kernel_takes_one_product_per_row_frequency(monkeypatch):
+    rng, products, matmul = np.random.default_rng(0), [], np.matmul
+    x, kernel = rng.normal(size=(8, 7, 3, 16)), rng.normal(size=(5, 1, 16, 20))
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: products.append((a.shape, b.shape)) or matmul(a, b, out=out))
+    y, _ = kernels.correlate_spectral(x, kernel)
+    assert products.count(((7 * 3, 16), (16, 20))) == 14
+    np.testing.assert_allclose(y, kernels.correlate(x, kernel)[0], atol=1e-12)
