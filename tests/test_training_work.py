@@ -3,6 +3,7 @@
 import multiprocessing
 import resource
 from concurrent.futures import ProcessPoolExecutor
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from pixelmill.networks import kernels
 from pixelmill.networks.presets import CONV_FACTORIZED, IMAGE, IMAGE_OBJECTIVE
-from pixelmill.training import replicas
+from pixelmill.training import measure, replicas
 
 
 def noise(slices: int) -> pa.RecordBatch:
@@ -48,6 +49,18 @@ def test_a_replica_fetches_its_memory_once_and_not_for_every_step():
     assert long < 2 * short
 
 
+def faults_of_a_measurement() -> list[int]:
+    weights = np.random.default_rng(0).normal(0, 0.04, CONV_FACTORIZED.n_parameters)
+    shipped = [(CONV_FACTORIZED, SimpleNamespace(value=weights), IMAGE_OBJECTIVE.loss)]
+    accumulate = measure._measuring_task(shipped, IMAGE.size, 32)
+    return [page_faults(accumulate, [np.zeros(3), np.ones_like(weights)], slices) for slices in (1, 2, 12)]
+
+
+def test_a_measurement_fetches_its_memory_once_and_not_for_every_slice():
+    _, short, long = in_a_new_process(faults_of_a_measurement)
+    assert long < 2 * short
+
+
 @pytest.mark.parametrize("lowest", [0.0, 0.1, 1.0])
 def test_powers_from_the_table_and_beyond_it_are_exact(lowest):
     above = np.concatenate([np.geomspace(1e-9, 1e9, 100_000), [np.inf, np.nan, -lowest / 2, -3]])
