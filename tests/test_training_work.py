@@ -10,10 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pixelmill.networks import kernels
 from pixelmill.networks.presets import CONV_FACTORIZED, IMAGE, IMAGE_OBJECTIVE
+from pixelmill.plans import image_training, inputs
 from pixelmill.training import measure, replicas
+from pixelmill.training.vector_sum import sum_over_partitions
+from tests.support import column_of
 
 
 def noise(slices: int) -> pa.RecordBatch:
@@ -107,3 +111,26 @@ def test_a_column_kernel_takes_one_product_per_row_frequency(monkeypatch):
     y, _ = kernels.correlate_spectral(x, kernel)
     assert products.count(((7 * 3, 16), (16, 20))) == 14
     np.testing.assert_allclose(y, kernels.correlate(x, kernel)[0], atol=1e-12)
+
+
+def test_powers_by_square_roots_keep_double_precision():
+    x = np.concatenate([np.geomspace(1e-300, 1e300, 100_000), [0, np.inf, np.nan, -3]])
+    with np.errstate(all="ignore"):
+        np.testing.assert_allclose(kernels.power(x, -0.75, 1.0), x**-0.75, rtol=1e-15)
+
+
+def test_fine_tuning_shares_out_images_that_lie_in_one_part_of_the_table(spark, small_dir, monkeypatch):
+    cores, passes = spark.sparkContext.defaultParallelism, []
+    table = spark.range(2 * cores * 64 * cores, numPartitions=2 * cores)
+    training = table.where(F.col("id") < 64 * cores).selectExpr(
+        "int(id % 10) label", f"array_repeat(int(id % 256), {IMAGE.size}) pixels"
+    )
+
+    def counting(rows, *arguments):
+        passes.append(column_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return sum_over_partitions(rows, *arguments)
+
+    monkeypatch.setattr(inputs, "usable_training_images", lambda *arguments: training)
+    monkeypatch.setattr(measure, "sum_over_partitions", counting)
+    image_training.fine_tune_conv(spark, small_dir, updates=1)
+    assert passes == [[64] * cores] * 2
